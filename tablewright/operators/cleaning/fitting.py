@@ -73,7 +73,8 @@ class Cleaning:
         counts = {}
         for plan in self.turns.plans:
             if plan.limits:
-                value = self.turns.at_turn(plan.name, filled(as_number(plan.name), plan.fill))
+                fill = plan.fill if action.IMPUTE_MEAN in plan.actions else None
+                value = self.turns.at_turn(plan.name, filled(as_number(plan.name), fill))
                 counts[plan.name] = f"count_if({value} NOT BETWEEN {' AND '.join(map(literal, plan.limits))})"
         return dict(zip(counts, self.turns.marked.selectExpr(*counts.values()).first())) if counts else {}
 

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.missing import as_number, without_nan
-from tablewright.functions.sql import ident
+from tablewright.functions.sql import ident, rewrite
 from tablewright.operators.cleaning.model import filled
 from tablewright.operators.exploration import modes
 from tablewright.operators.label_codes import LabelCodes
@@ -54,15 +54,9 @@ class Preparation:
         return self.roles.only(set(self.roles.features) - set(self.empty_features))
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """The row id, every feature as a double, and the target last if the table has one."""
-        roles = self.roles
-        target = [roles.target] if roles.target in table.columns else []
-        narrow = table.selectExpr(*map(ident, [roles.row_id, *roles.features, *target]))
-        return self.codes.apply(narrow, roles.row_id).selectExpr(
-            ident(roles.row_id),
-            *(f"{filled(as_number(name), self.fills.get(name))} AS {ident(name)}" for name in roles.features),
-            *map(ident, target),
-        )
+        """Make every feature a double; other columns pass through."""
+        numbers = {name: filled(as_number(name), self.fills.get(name)) for name in self.roles.features}
+        return rewrite(self.codes.apply(table, self.roles.row_id), numbers)
 
     def save(self, folder: str) -> None:
         """Store the preparation in a folder."""
@@ -79,9 +73,10 @@ class Preparation:
 
 
 def prepare_features(table: DataFrame, roles: Roles) -> tuple[DataFrame, Preparation]:
-    """The labelled rows with texts coded and gaps filled, and what was learned on the way."""
+    """The labelled rows' id, prepared features and target, in that order, and what was learned on the way."""
     preparation = Preparation.fit(table, roles)
-    return preparation.apply(labelled_rows(table, roles)), preparation
+    narrow = labelled_rows(table, roles).selectExpr(*map(ident, (roles.row_id, *roles.features, roles.target)))
+    return preparation.apply(narrow), preparation
 
 
 def _fit_numbers(table: DataFrame, roles: Roles) -> tuple[dict[str, float], list[str], int]:
