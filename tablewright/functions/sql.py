@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _PLAIN_TEXT = re.compile(r"[\w .,/#<>-]*", re.ASCII)
 
@@ -28,6 +29,11 @@ def literal(value: str | float | None) -> str:
     return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of texts, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
 def rewrite(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place by SQL expressions, in a single projection."""
     return table.selectExpr(
@@ -35,6 +41,15 @@ def rewrite(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters will not compute again.
+
+    Spark pushes a filter below a projection by copying the expression into it, once per mention. It does
+    not do so with the output of a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names that Spark can tell apart: a name already used, in any case, gets ``__2``, ``__3``...
 

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.sql import computed_once
 from tablewright.models.candidates import FEATURES, LINEAR, PROBABILITY, Candidate
 from tablewright.models.features import FeatureEncoder
 from tablewright.roles import require_columns
@@ -39,8 +40,13 @@ class Classifier:
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, the probability of label 1. Gaps and unseen levels are scored too."""
         require_columns(table, *self.encoder.features)
-        scored = self.model.transform(table.withColumn(FEATURES, self.encoder.vector()))
-        return scored.withColumn("p1", vector_to_array(scored[PROBABILITY])[1]).drop(FEATURES, PROBABILITY)
+        scored = self.score_encoded(table.withColumn(FEATURES, self.encoder.vector()), "p1").drop(FEATURES)
+        return scored.withColumn("p1", computed_once(scored.p1))
+
+    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add the probability as the column ``name`` to rows that already carry the encoder's vector."""
+        scored = self.model.transform(encoded)
+        return scored.withColumn(name, vector_to_array(scored[PROBABILITY])[1]).drop(PROBABILITY)
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, ``p0``, ``threshold`` and the decision ``predict``."""

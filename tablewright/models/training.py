@@ -24,6 +24,7 @@ from tablewright.models.splits import Split
 from tablewright.operators.classes import ClassCounts
 from tablewright.operators.metrics import ScoreCurves
 from tablewright.operators.quantiles import summarize_columns
+from tablewright.operators.reshape import cells
 from tablewright.roles import InputError, Roles, labelled_rows
 from tablewright.runtime import concurrently, materialize, small_frame, together
 
@@ -50,7 +51,9 @@ class TrainingSet:
         self._encoder = FeatureEncoder.fit(examples, roles)
         if not self._encoder.features and examples.isEmpty():
             raise InputError("There are too few labelled rows to train on.")
-        self._vectors = examples.select(self._encoder.vector().alias(FEATURES), _binary_label(roles)).persist()
+        # The checkpoint keeps the encoding out of the lineage that each of a fit's many jobs ships to its tasks.
+        vectors = examples.select(self._encoder.vector().alias(FEATURES), _binary_label(roles))
+        self._vectors = materialize(vectors).persist()
         moments = self._vectors.select(Summarizer.metrics("mean", "std").summary(F.col(FEATURES))).first()[0]
         self._moments = [vector.toArray().tolist() for vector in moments]
 
@@ -88,21 +91,22 @@ def cross_validate(
     spark, fold, deadline = examples.sparkSession, split.fold(roles), time.monotonic() + max_seconds
     started = {candidates[0].model_id: True}
 
-    with ExitStack() as cached:
-        trainings = concurrently(
-            spark, lambda left_out: cached.enter_context(TrainingSet(examples.where(fold != left_out), roles)), range(split.folds)
-        )
+    def encode(left_out: int) -> TrainingSet:
+        return cached.enter_context(TrainingSet(examples.where(fold != left_out), roles))
+
+    def fit(task: tuple[Candidate, int]) -> Classifier | None:
+        candidate, left_out = task
+        in_time = started.setdefault(candidate.model_id, time.monotonic() < deadline)
+        return trainings[left_out].fit(candidate, split.seed) if in_time else None
 
-        def score_fold(task: tuple[Candidate, int]) -> DataFrame | None:
-            candidate, left_out = task
-            if not started.setdefault(candidate.model_id, time.monotonic() < deadline):
-                return None
-            tags = F.expr(f"{literal(candidate.model_id)} AS model_id"), F.expr(f"{left_out} AS fold")
-            classifier = trainings[left_out].fit(candidate, split.seed)
-            return materialize(labelled_scores(classifier, examples.where(fold == left_out), roles, *tags))
+    def score(left_out: int) -> DataFrame:
+        classifiers = [classifier for classifier in fitted[left_out :: split.folds] if classifier]
+        return _score_fold(classifiers, examples.where(fold == left_out), roles, left_out)
 
-        scores = concurrently(spark, score_fold, itertools.product(candidates, range(split.folds)))
-    return reduce(DataFrame.union, [part for part in scores if part is not None])
+    with ExitStack() as cached:
+        trainings = concurrently(spark, encode, range(split.folds))
+        fitted = concurrently(spark, fit, itertools.product(candidates, range(split.folds)))
+    return reduce(DataFrame.union, concurrently(spark, score, range(split.folds)))
 
 
 def learning_curve(
@@ -162,6 +166,17 @@ def odds_ratios(table: DataFrame, roles: Roles, penalty: float = 0.005) -> DataF
     return small_frame(spark, [("intercept", math.exp(model.intercept), None, None), *terms], schema)
 
 
+def _score_fold(classifiers: Sequence[Classifier], rows: DataFrame, roles: Roles, fold: int) -> DataFrame:
+    """Score rows with classifiers that share one encoder, encoding each row once."""
+    scored = rows.select(ident(roles.row_id), classifiers[0].encoder.vector().alias(FEATURES), _binary_label(roles))
+    for place, classifier in enumerate(classifiers):
+        scored = classifier.score_encoded(scored, f"_p{place}")
+    by_model = {classifier.candidate.model_id: f"_p{place}" for place, classifier in enumerate(classifiers)}
+    return cells(scored, by_model, "DOUBLE", id=ident(roles.row_id), label=f"int({LABEL})").selectExpr(
+        f"id AS {ident(roles.row_id)}", "feature AS model_id", f"{fold} AS fold", "label", "value AS p1"
+    )
+
+
 def _binary_label(roles: Roles) -> Column:
     """The target, declared to have two classes so that MLlib neither scans for them nor misses one."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
+from tablewright.functions.sql import computed_once
 from tablewright.operators.tiles import as_matrix
 from tablewright.roles import InputError
 
@@ -74,7 +75,7 @@ class TreeEnsemble:
     def score(self, table: DataFrame) -> DataFrame:
         """Add each row's ``margin`` and ``p1``, its logistic function. The table may be a stream."""
         margin = self._per_batch(table.sparkSession, _margins, "double", self.features, self.inputs())
-        return table.withColumn("margin", margin).withColumn("p1", F.expr("1 / (1 + exp(-margin))"))
+        return table.withColumn("margin", computed_once(margin)).withColumn("p1", F.expr("1 / (1 + exp(-margin))"))
 
     def base_value(self) -> float:
         """The margin with no feature known: every split averages its children by cover."""

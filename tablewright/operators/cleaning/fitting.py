@@ -18,7 +18,7 @@ from tablewright.operators.exploration import commonest_values
 from tablewright.operators.quantiles import summarize
 from tablewright.operators.reshape import cells
 from tablewright.roles import Roles
-from tablewright.runtime import small_frame, together
+from tablewright.runtime import small_frame, spread, together
 
 AUDIT_SCHEMA = (
     "step int, column_name string, action string, rows_affected bigint, rows_left bigint, "
@@ -91,7 +91,7 @@ def clean_columns(
     table: DataFrame, kinds: Mapping[str, Kind], row_id: str, rules: CleaningRules = CleaningRules()
 ) -> Cleaning:
     """Clean just the columns of ``kinds``, in that order. Of repeated rows the lowest ``row_id`` stays."""
-    return Cleaning(_decide(take_turns(table, kinds, row_id, rules), rules))
+    return Cleaning(_decide(take_turns(spread(table), kinds, row_id, rules), rules))
 
 
 def cleaning_plan(table: DataFrame, roles: Roles, rules: CleaningRules = CleaningRules()) -> DataFrame:

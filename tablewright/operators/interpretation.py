@@ -14,7 +14,7 @@ from tablewright.operators.joins import lookup_join
 from tablewright.operators.metrics import SORT_METRICS
 from tablewright.operators.requests import DEFAULT_METRICS, DEFAULT_PROBLEM_TYPE, RequestRules, plain_text
 from tablewright.operators.vector_search import nearest_by_key
-from tablewright.runtime import materialize, small_frame, spread
+from tablewright.runtime import materialize, small_frame, task_count
 
 # From distinct values of ``text``, makes rows of ``text``, ``problem_type``, ``target_variable`` and
 # ``metrics``. It may leave out a text, or leave a field null, where it has no answer.
@@ -90,7 +90,7 @@ def language_model_reader(load_model: Callable[[], LanguageModel]) -> Reader:
     def read(texts: DataFrame) -> DataFrame:
         document = F.regexp_extract("reply", r"(?s)\{.*\}", 0)
         answer = F.from_json(document, "problem_type string, target_variable string, metrics array<string>")
-        replies = spread(materialize(texts)).mapInPandas(reply, "text string, reply string")
+        replies = texts.repartition(task_count(texts.sparkSession)).mapInPandas(reply, "text string, reply string")
         return replies.select("text", answer.alias("answer")).select("text", "answer.*")
 
     return read
@@ -110,12 +110,13 @@ def example_reader(
         return embed_text(sentences, "sentence", embedder).where("skipped IS NULL").withColumn("topic", F.lit("wish"))
 
     def read(texts: DataFrame) -> DataFrame:
+        spark = texts.sparkSession
         pairs = [(wish, metric) for metric, wishes in examples.items() for wish in wishes]
-        wishes = embedded(small_frame(texts.sparkSession, pairs, "sentence string, metric string"))
+        wishes = embedded(small_frame(spark, pairs, "sentence string, metric string"))
         sentences = texts.where(rules.cued_metrics(texts.text).isNull()).select(
             "text", F.explode(F.split("text", " ?[.?!;]+ ?")).alias("sentence")
         )
-        distinct = materialize(embedded(sentences.select("sentence").distinct()))
+        distinct = materialize(embedded(sentences.select("sentence").distinct().repartition(task_count(spark))))
         resemblances = nearest_by_key(
             distinct.withColumnRenamed("sentence", "lookup_id"), wishes.withColumnRenamed("sentence", "record_id"), ["topic"], k=1
         )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import ident, literal, rewrite
+from tablewright.functions.sql import ident, literal, rewrite, text_array
 from tablewright.operators.joins import lookup_join, row_bytes
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import cells
@@ -60,8 +60,7 @@ class LabelCodes:
         coded, codes = table, {}
         for number, (name, column) in enumerate(self.columns.items()):
             if column.inline is not None:
-                levels = f"CAST(array({', '.join(map(literal, column.inline))}) AS ARRAY<STRING>)"
-                codes[name] = f"nullif(array_position({levels}, {_level(name)}), 0) - 1"
+                codes[name] = f"nullif(array_position({text_array(column.inline)}, {_level(name)}), 0) - 1"
                 continue
             codes[name] = f"_code{number}"
             lookup = self.levels.where(f"feature = {literal(name)}").selectExpr(

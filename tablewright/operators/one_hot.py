@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import distinct_names, ident, literal
+from tablewright.functions.sql import distinct_names, ident, literal, text_array
 from tablewright.operators.cleaning.rules import CleaningRules
 from tablewright.operators.exploration import commonest_values
 from tablewright.operators.reshape import text_cells
@@ -69,6 +69,6 @@ class OneHotEncoding:
         for name, levels in self.levels.items():
             # A window as wide as the levels slides over zeros that have a single one in the middle.
             width = len(levels)
-            place = f"coalesce(array_position(array({', '.join(map(literal, levels))}), {ident(name)}), 0)"
+            place = f"coalesce(array_position({text_array(levels)}, {ident(name)}), 0)"
             runs.append(f"substr('{'0' * (width - 1)}1{'0' * width}', int({width + 1} - {place}), {width})")
         return F.expr(f"concat({', '.join(runs)})")

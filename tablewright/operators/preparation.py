@@ -15,7 +15,7 @@ from tablewright.operators.exploration import modes
 from tablewright.operators.label_codes import LabelCodes
 from tablewright.operators.reshape import number_cells
 from tablewright.roles import Roles, labelled_rows, require_columns
-from tablewright.runtime import together
+from tablewright.runtime import spread, together
 from tablewright.sources.files import read_json, write_json
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def prepare_features(table: DataFrame, roles: Roles) -> tuple[DataFrame, Prepara
     """The labelled rows' id, prepared features and target, in that order, and what was learned on the way."""
     preparation = Preparation.fit(table, roles)
     narrow = labelled_rows(table, roles).selectExpr(*map(ident, (roles.row_id, *roles.features, roles.target)))
-    return preparation.apply(narrow), preparation
+    return preparation.apply(spread(narrow)), preparation
 
 
 def _fit_numbers(table: DataFrame, roles: Roles) -> tuple[dict[str, float], list[str], int]:

@@ -6,17 +6,16 @@ of columns.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.datatypes import NUMBER_TYPES, semantic_type, simple_type, simple_types
+from tablewright.functions.datatypes import NUMBER_TYPES, semantic_type, simple_types
 from tablewright.functions.missing import without_nan
 from tablewright.operators.quantiles import QUARTILES, WHISKER, Fences, summarize_columns
-from tablewright.operators.reshape import cells, for_every_feature, number_cells
+from tablewright.operators.reshape import cells, cells_by_type, for_every_feature, number_cells
 from tablewright.runtime import small_frame
 
 PROFILE_SCHEMA = (
@@ -160,21 +159,10 @@ def _count_values(table: DataFrame, limits: Mapping[str, tuple[float, float] | N
 
 
 def _frequencies(table: DataFrame) -> DataFrame:
-    """One row per column and distinct value. Numbers are grouped in a type that loses none of their digits."""
-    families = defaultdict(dict)
-    for field, value in zip(table.schema, without_nan(table).values()):
-        exact_types = {"integer": "bigint", "float": field.dataType.simpleString()}
-        families[exact_types.get(simple_type(field.dataType), "string")][field.name] = value
-    counted = (
-        cells(table, expressions, family)
-        .groupBy("feature", "value")
-        .count()
-        .selectExpr(
-            "feature",
-            "value IS NULL AS missing",
-            f"double({'NULL' if family == 'string' else 'value'}) AS number",
-            "count AS n",
-        )
-        for family, expressions in families.items()
-    )
-    return reduce(DataFrame.unionByName, counted)
+    """One row per column and distinct value, with the value itself only if it is a ``number``."""
+    counted = []
+    for values in cells_by_type(table, table.columns):
+        number = "value" if simple_types(values)["value"] in NUMBER_TYPES else "NULL"
+        counts = values.groupBy("feature", "value").agg(F.expr("count(*) AS n"))
+        counted.append(counts.selectExpr("feature", "value IS NULL AS missing", f"double({number}) AS number", "n"))
+    return reduce(DataFrame.union, counted)

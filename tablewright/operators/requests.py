@@ -46,7 +46,7 @@ class RequestRules:
 
 def plain_text(column: str = "request_text") -> Column:
     """The text in lower case with each run of white space as one space; null counts as empty."""
-    return F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), r"[ \t\r\n]+", " ")
+    return F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), r"[ \t\r\n]{2,}|[\t\r\n]", " ")
 
 
 def tag_requests(requests: DataFrame, rules: RequestRules = RequestRules()) -> DataFrame:

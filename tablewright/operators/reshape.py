@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tablewright.functions.missing import as_number
-from tablewright.functions.sql import distinct_names, ident
+from tablewright.functions.missing import as_number, without_nan
+from tablewright.functions.sql import ident, text_array
 from tablewright.runtime import small_frame
 
 
@@ -16,13 +17,23 @@ def cells(table: DataFrame, expressions: Mapping[str, str], value_type: str, **k
     """One ``(feature, value)`` row per input row and expression, after the ``keep`` expressions."""
     if not expressions:
         return cells(table, {"none": "NULL"}, value_type, **keep).where("false")
-    carried = distinct_names(keep, taken=expressions)
-    wide = table.selectExpr(
-        *(f"{expression} AS {name}" for name, expression in zip(carried, keep.values())),
-        *(f"CAST({expression} AS {value_type}) AS {ident(name)}" for name, expression in expressions.items()),
+    # Exploding an array compiles to a short loop. On wide tables ``unpivot`` makes one method that is too
+    # large for the JVM to optimise, and takes over twice as long.
+    values = ", ".join(f"CAST({expression} AS {value_type})" for expression in expressions.values())
+    return (
+        table.selectExpr(*(f"{expression} AS {name}" for name, expression in keep.items()), f"array({values}) AS _row")
+        .selectExpr(*keep, "posexplode_outer(_row) AS (_column, value)")
+        .selectExpr(*keep, f"{text_array(expressions)}[_column] AS feature", "value")
     )
-    long = wide.unpivot([F.expr(name) for name in carried], None, "feature", "value")
-    return long.toDF(*keep, "feature", "value")
+
+
+def cells_by_type(table: DataFrame, columns: Iterable[str], **keep: str) -> list[DataFrame]:
+    """`cells` for each Spark type among the columns, with values as they are except that NaN is null."""
+    values, types, families = without_nan(table), {field.name: field.dataType for field in table.schema}, {}
+    for name in columns:
+        family = types[name].simpleString() if isinstance(types[name], AtomicType) else "string"
+        families.setdefault(family, {})[name] = values[name]
+    return [cells(table, members, family, **keep) for family, members in (families or {"string": {}}).items()]
 
 
 def number_cells(table: DataFrame, columns: Iterable[str], **keep: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.csv_text import split_line, unless_marker
+from tablewright.functions.csv_text import split_line
+from tablewright.functions.missing import unless_marker
+from tablewright.functions.sql import computed_once
 from tablewright.operators.joins import lookup_join
 
 CSV_SUFFIX = ".csv"
@@ -24,8 +27,7 @@ def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         lookup_join(lines.where("line_text != ''"), headers, ["file_name"], "line_id")
         .where("header_fields IS NOT NULL")
-        # Splitting inside a generator keeps later filters from repeating the work.
-        .selectExpr("*", f"explode(array({split_line('line_text')})) AS fields")
+        .withColumn("fields", computed_once(F.expr(split_line("line_text"))))
         .selectExpr(
             "line_id",
             "file_name",
