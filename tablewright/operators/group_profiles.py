@@ -15,7 +15,7 @@ from tablewright.operators.quantiles import QUARTILES, WHISKER
 from tablewright.operators.reshape import cells, number_cells
 from tablewright.runtime import materialize, task_count
 
-SMALL_GROUP_ROWS = 50_000
+SMALL_GROUP_VALUES = 2**20
 
 
 def profile_by_group(
@@ -23,18 +23,18 @@ def profile_by_group(
     key: str,
     columns: Sequence[str],
     whisker: float = WHISKER,
-    small_group_rows: int = SMALL_GROUP_ROWS,
+    small_group_values: int = SMALL_GROUP_VALUES,
 ) -> DataFrame:
     """Per non-null ``key`` and ``feature``: rows, gaps, distinct values, exact quartiles and outliers.
 
-    Groups of at most ``small_group_rows`` rows are shuffled once and sorted in memory. Larger ones are
+    Groups of at most ``small_group_values`` cells are shuffled once and sorted in memory. Larger ones are
     reduced to value counts and ranked across many tasks.
     """
     rows = table.where(f"{ident(key)} IS NOT NULL").selectExpr(
         f"{ident(key)} AS _group", *(f"{as_number(name)} AS {ident(name)}" for name in columns)
     )
     sizes = rows.groupBy("_group").agg(F.expr("count(*) AS _rows"))
-    large, large_bytes = measured(sizes.where(f"_rows > {small_group_rows}"))
+    large, large_bytes = measured(sizes.where(f"_rows * {len(columns)} > {small_group_values}"))
     if not large_bytes:
         return _profile_small_groups(rows, columns, whisker).withColumnRenamed("_group", key)
     sized = lookup_join(rows.withColumn("_content", F.xxhash64("*")), large, ["_group"], "_content", large_bytes)

@@ -62,6 +62,7 @@ def running_totals(table: DataFrame, keys: Sequence[str], order: Column, weights
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
         .withColumns(
             {f"{weight}_upto": F.sum(weight).over(so_far) for weight in weights}
             | {f"{weight}_total": F.max(f"{weight}_total").over(so_far) for weight in weights}

@@ -64,7 +64,7 @@ def cheapest(
 ) -> Matches:
     """Each row's ``k`` columns of least cost, up to ``ceiling``; the earlier column wins a tie.
 
-    Matrix products round differently from place to place, so ``rough``, which is off by at most ``slack``,
+    Matrix products err differently from place to place, so ``rough``, which is off by at most ``slack``,
     only draws up a shortlist. ``exact`` then prices the listed (row, column) pairs one by one.
     """
     margin = np.broadcast_to(2 * slack, len(rough))

@@ -119,7 +119,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved tree model's score of each new application as a sum of per-feature contributions."""
     contributions, roles = _contributions(spark, data_dir)
-    return contributions.by_row(roles.numbers, roles.row_id)
+    explained = contributions.by_row(roles.numbers, roles.row_id, "margin")
+    return explained.selectExpr(roles.row_id, "base_value", "margin", *roles.numbers)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +145,5 @@ def _saved_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:
 
 def _contributions(spark: SparkSession, data_dir: str) -> tuple[explain.Contributions, Roles]:
     table, roles = new_applications(spark, data_dir)
-    numbers = spread(table.selectExpr(roles.row_id, *roles.numbers))
-    return explain.Contributions.of_trees(_saved_trees(spark, data_dir), numbers), roles
+    ensemble, numbers = _saved_trees(spark, data_dir), spread(table.selectExpr(roles.row_id, *roles.numbers))
+    return explain.Contributions.of_trees(ensemble, ensemble.score(numbers)), roles

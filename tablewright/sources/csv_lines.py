@@ -14,7 +14,7 @@ CSV_SUFFIX = ".csv"
 
 
 def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge each non-empty line against the header of its file.
+    """Check each non-empty line against the header of its file.
 
     ``files`` has ``file_name`` and ``header_text``; ``lines`` has ``line_id``, ``file_name`` and
     ``line_text``. Only lines of CSV files with a sound header are returned. ``status`` is ``ok``,

@@ -86,7 +86,8 @@ def test_a_classifier_survives_saving_and_its_contributions_add_up(spark, exampl
     assert sorted(importances, key=importances.get)[-2:] == ["kind", "signal.a"]
     assert not {"empty", "note"} & set(importances)
 
-    margins = np.array(rows_of(Contributions.of_classifier(loaded, new).by_row(roles.features, "row_id")))[:, 2]
+    explained = Contributions.of_classifier(loaded, new).by_row(roles.features, "row_id")
+    margins = np.array(rows_of(explained))[:, 1:].sum(axis=1)
     np.testing.assert_allclose(margins if candidate.family == FOREST else 1 / (1 + np.exp(-margins)), np.array(scores)[:, 1])
 
 

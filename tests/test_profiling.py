@@ -77,8 +77,8 @@ def test_large_and_small_groups_are_profiled_alike(spark, many_partitions):
     )
     table, columns = from_pandas(spark, rows), ["amount", "count", "empty"]
     in_memory = profile_by_group(table, "sender", columns).toArrow()
-    for small_group_rows in (0, 100):
-        assert_same_table(profile_by_group(table, "sender", columns, small_group_rows=small_group_rows), in_memory)
+    for limit in (0, 100 * len(columns)):
+        assert_same_table(profile_by_group(table, "sender", columns, small_group_values=limit), in_memory)
 
 
 def test_correlation_is_pairwise_and_survives_large_offsets(spark):

@@ -80,7 +80,7 @@ def test_thresholds_gaps_and_single_leaves(spark):
     table = small_frame(spark, enumerate([0.5, 1.0, None, float("nan")]), "row_id long, x double").selectExpr("*", "0 AS target")
     assert rows_of(TreeEnsemble(stumps).score(table).select("row_id", "margin")) == [(0, 3), (1, 0), (2, 1), (3, 1)]
     constant = TreeEnsemble([[leaf(-1.0, 5)]])
-    assert rows_of(Contributions.of_trees(constant, table).by_row(["x"]).distinct()) == [(-1, -1, 0)]
+    assert rows_of(Contributions.of_trees(constant, constant.score(table)).by_row(["x"], "margin").distinct()) == [(-1, -1, 0)]
     assert best_f1_threshold(constant, table, Keys()) == 0.5
 
 
