@@ -19,7 +19,8 @@ from tablewright.operators.metrics import SORT_METRICS
 from tablewright.operators.neighbors import APPROXIMATE, EXACT
 from tablewright.operators.profiling import profile_table
 from tablewright.operators.selection import DEFAULT_ALPHA
-from tablewright.plans import balancing, catalogs, cleaning, end_to_end, exploration, modelling, requests, selection
+from tablewright.plans import balancing, catalogs, end_to_end, exploration, modelling, requests, selection
+from tablewright.plans.folder_cleaning import IDENTIFIER_HEADERS, clean_folder
 from tablewright.roles import InputError, Keys, Roles
 from tablewright.sources.files import write_json, write_parquet
 from tablewright.sources.tables import load_table
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tablewright {options.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session(options.command)
     try:
         options.job(spark, options).show(_SHOWN_ROWS, truncate=80)
     except InputError as error:
@@ -41,6 +42,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _new_session(command: str) -> SparkSession:
+    """A session in which Spark removes each checkpoint once no table refers to it."""
+    builder = SparkSession.builder.appName(f"tablewright {command}")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+
+
 def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show each column's profile and the cleaning it needs."""
     table = load_table(spark, options.table, options.row_id)
@@ -65,8 +72,8 @@ def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean every CSV file of a folder by rule."""
     folders = (options.input_folder, options.output_folder, options.log_folder)
-    identifiers = options.identifier or cleaning.IDENTIFIER_HEADERS
-    return cleaning.clean_folder(spark, *folders, options.dictionary, options.catalog, identifiers)
+    identifiers = options.identifier or IDENTIFIER_HEADERS
+    return clean_folder(spark, *folders, options.dictionary, options.catalog, identifiers)
 
 
 def _balance(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -76,8 +83,15 @@ def _balance(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _select(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the features that bear on the outcome."""
-    typing = (options.catalog, options.cataloged_as)
-    return selection.select_table_features(spark, options.table, options.output_folder, _keys(options), options.alpha, *typing)
+    return selection.select_table_features(
+        spark,
+        options.table,
+        options.output_folder,
+        _keys(options),
+        options.alpha,
+        options.catalog,
+        options.cataloged_as,
+    )
 
 
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -98,7 +112,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a table with what "train" or "run" saved."""
     table = load_table(spark, options.table, options.row_id)
-    scorer = end_to_end.score_raw_table if end_to_end.is_work_folder(spark, options.saved_folder) else modelling.score_table
+    has_stages = end_to_end.is_work_folder(spark, options.saved_folder)
+    scorer = end_to_end.score_raw_table if has_stages else modelling.score_table
     return scorer(table, _keys(options), options.saved_folder, options.output_folder).groupBy("predict").count()
 
 
@@ -114,7 +129,9 @@ def _keys(options: Namespace) -> Keys:
 
 def _balancing(options: Namespace) -> BalanceRules:
     search = APPROXIMATE if options.approximate else EXACT
-    return BalanceRules(options.undersample_above, options.oversample_above, standardize=options.standardize, search=search)
+    return BalanceRules(
+        options.undersample_above, options.oversample_above, standardize=options.standardize, search=search
+    )
 
 
 def _search(options: Namespace) -> SearchRules:
@@ -128,7 +145,11 @@ _OPTIONS = {
     "--dictionary": {"help": "clean only the columns that this data dictionary lists"},
     "--catalog": {"help": "look the columns up in the catalogs stored in this folder"},
     "--cataloged-as": {"help": "the table's name in the catalog, if it is not the file name"},
-    "--undersample-above": {"type": float, "default": BalanceRules.undersample_above, "help": "class ratio for Tomek links"},
+    "--undersample-above": {
+        "type": float,
+        "default": BalanceRules.undersample_above,
+        "help": "class ratio for Tomek links",
+    },
     "--oversample-above": {"type": float, "default": BalanceRules.oversample_above, "help": "class ratio for SMOTE"},
     "--approximate": {"action": "store_true", "help": "search for neighbours approximately"},
     "--standardize": {"action": "store_true", "help": "measure distances in standard deviations"},

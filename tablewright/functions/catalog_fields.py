@@ -38,7 +38,8 @@ def descriptive_sentence() -> Column:
 
 def statistical_sentence() -> Column:
     """The sentence for a row with the fields of a statistical record."""
-    findings = [part for issue in ("null", "duplicate", "outlier") for part in (f"{issue}_count", _spelled(f"is_{issue}"))]
+    issues = ("null", "duplicate", "outlier")
+    findings = [part for issue in issues for part in (f"{issue}_count", _spelled(f"is_{issue}"))]
     return F.format_string(STATISTICAL_SENTENCE, "table_name", "column_name", "typeofdata", *findings)
 
 

@@ -40,12 +40,19 @@ class Candidate:
 
 def boosted(model_id: str, trees: int, depth: int, step: float) -> Candidate:
     """A gradient-boosted candidate."""
-    return Candidate(model_id, BOOSTED, {"maxIter": trees, "maxDepth": depth, "stepSize": step, "minInstancesPerNode": 20})
+    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "minInstancesPerNode": 20}
+    return Candidate(model_id, BOOSTED, settings)
 
 
 LINEAR_MODEL = Candidate("linear_1", LINEAR, {"regParam": 0.01, "maxIter": 50, "tol": 1e-5})
 FOREST_MODEL = Candidate(
-    "forest_1", FOREST, {"numTrees": 30, "maxDepth": 7, "impurity": "entropy", "minInstancesPerNode": 10, "subsamplingRate": 0.6}
+    "forest_1", FOREST, {
+        "numTrees": 30,
+        "maxDepth": 7,
+        "impurity": "entropy",
+        "minInstancesPerNode": 10,
+        "subsamplingRate": 0.6,
+    }
 )
 BOOSTED_MODEL = boosted("boosted_1", trees=20, depth=3, step=0.2)
 

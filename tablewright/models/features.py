@@ -86,11 +86,8 @@ def _level_weights(examples: DataFrame, roles: Roles) -> dict[str, list[tuple[st
         .groupBy("feature", "value")
         .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS positives"))
     )
-    rate, levels = together(
-        examples.sparkSession,
-        lambda: examples.agg(F.avg(ident(roles.target))).first()[0],
-        top_per_group(counts.where(f"n >= {_MIN_LEVEL_ROWS}"), ["feature"], [F.desc("n"), "value"], _MAX_LEVELS).collect,
-    )
+    commonest = top_per_group(counts.where(f"n >= {_MIN_LEVEL_ROWS}"), ["feature"], [F.desc("n"), "value"], _MAX_LEVELS)
+    (rate,), levels = together(examples.sparkSession, examples.agg(F.avg(ident(roles.target))).first, commonest.collect)
     weights = defaultdict(list)
     for level in sorted(levels, key=lambda level: (roles.texts.index(level.feature), level.rank)):
         if abs(level.positives - level.n * rate) > _MIN_EVIDENCE * math.sqrt(level.n * rate * (1 - rate)):

@@ -13,6 +13,7 @@ from tablewright.roles import Keys, labelled_rows
 
 def best_f1_threshold(ensemble: TreeEnsemble, table: DataFrame, keys: Keys) -> float:
     """The score with the best F1 on the table's labelled rows, the higher on a tie; 0.5 without positives."""
-    scores = ensemble.score(labelled_rows(table, keys)).selectExpr("'' AS model_id", f"{ident(keys.target)} AS label", "p1")
+    scored = ensemble.score(labelled_rows(table, keys))
+    scores = scored.selectExpr("'' AS model_id", f"{ident(keys.target)} AS label", "p1")
     best = ScoreCurves.exact(scores, ["model_id"]).summary().where("positives > 0").select("threshold").first()
     return best.threshold if best else DEFAULT_THRESHOLD

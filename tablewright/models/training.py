@@ -40,7 +40,8 @@ def arrange(examples: DataFrame, roles: Roles) -> DataFrame:
     """
     narrow = examples.selectExpr(*map(ident, (roles.row_id, *roles.features, roles.target)))
     rows, cores = narrow.count(), examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(rows // _FEWEST_PARTITION_ROWS, cores), rows * len(narrow.columns) // _MOST_PARTITION_VALUES, 1)
+    needed = rows * len(narrow.columns) // _MOST_PARTITION_VALUES + 1
+    partitions = max(min(rows // _FEWEST_PARTITION_ROWS, cores), needed)
     return materialize(narrow.repartition(partitions, ident(roles.row_id)).sortWithinPartitions(ident(roles.row_id)))
 
 
@@ -81,7 +82,9 @@ def labelled_scores(classifier: Classifier, examples: DataFrame, roles: Roles, *
 
 
 def cross_validate(
-    examples: DataFrame, roles: Roles, candidates: Sequence[Candidate], split: Split = Split(), max_seconds: float = math.inf
+    examples: DataFrame, roles: Roles, candidates: Sequence[
+        Candidate
+    ], split: Split = Split(), max_seconds: float = math.inf
 ) -> DataFrame:
     """Out-of-fold scores of `arrange`d examples: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
 
@@ -158,8 +161,11 @@ def odds_ratios(table: DataFrame, roles: Roles, penalty: float = 0.005) -> DataF
         for name, found in summaries.items()
         if found.std
     }
-    scaled = (f"coalesce(({as_number(name)} - {literal(mean)}) / {literal(std)}, 0D)" for name, (mean, std) in scaling.items())
-    vectors = labelled.select(array_to_vector(F.expr(f"array({', '.join(scaled) or '0D'})")).alias(FEATURES), _binary_label(roles))
+    scaled = (
+        f"coalesce(({as_number(name)} - {literal(mean)}) / {literal(std)}, 0D)" for name, (mean, std) in scaling.items()
+    )
+    vector = array_to_vector(F.expr(f"array({', '.join(scaled) or '0D'})"))
+    vectors = labelled.select(vector.alias(FEATURES), _binary_label(roles))
     settings = {"regParam": 2 * penalty, "standardization": False, "tol": 1e-11, "maxIter": 500}
     model = Candidate("odds", LINEAR, settings).estimator(DEFAULT_SEED).fit(vectors)
     terms = [(name, math.exp(weight), *scaling[name]) for name, weight in zip(scaling, model.coefficients.toArray())]

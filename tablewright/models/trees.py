@@ -79,13 +79,16 @@ class TreeEnsemble:
 
     def base_value(self) -> float:
         """The margin with no feature known: every split averages its children by cover."""
-        return sum(node.leaf_value * node.cover / tree[0].cover for tree in self.trees for node in tree if node.feature is None)
+        leaves = ((node, tree[0]) for tree in self.trees for node in tree if node.feature is None)
+        return sum(leaf.leaf_value * leaf.cover / root.cover for leaf, root in leaves)
 
     def contributions(self, spark: SparkSession, names: Sequence[str], values: Column) -> Column:
         """For an array of the values of the features ``names``, the array of their Shapley values."""
         return self._per_batch(spark, _shapley_values, "array<double>", names, values)
 
-    def _per_batch(self, spark: SparkSession, kernel: Callable, datatype: str, names: Sequence[str], values: Column) -> Column:
+    def _per_batch(
+        self, spark: SparkSession, kernel: Callable, datatype: str, names: Sequence[str], values: Column
+    ) -> Column:
         trees = spark.sparkContext.broadcast(as_plain(self.trees))
 
         def evaluate(batch):

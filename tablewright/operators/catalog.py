@@ -61,7 +61,9 @@ def statistical_records(entries: DataFrame, profiles: DataFrame) -> DataFrame:
 def current_records(writes: DataFrame, *fields: str) -> DataFrame:
     """The latest write with a usable embedding for each catalog and id, optionally only some ``fields``."""
     usable = writes.where(is_usable())
-    return best_per_key(usable.select(*RECORD_KEY, *LATEST_WRITE, *fields) if fields else usable, RECORD_KEY, LATEST_WRITE)
+    if fields:
+        usable = usable.select(*RECORD_KEY, *LATEST_WRITE, *fields)
+    return best_per_key(usable, RECORD_KEY, LATEST_WRITE)
 
 
 def catalog_stats(writes: DataFrame) -> DataFrame:
@@ -82,6 +84,18 @@ def catalog_stats(writes: DataFrame) -> DataFrame:
     )
 
 
+def check_ids(records: DataFrame) -> DataFrame:
+    """Add the ``expected_id`` that a record's names give; one that is ``misfiled`` is never found by id."""
+    expected = F.when(records.index_kind == STATISTICAL, record_id(STATISTICAL)).otherwise(record_id(DESCRIPTIVE))
+    return records.withColumns({"expected_id": expected, "misfiled": ~expected.eqNullSafe(records.record_id)})
+
+
+def with_sentences(records: DataFrame) -> DataFrame:
+    """Add the ``sentence`` of records from either catalog, as needed to embed them anew."""
+    sentence = F.when(records.index_kind == STATISTICAL, statistical_sentence()).otherwise(descriptive_sentence())
+    return records.withColumn("sentence", sentence)
+
+
 def catalog_size(records: DataFrame) -> DataFrame:
     """One row with the ``record_count`` and vector ``dimension`` of a stored catalog."""
     return records.selectExpr("count(*) AS record_count", "max(array_size(embedding)) AS dimension")

@@ -94,14 +94,25 @@ def clean_columns(
     return Cleaning(_decide(take_turns(spread(table), kinds, row_id, rules), rules))
 
 
-def cleaning_plan(table: DataFrame, roles: Roles, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """A quality report: the ``actions`` each column needs as it stands, and ``reasons`` for taking no more."""
+def cleaning_plan(
+    table: DataFrame, roles: Roles, rules: CleaningRules = CleaningRules(), stored_profiles: DataFrame | None = None
+) -> DataFrame:
+    """A quality report: the ``actions`` each column needs as it stands, and ``reasons`` for taking no more.
+
+    Given the table's ``stored_profiles``, ``nulls_stale`` marks the columns whose stored null count is absent
+    or out of date. The plan itself always rests on the data.
+    """
     plans = _decide(without_turns(table, _kinds(table, roles)), rules).plans
-    return small_frame(
+    report = small_frame(
         table.sparkSession,
         [(plan.name, plan.missing, plan.actions, plan.reasons) for plan in plans],
         "column_name string, null_count bigint, actions array<string>, reasons array<string>",
     )
+    if stored_profiles is None:
+        return report
+    stored = stored_profiles.selectExpr("column_name", "null_count AS stored_nulls")
+    stale = "stored_nulls IS DISTINCT FROM null_count AS nulls_stale"
+    return report.join(stored, "column_name", "left").selectExpr(*report.columns, stale)
 
 
 def _kinds(table: DataFrame, roles: Roles) -> dict[str, Kind]:

@@ -77,6 +77,10 @@ class CleaningRules:
             return False
         return kind == Kind.TARGET or missing / rows < self.drop_below
 
+    def encodes(self, levels: int) -> bool:
+        """Whether text with this many levels is one-hot encoded."""
+        return self.min_levels <= levels <= self.max_levels
+
     def plan_key(self, plan: ColumnPlan) -> None:
         """Identifiers and the target may lose rows, but their values are never changed."""
         too_many = f"{plan.missing} values are missing, too many to drop their rows."
@@ -103,8 +107,7 @@ class CleaningRules:
         plan.decide(plan.missing, IMPUTE_MODE, _NO_GAPS)
         plan.fill = commonest[0] if commonest else None
 
-        too_few = len(commonest) < self.min_levels
-        encoded = not too_few and len(commonest) <= self.max_levels
+        encoded, too_few = self.encodes(len(commonest)), len(commonest) < self.min_levels
         amount = f"fewer than {self.min_levels}" if too_few else f"more than {self.max_levels}"
         plan.decide(encoded, ONE_HOT_ENCODE, f"It is not one-hot encoded, as it has {amount} levels.")
         if encoded:

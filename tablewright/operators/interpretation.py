@@ -62,14 +62,15 @@ def interpret_requests(requests: DataFrame, reader: Reader, rules: RequestRules
 
     known = F.array_intersect(read.metrics, F.lit(list(KNOWN_METRICS)))
     answered, cued = F.when(F.array_size(known) > 0, known), rules.cued_metrics(read.text)
-    target = F.coalesce(F.expr("nullif(trim(target_variable), '')"), rules.named_target(read.text), F.lit(rules.default_target))
-    return read.select(
-        "request_id",
-        F.when(read.problem_type.isin(*PROBLEM_TYPES), read.problem_type).otherwise(DEFAULT_PROBLEM_TYPE).alias("problem_type"),
-        target.alias("target_variable"),
-        F.coalesce(answered, cued, F.lit(list(rules.default_metrics))).alias("metrics"),
-        F.when(answered.isNotNull(), "model").when(cued.isNotNull(), "phrase").otherwise("default").alias("metrics_source"),
-    )
+    problem_type = F.when(read.problem_type.isin(*PROBLEM_TYPES), read.problem_type)
+    target = F.expr("nullif(trim(target_variable), '')")
+    settings = {
+        "problem_type": F.coalesce(problem_type, F.lit(DEFAULT_PROBLEM_TYPE)),
+        "target_variable": F.coalesce(target, rules.named_target(read.text), F.lit(rules.default_target)),
+        "metrics": F.coalesce(answered, cued, F.lit(list(rules.default_metrics))),
+        "metrics_source": F.when(answered.isNotNull(), "model").when(cued.isNotNull(), "phrase").otherwise("default"),
+    }
+    return read.withColumns(settings).select("request_id", *settings)
 
 
 def language_model_reader(load_model: Callable[[], LanguageModel]) -> Reader:
@@ -117,9 +118,8 @@ def example_reader(
             "text", F.explode(F.split("text", " ?[.?!;]+ ?")).alias("sentence")
         )
         distinct = materialize(embedded(sentences.select("sentence").distinct().repartition(task_count(spark))))
-        resemblances = nearest_by_key(
-            distinct.withColumnRenamed("sentence", "lookup_id"), wishes.withColumnRenamed("sentence", "record_id"), ["topic"], k=1
-        )
+        lookups = distinct.withColumnRenamed("sentence", "lookup_id")
+        resemblances = nearest_by_key(lookups, wishes.withColumnRenamed("sentence", "record_id"), ["topic"], k=1)
         close = resemblances.where(F.col("score") >= min_score).selectExpr("lookup_id AS sentence", "metric", "score")
         return (
             lookup_join(sentences, close, ["sentence"], "text")

@@ -48,11 +48,9 @@ class LabelCodes:
         levels = number_rows(distinct, ["feature", "value"], "place")
         extents = levels.groupBy("feature").agg(F.min("place"), F.count("*"), F.sum(row_bytes(levels))).collect()
         few = [name for name, _, count, size in extents if count <= _INLINE_LEVELS and size <= _INLINE_BYTES]
-        inline = dict(levels.where(F.col("feature").isin(few)).groupBy("feature").agg(F.collect_list("value")).collect())
-        found = {
-            name: ColumnCodes(start, size, sorted(inline[name]) if name in inline else None)
-            for name, start, _, size in extents
-        }
+        listed = levels.where(F.col("feature").isin(few)).groupBy("feature").agg(F.sort_array(F.collect_list("value")))
+        inline = dict(listed.collect())
+        found = {name: ColumnCodes(start, size, inline.get(name)) for name, start, _, size in extents}
         return cls(levels, {name: found.get(name, ColumnCodes(0, 0, [])) for name in columns})
 
     def apply(self, table: DataFrame, row_id: str = "row_id") -> DataFrame:

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.sql import ident
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import running_totals
+from tablewright.operators.reshape import cells
 
 IS_SCORED = "coalesce(label IN (0, 1) AND p1 BETWEEN 0 AND 1, false)"
 
@@ -133,7 +135,8 @@ class ScoreCurves:
 
     def areas(self) -> DataFrame:
         """``auc``, with ties counting half, and ``aucpr``, the precision summed over each gain in recall."""
-        return self._per_group(_AUC, _AUCPR).selectExpr(*self.keys, "positives + negatives AS n", "positives", "auc", "aucpr")
+        groups = self._per_group(_AUC, _AUCPR)
+        return groups.selectExpr(*self.keys, "positives + negatives AS n", "positives", "auc", "aucpr")
 
     def summary(self) -> DataFrame:
         """The areas and losses, the ``threshold`` of the best F1, and the counts and metrics at it."""
@@ -160,7 +163,8 @@ class ScoreCurves:
             f"'{name}', best_{name}.threshold, best_{name}.{name}, best_f1.{name}" for name in _THRESHOLD_METRICS
         )
         return groups.where(_BOTH_LABELS).selectExpr(
-            *self.keys, f"stack({len(_THRESHOLD_METRICS)}, {rows}) AS (metric, best_threshold, best_value, value_at_max_f1)"
+            *self.keys,
+            f"stack({len(_THRESHOLD_METRICS)}, {rows}) AS (metric, best_threshold, best_value, value_at_max_f1)",
         )
 
     def confusion_matrix(self) -> DataFrame:
@@ -198,13 +202,13 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     """
     values = ", ".join(f"'{name}', `{name.lower()}`, {-1 if higher else 1}" for name, higher in SORT_METRICS.items())
     # Rounding keeps the order of summation from separating models whose scores are the same.
-    rank = F.row_number().over(Window.partitionBy("sort_metric").orderBy(F.expr("direction * round(value, 13)"), "model_id"))
+    best_first = Window.partitionBy("sort_metric").orderBy(F.expr("direction * round(value, 13)"), "model_id")
     return (
         ScoreCurves.exact(scores, ["model_id"])
         .summary()
         .where(_BOTH_LABELS)
         .selectExpr("model_id", f"stack({len(SORT_METRICS)}, {values}) AS (sort_metric, value, direction)")
-        .select("sort_metric", rank.alias("rank"), "model_id", "value")
+        .select("sort_metric", F.row_number().over(best_first).alias("rank"), "model_id", "value")
     )
 
 
@@ -225,8 +229,10 @@ def subgroup_metrics(tuning: DataFrame, holdout: DataFrame, attributes: Sequence
     Decisions use the threshold with the best F1 on the model's ``tuning`` scores.
     """
     thresholds = ScoreCurves.exact(tuning, ["model_id"]).summary().where(_BOTH_LABELS)
-    pairs = ", ".join(f"'{name}', coalesce(string({name}), 'unknown')" for name in attributes)
-    groups = holdout.selectExpr("model_id", "label", "p1", f"stack({len(attributes)}, {pairs}) AS (attribute, subgroup)")
+    subgroups = {name: f"coalesce(string({ident(name)}), 'unknown')" for name in attributes}
+    groups = cells(holdout, subgroups, "STRING", model_id="model_id", label="label", p1="p1").withColumnsRenamed(
+        {"feature": "attribute", "value": "subgroup"}
+    )
     decided = lookup_join(groups, thresholds.selectExpr("model_id", "threshold AS cut_off"), ["model_id"], "p1")
     curves = ScoreCurves.exact(decided.where("cut_off IS NOT NULL"), ["model_id", "attribute", "subgroup", "cut_off"])
     return curves.at("cut_off").selectExpr(

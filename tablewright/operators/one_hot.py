@@ -39,7 +39,7 @@ class OneHotEncoding:
         """Learn the levels of those text columns that have neither too few nor too many."""
         commonest = commonest_values(text_cells(table, columns), rules.max_levels + 1)
         found = {name: sorted(commonest.get(name, [])) for name in columns}
-        return cls({name: levels for name, levels in found.items() if rules.min_levels <= len(levels) <= rules.max_levels})
+        return cls({name: levels for name, levels in found.items() if rules.encodes(len(levels))})
 
     def indicators(self, columns: Sequence[str]) -> list[Indicator]:
         """The columns that `apply` appends to a table with the given columns."""
@@ -50,17 +50,18 @@ class OneHotEncoding:
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Remove the encoded columns and append their indicators."""
+        indicators = self.indicators(table.columns)
         return table.selectExpr(
             *(ident(name) for name in table.columns if name not in self.levels),
-            *(f"{ident(i.feature)} <=> {literal(i.level)} AS {ident(i.column)}" for i in self.indicators(table.columns)),
+            *(f"{ident(i.feature)} <=> {literal(i.level)} AS {ident(i.column)}" for i in indicators),
         )
 
     def true_labels(self) -> Column:
         """The labels of a row's true indicators, computed from the unencoded columns."""
-        labels = (
-            f"if({ident(name)} IN ({', '.join(map(literal, levels))}), concat({literal(name)}, '_', {ident(name)}), NULL)"
-            for name, levels in self.levels.items()
-        )
+        labels = []
+        for name, levels in self.levels.items():
+            is_known = f"{ident(name)} IN ({', '.join(map(literal, levels))})"
+            labels.append(f"if({is_known}, concat({literal(name)}, '_', {ident(name)}), NULL)")
         return F.expr(f"array_compact(CAST(array({', '.join(labels)}) AS ARRAY<STRING>))")
 
     def bits(self) -> Column:

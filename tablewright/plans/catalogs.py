@@ -19,7 +19,9 @@ from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.csv_folder import CsvColumn, CsvFolder
 from tablewright.sources.files import write_log
 from tablewright.sources.keyed_table import KeyedTable
-from tablewright.sources.tables import documented_columns, read_dictionary
+from tablewright.sources.tables import read_dictionary
+
+_COMPARED = {"type": "typeofdata", "nulls": "null_count", "duplicates": "duplicate_count", "outliers": "outlier_count"}
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +47,12 @@ def build_statistical_catalog(
     """
     folder, store = CsvFolder(spark, input_folder), CatalogStore(spark, catalog_folder)
     entries = _entries_of_loaded_files(read_dictionary(spark, dictionary), folder, store)
-    documented = documented_columns(entries, folder)
+    documented = folder.headers_in(entries)
 
     def profile(file_name: str) -> DataFrame:
         wanted = [c.name for c in _first_of_each_header(folder, file_name) if (file_name, c.header) in documented]
-        return profile_table(folder.table(file_name).selectExpr(*map(ident, wanted))).withColumn("table_name", F.lit(file_name))
+        table = folder.table(file_name).selectExpr(*map(ident, wanted))
+        return profile_table(table).withColumn("table_name", F.lit(file_name))
 
     none = small_frame(spark, [], f"{PROFILE_SCHEMA}, table_name string")
     profiles = reduce(DataFrame.union, concurrently(spark, profile, sorted({name for name, _ in documented})), none)
@@ -80,16 +83,15 @@ def refresh_profiles(table: DataFrame, profile_folder: str) -> DataFrame:
     store = KeyedTable(spark, profile_folder, ["column_name"])
     old = store.read() if store.exists() else small_frame(spark, [], PROFILE_SCHEMA)
     store.upsert(profile_table(table))
-    compared = {"type": "typeofdata", "nulls": "null_count", "duplicates": "duplicate_count", "outliers": "outlier_count"}
     return (
         store.read()
         .alias("new")
         .join(old.alias("old"), "column_name", "left")
         .selectExpr(
             "column_name",
-            *(f"{state}.{field} AS {state}_{name}" for name, field in compared.items() for state in ("old", "new")),
+            *(f"{state}.{field} AS {state}_{name}" for name, field in _COMPARED.items() for state in ("old", "new")),
             "old.null_count IS DISTINCT FROM new.null_count AS nulls_stale",
-            " OR ".join(f"old.{field} IS DISTINCT FROM new.{field}" for field in compared.values()) + " AS changed",
+            " OR ".join(f"old.{field} IS DISTINCT FROM new.{field}" for field in _COMPARED.values()) + " AS changed",
         )
     )
 
@@ -117,7 +119,8 @@ def _entries_of_loaded_files(dictionary: DataFrame, folder: CsvFolder, store: Ca
 
 def _publish(records: DataFrame, kind: str, store: CatalogStore, embedder: Embedder) -> DataFrame:
     """Embed the records' sentences, upsert what is new, and report the size of the catalog."""
-    writes = materialize(embed_text(records, "sentence", embedder).drop("skipped").withColumnRenamed("entry_id", "write_id"))
+    embedded = embed_text(records, "sentence", embedder).drop("skipped")
+    writes = materialize(embedded.withColumnRenamed("entry_id", "write_id"))
     is_new = not store.exists()
     if not is_new:
         stored = store.read().unionByName(writes.limit(0), allowMissingColumns=True)

@@ -82,7 +82,8 @@ def explore_table(spark: SparkSession, location: str, keys: Keys = Keys()) -> Ex
     def answer(section: str) -> DataFrame:
         try:
             found = QUESTIONS[section](table, roles).toDF("column_name", "item", "value")
-            return materialize(found.selectExpr(f"'{section}' AS section", "column_name", "item", "double(value) AS value"))
+            lines = found.selectExpr(f"'{section}' AS section", "column_name", "item", "double(value) AS value")
+            return materialize(lines)
         except Exception as error:
             log.exception("The question %r failed", section)
             failures[section] = str(error)

@@ -91,7 +91,9 @@ def train_and_save(examples: DataFrame, roles: Roles, folder: str, rules: Search
     return search
 
 
-def train_candidate(table: DataFrame, roles: Roles, candidate: Candidate, folder: str, split: Split = Split()) -> DataFrame:
+def train_candidate(
+    table: DataFrame, roles: Roles, candidate: Candidate, folder: str, split: Split = Split()
+) -> DataFrame:
     """Fit and save one model on the training rows, and score the training and the holdout rows."""
     examples = as_examples(table, roles)
     classifier = fit_classifier(arrange(examples.where(~split.is_test(roles)), roles), roles, candidate, split.seed)
@@ -114,7 +116,8 @@ def write_predictions(predicted: DataFrame, keys: Keys, folder: str) -> DataFram
 def evaluate_predictions(predictions: DataFrame, keys: Keys, threshold: float, folder: str) -> Evaluation:
     """Measure predictions that carry their true target, and save the figures in the folder."""
     spark = predictions.sparkSession
-    curves = ScoreCurves.exact(predictions.selectExpr("'test' AS split_name", f"{ident(keys.target)} AS label", "p1"), ["split_name"])
+    scores = predictions.selectExpr("'test' AS split_name", f"{ident(keys.target)} AS label", "p1")
+    curves = ScoreCurves.exact(scores, ["split_name"])
     overall, decisions = together(spark, curves.summary().first, lambda: materialize(curves.at(literal(threshold))))
     figures = {"overall": overall, "at_threshold": decisions.first()}
     figures = {name: row.asDict() if row else {} for name, row in figures.items()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions import datatypes
 from tablewright.functions.catalog_fields import RECORD_KEY
 from tablewright.operators import catalog, catalog_search, embedding
 from tablewright.operators.catalog import DESCRIPTIVE_FIELDS, STATISTICAL_FIELDS
@@ -15,20 +16,22 @@ from tablewright.sources.lender import read_table
 
 WRITES, LOOKUPS = "catalog_writes", "column_lookups"
 
+_METADATA = ("table_name", "column_name", *DESCRIPTIVE_FIELDS, *STATISTICAL_FIELDS)
+
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh vector for each write's description; writes that get none are logged."""
     descriptions = spread(read_table(spark, data_dir, WRITES).select("write_id", "description"))
     embedded = materialize(embedding.embed_text(descriptions, "description").drop("description"))
     write_log(embedded.where("skipped IS NOT NULL").drop("embedding"), new_work_folder(spark, "logs"), "skipped_texts")
-    return embedded.where("skipped IS NULL").selectExpr("write_id", "embedding AS vector", "size(embedding) AS dimension")
+    usable = embedded.where("skipped IS NULL")
+    return usable.selectExpr("write_id", "embedding AS vector", "size(embedding) AS dimension")
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogs after all writes have been applied in batches."""
     stored = catalogs.upsert_catalog(read_table(spark, data_dir, WRITES), new_work_folder(spark, "catalogs"))
-    fields = ("table_name", "column_name", *DESCRIPTIVE_FIELDS, *STATISTICAL_FIELDS)
-    return stored.selectExpr(*RECORD_KEY, "write_id", *fields, "written_at")
+    return stored.selectExpr(*RECORD_KEY, "write_id", *_METADATA, "written_at")
 
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,24 @@ def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_stats(read_table(spark, data_dir, WRITES))
 
 
+def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each current record should have, which shows those stored under an older form of id."""
+    records = catalog.current_records(read_table(spark, data_dir, WRITES), "table_name", "column_name")
+    return catalog.check_ids(records).select(*RECORD_KEY, "expected_id", "misfiled")
+
+
+def catalog_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence that stands for each current record."""
+    records = catalog.current_records(read_table(spark, data_dir, WRITES), *_METADATA)
+    return catalog.with_sentences(records).select(*RECORD_KEY, "sentence")
+
+
+def type_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The semantic type that each looked-up column's name suggests, without asking the catalogs."""
+    lookups = read_table(spark, data_dir, LOOKUPS)
+    return lookups.select("lookup_id", datatypes.type_from_name(lookups.column_name).alias("name_type"))
+
+
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each looked-up column's catalog id and the semantic type stored under it."""
     found = catalog.lookup_by_id(*_lookups_and_records(spark, data_dir, "typeofdata"))
@@ -62,8 +83,8 @@ def search_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the catalogs know about each lookup's best match, as one record."""
-    fields = (*SEARCH_FIELDS, *DESCRIPTIVE_FIELDS, *STATISTICAL_FIELDS)
-    return catalog_search.merge_metadata(catalog_search.search_catalogs(*_lookups_and_records(spark, data_dir, *fields)))
+    matches = catalog_search.search_catalogs(*_lookups_and_records(spark, data_dir, *_METADATA, "embedding"))
+    return catalog_search.merge_metadata(matches)
 
 
 def match_columns(spark: SparkSession, data_dir: str) -> DataFrame:

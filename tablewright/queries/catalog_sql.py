@@ -21,6 +21,7 @@ _MATCHES = f"""(
         FROM (SELECT * FROM column_lookups WHERE {_USABLE}) l JOIN {_RECORDS} r USING (table_name)
         QUALIFY place <= 5))"""
 
+_ID = "regexp_replace(replace(table_name || '-' || column_name, '.csv', ''), '[./]', '_', 'g')"
 _STATISTICS = ("null_count", "is_null", "duplicate_count", "is_duplicate", "outlier_count", "is_outlier")
 _FIRST = "first({0} ORDER BY rank) FILTER ({0} IS NOT NULL)"
 _LAST = "last({0} ORDER BY rank) FILTER ({0} IS NOT NULL)"
@@ -33,17 +34,37 @@ UPSERT_CATALOG = f"""
 CATALOG_STATS = f"""
     SELECT index_kind, writes, skipped, writes - skipped - coalesce(records, 0) AS replaced,
         coalesce(records, 0) AS record_count, coalesce(tables, 0) AS table_count, dimension
-    FROM (SELECT index_kind, count(*) AS writes, count(*) FILTER (NOT {_USABLE}) AS skipped FROM catalog_writes GROUP BY 1)
+    FROM (SELECT index_kind, count(*) AS writes, count(*) FILTER (NOT {_USABLE}) AS skipped FROM catalog_writes
+        GROUP BY 1)
     LEFT JOIN (
-        SELECT index_kind, count(*) AS records, count(DISTINCT table_name) AS tables, max(len(embedding))::INT AS dimension
+        SELECT index_kind, count(*) AS records, count(DISTINCT table_name) AS tables,
+            max(len(embedding))::INT AS dimension
         FROM {_RECORDS} GROUP BY 1) USING (index_kind)"""
 
+CATALOG_IDS = f"""
+    SELECT index_kind, record_id, {_ID} || if(index_kind = 'statistical', '-stats', '') AS expected_id,
+        expected_id IS DISTINCT FROM record_id AS misfiled
+    FROM {_RECORDS}"""
+
+_SHOWN = ("table_name", "column_name", "datatype", "typeofdata", "null_count", "duplicate_count", "outlier_count")
+
+CATALOG_TEXT = f"""
+    SELECT index_kind, record_id, if(
+        index_kind = 'descriptive',
+        concat('Table: ', table_name, '. Column: ', column_name, '. Description: ', coalesce(description, 'nan'),
+            '. Special Notes: ', special, '. Datatype: ', datatype, '. Is Target Column: ', is_target),
+        concat('Statistics for Table: ', table_name, ', Column: ', column_name, '. Type of Data: ', typeofdata,
+            '. Nulls: ', null_count, ' (Presence: ', is_null, '). Duplicates: ', duplicate_count,
+            ' (Presence: ', is_duplicate, '). Outliers: ', outlier_count, ' (Presence: ', is_outlier, ').')) AS sentence
+    FROM (
+        SELECT * REPLACE (
+            {each("coalesce({0}::VARCHAR, 'null') AS {0}", _SHOWN)},
+            {each("if({0}, 'True', 'False') AS {0}", ("is_target", "is_null", "is_duplicate", "is_outlier"))})
+        FROM {_RECORDS})"""
+
 LOOKUP_BY_ID = f"""
     SELECT lookup_id, l.record_id, r.record_id IS NOT NULL AS found, typeofdata
-    FROM (
-        SELECT lookup_id,
-            regexp_replace(replace(table_name || '-' || column_name || '-stats', '.csv', ''), '[./]', '_', 'g') AS record_id
-        FROM column_lookups) l
+    FROM (SELECT lookup_id, {_ID} || '-stats' AS record_id FROM column_lookups) l
     LEFT JOIN {_RECORDS} r ON r.index_kind = 'statistical' AND r.record_id = l.record_id"""
 
 SIMILARITY_SEARCH = f"""
@@ -58,7 +79,8 @@ MERGE_METADATA = f"""
         coalesce(nullif({_LAST.format("typeofdata")}, ''), {_FIRST.format("datatype")}) AS datatype,
         {_FIRST.format("is_target")} AS is_target, {each(_LAST + " AS {0}", ("typeofdata", *_STATISTICS))}
     FROM matches
-    SEMI JOIN (SELECT * FROM matches WHERE rank = 1 AND table_name != '' AND column_name != '') USING (lookup_id, column_name)
+    SEMI JOIN (SELECT * FROM matches WHERE rank = 1 AND table_name != '' AND column_name != '')
+        USING (lookup_id, column_name)
     GROUP BY lookup_id"""
 
 MATCH_COLUMNS = f"""
@@ -70,19 +92,23 @@ MATCH_COLUMNS = f"""
                 THEN 'not_in_table'
              ELSE 'admitted' END AS status,
         EXISTS (FROM {_RECORDS} r WHERE r.table_name = l.table_name AND r.column_name = nullif(name, '')) AS in_catalog
-    FROM (SELECT lookup_id, table_name, trim(column_name, ' ' || chr(9) || chr(10) || chr(13)) AS name FROM column_lookups) l
+    FROM (SELECT lookup_id, table_name, trim(column_name, ' ' || chr(9) || chr(10) || chr(13)) AS name
+        FROM column_lookups) l
     LEFT JOIN (SELECT * FROM {_MATCHES} WHERE rank = 1) best USING (lookup_id)"""
 
+TYPE_FROM_NAME = """
+    SELECT lookup_id,
+        CASE WHEN starts_with(column_name, 'FLAG_') THEN 'boolean_like_categorical'
+             WHEN regexp_matches(column_name, '^(AMT|CNT|DAYS|HOUR|RATE|SCORE|INDEX)_') THEN 'numerical'
+             WHEN regexp_matches(column_name, '_(TYPE|STATUS|MODE|CAT)') THEN 'categorical'
+             ELSE 'unknown' END AS name_type
+    FROM column_lookups"""
+
 RESOLVE_FEATURE_TYPES = f"""
     SELECT lookup_id, coalesce(own, nearest, name_type) AS typeofdata,
         CASE WHEN own IS NOT NULL THEN 'id' WHEN nearest IS NOT NULL THEN 'nearest' ELSE 'name' END AS source, name_type
-    FROM (
-        SELECT lookup_id,
-            CASE WHEN starts_with(column_name, 'FLAG_') THEN 'boolean_like_categorical'
-                 WHEN regexp_matches(column_name, '^(AMT|CNT|DAYS|HOUR|RATE|SCORE|INDEX)_') THEN 'numerical'
-                 WHEN regexp_matches(column_name, '_(TYPE|STATUS|MODE|CAT)') THEN 'categorical'
-                 ELSE 'unknown' END AS name_type
-        FROM column_lookups WHERE column_name != 'TARGET')
+    FROM (SELECT lookup_id FROM column_lookups WHERE column_name != 'TARGET')
+    JOIN ({TYPE_FROM_NAME}) USING (lookup_id)
     JOIN (SELECT lookup_id, nullif(typeofdata, '') AS own FROM ({LOOKUP_BY_ID})) USING (lookup_id)
     LEFT JOIN (
         SELECT lookup_id, nullif(typeofdata, '') AS nearest FROM {_MATCHES}

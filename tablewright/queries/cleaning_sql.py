@@ -5,13 +5,24 @@ from __future__ import annotations
 import itertools
 
 from tablewright.queries.csv_files_sql import UNLESS_MARKER, WITHOUT_NAN
-from tablewright.queries.shared_sql import NUMBER, NUMBERS, TEXTS, each, fences, modes, number_cells, text_cells
+from tablewright.queries.shared_sql import (
+    COLUMN_TYPES,
+    NUMBER,
+    NUMBERS,
+    TEXTS,
+    each,
+    fences,
+    modes,
+    number_cells,
+    text_cells,
+)
 
 _MODE = "(SELECT mode FROM modes WHERE feature = '{0}')"
 
 NORMALIZE_NULLS = f"SELECT * REPLACE ({WITHOUT_NAN}, {each(UNLESS_MARKER + ' AS {0}', TEXTS)}) FROM application_train"
 
-IMPUTE_MEAN = f"SELECT row_id, {each(f'coalesce({NUMBER}, avg({NUMBER}) OVER ()) AS {{0}}', NUMBERS)} FROM application_train"
+IMPUTE_MEAN = f"""
+    SELECT row_id, {each(f"coalesce({NUMBER}, avg({NUMBER}) OVER ()) AS {{0}}", NUMBERS)} FROM application_train"""
 
 IMPUTE_MODE = f"""
     WITH modes AS {modes(text_cells())}
@@ -81,7 +92,8 @@ _CELLS_AT_TURN = " UNION ALL ".join(
 FITTED_CLEANING = f"""
     after_missing_ids AS ({_dropping_rare_gaps("application_train", "sk_id_curr")}),
     after_repeats AS (
-        SELECT * FROM after_missing_ids QUALIFY sk_id_curr IS NULL OR row_id = min(row_id) OVER (PARTITION BY sk_id_curr)),
+        SELECT * FROM after_missing_ids QUALIFY sk_id_curr IS NULL
+            OR row_id = min(row_id) OVER (PARTITION BY sk_id_curr)),
     after_target AS MATERIALIZED (SELECT * REPLACE ({WITHOUT_NAN}) FROM after_repeats WHERE target IS NOT NULL),
     {_AFTER_DROPS},
     {_measures(f"({_CELLS_AT_TURN})", text_cells(_SURVIVORS))},
@@ -134,8 +146,8 @@ CLEANING_AUDIT = f"""
             if(mode IS NULL, 0, gaps) AS affected, mode AS fill_text FROM texts WHERE gaps > 0
         UNION ALL BY NAME SELECT feature, 2 AS place, 'one_hot_encode' AS action, len(levels)::INT AS new_columns
             FROM texts WHERE len(levels) > 0)
-    SELECT (row_number() OVER (ORDER BY list_position({["sk_id_curr", "target", *NUMBERS, *TEXTS]}, feature), place))::INT
-        AS step, feature AS column_name, coalesce(action, 'none') AS action, coalesce(affected, 0) AS rows_affected,
+    SELECT (row_number() OVER (ORDER BY list_position({list(COLUMN_TYPES)}, feature), place))::INT AS step,
+        feature AS column_name, coalesce(action, 'none') AS action, coalesce(affected, 0) AS rows_affected,
         coalesce(kept, remaining) AS rows_left, fill_number, fill_text, lower_fence, upper_fence, new_columns
     FROM turns LEFT JOIN actions USING (feature)"""
 
@@ -154,4 +166,5 @@ PLANNED_ACTIONS = f"""
             if(has_outliers, 'handle_outliers_iqr_capping', NULL)] FROM numbers
         UNION ALL SELECT feature, gaps, [
             if(gaps > 0, 'impute_mode_or_category', NULL), if(len(levels) > 0, 'one_hot_encode', NULL)] FROM texts)
-    SELECT column_name, null_count, list_filter(actions, lambda action: action IS NOT NULL) AS actions FROM candidates"""
+    SELECT column_name, null_count, list_filter(actions, lambda action: action IS NOT NULL) AS actions
+    FROM candidates"""

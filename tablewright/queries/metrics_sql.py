@@ -15,12 +15,14 @@ def curve(scores: str = _SCORES, keys: str = _KEYS) -> str:
     return f"""(
         SELECT *, tp / (tp + fp) AS "precision", tp / nullif(positives, 0) AS recall, fp / nullif(negatives, 0) AS fpr,
             2 * tp / (2 * tp + fp + positives - tp) AS f1, (tp + negatives - fp) / (positives + negatives) AS accuracy,
-            ((positives - tp) * negatives + fp * positives) / nullif(2 * positives * negatives, 0) AS mean_per_class_error
+            ((positives - tp) * negatives + fp * positives) / nullif(2 * positives * negatives, 0)
+                AS mean_per_class_error
         FROM (
             SELECT *, row_number() OVER falling AS point,
                 (sum(hits) OVER falling)::BIGINT AS tp, (sum(misses) OVER falling)::BIGINT AS fp,
                 (sum(hits) OVER whole)::BIGINT AS positives, (sum(misses) OVER whole)::BIGINT AS negatives
-            FROM (SELECT {keys}, p1 AS threshold, sum(label) AS hits, sum(1 - label) AS misses FROM {scores} GROUP BY ALL)
+            FROM (SELECT {keys}, p1 AS threshold, sum(label) AS hits, sum(1 - label) AS misses FROM {scores}
+                GROUP BY ALL)
             WINDOW whole AS (PARTITION BY {keys}), falling AS (PARTITION BY {keys} ORDER BY threshold DESC)))"""
 
 
@@ -37,7 +39,8 @@ def _quality(scores: str, keys: str) -> str:
             (sum(label * place) - positives * (positives + 1) / 2) / nullif(positives * (n - positives), 0) AS auc,
             avg({LOG_LOSS}) AS logloss, avg(pow(p1 - label, 2)) AS mse, sqrt(mse) AS rmse
         FROM (
-            SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY p1) + (count(*) OVER (PARTITION BY {keys}, p1) - 1) / 2 AS place
+            SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY p1) + (count(*) OVER (PARTITION BY {keys}, p1) - 1) / 2
+                AS place
             FROM {scores})
         GROUP BY {keys})"""
 
@@ -46,7 +49,8 @@ SCORE_CURVES = f'SELECT {_KEYS}, point, threshold, tp, fp, "precision", recall,
 
 RANKING_METRICS = f"""
     SELECT {_KEYS}, n, positives, auc, aucpr FROM {_quality(_SCORES, _KEYS)}
-    JOIN (SELECT {_KEYS}, sum(hits / nullif(positives, 0) * "precision") AS aucpr FROM {curve()} GROUP BY ALL) USING ({_KEYS})"""
+    JOIN (SELECT {_KEYS}, sum(hits / nullif(positives, 0) * "precision") AS aucpr FROM {curve()} GROUP BY ALL)
+        USING ({_KEYS})"""
 
 LOSS_METRICS = f"SELECT {_KEYS}, n, logloss, mse, rmse FROM {_quality(_SCORES, _KEYS)}"
 
@@ -63,7 +67,8 @@ THRESHOLD_METRICS = f"""
 
 CONFUSION_MATRIX = f"""
     SELECT {_KEYS}, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS predict,
-        unnest([negatives - fp, fp, positives - tp, tp]) AS n, unnest([fpr, fpr, 1 - recall, 1 - recall]) AS class_error,
+        unnest([negatives - fp, fp, positives - tp, tp]) AS n,
+        unnest([fpr, fpr, 1 - recall, 1 - recall]) AS class_error,
         threshold
     FROM {_at_best_f1()}"""
 

@@ -89,13 +89,14 @@ def model_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "model-search")
     report = modelling.find_best_model(spark, table_path(data_dir, LABELLED), folder, APPLICATION_KEYS)
     holdout = report.evaluation.overall
+    figures = {name: holdout.get(name) for name in ("auc", "aucpr", "logloss", "f1")}
     return report.search.leaderboard.selectExpr(
         "rank",
         "model_id",
         "family",
         "cv_auc",
         "cv_logloss",
-        *(f"double(if(rank = 1, {literal(holdout.get(m))}, NULL)) AS test_{m}" for m in ("auc", "aucpr", "logloss", "f1")),
+        *(f"double(if(rank = 1, {literal(value)}, NULL)) AS test_{name}" for name, value in figures.items()),
         f"cv_rows + {holdout.get('n', 0)} AS labelled_rows",
         f"bigint({holdout.get('n', 0)}) AS test_rows",
     )

@@ -20,7 +20,8 @@ def tree_scores(table: str) -> str:
         FROM walk JOIN tree_nodes USING (tree_id, place) GROUP BY row_id)"""
 
 
-_LABELLED_SCORES = f"(SELECT 0 AS model, target AS label, p1 FROM {tree_scores(LABELLED)} JOIN {LABELLED} USING (row_id))"
+_LABELLED_SCORES = f"""(
+    SELECT 0 AS model, target AS label, p1 FROM {tree_scores(LABELLED)} JOIN {LABELLED} USING (row_id))"""
 
 SAVED_MODEL_SCORING = f"""
     WITH best AS MATERIALIZED (

@@ -60,6 +60,11 @@ def profile_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_profiles.profile_by_group(table, "partner_code", roles.numbers)
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and columns the labelled applications have."""
+    return exploration.table_shape(read_table(spark, data_dir, LABELLED))
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each number feature."""
     table, roles = labelled_applications(spark, data_dir)

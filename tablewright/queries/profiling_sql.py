@@ -77,6 +77,7 @@ PROFILE_TABLE = f"SELECT * FROM {profile_of_applications('application_train')}"
 NULL_COUNTS = f"SELECT column_name, null_count, null_pct, is_null FROM ({PROFILE_TABLE})"
 DISTINCT_COUNTS = f"SELECT column_name, distinct_count, duplicate_count, is_duplicate FROM ({PROFILE_TABLE})"
 SEMANTIC_TYPES = f"SELECT column_name, datatype, typeofdata FROM {_NEW_PROFILE}"
+TABLE_SHAPE = f"SELECT count(*) AS n_rows, {len(COLUMN_TYPES)} AS n_columns FROM application_train"
 NUMERIC_SUMMARY = _summary("application_train")
 CORRELATION_MATRIX = _correlations("application_train")
 UNIQUE_VALUES = f"SELECT feature, value FROM ({_value_counts('application_test')})"
@@ -120,7 +121,8 @@ TRAIN_TEST_COMPARISON = f"""
     test AS (
         SELECT feature, avg((value IS NULL)::INT) AS missing, avg(value) AS mean
         FROM {number_cells("application_test")} GROUP BY ALL
-        UNION ALL SELECT feature, avg((value IS NULL)::INT), NULL FROM {text_cells("application_test")} GROUP BY feature)
+        UNION ALL SELECT feature, avg((value IS NULL)::INT), NULL FROM {text_cells("application_test")}
+        GROUP BY feature)
     SELECT feature, train.missing AS train_missing, test.missing AS test_missing, train.mean AS train_mean,
         test.mean AS test_mean, new_levels, new_level_rows, lost_levels
     FROM train JOIN test USING (feature) LEFT JOIN levels USING (feature)"""

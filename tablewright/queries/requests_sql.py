@@ -25,5 +25,6 @@ REQUEST_CONTEXT_JOB = f"SELECT * EXCLUDE (requested_at) FROM {REQUEST_SETTINGS}"
 
 MODEL_FOR_REQUEST = f"""
     SELECT request_id, sort_metric, model_id, value
-    FROM (SELECT request_id, if(metrics[1] IN ('precision', 'recall'), metrics[1], 'AUC') AS sort_metric FROM {REQUEST_SETTINGS})
+    FROM (SELECT request_id, if(metrics[1] IN ('precision', 'recall'), metrics[1], 'AUC') AS sort_metric
+        FROM {REQUEST_SETTINGS})
     LEFT JOIN (SELECT * FROM ({LEADERBOARD}) WHERE rank = 1) USING (sort_metric)"""

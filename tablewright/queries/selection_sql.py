@@ -70,7 +70,8 @@ CHI_SQUARE_TEST = _chi_square(text_cells(LABELLED, "target"))
 
 _TESTS_BY_TYPE = f"""
     SELECT column_name AS feature, typeofdata,
-        CASE WHEN datatype != 'string' THEN 'anova' WHEN typeofdata IN {_CATEGORIES} THEN 'chi_square' ELSE 'none' END AS test
+        CASE WHEN datatype != 'string' THEN 'anova' WHEN typeofdata IN {_CATEGORIES} THEN 'chi_square'
+            ELSE 'none' END AS test
     FROM ({PROFILE_TABLE}) WHERE column_name IN {FEATURES}"""
 
 FEATURE_SELECTION_JOB = f"""
@@ -87,7 +88,8 @@ CLEAN_THEN_SELECT = f"""
     cleaned AS MATERIALIZED ({CLEANED_ROWS}),
     encoded AS (SELECT feature, unnest(levels) AS level FROM texts),
     categories AS MATERIALIZED (
-        SELECT target, concat_ws('_', feature, level) AS feature, if(level IS NULL, value, (value = level)::VARCHAR) AS value
+        SELECT target, concat_ws('_', feature, level) AS feature,
+            if(level IS NULL, value, (value = level)::VARCHAR) AS value
         FROM {text_cells("cleaned", "target")} LEFT JOIN encoded USING (feature)),
     wanted AS (
         SELECT concat_ws('_', feature, level) AS feature, if(level IS NULL, test, 'chi_square') AS test

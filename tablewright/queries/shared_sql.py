@@ -6,17 +6,46 @@ from collections.abc import Iterable
 
 # The columns of the labelled applications, in table order, with their physical types.
 COLUMN_TYPES = {
-    **dict.fromkeys(("row_id", "sk_id_curr", "target"), "integer"),
+    "row_id": "integer",
+    "sk_id_curr": "integer",
+    "target": "integer",
     "applied_at": "datetime",
-    **dict.fromkeys(("amt_income", "amt_loan", "amt_instalment", "amt_purchase", "amt_savings", "amt_legacy_fee"), "float"),
-    **dict.fromkeys(("cnt_dependants", "cnt_open_loans", "cnt_late_payments"), "integer"),
-    **dict.fromkeys(("days_since_birth", "days_in_job", "days_at_address", "hour_applied"), "integer"),
-    **dict.fromkeys(("rate_interest", "rate_down_payment", "score_bureau_a", "score_bureau_b", "score_bureau_c"), "float"),
-    **dict.fromkeys(("index_area_wealth", "index_area_density", "index_device_trust"), "float"),
-    **dict.fromkeys(("flag_has_phone", "flag_id_checked", "flag_consent"), "integer"),
-    **dict.fromkeys(("product_type", "gender_type", "flag_has_vehicle", "income_source_type", "schooling_type"), "string"),
-    **dict.fromkeys(("household_status", "trade_cat", "region_cat", "employer_sector_type", "payment_mode"), "string"),
-    **dict.fromkeys(("partner_code", "officer_note"), "string"),
+    "amt_income": "float",
+    "amt_loan": "float",
+    "amt_instalment": "float",
+    "amt_purchase": "float",
+    "amt_savings": "float",
+    "amt_legacy_fee": "float",
+    "cnt_dependants": "integer",
+    "cnt_open_loans": "integer",
+    "cnt_late_payments": "integer",
+    "days_since_birth": "integer",
+    "days_in_job": "integer",
+    "days_at_address": "integer",
+    "hour_applied": "integer",
+    "rate_interest": "float",
+    "rate_down_payment": "float",
+    "score_bureau_a": "float",
+    "score_bureau_b": "float",
+    "score_bureau_c": "float",
+    "index_area_wealth": "float",
+    "index_area_density": "float",
+    "index_device_trust": "float",
+    "flag_has_phone": "integer",
+    "flag_id_checked": "integer",
+    "flag_consent": "integer",
+    "product_type": "string",
+    "gender_type": "string",
+    "flag_has_vehicle": "string",
+    "income_source_type": "string",
+    "schooling_type": "string",
+    "household_status": "string",
+    "trade_cat": "string",
+    "region_cat": "string",
+    "employer_sector_type": "string",
+    "payment_mode": "string",
+    "partner_code": "string",
+    "officer_note": "string",
 }
 FEATURES = tuple(COLUMN_TYPES)[4:]
 NUMBERS = tuple(name for name in FEATURES if COLUMN_TYPES[name] != "string")

@@ -77,7 +77,8 @@ def write_log(entries: DataFrame, folder: str, name: str) -> str:
     """Write entries as JSON lines, stamped with ``logged_at``, to a new ``<name>_<UTC time>`` folder."""
     now = datetime.now(UTC)
     path = f"{folder}/{name}_{now:%Y%m%d_%H%M%S_%f}"
-    entries.select(F.lit(now.isoformat(timespec="seconds")).alias("logged_at"), "*").write.json(path)
+    stamped = entries.select(F.lit(now.isoformat(timespec="seconds")).alias("logged_at"), "*")
+    stamped.hint("rebalance").write.json(path)
     return path
 
 

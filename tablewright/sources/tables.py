@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.missing import unless_marker
 from tablewright.functions.sql import distinct_names, rewrite
 from tablewright.roles import InputError, Keys, Roles, require_columns
-from tablewright.sources.csv_folder import CsvFolder
 from tablewright.sources.csv_lines import CSV_SUFFIX
 from tablewright.sources.csv_tables import read_csv, read_csv_text
 from tablewright.sources.files import exact_path, exists
@@ -51,12 +50,6 @@ def read_dictionary(spark: SparkSession, location: str) -> DataFrame:
     return entries
 
 
-def documented_columns(dictionary: DataFrame, folder: CsvFolder) -> set[tuple[str, str]]:
-    """The pairs of a file name and a header for which the dictionary has an entry, matched exactly."""
-    headers = folder.schema_report().selectExpr("file_name AS table_name", "column_name")
-    return set(map(tuple, headers.join(dictionary, ["table_name", "column_name"], "left_semi").collect()))
-
-
 def table_name(location: str) -> str:
     """The name of the table at ``location``, without folder and extension."""
     return PurePosixPath(location).stem

@@ -39,7 +39,9 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_p
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def append_to(rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> StreamJob:
+def append_to(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> StreamJob:
     """Append each row exactly once to ``<folder>/table``."""
     table = {"path": f"{folder}/table", **_MICROSECONDS}
     writer = _checkpointed(rows, folder).format(file_format).options(**table).partitionBy(*partition_by)

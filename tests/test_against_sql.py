@@ -33,6 +33,7 @@ STATEMENTS = {
     profiling.semantic_types: profiling_sql.SEMANTIC_TYPES,
     profiling.outlier_fences: profiling_sql.OUTLIER_FENCES,
     profiling.profile_by_partner: profiling_sql.PROFILE_BY_PARTNER,
+    profiling.table_shape: profiling_sql.TABLE_SHAPE,
     profiling.numeric_summary: profiling_sql.NUMERIC_SUMMARY,
     profiling.numeric_histograms: profiling_sql.NUMERIC_HISTOGRAMS,
     profiling.correlation_matrix: profiling_sql.CORRELATION_MATRIX,
@@ -43,6 +44,9 @@ STATEMENTS = {
     profiling.eda_report_job: profiling_sql.EDA_REPORT_JOB,
     catalog.upsert_catalog: catalog_sql.UPSERT_CATALOG,
     catalog.catalog_stats: catalog_sql.CATALOG_STATS,
+    catalog.catalog_ids: catalog_sql.CATALOG_IDS,
+    catalog.catalog_text: catalog_sql.CATALOG_TEXT,
+    catalog.type_from_name: catalog_sql.TYPE_FROM_NAME,
     catalog.lookup_by_id: catalog_sql.LOOKUP_BY_ID,
     catalog.similarity_search: catalog_sql.SIMILARITY_SEARCH,
     catalog.search_catalogs: catalog_sql.SEARCH_CATALOGS,

@@ -10,7 +10,7 @@ from tablewright.functions.catalog_fields import DIMENSION, is_usable
 from tablewright.operators.catalog_search import lookups_for, resolve_feature_types
 from tablewright.operators.embedding import embed_text, model_embedder
 from tablewright.plans import catalogs
-from tablewright.plans.cleaning import clean_folder
+from tablewright.plans.folder_cleaning import clean_folder
 from tablewright.plans.selection import select_table_features
 from tablewright.queries import catalog as queries
 from tablewright.queries.catalog_sql import UPSERT_CATALOG
@@ -43,13 +43,17 @@ def test_records_and_skipped_entries(spark, places):
     records = by_key(CatalogStore(spark, places[2]).read(), "record_id")
     assert len(records) == 6 and records["loans_v2-AMT_LOAN"].owner == "b"
     assert records["loans_v2-Target"].sentence == (
-        "Table: loans.v2.csv. Column: Target. Description: nan. Special Notes: . Datatype: integer. Is Target Column: True"
+        "Table: loans.v2.csv. Column: Target. Description: nan. Special Notes: . "
+        "Datatype: integer. Is Target Column: True"
     )
     assert records["loans_v2-AMT_LOAN-stats"].sentence == (
         "Statistics for Table: loans.v2.csv, Column: AMT_LOAN. Type of Data: identifier. "
         "Nulls: 1 (Presence: True). Duplicates: 0 (Presence: False). Outliers: 1 (Presence: True)."
     )
-    assert (records["loans_v2-A_B"].datatype, records["loans_v2-A_B-stats"].typeofdata) == ("column_not_found_in_df", "unknown")
+    assert (records["loans_v2-A_B"].datatype, records["loans_v2-A_B-stats"].typeofdata) == (
+        "column_not_found_in_df",
+        "unknown",
+    )
     skipped = spark.read.json(f"{places[2]}/logs/skipped_entries_*").select("entry_id", "reason").distinct()
     assert rows_of(skipped) == [(5, "unreadable_file"), (6, "absent_file"), (7, "no_column_name")]
 
@@ -63,11 +67,24 @@ def test_a_second_build_changes_nothing(spark, places):
 
 def test_cleaning_can_admit_columns_by_searching_the_catalog(spark, places, tmp_path):
     report = clean_folder(spark, places[1], f"{tmp_path}/out", f"{tmp_path}/logs", catalog_folder=places[2])
-    assert {row.column_name: row.admitted for row in report.collect()} == {"Target": True, "AMT_LOAN": True, "AMT_LOANS": False}
+    assert {row.column_name: row.admitted for row in report.collect()} == {
+        "Target": True,
+        "AMT_LOAN": True,
+        "AMT_LOANS": False,
+    }
+
+
+def test_a_cataloged_identifier_that_now_repeats_is_deduplicated(spark, places, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "loans.v2.csv").write_text("AMT_LOAN\n1\n2\n1\n")
+    report = clean_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/logs", catalog_folder=places[2])
+    assert rows_of(report.select("actions", "rows_left")) == [(["remove_duplicates_identifier"], 2)]
 
 
 def test_selection_can_take_types_from_the_catalog(spark, places, tmp_path):
-    report = select_table_features(spark, f"{places[1]}/loans.v2.csv", str(tmp_path), Keys(target="Target"), catalog_folder=places[2])
+    report = select_table_features(
+        spark, f"{places[1]}/loans.v2.csv", str(tmp_path), Keys(target="Target"), catalog_folder=places[2]
+    )
     assert rows_of(report.select("feature", "typeofdata")) == [("AMT_LOAN", "identifier"), ("AMT_LOANS", "identifier")]
 
 
@@ -94,7 +111,9 @@ def test_whole_texts_are_embedded_and_blank_ones_skipped(spark):
 
 
 def test_similar_descriptions_lie_closer(spark, data_dir):
-    embedded = queries.embed_text(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/catalog_writes.parquet"))
+    embedded = queries.embed_text(spark, data_dir).toPandas().merge(
+        pd.read_parquet(f"{data_dir}/catalog_writes.parquet")
+    )
     vectors = dict(zip(embedded.description, embedded.vector))
     assert all(np.array_equal(row.vector, vectors[row.description]) for row in embedded.itertuples())
     cosines = {True: [], False: []}
@@ -117,7 +136,9 @@ def test_a_callers_model_may_fail_on_single_texts(spark):
 def test_upserts_depend_on_neither_batch_cuts_nor_repeats(spark, tiny_data_dir, tmp_path):
     writes, expected = read_table(spark, tiny_data_dir, "catalog_writes"), run_sql(UPSERT_CATALOG, tiny_data_dir)
     for batches in (4, 1):
-        assert_same_table(catalogs.upsert_catalog(writes, str(tmp_path), batches).select(expected.column_names), expected)
+        assert_same_table(
+            catalogs.upsert_catalog(writes, str(tmp_path), batches).select(expected.column_names), expected
+        )
 
 
 def test_stale_profiles_are_flagged_once(spark, tmp_path):
@@ -125,4 +146,7 @@ def test_stale_profiles_are_flagged_once(spark, tmp_path):
     catalogs.refresh_profiles(table.where("a < 3"), str(tmp_path))
     for stale in (True, False):
         report = catalogs.refresh_profiles(table, str(tmp_path))
-        assert rows_of(report.select("column_name", "nulls_stale", "changed")) == [("a", False, False), ("b", stale, stale)]
+        assert rows_of(report.select("column_name", "nulls_stale", "changed")) == [
+            ("a", False, False),
+            ("b", stale, stale),
+        ]

@@ -59,6 +59,13 @@ def test_five_percent_of_gaps_are_filled_and_fewer_are_dropped(spark, rows, acti
     assert cleaning_plan(table, Roles.of(table)).first().actions == [action]
 
 
+def test_the_plan_flags_stale_stored_null_counts(spark):
+    table = numbered(spark, "a int, b int, c int", [1, None], [1, 2], [1, 2])
+    stored = small_frame(spark, [("a", 0), ("b", 0)], "column_name string, null_count long")
+    plan = cleaning_plan(table, Roles.of(table), stored_profiles=stored)
+    assert dict(plan.select("column_name", "nulls_stale").collect()) == {"a": True, "b": False, "c": True}
+
+
 def test_fences_are_recomputed_after_filling(spark):
     table = numbered(spark, "a int", [1, 2, 3, 100, None])
     cleaning = clean_table(table, Roles.of(table))
@@ -107,7 +114,11 @@ def test_awkward_levels_get_columns_of_their_own(spark, tmp_path):
     assert written.columns == ["row_id", "m_$_{x}", "m_CARD", "m_a.b `c`", "m_back\\slash'", "m_card__2", "m_💳"]
     assert np.array_equal([row[1:] for row in rows_of(written)], np.eye(7, 6))
     spelled = rows_of(table.select("row_id", encoding.bits(), encoding.true_labels()))
-    assert (spelled[0][1:], spelled[4][1:], spelled[6][1:]) == (("100000", ["m_${x}"]), ("000010", ["m_card"]), ("000000", []))
+    assert (spelled[0][1:], spelled[4][1:], spelled[6][1:]) == (
+        ("100000", ["m_${x}"]),
+        ("000010", ["m_card"]),
+        ("000000", []),
+    )
 
 
 def test_null_shares_the_code_of_the_text_nan(spark):
@@ -116,7 +127,9 @@ def test_null_shares_the_code_of_the_text_nan(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_many_levels_are_coded_by_a_join_and_can_be_saved(spark, tmp_path, monkeypatch, many_partitions, broadcast_bytes):
+def test_many_levels_are_coded_by_a_join_and_can_be_saved(
+    spark, tmp_path, monkeypatch, many_partitions, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     notes, codes = [None] * 300 + [f"note {i}" for i in range(200)], [f"c{i // 5}" for i in range(500)]
     table = numbered(spark, "note string, code string", notes, codes)

@@ -21,7 +21,8 @@ def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
     }
     (tmp_path / "raw").mkdir()
     pd.DataFrame(loans).to_csv(tmp_path / "raw" / "loans.csv", index=False)
-    pd.DataFrame({"Table": "loans.csv", "Row": list(loans), "Description": "", "Special": ""}).to_csv(tmp_path / "d.csv", index=False)
+    dictionary = pd.DataFrame({"Table": "loans.csv", "Row": list(loans), "Description": "", "Special": ""})
+    dictionary.to_csv(tmp_path / "d.csv", index=False)
     # A request made up for the test.
     (tmp_path / "requests.csv").write_text("request_text\nWe want more loans\n")
 

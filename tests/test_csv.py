@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.functions.csv_text import split_line
-from tablewright.plans import cleaning
+from tablewright.plans import folder_cleaning
 from tablewright.roles import InputError
 from tablewright.runtime import small_frame
 from tablewright.sources.csv_folder import CsvFolder
@@ -103,7 +103,9 @@ def test_lines_split_as_the_csv_module_wrote_them(spark, records):
 def test_malformed_lines_are_named(spark):
     # Lines made up for the test; all but the first two are deliberately broken.
     texts = ["1", '"1,2",3', "1,2,", 'a"b,1', '"a"b,1', ' "a",1']
-    lines = small_frame(spark, [(i, "f.csv", t) for i, t in enumerate(texts)], "line_id long, file_name string, line_text string")
+    lines = small_frame(
+        spark, [(i, "f.csv", t) for i, t in enumerate(texts)], "line_id long, file_name string, line_text string"
+    )
     report = malformed_lines(small_frame(spark, [("f.csv", "a,b")], "file_name string, header_text string"), lines)
     assert rows_of(report.select("line_id", "reason", "n_fields")) == [
         (2, "too_many_fields", 3),
@@ -112,14 +114,35 @@ def test_malformed_lines_are_named(spark):
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.text(',"\\ \r\n\t#aé💳', max_size=6), st.floats(allow_nan=False)), min_size=60, max_size=80))
+@given(
+    st.lists(st.tuples(st.text(',"\\ \r\n\t#aé💳', max_size=6), st.floats(allow_nan=False)), min_size=60, max_size=80)
+)
 def test_written_csv_reads_back_without_loss(spark, tmp_path_factory, values):
     moment = datetime.datetime(2025, 3, 30, 2, 30, 0, 123456)
-    awkward = ["NA", '"', '""', "\r", "a\r\nb", "\n", " ", "\\", '\\"', "\x00", "a\x00,b", "\ufeffa", "x" * 50_000, None]
-    rows = [(text, i, number, moment) for i, (text, number) in enumerate([*values, *((text, 5e-324) for text in awkward)])]
+    awkward = [
+        "NA",
+        '"',
+        '""',
+        "\r",
+        "a\r\nb",
+        "\n",
+        " ",
+        "\\",
+        '\\"',
+        "\x00",
+        "a\x00,b",
+        "\ufeffa",
+        "x" * 50_000,
+        None,
+    ]
+    rows = [
+        (text, i, number, moment) for i, (text, number) in enumerate([*values, *((text, 5e-324) for text in awkward)])
+    ]
     table = small_frame(spark, rows, "text string, id int, number double, moment timestamp_ntz")
     written = write_csv(table, str(tmp_path_factory.mktemp("export") / "t.csv"))
-    assert sorted(map(tuple, written.collect()), key=lambda row: row[1]) == [(text or None, *rest) for text, *rest in rows]
+    assert sorted(map(tuple, written.collect()), key=lambda row: row[1]) == [
+        (text or None, *rest) for text, *rest in rows
+    ]
 
 
 def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
@@ -129,7 +152,12 @@ def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
 
 def test_inferred_reading_keeps_an_existing_row_id_and_line_breaks(spark, tmp_path):
     (tmp_path / "t.csv").write_text('row_id,a,b\n7,1,"x\ny"\n9,NA,z\n8, ,z\n5,2.5,\n')
-    assert rows_of(read_csv(spark, f"{tmp_path}/t.csv")) == [(5, 2.5, None), (7, 1.0, "x\ny"), (8, None, "z"), (9, None, "z")]
+    assert rows_of(read_csv(spark, f"{tmp_path}/t.csv")) == [
+        (5, 2.5, None),
+        (7, 1.0, "x\ny"),
+        (8, None, "z"),
+        (9, None, "z"),
+    ]
 
 
 def test_a_csv_dictionary_keeps_its_extra_fields(spark, tmp_path):
@@ -158,7 +186,7 @@ def loans(tmp_path):
 
 def test_a_folder_is_cleaned_logged_and_overwritten(spark, loans):
     for _ in range(2):
-        report = cleaning.clean_folder(spark, *loans)
+        report = folder_cleaning.clean_folder(spark, *loans)
     assert [row[3:] for row in rows_of(report)] == [
         (True, ["impute_mode_or_category", "one_hot_encode"], 5, 3, 0, None),
         (True, ["remove_duplicates_identifier"], 4, 1, 0, 2.0),
@@ -174,14 +202,17 @@ def test_a_folder_is_cleaned_logged_and_overwritten(spark, loans):
     }
     log = spark.read.json(f"{loans[2]}/cleaning_log_*").toPandas()
     assert log.logged_at.notna().all()
-    assert log[log.action.str.startswith("skip")].detail.value_counts().to_dict() == {"it has no header": 2, "not_in_dictionary": 2}
+    assert log[log.action.str.startswith("skip")].detail.value_counts().to_dict() == {
+        "it has no header": 2,
+        "not_in_dictionary": 2,
+    }
 
 
 def test_a_failed_file_is_logged_before_the_error_is_raised(spark, loans, monkeypatch):
     def full_disk(*arguments):
         raise OSError("the disk is full")
 
-    monkeypatch.setattr(cleaning, "write_csv", full_disk)
+    monkeypatch.setattr(folder_cleaning, "write_csv", full_disk)
     with pytest.raises(ExceptionGroup):
-        cleaning.clean_folder(spark, *loans)
+        folder_cleaning.clean_folder(spark, *loans)
     assert spark.read.json(f"{loans[2]}/cleaning_log_*").where("action = 'error'").first().detail == "the disk is full"

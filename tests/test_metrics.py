@@ -29,7 +29,9 @@ def test_worked_example_ignores_unusable_rows(spark):
 
 
 def test_the_higher_threshold_wins_a_tie(spark):
-    scores = scores_of(spark, m=[(1, 0.9), (0, 0.7), (0, 0.5), (1, 0.3)], inverted=[(0, 0.9), (0, 0.8), (0, 0.7), (1, 0.1)])
+    scores = scores_of(
+        spark, m=[(1, 0.9), (0, 0.7), (0, 0.5), (1, 0.3)], inverted=[(0, 0.9), (0, 0.8), (0, 0.7), (1, 0.1)]
+    )
     best = by_key(ScoreCurves.exact(scores, MODEL).threshold_metrics(), "model_id", "metric")
     assert best["m", "f1"][2:4] == (0.9, 2 / 3)
     assert best["m", "recall"][2:] == (0.3, 1.0, 0.5)
@@ -38,7 +40,9 @@ def test_the_higher_threshold_wins_a_tie(spark):
 
 def test_fractions_compare_exactly_at_a_trillion_rows(spark):
     n = 3 * 10**11
-    tallies = small_frame(spark, [("m", 0.9, n, 1), ("m", 0.5, 1, 0)], "model_id string, threshold double, hits long, misses long")
+    tallies = small_frame(
+        spark, [("m", 0.9, n, 1), ("m", 0.5, 1, 0)], "model_id string, threshold double, hits long, misses long"
+    )
     assert n / (n + 1) == (n + 1) / (n + 2)
     assert by_key(ScoreCurves(tallies, MODEL).threshold_metrics(), "metric")["precision"].best_threshold == 0.5
 
@@ -59,7 +63,12 @@ def test_equal_models_are_ranked_by_their_id(spark):
 def test_binned_curves_stay_close_however_the_scores_cluster(spark, many_partitions):
     random, n = np.random.default_rng(8), 30_000
     signal = random.random(n)
-    shapes = {"even": signal, "narrow": 0.08 + 1e-9 * signal, "tied": np.where(signal < 0.7, 0.5, signal), "tiny": signal**60}
+    shapes = {
+        "even": signal,
+        "narrow": 0.08 + 1e-9 * signal,
+        "tied": np.where(signal < 0.7, 0.5, signal),
+        "tiny": signal**60,
+    }
     labels = (random.random(n) < signal**3).astype(int)
     rows = pd.concat(pd.DataFrame({"model_id": name, "label": labels, "p1": p1}) for name, p1 in shapes.items())
     scores = from_pandas(spark, rows)

@@ -58,7 +58,9 @@ def test_the_split_is_even_and_depends_only_on_the_row_id(spark):
     split = train_test_split(table, Keys()).toPandas().set_index("row_id")
     assert (split.fold.isna() == (split.split_name == "test")).all()
     for part in (split, split[split.label == 1], split[split.index < 20_000]):
-        np.testing.assert_allclose(part.fold.value_counts(normalize=True, dropna=False), [0.2] * 5, atol=2 / len(part) ** 0.5)
+        np.testing.assert_allclose(
+            part.fold.value_counts(normalize=True, dropna=False), [0.2] * 5, atol=2 / len(part) ** 0.5
+        )
     again = train_test_split(table.where("row_id > 39000").repartition(5), Keys()).toPandas().set_index("row_id")
     assert again.equals(split.loc[again.index])
 
@@ -88,7 +90,8 @@ def test_a_classifier_survives_saving_and_its_contributions_add_up(spark, exampl
 
     explained = Contributions.of_classifier(loaded, new).by_row(roles.features, "row_id")
     margins = np.array(rows_of(explained))[:, 1:].sum(axis=1)
-    np.testing.assert_allclose(margins if candidate.family == FOREST else 1 / (1 + np.exp(-margins)), np.array(scores)[:, 1])
+    probabilities = margins if candidate.family == FOREST else 1 / (1 + np.exp(-margins))
+    np.testing.assert_allclose(probabilities, np.array(scores)[:, 1])
 
 
 def test_a_fold_is_scored_without_its_own_labels_whatever_the_row_order(examples):
@@ -125,7 +128,9 @@ def test_a_search_ranks_by_the_chosen_metric_and_saves_its_reports(spark, exampl
     cells = {(line["label"], line["predict"]): line["n"] for line in saved["confusion_matrix"]}
     assert cells == predictions.value_counts(["target", "predict"]).to_dict()
     assert saved["metrics"]["overall"]["auc"] == pytest.approx(brute_force.auc(predictions.target, predictions.p1))
-    assert saved["metrics"]["at_threshold"]["recall"] == pytest.approx(predictions.predict[predictions.target == 1].mean())
+    assert saved["metrics"]["at_threshold"]["recall"] == pytest.approx(
+        predictions.predict[predictions.target == 1].mean()
+    )
 
 
 def test_odds_ratios_are_at_the_minimum_that_newtons_method_finds(spark, data_dir, applications):

@@ -40,7 +40,8 @@ def test_best_row_per_key_and_sums(spark, skewed):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, skewed):
-    assert "Partial" in plan_of(top_per_group(from_pandas(spark, skewed), ["key"], ["id"], 3)).split("WindowGroupLimit\n")[1]
+    plan = plan_of(top_per_group(from_pandas(spark, skewed), ["key"], ["id"], 3))
+    assert "Partial" in plan.split("WindowGroupLimit\n")[1]
 
 
 def test_a_large_lookup_is_not_broadcast_and_hot_keys_are_spread(spark, skewed, monkeypatch, many_partitions):

@@ -58,7 +58,10 @@ def test_every_kind_of_column_and_name_is_profiled(spark):
 
 def test_an_empty_table_still_has_a_row_per_column(spark):
     table = small_frame(spark, [], "a double, b string")
-    assert rows_of(profiling.profile_table(table).select("typeofdata", "null_count")) == [("identifier", 0), ("unknown", 0)]
+    assert rows_of(profiling.profile_table(table).select("typeofdata", "null_count")) == [
+        ("identifier", 0),
+        ("unknown", 0),
+    ]
     assert rows_of(profiling.approx_distinct_counts(table)) == [("a", 0, 0, 0, 0), ("b", 0, 0, 0, 0)]
     assert rows_of(profiling.outlier_fences(table, ["a"])) == [("a", None, None, None, None, 0, 0)]
     assert rows_of(correlation_matrix(table, ["a"])) == [("a", "a", 0, None)]
@@ -69,7 +72,9 @@ def test_large_and_small_groups_are_profiled_alike(spark, many_partitions):
     random, n = np.random.default_rng(3), 2000
     rows = pd.DataFrame(
         {
-            "sender": random.choice(np.array(["big", "mid", "one", "few", None]), n, p=[0.6, 0.3, 0.0005, 0.01, 0.0895]),
+            "sender": random.choice(
+                np.array(["big", "mid", "one", "few", None]), n, p=[0.6, 0.3, 0.0005, 0.01, 0.0895]
+            ),
             "amount": np.where(random.random(n) < 0.2, NAN, random.lognormal(size=n)),
             "count": random.poisson(1, n),
             "empty": NAN,
@@ -95,7 +100,8 @@ def test_correlation_is_pairwise_and_survives_large_offsets(spark):
     )
     expected = rows.corr()
     for partitions in (1, 5):
-        for (a, b), row in by_key(correlation_matrix(from_pandas(spark, rows, partitions), list(rows)), "feature_a", "feature_b").items():
+        found = correlation_matrix(from_pandas(spark, rows, partitions), list(rows))
+        for (a, b), row in by_key(found, "feature_a", "feature_b").items():
             assert row.n == len(rows[[a, b]].dropna())
             assert row.correlation == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b], abs=1e-6))
 
@@ -117,7 +123,9 @@ def test_sketches_stay_within_their_error(spark, data_dir):
 
 def test_a_failing_question_does_not_stop_the_report(spark, tmp_path, monkeypatch):
     (tmp_path / "t.csv").write_text("a,b\n1,x\n2,y\n")
-    monkeypatch.setitem(report.QUESTIONS, "bars", lambda table, roles: table.selectExpr("b", "b", "raise_error('no ink')"))
+    monkeypatch.setitem(
+        report.QUESTIONS, "bars", lambda table, roles: table.selectExpr("b", "b", "raise_error('no ink')")
+    )
     result = report.explore_table(spark, str(tmp_path / "t.csv"))
     assert list(result.failures) == ["bars"] and "no ink" in result.failures["bars"]
     assert {row.section for row in result.answers.collect()} == set(report.QUESTIONS) - {"bars"}

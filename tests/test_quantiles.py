@@ -33,7 +33,9 @@ def test_quantiles_and_moments_equal_those_of_a_sort(spark, columns, monkeypatch
     monkeypatch.setattr(quantiles, "_BINS_PER_SCAN", bins_per_scan)
     for name, found in summarize_columns(from_pandas(spark, columns), columns, PROBABILITIES).items():
         values = columns[name].dropna()
-        assert [found.quantile(p) for p in PROBABILITIES] == pytest.approx(list(values.quantile(PROBABILITIES)), rel=1e-15)
+        assert [found.quantile(p) for p in PROBABILITIES] == pytest.approx(
+            list(values.quantile(PROBABILITIES)), rel=1e-15
+        )
         assert (found.n, found.mean) == (len(values), pytest.approx(values.mean()))
         assert found.std == pytest.approx(values.std(), rel=1e-3 if name == "narrow" else 1e-12)
 
@@ -47,7 +49,9 @@ def test_quantiles_after_filling_need_no_second_pass(spark, columns, gaps):
 
 def test_fences_ignore_null_and_nan_and_need_a_spread(spark):
     rows = [(1.0, 0.1, None), (2.0, 0.1, None), (3.0, 0.1, None), (100.0, 0.1, None), (float("nan"), 0.1, None)]
-    found = summarize_columns(small_frame(spark, rows, "a double, constant double, empty double"), ["a", "constant", "empty"])
+    found = summarize_columns(
+        small_frame(spark, rows, "a double, constant double, empty double"), ["a", "constant", "empty"]
+    )
     assert found["a"].fences() == (1.75, 27.25, -36.5, 65.5)
     assert (found["constant"].mean, found["constant"].std, found["constant"].limits()) == (0.1, 0, None)
     assert (found["empty"].n, found["empty"].fences(), found["empty"].quantile(0.25)) == (0, None, None)

@@ -17,7 +17,8 @@ def requests_of(spark, *texts):
 def test_the_earliest_cue_and_the_first_target_count(spark):
     expected = {
         "Precision first, recall second.": (DEFAULT_TARGET, ["precision"]),
-        "MORE\r\n\tloans, few false approvals; PREDICT  Défaut de paiement ! predict x": ("défaut de paiement", ["recall"]),
+        "MORE\r\n\tloans, few false approvals": (DEFAULT_TARGET, ["recall"]),
+        "PREDICT  Défaut de paiement ! predict x": ("défaut de paiement", NO_WISH),
         "Hard to predict. Predict , then predict fraud": (DEFAULT_TARGET, NO_WISH),
         None: (DEFAULT_TARGET, NO_WISH),
     }
@@ -37,8 +38,9 @@ def test_an_empty_leaderboard_gives_no_model(spark):
 
 
 def test_a_language_models_answers_are_checked_and_completed(spark):
+    answer = '{"problem_type": "regression", "target_variable": "repayment", "metrics": ["rmse"]}'
     replies = {
-        "how much will be repaid": 'Sure!\n{"problem_type": "regression", "target_variable": "repayment", "metrics": ["rmse"]}',
+        "how much will be repaid": f"Sure!\n{answer}",
         "predict fraud, with recall": '{"problem_type": "poetry", "metrics": ["vibes"]}',
         "garbled": "{not json",
     }
@@ -57,7 +59,9 @@ def test_a_language_models_answers_are_checked_and_completed(spark):
 
 
 def test_wishes_without_a_fixed_phrase_are_found_by_example(spark):
-    requests = requests_of(spark, "A scorer, please. Never reject good applicants!", "Minimum false positives.", "Next week?")
+    requests = requests_of(
+        spark, "A scorer, please. Never reject good applicants!", "Minimum false positives.", "Next week?"
+    )
     found = interpret_requests(requests, example_reader())
     assert rows_of(found.select("request_id", "metrics")) == [(0, ["recall"]), (1, ["precision"]), (2, NO_WISH)]
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.datatypes import type_from_name
 from tablewright.functions.distributions import chi_square_tail, f_tail
-from tablewright.operators.selection import ANOVA, NO_TEST, anova_f_test, chi_square_test, contingency_table, select_features
+from tablewright.operators.selection import (
+    ANOVA,
+    NO_TEST,
+    anova_f_test,
+    chi_square_test,
+    contingency_table,
+    select_features,
+)
 from tablewright.plans.selection import select_table_features
 from tablewright.roles import Keys, Roles
 from tablewright.runtime import small_frame
@@ -31,7 +38,9 @@ def test_chi_square_tail_equals_its_closed_forms(statistic, half_dof):
 @REPEATABLE
 @given(STATISTICS, st.integers(1, 10**12))
 def test_f_tail_equals_its_closed_forms(statistic, df2):
-    assert f_tail(statistic, 2, df2) == pytest.approx(math.exp(-df2 / 2 * math.log1p(2 * statistic / df2)), rel=1e-9, abs=0)
+    assert f_tail(statistic, 2, df2) == pytest.approx(
+        math.exp(-df2 / 2 * math.log1p(2 * statistic / df2)), rel=1e-9, abs=0
+    )
     assert f_tail(statistic, 1, 1) == pytest.approx(2 / math.pi * math.atan(statistic**-0.5), rel=1e-9)
     assert f_tail(statistic, 1, 10**14) == pytest.approx(math.erfc(math.sqrt(statistic / 2)), rel=1e-7, abs=0)
 
@@ -74,7 +83,9 @@ def test_gaps_join_the_mode_and_empty_cells_are_listed(spark):
 
 
 def test_a_p_value_of_zero_is_selected_unless_asked_otherwise(spark):
-    table = spark.range(4000).selectExpr("int(id < 2000) AS target", "id AS strong", "id AS untested", "id & 1 AS noise")
+    table = spark.range(4000).selectExpr(
+        "int(id < 2000) AS target", "id AS strong", "id AS untested", "id & 1 AS noise"
+    )
     tests = {"strong": ANOVA, "untested": NO_TEST, "noise": ANOVA}
     assert select_features(table, Roles.of(table), tests).features == ["strong"]
     assert select_features(table, Roles.of(table), tests, drop_zero_p=True).features == []

@@ -40,7 +40,10 @@ def feed(spark, tmp_path):
 def test_bad_lines_are_quarantined(spark, feed):
     files = small_frame(spark, [("a.csv", "x,y"), ("b.txt", "x")], "file_name string, header_text string")
     # Lines made up for the test, two of them deliberately broken.
-    deliveries = [[(1, "a.csv", '"1,5",NA'), (2, "a.csv", '"open')], [(3, "a.csv", "1,2,3"), (4, "a.csv", "7"), (5, "b.txt", "7")]]
+    deliveries = [
+        [(1, "a.csv", '"1,5",NA'), (2, "a.csv", '"open')],
+        [(3, "a.csv", "1,2,3"), (4, "a.csv", "7"), (5, "b.txt", "7")],
+    ]
     stored = feed(jobs.ingest_csv_lines, "line_id long, file_name string, line_text string", deliveries, files)
     assert rows_of(stored.drop("file_name")) == [
         (1, ["1,5", None], None, "ok"),
@@ -59,7 +62,10 @@ def test_late_rows_count_for_their_own_day(feed):
 
 
 def test_the_first_row_wins_even_if_it_arrives_last(feed):
-    deliveries = [[(5, 1, "repeat"), (6, None, "first without key")], [(2, 1, "first"), (9, None, "second without key")]]
+    deliveries = [
+        [(5, 1, "repeat"), (6, None, "first without key")],
+        [(2, 1, "first"), (9, None, "second without key")],
+    ]
     stored = feed(jobs.first_row_per_key, "row_id long, key long, note string", deliveries, ["key"])
     assert rows_of(stored) == [(2, 1, "first", 2), (6, None, "first without key", 2)]
 
@@ -98,5 +104,9 @@ def test_daily_loss_counts_rejected_rows(feed):
 
 def test_a_request_is_saved_once(feed):
     request = (1, EARLY, "Predict  ARREARS, with high recall")
-    stored = feed(jobs.request_contexts, "request_id long, requested_at timestamp_ntz, request_text string", [[request] * 2, [request]])
+    stored = feed(
+        jobs.request_contexts,
+        "request_id long, requested_at timestamp_ntz, request_text string",
+        [[request] * 2, [request]],
+    )
     assert rows_of(stored) == [(1, EARLY, "classification", "arrears", ["recall"])]

@@ -53,17 +53,23 @@ def test_contributions_are_exact_shapley_values(spark, tiny_data_dir, ensemble):
     small_trees = [tree for tree in ensemble.trees if len({node.feature for node in tree}) <= 9]
     assert any(len({node.feature for node in tree}) - 1 < len(tree) // 2 for tree in small_trees)
     rows = read_table(spark, tiny_data_dir, "application_test").where("row_id <= 4")
-    found = by_key(Contributions.of_trees(TreeEnsemble(small_trees), rows).by_row(ensemble.features, "row_id"), "row_id")
+    found = by_key(
+        Contributions.of_trees(TreeEnsemble(small_trees), rows).by_row(ensemble.features, "row_id"), "row_id"
+    )
     for row in rows.collect():
         for feature in ensemble.features:
             using = [tree for tree in small_trees if any(node.feature == feature for node in tree)]
-            assert found[row.row_id][feature] == pytest.approx(sum(shapley_value(tree, row.asDict(), feature) for tree in using))
+            assert found[row.row_id][feature] == pytest.approx(
+                sum(shapley_value(tree, row.asDict(), feature) for tree in using)
+            )
 
 
 def test_contributions_add_up_and_are_summarised(spark, tiny_data_dir, ensemble):
     rows = pd.read_parquet(f"{tiny_data_dir}/application_test.parquet").set_index("row_id")
     parts = queries.shap_values(spark, tiny_data_dir).toPandas().set_index("row_id").loc[rows.index]
-    margins = [sum(expected_value(tree, row, rows.columns) for tree in ensemble.trees) for row in rows.to_dict("records")]
+    margins = [
+        sum(expected_value(tree, row, rows.columns) for tree in ensemble.trees) for row in rows.to_dict("records")
+    ]
     np.testing.assert_allclose(parts.margin, margins)
     np.testing.assert_allclose(parts.drop(columns="margin").sum(axis=1), margins)
 
@@ -76,11 +82,16 @@ def test_contributions_add_up_and_are_summarised(spark, tiny_data_dir, ensemble)
 
 
 def test_thresholds_gaps_and_single_leaves(spark):
-    stumps = [[Node("x", 1.0, missing_left, 1, 2, None, 4), leaf(size, 1), leaf(0.0, 3)] for missing_left, size in ((True, 1.0), (False, 2.0))]
-    table = small_frame(spark, enumerate([0.5, 1.0, None, float("nan")]), "row_id long, x double").selectExpr("*", "0 AS target")
+    stumps = [
+        [Node("x", 1.0, missing_left, 1, 2, None, 4), leaf(size, 1), leaf(0.0, 3)]
+        for missing_left, size in ((True, 1.0), (False, 2.0))
+    ]
+    rows = [(row_id, x, 0) for row_id, x in enumerate([0.5, 1.0, None, float("nan")])]
+    table = small_frame(spark, rows, "row_id long, x double, target int")
     assert rows_of(TreeEnsemble(stumps).score(table).select("row_id", "margin")) == [(0, 3), (1, 0), (2, 1), (3, 1)]
     constant = TreeEnsemble([[leaf(-1.0, 5)]])
-    assert rows_of(Contributions.of_trees(constant, constant.score(table)).by_row(["x"], "margin").distinct()) == [(-1, -1, 0)]
+    explained = Contributions.of_trees(constant, constant.score(table))
+    assert rows_of(explained.by_row(["x"], "margin").distinct()) == [(-1, -1, 0)]
     assert best_f1_threshold(constant, table, Keys()) == 0.5
 
 

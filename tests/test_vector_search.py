@@ -20,7 +20,9 @@ def assert_nearly_exact(found, lookups, records, k):
     found = found.toPandas().sort_values(["lookup_id", "rank"])
     assert list(found["rank"]) == list(range(1, k + 1)) * len(lookups)
     assert not found.duplicated(["lookup_id", "record_id"]).any()
-    np.testing.assert_allclose(found.score, [scores.at[pair] for pair in zip(found.lookup_id, found.record_id)], atol=1e-12)
+    np.testing.assert_allclose(
+        found.score, [scores.at[pair] for pair in zip(found.lookup_id, found.record_id)], atol=1e-12
+    )
     kth_best = pd.Series(np.sort(scores, axis=1)[:, -k], scores.index)
     assert np.mean(found.score.to_numpy() >= kth_best[found.lookup_id].to_numpy() - 1e-12) >= 0.9
 
@@ -31,7 +33,9 @@ def vectors():
 
     def side(rows):
         tables = random.choice(np.array(["hot", "a", "b", None]), rows, p=[0.7, 0.2, 0.01, 0.09])
-        return pd.DataFrame({"table_name": tables, "embedding": list(random.normal(size=(rows, 12)).astype(np.float32))})
+        return pd.DataFrame(
+            {"table_name": tables, "embedding": list(random.normal(size=(rows, 12)).astype(np.float32))}
+        )
 
     lookups, records = side(200).assign(lookup_id=range(200)), side(300).assign(record_id=[f"r{i}" for i in range(300)])
     records["embedding"] = [records.embedding[0 if i < 100 else i] for i in range(300)]
@@ -54,7 +58,9 @@ def test_search_within_a_key_is_exact_however_it_is_tiled(spark, vectors, tiling
 @pytest.mark.parametrize(("size", "cluster_records"), [(300, 10), (3, 1)])
 def test_approximate_search_adapts_to_data_without_clusters(spark, vectors, size, cluster_records):
     lookups, records = vectors[0], vectors[1][-size:]
-    found = nearest_anywhere(from_pandas(spark, lookups), from_pandas(spark, records), 5, Clustering(cluster_records=cluster_records))
+    found = nearest_anywhere(
+        from_pandas(spark, lookups), from_pandas(spark, records), 5, Clustering(cluster_records=cluster_records)
+    )
     assert_nearly_exact(found, lookups, records, min(size, 5))
 
 
@@ -68,5 +74,7 @@ def test_approximate_search_of_the_warehouse_catalog(spark, data_dir):
     current = run_sql(UPSERT_CATALOG, data_dir).to_pandas().query("index_kind == 'descriptive'")
     records = pd.read_parquet(f"{data_dir}/catalog_writes.parquet").merge(current[["write_id"]])
     lookups = pd.read_parquet(f"{data_dir}/column_lookups.parquet").dropna(subset="embedding")
-    lookups = lookups[[len(vector) == 768 and np.isfinite(vector).all() and vector.any() for vector in lookups.embedding]]
+    lookups = lookups[
+        [len(vector) == 768 and np.isfinite(vector).all() and vector.any() for vector in lookups.embedding]
+    ]
     assert_nearly_exact(approx_catalog_search(spark, data_dir), lookups, records, 5)
