@@ -55,14 +55,19 @@ def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str
 
     An empty name becomes ``unnamed``, and ``${``, which would start a SQL variable, becomes ``$_{``.
     """
-    used = {name.upper().casefold() for name in taken}
+    used = set(map(_caseless, taken))
     names = []
     for name in wanted:
         stem = name.replace("${", "$_{") or "unnamed"
         candidate, copy = stem, 1
-        while candidate.upper().casefold() in used:
+        while _caseless(candidate) in used:
             copy += 1
             candidate = f"{stem}__{copy}"
-        used.add(candidate.upper().casefold())
+        used.add(_caseless(candidate))
         names.append(candidate)
     return names
+
+
+def _caseless(name: str) -> str:
+    """Equal for any two names that the JVM takes as equal but for case; to it, a dotted capital I is an i."""
+    return name.replace("İ", "i").upper().casefold()

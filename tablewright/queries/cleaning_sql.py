@@ -7,6 +7,7 @@ import itertools
 from tablewright.queries.csv_files_sql import UNLESS_MARKER, WITHOUT_NAN
 from tablewright.queries.shared_sql import (
     COLUMN_TYPES,
+    MEAN,
     NUMBER,
     NUMBERS,
     TEXTS,
@@ -76,7 +77,7 @@ def _measures(numbers: str, texts: str) -> str:
     number_cells AS MATERIALIZED {numbers},
     numbers AS MATERIALIZED (
         SELECT feature, count(*) AS n, count(*) - count(value) AS gaps, gaps > 0 AND 20 * gaps < n AS drops,
-            avg(value) AS mean,
+            {MEAN} AS mean,
             count(*) FILTER (q3 > q1 AND value NOT BETWEEN lower_fence AND upper_fence) > 0 AS has_outliers
         FROM number_cells JOIN {fences("number_cells")} USING (feature) GROUP BY feature),
     texts AS MATERIALIZED (

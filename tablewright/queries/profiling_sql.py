@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tablewright.queries.shared_sql import COLUMN_TYPES, NUMBER, fences, number_cells, text_cells
+from tablewright.queries.shared_sql import COLUMN_TYPES, NUMBER, TEXTS, fences, number_cells, text_cells
 
 
 def profile_of_cells(columns: str, cells: str, keys: str = "column_name") -> str:
@@ -34,7 +34,9 @@ def profile_of_applications(table: str, without: str = "") -> str:
     """The profile of a table that has the columns of the labelled applications, but for one."""
     types = {name: datatype for name, datatype in COLUMN_TYPES.items() if name != without}
     columns = f"(SELECT unnest({list(types)}) AS column_name, unnest({list(types.values())}) AS datatype)"
-    values = {name: NUMBER.format(name) if datatype == "float" else name for name, datatype in types.items()}
+    values = {
+        name: f"({NUMBER.format(name)} + 0.0)" if datatype == "float" else name for name, datatype in types.items()
+    }
     texts = ", ".join(f"{value}::VARCHAR" for value in values.values())
     numbers = ", ".join(f"{values[name]}::DOUBLE" if types[name] in ("integer", "float") else "NULL" for name in types)
     cells = f"""(
@@ -110,10 +112,11 @@ NUMERIC_HISTOGRAMS = f"""
 
 TRAIN_TEST_COMPARISON = f"""
     WITH levels AS (
-        SELECT feature, count(*) FILTER (old.n IS NULL) AS new_levels,
+        SELECT feature, count(value) FILTER (old.n IS NULL) AS new_levels,
             coalesce(sum(new.n) FILTER (old.n IS NULL), 0)::BIGINT AS new_level_rows,
-            count(*) FILTER (new.n IS NULL) AS lost_levels
+            count(value) FILTER (new.n IS NULL) AS lost_levels
         FROM ({VALUE_COUNTS}) old FULL JOIN ({_value_counts("application_test")}) new USING (feature, value)
+        RIGHT JOIN (SELECT unnest({list(TEXTS)}) AS feature) USING (feature)
         GROUP BY feature),
     train AS (
         SELECT feature, avg((value IS NULL)::INT) AS missing, avg(value) AS mean FROM {number_cells()} GROUP BY ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tablewright.queries.cleaning_sql import CLEANED_ROWS, FITTED_CLEANING
 from tablewright.queries.profiling_sql import PROFILE_TABLE
-from tablewright.queries.shared_sql import FEATURES, LABELLED, modes, number_cells, text_cells
+from tablewright.queries.shared_sql import FEATURES, LABELLED, MEAN, modes, number_cells, text_cells
 
 _LOG_F_DENSITY = """lgamma((df1 + df2) / 2) - lgamma(df1 / 2) - lgamma(df2 / 2) + df1 / 2 * ln(df1 / df2)
     + (df1 / 2 - 1) * ln(x) - (df1 + df2) / 2 * ln(1 + df1 * x / df2)"""
@@ -33,8 +33,8 @@ def _anova(table: str) -> str:
         FROM (
             SELECT *, avg(x) OVER class AS class_mean, x > min(x) OVER class AS varies
             FROM (
-                SELECT feature, target, avg(value) OVER (PARTITION BY feature) AS mean, coalesce(value, mean) AS x
-                FROM {number_cells(table, "target")})
+                SELECT feature, target, mean, coalesce(value, mean) AS x FROM {number_cells(table, "target")}
+                JOIN (SELECT feature, {MEAN} AS mean FROM {number_cells(table)} GROUP BY feature) USING (feature))
             WINDOW class AS (PARTITION BY feature, target))
         GROUP BY feature"""
     return _with_p_value(tests, _LOG_F_DENSITY)

@@ -56,6 +56,9 @@ LABELLED = "(SELECT * FROM application_train WHERE target IS NOT NULL)"
 # NaN is tested for by name, since DuckDB skips comparisons that Parquet's NaN-free statistics rule out.
 NUMBER = "if(isnan({0}::DOUBLE), NULL, {0}::DOUBLE)"
 
+# The mean of ``value``; summing would leave that of a constant column slightly off.
+MEAN = "if(min(value) = max(value), min(value), avg(value))"
+
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     """The template once per name, which takes the place of every ``{0}``."""
