@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DESCRIPTIVE, STATISTICAL = "descriptive", "statistical"
+
+# The length of every embedding.
 DIMENSION = 768
 
 RECORD_KEY = ("index_kind", "record_id")
@@ -21,6 +23,7 @@ STATISTICAL_SENTENCE = (
     "Nulls: %s (Presence: %s). Duplicates: %s (Presence: %s). Outliers: %s (Presence: %s)."
 )
 
+# What ends a record's id in each catalog.
 _ID_SUFFIXES = {DESCRIPTIVE: "", STATISTICAL: "-stats"}
 
 

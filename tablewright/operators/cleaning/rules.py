@@ -8,6 +8,7 @@ from enum import StrEnum
 
 from tablewright.operators.quantiles import WHISKER, Summary
 
+# The names of the actions, as they stand in plans and logs.
 DROP_NULLS = "drop_nulls"
 IMPUTE_MEAN = "impute_mean"
 IMPUTE_MODE = "impute_mode_or_category"

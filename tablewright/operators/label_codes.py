@@ -15,7 +15,7 @@ from tablewright.functions.sql import ident, literal, rewrite, text_array
 from tablewright.operators.joins import lookup_join, row_bytes
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import cells
-from tablewright.sources.files import exact_path, read_json, write_json
+from tablewright.sources.files import exact_path, read_json, write_json, write_parquet
 
 # Null is coded like this text.
 NULL_LEVEL = "nan"
@@ -70,7 +70,7 @@ class LabelCodes:
 
     def save(self, folder: str) -> None:
         """Store the codes in a folder."""
-        self.levels.write.mode("overwrite").parquet(f"{folder}/levels")
+        write_parquet(self.levels, f"{folder}/levels")
         columns = {name: vars(column) for name, column in self.columns.items()}
         write_json(self.levels.sparkSession, f"{folder}/columns.json", columns)
 

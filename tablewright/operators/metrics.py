@@ -151,7 +151,7 @@ class ScoreCurves:
         return groups.selectExpr("*", "positives + negatives AS n", "sqrt(mse) AS rmse", "best.*").drop("best")
 
     def at(self, cut_off: str) -> DataFrame:
-        """The ROC area, and the counts and metrics at a cut-off given as a constant or a key, in SQL."""
+        """The ROC area, and the counts and metrics at the threshold in the key column ``cut_off``."""
         flagged = f"threshold >= {cut_off}"
         groups = self._per_group(_AUC, f"sum(if({flagged}, hits, 0)) AS tp", f"sum(if({flagged}, misses, 0)) AS fp")
         return groups.selectExpr("*", f"{cut_off} AS threshold", *_values(*_THRESHOLD_METRICS))

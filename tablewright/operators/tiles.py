@@ -24,7 +24,7 @@ MATRIX_ENTRIES = 2**19
 _PAIRS_AT_ONCE = 4096
 
 
-def match_in_tiles(members: DataFrame, probes: DataFrame, matcher: Matcher, score: str, tasks: int) -> DataFrame:
+def match_in_tiles(members: DataFrame, probes: DataFrame, matcher: Matcher, score: str) -> DataFrame:
     """One row per match, with the other columns of its probe and its member and the ``score``.
 
     Both sides have ``tile`` and ``vector``, and no other name in common. A tile's members are held in
@@ -51,7 +51,7 @@ def match_in_tiles(members: DataFrame, probes: DataFrame, matcher: Matcher, scor
                         yield pa.record_batch([*columns, pa.array(scores)], [*probe_columns, *member_columns, score])
 
     schema = both.select(*probe_columns, *member_columns, F.lit(0.0).alias(score)).schema
-    ordered = both.repartition(tasks, "tile").sortWithinPartitions("tile", "is_probe", member_columns[0])
+    ordered = both.repartition("tile").sortWithinPartitions("tile", "is_probe", member_columns[0])
     return ordered.mapInArrow(match_task, schema)
 
 

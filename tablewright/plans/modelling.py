@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.sql import ident, literal
+from tablewright.functions.sql import ident
 from tablewright.models.candidates import Candidate
 from tablewright.models.classifier import Classifier
 from tablewright.models.explain import Contributions, importance_table
@@ -70,7 +70,7 @@ def train_and_evaluate(table: DataFrame, roles: Roles, folder: str, rules: Searc
 
     def evaluate() -> tuple[DataFrame, Evaluation]:
         predictions = write_predictions(search.best.predict(holdout), roles, folder)
-        return predictions, evaluate_predictions(predictions, roles, search.best.threshold, folder)
+        return predictions, evaluate_predictions(predictions, roles, folder)
 
     def explain() -> tuple[DataFrame, DataFrame]:
         importance = importance_table(spark, search.best.importances(), roles.features)
@@ -113,12 +113,12 @@ def write_predictions(predicted: DataFrame, keys: Keys, folder: str) -> DataFram
     return write_parquet(predicted.selectExpr(*map(ident, present), *PREDICTION_COLUMNS), f"{folder}/predictions")
 
 
-def evaluate_predictions(predictions: DataFrame, keys: Keys, threshold: float, folder: str) -> Evaluation:
+def evaluate_predictions(predictions: DataFrame, keys: Keys, folder: str) -> Evaluation:
     """Measure predictions that carry their true target, and save the figures in the folder."""
     spark = predictions.sparkSession
-    scores = predictions.selectExpr("'test' AS split_name", f"{ident(keys.target)} AS label", "p1")
-    curves = ScoreCurves.exact(scores, ["split_name"])
-    overall, decisions = together(spark, curves.summary().first, lambda: materialize(curves.at(literal(threshold))))
+    scores = predictions.selectExpr("threshold AS cut_off", f"{ident(keys.target)} AS label", "p1")
+    curves = ScoreCurves.exact(scores, ["cut_off"])
+    overall, decisions = together(spark, curves.summary().first, lambda: materialize(curves.at("cut_off")))
     figures = {"overall": overall, "at_threshold": decisions.first()}
     figures = {name: row.asDict() if row else {} for name, row in figures.items()}
     confusion = confusion_cells(decisions, [])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.sql import ident, text_array
 from tablewright.operators import label_codes
 from tablewright.operators.cleaning import fitting, steps
 from tablewright.operators.cleaning.model import CleaningModel
@@ -58,8 +59,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications with a boolean column per level; return those as ``bits`` and by name."""
     table, roles = labelled_applications(spark, data_dir)
     encoding = OneHotEncoding.fit(table, roles.texts)
-    write_parquet(encoding.apply(spread(table)), new_work_folder(spark, "one-hot"))
-    return table.select(roles.row_id, encoding.bits().alias("bits"), encoding.true_labels().alias("indicators"))
+    written = write_parquet(encoding.apply(spread(table)), new_work_folder(spark, "one-hot"))
+    indicators = encoding.indicators(table.columns)
+    flags = f"CAST(array({', '.join(ident(i.column) for i in indicators)}) AS ARRAY<INT>) AS flags"
+    return written.selectExpr(roles.row_id, flags).selectExpr(
+        roles.row_id,
+        "array_join(CAST(flags AS ARRAY<STRING>), '') AS bits",
+        f"filter({text_array(i.label for i in indicators)}, (label, place) -> flags[place] = 1) AS indicators",
+    )
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:

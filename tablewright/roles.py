@@ -12,7 +12,7 @@ from tablewright.functions.missing import without_nan
 
 
 class InputError(ValueError):
-    """The input of a job is absent, empty or lacks a column that the job needs."""
+    """What a job was given is unfit: a table is absent, empty or lacks a column, or an output path is taken."""
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+_WIDEST_SPREAD = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,16 +54,14 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work; large ones stay as they are."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or 2 * table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores)
+    """Share a small scan among idle cores before costly per-row work; large ones stay as they are."""
+    cores, partitions = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
+    return table.repartition(min(cores, _WIDEST_SPREAD * partitions)) if 0 < 2 * partitions <= cores else table
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a compute-bound stage, which must not be coalesced by its size in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tablewright.functions.sql import distinct_names, ident, rewrite
 from tablewright.operators.reshape import text_cells
 from tablewright.roles import InputError
 from tablewright.runtime import materialize, small_frame
-from tablewright.sources.files import exact_path
+from tablewright.sources.files import exact_path, replacing
 
 # Where a row was read: its part file, the start of its split, and its order within the reading task.
 ORIGIN = (
@@ -47,9 +47,8 @@ def write_csv(table: DataFrame, path: str, header: Sequence[str] | None = None)
     # A lone empty field is quoted, since an empty line would not count as a row.
     empty = '""' if len(table.columns) == 1 else ""
     rows = rewrite(table, without_nan(table)).toDF(*(header or table.columns))
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_PART).csv(
-        path, mode="overwrite", nullValue=empty, emptyValue=empty
-    )
+    writer = replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART)
+    writer.csv(path, lineSep="\n", nullValue=empty, emptyValue=empty)
     return read_written_csv(table.sparkSession, path, table.schema)
 
 

@@ -1,4 +1,4 @@
-"""Listings and small JSON documents on any file system that Spark can reach."""
+"""Listings, small JSON documents, logs and Parquet output on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import re
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.roles import InputError
+
 
 class Entry(NamedTuple):
     """A file or folder found in a listing."""
@@ -18,7 +20,6 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
     size: int
-    modified: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,11 +34,17 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     if not system.exists(location):
         return []
     return sorted(
-        Entry(s.getPath().getName(), s.getPath().toString(), s.isDirectory(), s.getLen(), s.getModificationTime())
-        for s in system.listStatus(location)
+        Entry(status.getPath().getName(), status.getPath().toString(), status.isDirectory(), status.getLen())
+        for status in system.listStatus(location)
     )
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when any file under the path is added, removed or rewritten. No file is read."""
+    files = spark.read.load(exact_path(path), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def exact_path(path: str) -> str:
     """The path with its glob characters escaped, for readers that would expand them."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -82,9 +89,17 @@ def write_log(entries: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a table written by Spark. It refuses a path that holds anything else."""
+    for entry in list_folder(table.sparkSession, path):
+        if not entry.name.startswith(("part-", "_", ".")):
+            raise InputError(f"The output {path} is not replaced, because {entry.name} is not part of a table.")
+    return table.write.mode("overwrite")
+
+
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Write a table, replacing that of an earlier run, and return it as read back."""
-    table.write.mode("overwrite").parquet(path)
+    replacing(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(exact_path(path))
 
 

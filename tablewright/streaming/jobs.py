@@ -49,7 +49,8 @@ def daily_profiles(rows: DataFrame, folder: str, time_column: str, columns: Sequ
             F.expr("max(value) AS max_value"),
         )
     )
-    return upsert_into(profiles, KeyedTable(rows.sparkSession, f"{folder}/table", ["day", "feature"]), folder)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", ["day", "feature"])
+    return upsert_into(profiles, table, folder).with_small_state()
 
 
 def first_row_per_key(rows: DataFrame, folder: str, keys: Sequence[str], row_id: str = "row_id") -> StreamJob:
@@ -88,10 +89,10 @@ def daily_model_loss(scores: DataFrame, folder: str) -> StreamJob:
             F.expr(f"avg({LOG_LOSS}) FILTER (WHERE usable) AS logloss"),
         )
     )
-    return upsert_into(losses, KeyedTable(scores.sparkSession, f"{folder}/table", keys), folder)
+    return upsert_into(losses, KeyedTable(scores.sparkSession, f"{folder}/table", keys), folder).with_small_state()
 
 
 def request_contexts(requests: DataFrame, folder: str, rules: RequestRules = RequestRules()) -> StreamJob:
     """Append one JSON record of task settings per request; only the ids seen are kept as state."""
     contexts = tag_requests(requests.select("request_id", "requested_at", "request_text"), rules)
-    return append_to(contexts, folder, "json")
+    return append_to(contexts, folder, "json").with_small_state()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewright.runtime import SHUFFLE_PARTITIONS
 from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.keyed_table import KeyedTable
 
@@ -19,19 +20,36 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class StreamJob:
     """A stream that is ready to run; ``read`` gives the table it has stored so far.
 
-    Progress is checkpointed beside the output, so a restart neither loses nor repeats rows.
+    Progress is checkpointed beside the output, so a restart neither loses nor repeats rows. Every batch
+    commits each partition of a stream's state, so a job with little state sets ``state_partitions`` instead
+    of taking the session's shuffle partitions, which are sized for whole tables.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals in the background."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
+
+    def with_small_state(self) -> StreamJob:
+        """The same job with one state partition per core."""
+        return replace(self, state_partitions=self.spark.sparkContext.defaultParallelism)
+
+    def _start(self, **trigger: object) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, so the change need not outlast the call.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,7 +64,7 @@ def append_to(
     table = {"path": f"{folder}/table", **_MICROSECONDS}
     writer = _checkpointed(rows, folder).format(file_format).options(**table).partitionBy(*partition_by)
     reader = rows.sparkSession.read.format(file_format).options(**table).schema(rows.schema)
-    return StreamJob(writer, reader.load)
+    return StreamJob(rows.sparkSession, writer, reader.load)
 
 
 def upsert_into(rows: DataFrame, table: KeyedTable | CatalogStore, folder: str) -> StreamJob:
@@ -58,7 +76,8 @@ def upsert_into(rows: DataFrame, table: KeyedTable | CatalogStore, folder: str)
             # A replayed batch must still be computed, or an aggregation would not restore its state.
             batch.write.format("noop").mode("append").save()
 
-    return StreamJob(_checkpointed(rows, folder).outputMode("update").foreachBatch(merge), table.read)
+    writer = _checkpointed(rows, folder).outputMode("update").foreachBatch(merge)
+    return StreamJob(rows.sparkSession, writer, table.read)
 
 
 def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:

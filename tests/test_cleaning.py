@@ -113,12 +113,8 @@ def test_awkward_levels_get_columns_of_their_own(spark, tmp_path):
     written = write_parquet(encoding.apply(table), f"{tmp_path}/t")
     assert written.columns == ["row_id", "m_$_{x}", "m_CARD", "m_a.b `c`", "m_back\\slash'", "m_card__2", "m_💳"]
     assert np.array_equal([row[1:] for row in rows_of(written)], np.eye(7, 6))
-    spelled = rows_of(table.select("row_id", encoding.bits(), encoding.true_labels()))
-    assert (spelled[0][1:], spelled[4][1:], spelled[6][1:]) == (
-        ("100000", ["m_${x}"]),
-        ("000010", ["m_card"]),
-        ("000000", []),
-    )
+    labels = [found for _, found in rows_of(table.select("row_id", encoding.true_labels()))]
+    assert labels == [*([f"m_{level}"] for level in levels), []]
 
 
 def test_null_shares_the_code_of_the_text_nan(spark):

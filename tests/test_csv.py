@@ -145,6 +145,14 @@ def test_written_csv_reads_back_without_loss(spark, tmp_path_factory, values):
     ]
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text("a\n1\n")
+    for path in (tmp_path, tmp_path / "mine.csv"):
+        with pytest.raises(InputError, match="not replaced"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "mine.csv").read_text() == "a\n1\n"
+
+
 def test_a_single_column_keeps_its_empty_rows(spark, tmp_path):
     written = write_csv(small_frame(spark, [(1.0,), (None,), (float("nan"),)], "a double"), f"{tmp_path}/t.csv")
     assert rows_of(written) == [(None,), (None,), (1.0,)]

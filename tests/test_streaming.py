@@ -1,5 +1,6 @@
 """Streams store the same result however their rows are batched, delayed or replayed."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +10,10 @@ from tablewright.operators.cleaning.fitting import clean_table
 from tablewright.queries.modelling_sql import tree_scores
 from tablewright.roles import Roles
 from tablewright.runtime import small_frame
+from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.lender import read_table
 from tablewright.streaming import jobs
-from tablewright.streaming.sinks import arrivals
+from tablewright.streaming.sinks import arrivals, upsert_into
 from tests.support import assert_same_table, rows_of, run_sql
 
 EARLY, LATE = datetime(2024, 1, 1, 23, 59, 59, 999999), datetime(2025, 6, 1)
@@ -70,6 +72,18 @@ def test_the_first_row_wins_even_if_it_arrives_last(feed):
     assert rows_of(stored) == [(2, 1, "first", 2), (6, None, "first without key", 2)]
 
 
+def test_a_running_stream_merges_its_table_and_leaves_the_session_as_it_was(spark, tmp_path):
+    spark.range(0, 4, numPartitions=4).selectExpr("0 AS key", "id AS n").write.parquet(f"{tmp_path}/inbox")
+    rows = arrivals(spark, f"{tmp_path}/inbox", "key int, n long", files_per_batch=1)
+    table = KeyedTable(spark, f"{tmp_path}/table", ["key"], summed=["n"], merge_after=2)
+    for runs, progress in enumerate(("first", "started afresh"), start=1):
+        query = replace(upsert_into(rows, table, f"{tmp_path}/{progress}"), state_partitions=2).start("0 seconds")
+        query.processAllAvailable()
+        query.stop()
+        assert rows_of(table.read()) == [(0, 6 * runs)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_arrivals_are_cleaned_without_refitting(spark, feed, tmp_path):
     schema = "row_id long, x double, kind string"
     train = small_frame(spark, [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c"), (4, 100.0, "c")], schema)
