@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.missing import as_number
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.quantiles import summarize_columns
-from tablewright.operators.reshape import for_every_feature, number_cells, text_cells
+from tablewright.operators.reshape import at_index, for_every_feature, indexed_cells, number_cells, text_cells
 from tablewright.runtime import small_frame
 
 
@@ -38,18 +39,20 @@ def numeric_histograms(table: DataFrame, columns: Sequence[str], bins: int = 10)
 
     A constant column has one bin and a column without values has none.
     """
-    values = number_cells(table, columns).dropna()
-    extremes = values.groupBy("feature").agg(F.min("value"), F.max("value")).collect()
-    ranges = small_frame(table.sparkSession, extremes, "feature string, lo double, hi double")
-    filled = values.join(F.broadcast(ranges), "feature").selectExpr(
-        "feature", f"if(hi > lo, int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1})), 0) AS bin", "1L AS n"
-    )
-    every_bin = ranges.selectExpr("feature", f"explode(sequence(0, if(hi > lo, {bins - 1}, 0))) AS bin", "0L AS n")
+    values = indexed_cells(table, map(as_number, columns), "DOUBLE").where("value IS NOT NULL")
+    extremes = dict(values.groupBy("index").agg(F.expr("struct(min(value), max(value))")).collect())
+    spans = [(index, name, *extremes.get(index, (None, None))) for index, name in enumerate(columns)]
+    ranges = small_frame(table.sparkSession, spans, "index int, feature string, lo double, hi double").dropna()
+
+    lo, hi = at_index(lo for _, _, lo, _ in spans), at_index(hi for _, _, _, hi in spans)
+    bin_of_value = f"if(hi > lo, int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1})), 0) AS bin"
+    filled = values.selectExpr("*", f"{lo} AS lo", f"{hi} AS hi").selectExpr("index", bin_of_value, "1L AS n")
+    every_bin = ranges.selectExpr("index", f"explode(sequence(0, if(hi > lo, {bins - 1}, 0))) AS bin", "0L AS n")
     return (
         filled.unionByName(every_bin)
-        .groupBy("feature", "bin")
+        .groupBy("index", "bin")
         .agg(F.expr("sum(n) AS n"))
-        .join(F.broadcast(ranges), "feature")
+        .join(F.broadcast(ranges), "index")
         .selectExpr(
             "feature",
             "bin",

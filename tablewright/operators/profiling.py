@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.datatypes import NUMBER_TYPES, semantic_type, simple_types
-from tablewright.functions.missing import without_nan
+from tablewright.functions.missing import as_number, without_nan
 from tablewright.functions.sql import ident
 from tablewright.operators.quantiles import QUARTILES, WHISKER, Fences, summarize_columns
-from tablewright.operators.reshape import cells, cells_by_type, for_every_feature, number_cells
+from tablewright.operators.reshape import at_index, cells, cells_by_type, for_every_feature, indexed_cells, number_cells
 from tablewright.runtime import small_frame
 
 PROFILE_SCHEMA = (
@@ -91,23 +91,22 @@ def approx_outlier_fences(
 
 def count_outliers(table: DataFrame, fences: Mapping[str, Fences | None]) -> DataFrame:
     """Count each column's values (``n``) and those beyond the given fences; a zero range has no outliers."""
-    limits = small_frame(
-        table.sparkSession,
-        [(name, *(found or [None] * len(Fences._fields))) for name, found in fences.items()],
-        "feature string, q1 double, q3 double, lower_fence double, upper_fence double",
-    )
-    return (
-        number_cells(table, fences)
-        .unionByName(limits.select("feature"), allowMissingColumns=True)
-        .join(F.broadcast(limits), "feature")
-        .groupBy("feature")
+    limits = [(found and found.limits) or (None, None) for found in fences.values()]
+    counts = (
+        indexed_cells(table, map(as_number, fences), "DOUBLE")
+        .groupBy("index")
         .agg(
-            *(F.first(name).alias(name) for name in limits.columns[1:]),
             F.expr("count(value) AS n"),
-            F.expr("count_if(q3 > q1 AND value < lower_fence) AS n_below"),
-            F.expr("count_if(q3 > q1 AND value > upper_fence) AS n_above"),
+            F.expr(f"count_if(value < {at_index(lower for lower, _ in limits)}) AS n_below"),
+            F.expr(f"count_if(value > {at_index(upper for _, upper in limits)}) AS n_above"),
         )
     )
+    listed = small_frame(
+        table.sparkSession,
+        [(index, name, *(fences[name] or [None] * len(Fences._fields))) for index, name in enumerate(fences)],
+        "index int, feature string, q1 double, q3 double, lower_fence double, upper_fence double",
+    )
+    return listed.join(F.broadcast(counts), "index", "left").fillna(0, counts.columns).drop("index")
 
 
 def approx_distinct_counts(table: DataFrame, precision_bits: int = 15) -> DataFrame:

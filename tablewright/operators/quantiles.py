@@ -1,13 +1,14 @@
-"""Exact quantiles and moments of many columns, without sorting or shuffling their values.
+"""Exact quantiles and moments of many columns, without sorting them.
 
 The first scan counts each column in narrow logarithmic bins. That tells which bin holds a wanted rank;
 further scans subdivide only those bins, until each rank is the smallest or largest value of its bin or
-the bin holds one value. A scan narrows the search some ten-thousandfold, so two scans settle a small
-table and four a trillion rows. Only histograms of bounded size leave the executors.
+the bin holds one value. A scan narrows the search a millionfold, so two scans settle millions of rows
+and three a trillion. Only the first histogram and one bin per rank leave the executors.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
-from tablewright.operators.reshape import cells
-from tablewright.runtime import small_frame
+from tablewright.operators.reshape import at_index, indexed_cells
 
 QUARTILES = (0.25, 0.75)
 
@@ -29,8 +29,7 @@ QUARTILES = (0.25, 0.75)
 WHISKER = 1.5
 
 _BINS_PER_DOUBLING = 32
-_BINS_PER_SCAN = 2**20
-_MIN_SUBDIVISION = 64
+_PIECES_PER_BIN = 2**20
 _BIN_EXTENT = ("count(*) AS n", "min(value) AS low", "max(value) AS high")
 
 
@@ -60,13 +59,19 @@ class Bin(NamedTuple):
     low: float
     high: float
 
+    def value_at(self, rank: int) -> float | None:
+        """The value of a rank within the bin, if the bin's extremes reveal it."""
+        if self.low == self.high or rank == self.start:
+            return self.low
+        return self.high if rank == self.start + self.n - 1 else None
+
 
 class Histogram:
-    """Disjoint bins with the columns ``n``, ``low`` and ``high``, the first of which begins at ``start``."""
+    """A column's disjoint bins, given as a table with ``n``, ``low`` and ``high``."""
 
-    def __init__(self, bins: pd.DataFrame, start: int = 0):
+    def __init__(self, bins: pd.DataFrame):
         self.bins = bins.sort_values("low", ignore_index=True)
-        self._ends = start + self.bins.n.to_numpy().cumsum()
+        self._ends = self.bins.n.to_numpy().cumsum()
 
     def bin_at(self, rank: int) -> Bin:
         """The bin that holds the value of this rank, counted from 0."""
@@ -135,25 +140,16 @@ def summarize(
     Without ``probabilities`` a single scan is enough.
     """
     summaries = {name: Summary() for name in expressions} | _first_scan(table, expressions)
-    searches = [
-        (name, summary.histogram, summary.ranks_behind(probability, gaps))
+    bins = {
+        (name, rank): summary.histogram.bin_at(rank)
         for name, summary in summaries.items()
-        for probability in probabilities
-        for gaps in {0, (filled or {}).get(name, 0)}
-    ]
-    while searches:
-        unsettled = defaultdict(set)
-        for name, histogram, ranks in searches:
-            for rank in ranks:
-                found = histogram.bin_at(rank)
-                if found.low == found.high or rank == found.start:
-                    summaries[name].ranked[rank] = found.low
-                elif rank == found.start + found.n - 1:
-                    summaries[name].ranked[rank] = found.high
-                else:
-                    unsettled[name, found].add(rank)
-        finer = _subdivide(table, expressions, list(unsettled))
-        searches = [(name, finer[name, found], ranks) for (name, found), ranks in unsettled.items()]
+        for probability, gaps in itertools.product(probabilities, {0, (filled or {}).get(name, 0)})
+        for rank in summary.ranks_behind(probability, gaps)
+    }
+    while unsettled := {(name, rank): found for (name, rank), found in bins.items() if found.value_at(rank) is None}:
+        bins |= _subdivide(table, expressions, unsettled)
+    for (name, rank), found in bins.items():
+        summaries[name].ranked[rank] = found.value_at(rank)
     return summaries
 
 
@@ -162,12 +158,13 @@ def _first_scan(table: DataFrame, expressions: Mapping[str, str]) -> dict[str, S
         return {}
     magnitude = f"floor(ln(abs(value)) * {_BINS_PER_DOUBLING / math.log(2)}D)"
     bins = (
-        cells(table, expressions, "DOUBLE")
+        indexed_cells(table, expressions.values(), "DOUBLE")
         .where("value IS NOT NULL")
-        .groupBy("feature", F.expr("value > 0"), F.expr(magnitude))
+        .groupBy("index", F.expr("value > 0"), F.expr(magnitude))
         .agg(*map(F.expr, (*_BIN_EXTENT, "sum(value) AS total", "var_pop(value) AS variance")))
     )
-    return {name: _moments(Histogram(part)) for name, part in bins.toArrow().to_pandas().groupby("feature")}
+    names, by_column = list(expressions), bins.toArrow().to_pandas().groupby("index")
+    return {names[index]: _moments(Histogram(part)) for index, part in by_column}
 
 
 def _moments(histogram: Histogram) -> Summary:
@@ -183,25 +180,26 @@ def _moments(histogram: Histogram) -> Summary:
 
 
 def _subdivide(
-    table: DataFrame, expressions: Mapping[str, str], parents: Sequence[tuple[str, Bin]]
-) -> dict[tuple[str, Bin], Histogram]:
-    """One scan that cuts each of the given bins, a few per column, into many of equal width."""
-    if not parents:
-        return {}
-    pieces = max(_BINS_PER_SCAN // len(parents), _MIN_SUBDIVISION)
-    spans = small_frame(
-        table.sparkSession,
-        [(number, name, parent.low, parent.high) for number, (name, parent) in enumerate(parents)],
-        "parent int, feature string, first double, last double",
-    )
-    bins = (
-        cells(table, {name: expressions[name] for name, _ in parents}, "DOUBLE")
-        .join(F.broadcast(spans), "feature")
+    table: DataFrame, expressions: Mapping[str, str], bins: Mapping[tuple[str, int], Bin]
+) -> dict[tuple[str, int], Bin]:
+    """One scan that cuts the bin of each column and rank into pieces, and finds the piece with that rank."""
+    ranks = defaultdict(list)
+    for (name, rank), parent in bins.items():
+        ranks[name, parent].append(rank)
+    names, parents = zip(*ranks)
+    start, _, first, last = map(at_index, zip(*parents))
+    wanted = ", ".join(f"array({', '.join(f'{rank}L' for rank in own)})" for own in ranks.values())
+    pieces = (
+        indexed_cells(table, map(expressions.get, names), "DOUBLE")
+        .selectExpr("*", f"{first} AS first", f"{last} AS last")
         .where("value >= first AND value <= last")
-        .groupBy("parent", F.expr(f"floor((value - first) / (last - first) * {pieces})"))
+        .groupBy("index", F.expr(f"floor((value - first) / (last - first) * {_PIECES_PER_BIN})"))
         .agg(*map(F.expr, _BIN_EXTENT))
+        .withColumn("start", F.expr(f"bigint({start}) + sum(n) OVER (PARTITION BY index ORDER BY low) - n"))
+        .selectExpr("index", f"explode(array({wanted})[index]) AS rank", *Bin._fields)
+        .where("rank >= start AND rank < start + n")
     )
-    return {
-        parents[number]: Histogram(part, parents[number][1].start)
-        for number, part in bins.toArrow().to_pandas().groupby("parent")
-    }
+    found = {(names[index], rank): Bin(*piece) for index, rank, *piece in pieces.collect()}
+    if len(found) < len(bins):
+        raise RuntimeError("The table changed between two scans; checkpoint it before asking for quantiles.")
+    return found

@@ -9,22 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tablewright.functions.missing import as_number, without_nan
-from tablewright.functions.sql import ident, text_array
+from tablewright.functions.sql import ident, literal, text_array
 from tablewright.runtime import small_frame
 
 
+def indexed_cells(table: DataFrame, expressions: Iterable[str], value_type: str, **keep: str) -> DataFrame:
+    """One ``(index, value)`` row per input row and SQL expression, after the ``keep`` expressions.
+
+    Exploding an array compiles to a short loop. On wide tables ``unpivot`` makes one method that is too
+    large for the JVM to optimise, and takes over twice as long.
+    """
+    values = ", ".join(f"CAST({expression} AS {value_type})" for expression in expressions)
+    if not values:
+        return indexed_cells(table, ["NULL"], value_type, **keep).where("false")
+    carried = (f"{expression} AS {name}" for name, expression in keep.items())
+    rows = table.selectExpr(*carried, f"array({values}) AS _row")
+    return rows.selectExpr(*keep, "posexplode_outer(_row) AS (index, value)")
+
+
+def at_index(numbers: Iterable[float | None]) -> str:
+    """SQL for the number that belongs to the ``index`` of an `indexed_cells` row; far cheaper than a join."""
+    return f"CAST(array({', '.join(map(literal, numbers))}) AS ARRAY<DOUBLE>)[index]"
+
+
 def cells(table: DataFrame, expressions: Mapping[str, str], value_type: str, **keep: str) -> DataFrame:
-    """One ``(feature, value)`` row per input row and expression, after the ``keep`` expressions."""
-    if not expressions:
-        return cells(table, {"none": "NULL"}, value_type, **keep).where("false")
-    # Exploding an array compiles to a short loop. On wide tables ``unpivot`` makes one method that is too
-    # large for the JVM to optimise, and takes over twice as long.
-    values = ", ".join(f"CAST({expression} AS {value_type})" for expression in expressions.values())
-    return (
-        table.selectExpr(*(f"{expression} AS {name}" for name, expression in keep.items()), f"array({values}) AS _row")
-        .selectExpr(*keep, "posexplode_outer(_row) AS (_column, value)")
-        .selectExpr(*keep, f"{text_array(expressions)}[_column] AS feature", "value")
-    )
+    """`indexed_cells` with each expression's name as ``feature`` in place of its index."""
+    indexed = indexed_cells(table, expressions.values(), value_type, **keep)
+    return indexed.selectExpr(*keep, f"{text_array(expressions)}[index] AS feature", "value")
 
 
 def cells_by_type(table: DataFrame, columns: Iterable[str], **keep: str) -> list[DataFrame]:

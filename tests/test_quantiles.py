@@ -28,9 +28,9 @@ def columns():
     )
 
 
-@pytest.mark.parametrize("bins_per_scan", [2**20, 1])
-def test_quantiles_and_moments_equal_those_of_a_sort(spark, columns, monkeypatch, bins_per_scan):
-    monkeypatch.setattr(quantiles, "_BINS_PER_SCAN", bins_per_scan)
+@pytest.mark.parametrize("pieces", [2**20, 16])
+def test_quantiles_and_moments_equal_those_of_a_sort(spark, columns, monkeypatch, pieces):
+    monkeypatch.setattr(quantiles, "_PIECES_PER_BIN", pieces)
     for name, found in summarize_columns(from_pandas(spark, columns), columns, PROBABILITIES).items():
         values = columns[name].dropna()
         assert [found.quantile(p) for p in PROBABILITIES] == pytest.approx(
