@@ -78,7 +78,9 @@ def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _balance(spark: SparkSession, options: Namespace) -> DataFrame:
     """Even out the outcome classes with Tomek links and SMOTE."""
-    return balancing.balance_table(spark, options.table, options.output_folder, _keys(options), _balancing(options))
+    return balancing.balance_table(
+        spark, options.table, options.output_folder, _keys(options), _balancing(options), options.format
+    )
 
 
 def _select(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -89,6 +91,7 @@ def _select(spark: SparkSession, options: Namespace) -> DataFrame:
         options.output_folder,
         _keys(options),
         options.alpha,
+        options.format,
         options.catalog,
         options.cataloged_as,
     )
@@ -139,9 +142,10 @@ def _search(options: Namespace) -> SearchRules:
 
 
 _OPTIONS = {
-    "--row-id": {"default": Keys.row_id, "help": "unique integer column; a CSV table that lacks it is numbered"},
+    "--row-id": {"default": Keys.row_id, "help": "unique integer column; a table that lacks it is numbered"},
     "--target": {"default": Keys.target, "help": "the outcome column"},
     "--identifier": {"action": "append", "default": [], "help": "a business key, which is deduplicated and no feature"},
+    "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the written table"},
     "--dictionary": {"help": "clean only the columns that this data dictionary lists"},
     "--catalog": {"help": "look the columns up in the catalogs stored in this folder"},
     "--cataloged-as": {"help": "the table's name in the catalog, if it is not the file name"},
@@ -178,8 +182,8 @@ def _parser() -> ArgumentParser:
     add("explore", _explore, "table", "output_folder", *keys)
     add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder")
     add("clean", _clean, "input_folder", "output_folder", "log_folder", "--dictionary", "--catalog", "--identifier")
-    add("balance", _balance, "table", "output_folder", *keys, *balance)
-    add("select", _select, "table", "output_folder", *keys, "--alpha", "--catalog", "--cataloged-as")
+    add("balance", _balance, "table", "output_folder", *keys, *balance, "--format")
+    add("select", _select, "table", "output_folder", *keys, "--alpha", "--format", "--catalog", "--cataloged-as")
     add("train", _train, "table", "output_folder", *keys, *search)
     add("run", _run, "table", "work_folder", *keys, *balance, "--alpha", *search, "--holdout-first", "--stop-after")
     add("score", _score, "table", "saved_folder", "output_folder", *keys)

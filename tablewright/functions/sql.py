@@ -20,6 +20,11 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_text(name: str) -> str:
+    """The column as text, even in a table whose CSV file gave it another type, as when all its cells are empty."""
+    return f"string({ident(name)})"
+
+
 def literal(value: str | float | None) -> str:
     """A text or double constant that reads back exactly under any parser setting."""
     if value is None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
-from tablewright.functions.sql import ident, literal
+from tablewright.functions.sql import as_text, ident, literal
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.quantiles import Summary, summarize_columns
 from tablewright.operators.reshape import text_cells
@@ -63,7 +63,7 @@ class FeatureEncoder:
             for name, (fill, floor, ceiling) in self.numbers.items()
         ]
         for name, weights in self.texts.items():
-            cases = " ".join(f"WHEN {ident(name)} <=> {literal(level)} THEN {literal(w)}" for level, w in weights)
+            cases = " ".join(f"WHEN {as_text(name)} <=> {literal(level)} THEN {literal(w)}" for level, w in weights)
             values.append(f"CASE {cases} ELSE 0D END")
         return F.expr(f"array({', '.join(values) or '0D'})")
 

@@ -82,11 +82,13 @@ def labelled_scores(classifier: Classifier, examples: DataFrame, roles: Roles, *
 
 
 def cross_validate(
-    examples: DataFrame, roles: Roles, candidates: Sequence[
-        Candidate
-    ], split: Split = Split(), max_seconds: float = math.inf
+    examples: DataFrame,
+    roles: Roles,
+    candidates: Sequence[Candidate],
+    split: Split = Split(),
+    max_seconds: float = math.inf,
 ) -> DataFrame:
-    """Out-of-fold scores of `arrange`d examples: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
+    """Out-of-fold scores of examples from `arrange`: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
 
     Encoding and model are both fitted without the fold they score, and the fits run side by side. After
     ``max_seconds`` no further candidate is started, but the first always is and started ones finish.

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.missing import as_number
-from tablewright.functions.sql import ident, literal, rewrite
+from tablewright.functions.sql import as_text, literal, rewrite
 from tablewright.operators.cleaning.rules import DROP_NULLS, ColumnPlan, Kind
 from tablewright.operators.one_hot import OneHotEncoding
 from tablewright.sources.files import read_json, write_json
@@ -45,7 +45,7 @@ class CleaningModel:
             if plan.kind == Kind.NUMBER:
                 expressions[plan.name] = clipped(filled(as_number(plan.name), plan.fill), plan.limits)
             elif plan.kind == Kind.TEXT:
-                expressions[plan.name] = filled(ident(plan.name), plan.fill)
+                expressions[plan.name] = filled(as_text(plan.name), plan.fill)
         return rewrite(table, expressions)
 
     def apply(self, table: DataFrame) -> DataFrame:

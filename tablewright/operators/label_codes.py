@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import ident, literal, rewrite, text_array
+from tablewright.functions.sql import as_text, ident, literal, rewrite, text_array
 from tablewright.operators.joins import lookup_join, row_bytes
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import cells
@@ -87,4 +87,4 @@ def label_encode(table: DataFrame, columns: Sequence[str], row_id: str = "row_id
 
 
 def _level(name: str) -> str:
-    return f"coalesce({ident(name)}, '{NULL_LEVEL}')"
+    return f"coalesce({as_text(name)}, '{NULL_LEVEL}')"

@@ -13,17 +13,10 @@ from tablewright.functions.missing import without_nan
 from tablewright.functions.sql import distinct_names, ident, rewrite
 from tablewright.operators.reshape import text_cells
 from tablewright.roles import InputError
-from tablewright.runtime import materialize, small_frame
 from tablewright.sources.files import exact_path, replacing
+from tablewright.sources.row_numbers import ORIGIN, ORIGIN_COLUMNS, number_in_file_order
 
-# Where a row was read: its part file, the start of its split, and its order within the reading task.
-ORIGIN = (
-    "_metadata.file_name AS _part",
-    "_metadata.file_block_start AS _split",
-    "monotonically_increasing_id() AS _place",
-)
-ORIGIN_COLUMNS = ("_part", "_split", "_place", "_header_place", "_shift")
-
+_SURPLUS = "_surplus"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -61,8 +54,8 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
 def read_csv(spark: SparkSession, path: str, row_id: str = "row_id") -> DataFrame:
     """Read a CSV table with real nulls and with types inferred from all its cells.
 
-    Quoted fields may hold line breaks. Unless the table has a column ``row_id``, one is added that
-    numbers the rows from 1 in file order.
+    Unless the table has a column ``row_id``, one is added that numbers the rows from 1 in file order. Files
+    are split among tasks, except where quoted fields hold line breaks.
     """
     table = read_csv_text(spark, path, row_id)
     texts = [name for name, datatype in table.dtypes if datatype == "string"]
@@ -74,38 +67,21 @@ def read_csv(spark: SparkSession, path: str, row_id: str = "row_id") -> DataFram
 
 def read_csv_text(spark: SparkSession, path: str, row_id: str = "row_id") -> DataFrame:
     """`read_csv` with every column of the file left as text."""
-    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=True)
-    records = reader.csv(exact_path(path))
-    first = records.first()
+    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=_has_open_quotes(spark, path))
+    first = reader.csv(exact_path(path)).first()
     if first is None:
         raise InputError(f"The CSV table {path} is empty.")
     header = [name or "" for name in first]
     number = distinct_names([row_id], taken=header)[0] if row_id in header else row_id
-    names = distinct_names(header, taken=[number, *ORIGIN_COLUMNS])
-    fields = (f"{field} AS {ident(name)}" for field, name in zip(records.columns, names))
-    table = number_in_file_order(records.selectExpr(*ORIGIN, *fields), number)
-    return table if number == row_id else table.drop(number)
-
-
-def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Drop the header of each part and number the other rows from 1, without a shuffle.
-
-    ``records`` must have been read with the `ORIGIN` expressions. They are checkpointed first, since the
-    places would change if the files were split anew. One offset per file split is broadcast.
-    """
-    placed = materialize(records)
-    splits = placed.groupBy("_part", "_split").agg(F.min("_place"), F.count("*")).collect()
-    offsets, next_number = [], 1
-    for part, split, first, rows in sorted(splits):
-        headers = int(split == 0)
-        offsets.append((part, split, first if headers else -1, next_number - first - headers))
-        next_number += rows - headers
-    shifts = small_frame(placed.sparkSession, offsets, "_part string, _split long, _header_place long, _shift long")
-    return (
-        placed.join(F.broadcast(shifts), ["_part", "_split"])
-        .where("_place != _header_place")
-        .selectExpr(
-            f"_place + _shift AS {ident(name)}",
-            *(ident(column) for column in records.columns if column not in ORIGIN_COLUMNS),
-        )
-    )
+    names = [*distinct_names(header, taken=[number, _SURPLUS, *ORIGIN_COLUMNS]), _SURPLUS]
+    records = reader.csv(exact_path(path), schema=", ".join(f"{ident(name)} string" for name in names))
+    table = number_in_file_order(records.selectExpr(*ORIGIN, "*"), number, has_header=True)
+    if not table.where(f"{_SURPLUS} IS NOT NULL").isEmpty():
+        raise InputError(f"The CSV table {path} has lines with more fields than its header.")
+    return table.drop(_SURPLUS) if number == row_id else table.drop(_SURPLUS, number)
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over the end of any line, so that files cannot be split at line breaks."""
+    lines = spark.read.text(exact_path(path))
+    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 = 1""").isEmpty()

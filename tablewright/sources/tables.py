@@ -1,4 +1,4 @@
-"""Opens the input of a job, whether it is stored as CSV or as Parquet."""
+"""The input and output of a job, stored as CSV or as Parquet."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from tablewright.functions.missing import unless_marker
 from tablewright.functions.sql import distinct_names, rewrite
 from tablewright.roles import InputError, Keys, Roles, require_columns
 from tablewright.sources.csv_lines import CSV_SUFFIX
-from tablewright.sources.csv_tables import read_csv, read_csv_text
-from tablewright.sources.files import exact_path, exists
+from tablewright.sources.csv_tables import read_csv, read_csv_text, write_csv
+from tablewright.sources.files import exact_path, exists, write_parquet
+from tablewright.sources.row_numbers import ORIGIN, number_in_file_order
 
 DICTIONARY_COLUMNS = ("entry_id", "table_name", "column_name", "description", "special")
 
@@ -20,15 +21,28 @@ _DICTIONARY_HEADERS = {"table": "table_name", "row": "column_name"}
 
 
 def load_table(spark: SparkSession, location: str, row_id: str = "row_id") -> DataFrame:
-    """The table at ``location``: CSV with inferred types if the name ends in ``.csv``, else Parquet."""
+    """The table at ``location``: CSV with inferred types if the name ends in ``.csv``, else Parquet.
+
+    A table without the column ``row_id`` is numbered in file order.
+    """
     _require_location(spark, location)
-    return read_csv(spark, location, row_id) if _is_csv(location) else spark.read.parquet(exact_path(location))
+    if _is_csv(location):
+        return read_csv(spark, location, row_id)
+    table = spark.read.parquet(exact_path(location))
+    if row_id in table.columns:
+        return table
+    return number_in_file_order(table.selectExpr(*ORIGIN, "*"), row_id, has_header=False)
+
+
+def write_table(table: DataFrame, location: str) -> DataFrame:
+    """Write a table in the format that `load_table` expects at ``location``, and return it as read back."""
+    return write_csv(table, location) if _is_csv(location) else write_parquet(table, location)
 
 
 def load_labelled_table(spark: SparkSession, location: str, keys: Keys) -> tuple[DataFrame, Roles]:
-    """`load_table` with the roles of its columns; it must have a row id and a target."""
+    """`load_table` with the roles of its columns; it must have a target."""
     table = load_table(spark, location, keys.row_id)
-    require_columns(table, keys.row_id, keys.target)
+    require_columns(table, keys.target)
     return table, Roles.of(table, keys)
 
 

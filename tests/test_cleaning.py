@@ -91,6 +91,8 @@ def test_a_saved_model_cleans_new_rows_into_the_same_columns(spark, tmp_path):
     )
     assert cleaned.columns == cleaning.table().columns
     assert rows_of(cleaned) == [(1, 26.5, False, False, True), (2, 65.5, False, False, False)]
+    without_any_text = numbered(spark, "a int, b double", [2], [None])
+    assert rows_of(cleaning.model.apply(without_any_text)) == [(1, 2.0, False, False, True)]
 
 
 def test_single_steps(spark):

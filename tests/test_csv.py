@@ -4,6 +4,8 @@ import csv
 import datetime
 import io
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tablewright.runtime import small_frame
 from tablewright.sources.csv_folder import CsvFolder
 from tablewright.sources.csv_lines import malformed_lines
 from tablewright.sources.csv_tables import read_csv, write_csv
-from tablewright.sources.tables import read_dictionary
+from tablewright.sources.tables import load_table, read_dictionary
 from tests.support import by_key, rows_of
 
 # Files made up for the test, several of them deliberately broken.
@@ -82,9 +84,15 @@ def test_row_numbers_keep_file_order_across_splits_and_parts(spark, tmp_path, ma
     for part, start in enumerate((1, 3001)):
         (tmp_path / "t.csv" / f"part-{part}").write_text("n\n" + "\n\n".join(map(str, range(start, start + 3000))))
     for table in (CsvFolder(spark, str(tmp_path)).table("t.csv"), read_csv(spark, f"{tmp_path}/t.csv")):
+        assert table.rdd.getNumPartitions() > 2
         assert rows_of(table) == [(n, n) for n in range(1, 6001)]
 
 
+def test_a_parquet_table_without_row_ids_is_numbered_too(spark, tmp_path, many_partitions):
+    pq.write_table(pa.table({"n": range(1, 3001)}), tmp_path / "t.parquet", row_group_size=500)
+    assert rows_of(load_table(spark, f"{tmp_path}/t.parquet")) == [(n, n) for n in range(1, 3001)]
+
+
 def test_an_absent_folder_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         CsvFolder(spark, f"{tmp_path}/absent")
@@ -168,6 +176,13 @@ def test_inferred_reading_keeps_an_existing_row_id_and_line_breaks(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize(("text", "complaint"), [("", "is empty"), ("a,b\n1\n1,2,3\n", "more fields")])
+def test_inferred_reading_loses_no_cell_silently(spark, tmp_path, text, complaint):
+    (tmp_path / "t.csv").write_text(text)
+    with pytest.raises(InputError, match=complaint):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
 def test_a_csv_dictionary_keeps_its_extra_fields(spark, tmp_path):
     (tmp_path / "d.csv").write_text("Table,Row,Description,Special,Steward\nt.csv,NA,An amount,N/A,risk\n")
     assert read_dictionary(spark, f"{tmp_path}/d.csv").first().asDict() == {

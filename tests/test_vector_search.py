@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.operators.vector_search import Clustering, Tiling, nearest_anywhere, nearest_by_key
+from tablewright.operators.clustered_search import Clustering, nearest_anywhere
+from tablewright.operators.vector_search import Tiling, nearest_by_key
 from tablewright.queries.catalog import approx_catalog_search
 from tablewright.queries.catalog_sql import UPSERT_CATALOG
 from tests.support import from_pandas, rows_of, run_sql
@@ -74,7 +75,5 @@ def test_approximate_search_of_the_warehouse_catalog(spark, data_dir):
     current = run_sql(UPSERT_CATALOG, data_dir).to_pandas().query("index_kind == 'descriptive'")
     records = pd.read_parquet(f"{data_dir}/catalog_writes.parquet").merge(current[["write_id"]])
     lookups = pd.read_parquet(f"{data_dir}/column_lookups.parquet").dropna(subset="embedding")
-    lookups = lookups[
-        [len(vector) == 768 and np.isfinite(vector).all() and vector.any() for vector in lookups.embedding]
-    ]
-    assert_nearly_exact(approx_catalog_search(spark, data_dir), lookups, records, 5)
+    usable = [len(vector) == 768 and np.isfinite(vector).all() and vector.any() for vector in lookups.embedding]
+    assert_nearly_exact(approx_catalog_search(spark, data_dir), lookups[usable], records, 5)
