@@ -74,7 +74,7 @@ def train_and_evaluate(table: DataFrame, roles: Roles, folder: str, rules: Searc
 
     def explain() -> tuple[DataFrame, DataFrame]:
         importance = importance_table(spark, search.best.importances(), roles.features)
-        contributions = materialize(Contributions.of_classifier(search.best, holdout).summary(roles.features))
+        contributions = Contributions.of_classifier(search.best, holdout).summary(roles.features)
         write_report(importance, f"{folder}/feature_importance.json")
         write_report(contributions, f"{folder}/contribution_summary.json")
         return importance, contributions
