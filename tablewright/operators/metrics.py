@@ -17,7 +17,8 @@ from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import running_totals
 from tablewright.operators.reshape import cells
 
-IS_SCORED = "coalesce(label IN (0, 1) AND p1 BETWEEN 0 AND 1, false)"
+# The coalesce keeps the range away from Parquet, whose statistics rank -0.0 below 0 and would skip such rows.
+IS_SCORED = "label IN (0, 1) AND coalesce(p1 BETWEEN 0 AND 1, false)"
 
 # A probability is raised to this before its logarithm is taken, so that log loss stays finite.
 SMALLEST_PROBABILITY = 1e-15

@@ -55,6 +55,7 @@ def running_totals(table: DataFrame, keys: Sequence[str], order: Column, weights
             *(F.sum(weight).over(earlier).alias(weight) for weight in weights),
         )
     )
+    tasks = max(sliced.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
     so_far = (
         Window.partitionBy(*keys, _SLICE)
         .orderBy(F.desc_nulls_last("_opening"), order)
@@ -62,7 +63,7 @@ def running_totals(table: DataFrame, keys: Sequence[str], order: Column, weights
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        .repartitionById(tasks, _SLICE)
         .withColumns(
             {f"{weight}_upto": F.sum(weight).over(so_far) for weight in weights}
             | {f"{weight}_total": F.max(f"{weight}_total").over(so_far) for weight in weights}

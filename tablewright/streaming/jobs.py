@@ -79,7 +79,7 @@ def daily_model_loss(scores: DataFrame, folder: str) -> StreamJob:
     """Keep each model's daily log loss and calibration, and count the rows ``rejected`` as unusable."""
     keys = ["model_id", "split_name", "day"]
     losses = (
-        scores.selectExpr("*", "date(scored_at) AS day", f"{IS_SCORED} AS usable")
+        scores.selectExpr("*", "date(scored_at) AS day", f"({IS_SCORED}) IS TRUE AS usable")
         .groupBy(*keys)
         .agg(
             F.expr("count_if(usable) AS n"),

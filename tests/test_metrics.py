@@ -28,6 +28,11 @@ def test_worked_example_ignores_unusable_rows(spark):
     assert rows_of(cells) == [(0, 0, 1, 0.5), (0, 1, 1, 0.5), (1, 0, 0, 0.0), (1, 1, 2, 0.0)]
 
 
+def test_stored_scores_of_negative_zero_count(spark, tmp_path):
+    pd.DataFrame({"model_id": "m", "label": 0, "p1": [-0.0] * 5}).to_parquet(tmp_path / "scores.parquet")
+    assert metrics.loss_metrics(spark.read.parquet(f"{tmp_path}/scores.parquet"), MODEL).first().n == 5
+
+
 def test_the_higher_threshold_wins_a_tie(spark):
     scores = scores_of(
         spark, m=[(1, 0.9), (0, 0.7), (0, 0.5), (1, 0.3)], inverted=[(0, 0.9), (0, 0.8), (0, 0.7), (1, 0.1)]

@@ -109,6 +109,18 @@ def test_no_model_is_started_after_the_deadline(examples):
     assert [row.model_id for row in search.leaderboard.collect()] == [LINEAR_MODEL.model_id]
 
 
+def test_synthetic_rows_have_no_say_in_the_threshold(examples):
+    table, roles = examples
+    copies = table.where("target = 1").withColumn("row_id", F.expr("explode(array(row_id + 2000, row_id + 4000))"))
+    oversampled = table.union(copies)
+    threshold = search_models(oversampled, roles, SearchRules([LINEAR_MODEL], first_synthetic_id=2000)).best.threshold
+
+    real = cross_validate(arrange(oversampled, roles), roles, [LINEAR_MODEL]).where("row_id < 2000").toPandas()
+    real = real.sort_values("p1", ascending=False, ignore_index=True)
+    f1 = 2 * real.label.cumsum() / (real.index + 1 + real.label.sum())
+    assert threshold == pytest.approx(real.p1[f1.idxmax()])
+
+
 def test_a_search_needs_both_classes(examples):
     table, roles = examples
     with pytest.raises(InputError, match="both classes"):
