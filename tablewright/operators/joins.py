@@ -19,13 +19,15 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """Roughly the memory that each row of text, scalars and number arrays takes in a hash table."""
+    """Roughly the memory that each row of text, scalars and arrays of fixed-width items takes in a hash table."""
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
     for field in table.schema:
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length({ident(field.name)}), 0)")
         elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(f"8 * coalesce(array_size({ident(field.name)}), 0)")
+            item = field.dataType.elementType
+            width = 8 * (len(item) + 2) if isinstance(item, T.StructType) else 8
+            sizes.append(f"{width}L * coalesce(array_size({ident(field.name)}), 0)")
     return F.expr(" + ".join(sizes))
 
 
@@ -35,6 +37,12 @@ def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
     return lookup, lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for a broadcast join if it is small, else for a shuffled one."""
+    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, lookup_bytes: int | None = None
 ) -> DataFrame:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.sources.files import exact_path, hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WIDEST_SPREAD = 8
 
 Item = TypeVar("Item")
@@ -28,7 +32,8 @@ Result = TypeVar("Result")
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the shared location named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a single-process session may go without the setting. It uses Spark's own folder for the
+    application, which goes when the session stops.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -36,9 +41,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if shared and (current is None or urlparse(shared).path.rstrip("/") not in current):
         context.setCheckpointDir(shared)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -53,6 +58,29 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller, and later scans read only the columns they need."""
+    path = f"{folder or checkpoint_folder(table.sparkSession)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(exact_path(path))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed when the block ends; what must outlive it needs `materialize`.
+
+    Within the block, each query also frees its shuffle files as soon as its result is stored.
+    """
+    folder, cleanup = new_work_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield folder
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        system, location = hadoop_path(spark, folder)
+        system.delete(location, True)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Share a small scan among idle cores before costly per-row work; large ones stay as they are."""
     cores, partitions = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()

@@ -24,13 +24,13 @@ class Entry(NamedTuple):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries of a folder, sorted by name; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
     return sorted(
@@ -39,6 +39,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     )
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    system, location = hadoop_path(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when any file under the path is added, removed or rewritten. No file is read."""
     files = spark.read.load(exact_path(path), "binaryFile", recursiveFileLookup=True)
@@ -57,7 +63,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = hadoop_path(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -67,10 +73,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load what `write_json` stored."""
-    system, location = _resolve(spark, path)
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
+    system, location = hadoop_path(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -103,6 +114,7 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(exact_path(path))
 
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The JVM's file system and path objects for a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
