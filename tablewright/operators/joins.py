@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.draws import one_of
 from tablewright.functions.sql import ident
-from tablewright.runtime import materialize, task_count
+from tablewright.runtime import materialize, store, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
@@ -19,16 +19,21 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """Roughly the memory that each row of text, scalars and arrays of fixed-width items takes in a hash table."""
-    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
-    for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            sizes.append(f"coalesce(octet_length({ident(field.name)}), 0)")
-        elif isinstance(field.dataType, T.ArrayType):
-            item = field.dataType.elementType
-            width = 8 * (len(item) + 2) if isinstance(item, T.StructType) else 8
-            sizes.append(f"{width}L * coalesce(array_size({ident(field.name)}), 0)")
-    return F.expr(" + ".join(sizes))
+    """Roughly the memory that each row of texts, scalars, structs and arrays takes in a hash table."""
+    sizes = (_value_bytes(ident(field.name), field.dataType) for field in table.schema)
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *sizes]))
+
+
+def _value_bytes(value: str, datatype: T.DataType) -> str:
+    if isinstance(datatype, T.StringType | T.BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(datatype, T.StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.{ident(field.name)}", field.dataType) for field in datatype)])
+    if not isinstance(datatype, T.ArrayType):
+        return "8"
+    each = _value_bytes("item", datatype.elementType)
+    total = f"aggregate({value}, 0L, (n, item) -> n + {each})" if "item" in each else f"({each}L) * array_size({value})"
+    return f"8 + coalesce({total}, 0)"
 
 
 def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
@@ -59,7 +64,8 @@ def lookup_join(
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), "left")
 
-    key_hash = F.xxhash64(*map(ident, keys))
+    # Storing the rows computes them once, and lets the search for frequent keys read nothing but the keys.
+    rows, key_hash = store(rows), F.xxhash64(*map(ident, keys))
     frequent = rows.groupBy(key_hash.alias("_key_hash")).count().orderBy(F.desc("count")).limit(HOT_KEYS)
     fair_share = max(rows.count() / task_count(rows.sparkSession) / 4, 1)
     fan_out = materialize(frequent.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_salts")))

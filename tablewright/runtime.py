@@ -59,10 +59,17 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def store(table: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like `materialize`, but as Parquet: smaller, and later scans read only the columns they need."""
-    path = f"{folder or checkpoint_folder(table.sparkSession)}/table-{uuid.uuid4().hex}"
+    """Like `materialize`, but as Parquet: smaller, and later scans read only the columns they need.
+
+    The files go with their `scratch_folder`, or without one when the application ends.
+    """
+    spark = table.sparkSession
+    path = f"{folder}/table-{uuid.uuid4().hex}" if folder else new_work_folder(spark, "table")
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(exact_path(path))
+    if not folder:
+        system, location = hadoop_path(spark, path)
+        system.deleteOnExit(location)
+    return spark.read.schema(table.schema).parquet(exact_path(path))
 
 
 @contextmanager

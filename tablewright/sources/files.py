@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -86,6 +87,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def add_version(spark: SparkSession, folder: str, document: dict) -> None:
+    """Store a document as the next numbered file of a folder that holds nothing else, with that ``version``."""
+    version = max((int(entry.name.split(".")[0]) for entry in list_folder(spark, folder)), default=0) + 1
+    write_json(spark, f"{folder}/{version:012d}.json", document | {"version": version})
+
+
+def latest_version(spark: SparkSession, folder: str) -> dict | None:
+    """The last document that `add_version` wrote to its end, if there is one."""
+    for entry in reversed(list_folder(spark, folder)):
+        with suppress(json.JSONDecodeError):
+            return read_json(spark, entry.path)
+    return None
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Store a report with a line per model, feature or class as one JSON file."""
     write_json(report.sparkSession, path, [line.asDict() for line in report.collect()])
