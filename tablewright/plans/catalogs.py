@@ -50,9 +50,8 @@ def build_statistical_catalog(
     documented = folder.headers_in(entries)
 
     def profile(file_name: str) -> DataFrame:
-        wanted = [c.name for c in _first_of_each_header(folder, file_name) if (file_name, c.header) in documented]
-        table = folder.table(file_name).selectExpr(*map(ident, wanted))
-        return profile_table(table).withColumn("table_name", F.lit(file_name))
+        wanted = [c for c in folder.first_of_each_header(file_name) if (file_name, c.header) in documented]
+        return profile_table(folder.unordered(file_name, wanted)).withColumn("table_name", F.lit(file_name))
 
     none = small_frame(spark, [], f"{PROFILE_SCHEMA}, table_name string")
     profiles = reduce(DataFrame.union, concurrently(spark, profile, sorted({name for name, _ in documented})), none)
@@ -96,12 +95,8 @@ def refresh_profiles(table: DataFrame, profile_folder: str) -> DataFrame:
     )
 
 
-def _first_of_each_header(folder: CsvFolder, file_name: str) -> list[CsvColumn]:
-    return list({column.header: column for column in reversed(folder.columns[file_name])}.values())
-
-
 def _headers(folder: CsvFolder) -> DataFrame:
-    rows = [(file, c.header, c.name, c.datatype) for file in folder.loaded for c in _first_of_each_header(folder, file)]
+    rows = [(file, c.header, c.name, c.datatype) for file in folder.loaded for c in folder.first_of_each_header(file)]
     return small_frame(folder.spark, rows, "table_name string, column_name string, name string, datatype string")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.datatypes import simple_types
+from tablewright.functions.sql import ident, literal
 from tablewright.runtime import new_work_folder, spread
 from tablewright.sources.csv_lines import malformed_lines
-from tablewright.sources.csv_tables import write_csv
+from tablewright.sources.csv_tables import read_csv, write_csv
 from tablewright.sources.lender import LABELLED, read_table
 
 
@@ -20,3 +22,16 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table, path = spread(read_table(spark, data_dir, LABELLED)), new_work_folder(spark, "export")
     write_csv(table, path)
     return write_csv(table, path)
+
+
+def csv_multiline_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications, whose notes hold line breaks, as read from CSV without a schema.
+
+    ``datatypes`` spells the inferred types by their first letters; the values are then given their own types again.
+    """
+    table, path = spread(read_table(spark, data_dir, LABELLED)), new_work_folder(spark, "export")
+    write_csv(table, path)
+    inferred = read_csv(spark, path)
+    values = (f"CAST({ident(name)} AS {'bigint' if kind == 'int' else kind}) {ident(name)}" for name, kind in table.dtypes)
+    letters = "".join(datatype[0] for datatype in simple_types(inferred).values())
+    return inferred.selectExpr(*values, f"{literal(letters)} AS datatypes")

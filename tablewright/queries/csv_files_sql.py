@@ -32,3 +32,12 @@ MALFORMED_LINE_REPORT = f"""
     FROM {PARSED_LINES} WHERE status != 'ok'"""
 
 CSV_EXPORT = f"""SELECT * REPLACE ({WITHOUT_NAN}, {each("nullif({0}, '') AS {0}", TEXTS)}) FROM application_train"""
+
+_LETTERS = " || ".join(
+    f"if(count({name}) = 0, 'f', '{datatype[0] if datatype in ('integer', 'float') else 's'}')"
+    for name, datatype in COLUMN_TYPES.items()
+)
+
+CSV_MULTILINE_READ = f"""
+    WITH cells AS (SELECT * REPLACE ({WITHOUT_NAN}, {each(UNLESS_MARKER + " AS {0}", TEXTS)}) FROM application_train)
+    SELECT *, (SELECT {_LETTERS} FROM cells) AS datatypes FROM cells"""

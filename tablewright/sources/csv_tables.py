@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.csv_text import cell_form, column_type, typed_cell
+from tablewright.functions.csv_text import cell_form, column_type, split_line, typed_cell
 from tablewright.functions.missing import without_nan
 from tablewright.functions.sql import distinct_names, ident, rewrite
-from tablewright.operators.reshape import text_cells
 from tablewright.roles import InputError
+from tablewright.sources.csv_records import read_records, refuse
 from tablewright.sources.files import exact_path, replacing
-from tablewright.sources.row_numbers import ORIGIN, ORIGIN_COLUMNS, number_in_file_order
+from tablewright.sources.row_numbers import ORIGIN_COLUMNS, number_in_file_order, require_row_ids
 
-_SURPLUS = "_surplus"
+_BADLY_QUOTED = "has a quote that is never closed, or one in the middle of a field"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,7 +29,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A file whose fields may hold line breaks is read by one task, so no part may grow without bound.
+# `read_written_csv` gives each part to one task, so no part may grow without bound.
 _ROWS_PER_PART = 1_000_000
 
 
@@ -51,37 +53,72 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return reader.csv(exact_path(path), schema=schema)
 
 
-def read_csv(spark: SparkSession, path: str, row_id: str = "row_id") -> DataFrame:
-    """Read a CSV table with real nulls and with types inferred from all its cells.
+def read_csv(spark: SparkSession, path: str, row_id: str = "row_id", line_breaks: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of its parts, with real nulls and with types inferred from all its cells.
 
-    Unless the table has a column ``row_id``, one is added that numbers the rows from 1 in file order. Files
-    are split among tasks, except where quoted fields hold line breaks.
+    Unless the table has a column ``row_id``, one is added that numbers the rows from 1 in file order. Quoted fields
+    may hold line breaks, unless ``line_breaks`` is off; either way every file is split among tasks.
+
+    No row or cell is lost silently. Bad quoting, surplus fields and parts with different headers raise an
+    `InputError` that names the file, and so does a ``row_id`` that is missing or repeated.
+    """
+    table, has_ids = read_csv_unchecked(spark, path, row_id, line_breaks)
+    if has_ids:
+        require_row_ids(table, row_id, path)
+    return table
+
+
+def read_csv_unchecked(
+    spark: SparkSession, path: str, row_id: str, line_breaks: bool = True, as_text: bool = False
+) -> tuple[DataFrame, bool]:
+    """The table of `read_csv`, and whether it brought its own ``row_id``, which may then hold anything.
+
+    With ``as_text``, every column of the file stays text, and only empty cells are null.
     """
-    table = read_csv_text(spark, path, row_id)
-    texts = [name for name, datatype in table.dtypes if datatype == "string"]
-    found = text_cells(table, texts).selectExpr("feature", f"{cell_form('value')} AS form").distinct()
-    forms = dict(found.groupBy("feature").agg(F.collect_set("form")).collect())
-    types = {name: column_type(forms.get(name, ()), has_rows=bool(forms)) for name in texts}
-    return rewrite(table, {name: typed_cell(ident(name), datatype) for name, datatype in types.items()})
-
-
-def read_csv_text(spark: SparkSession, path: str, row_id: str = "row_id") -> DataFrame:
-    """`read_csv` with every column of the file left as text."""
-    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=_has_open_quotes(spark, path))
-    first = reader.csv(exact_path(path)).first()
-    if first is None:
+    records = read_records(spark, path, line_breaks)
+    header = _header(records, path)
+    records = records.withColumn("fields", F.expr(split_line("value")))
+    types, has_ids = _column_types(records, header), row_id in header.fields
+    number = distinct_names([row_id], taken=header.fields)[0] if has_ids else row_id
+    cells = (f"get(fields, {place})" for place in range(len(types)))
+    values = (f"nullif({cell}, '')" if as_text else typed_cell(cell, datatype) for cell, datatype in zip(cells, types))
+    names = distinct_names(header.fields, taken=[number, *ORIGIN_COLUMNS])
+    typed = records.selectExpr(*ORIGIN_COLUMNS[:3], *(f"{value} AS {ident(name)}" for value, name in zip(values, names)))
+    table = number_in_file_order(typed, number, has_header=True)
+    return table.drop(number) if has_ids else table, has_ids
+
+
+def _header(records: DataFrame, path: str) -> Row:
+    """The ``fields`` that all ``parts`` begin with, and the ``forms`` that they would have as cells."""
+    firsts = records.where("_split = 0").groupBy("_part").agg(F.min_by("value", "_place").alias("value"))
+    headers = (
+        firsts.groupBy(F.expr(split_line("value")).alias("fields"))
+        .agg(F.count("*").alias("parts"), F.min("_part").alias("file"), F.min("value").alias("text"))
+        .withColumn("forms", F.expr(f"transform(fields, field -> {cell_form('field')})"))
+        .head(2)
+    )
+    if not headers:
         raise InputError(f"The CSV table {path} is empty.")
-    header = [name or "" for name in first]
-    number = distinct_names([row_id], taken=header)[0] if row_id in header else row_id
-    names = [*distinct_names(header, taken=[number, _SURPLUS, *ORIGIN_COLUMNS]), _SURPLUS]
-    records = reader.csv(exact_path(path), schema=", ".join(f"{ident(name)} string" for name in names))
-    table = number_in_file_order(records.selectExpr(*ORIGIN, "*"), number, has_header=True)
-    if not table.where(f"{_SURPLUS} IS NOT NULL").isEmpty():
-        raise InputError(f"The CSV table {path} has lines with more fields than its header.")
-    return table.drop(_SURPLUS) if number == row_id else table.drop(_SURPLUS, number)
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field runs over the end of any line, so that files cannot be split at line breaks."""
-    lines = spark.read.text(exact_path(path))
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 = 1""").isEmpty()
+    for header in headers:
+        if header.fields is None:
+            raise InputError(f"The CSV file {header.file} {_BADLY_QUOTED}.")
+        if "\r" in re.sub('"[^"]*"', "", header.text):
+            raise InputError(f"The CSV file {header.file} ends its lines with carriage returns alone.")
+    if len(headers) > 1:
+        raise InputError(f"The CSV files {headers[0].file} and {headers[1].file} have different headers.")
+    return headers[0]
+
+
+def _column_types(records: DataFrame, header: Row) -> list[str]:
+    """Each column's type, from the scan that also checks every record."""
+    width = len(header.fields)
+    cells = records.selectExpr(f"posexplode_outer(slice(fields, 1, {width + 1})) AS (place, cell)")
+    forms: dict[int | None, Counter] = {}
+    for place, form, count in cells.groupBy("place", F.expr(cell_form("cell"))).count().collect():
+        forms.setdefault(place, Counter())[form] = count
+    if None in forms:
+        refuse(records.where("fields IS NULL"), _BADLY_QUOTED)
+    if width in forms:
+        refuse(records.where(F.array_size("fields") > width), "has lines with more fields than its header")
+    of_rows = (forms[place] - Counter({form: header.parts}) for place, form in enumerate(header.forms))
+    return [column_type(found.keys() - {None}, has_rows=forms[0].total() > header.parts) for found in of_rows]

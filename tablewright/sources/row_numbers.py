@@ -1,12 +1,15 @@
-"""Numbers the rows of a stored table in file order, without a shuffle."""
+"""Numbers the rows of a stored table in file order, without a shuffle, and checks numbers that it already has."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.sql import ident
-from tablewright.runtime import materialize, small_frame
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.roles import InputError
+from tablewright.runtime import materialize, store
 
 # Where a row was read: its part file, the start of its split, and its order within the reading task.
 ORIGIN = (
@@ -20,22 +23,32 @@ ORIGIN_COLUMNS = ("_part", "_split", "_place", "_first_place", "_shift")
 def number_in_file_order(records: DataFrame, name: str, has_header: bool) -> DataFrame:
     """Lead the rows with ``name``, their number from 1, after dropping the header of each part if it has one.
 
-    ``records`` must have been read with the `ORIGIN` expressions. They are checkpointed first, since the
-    places would change if the files were split anew. One offset per file split is broadcast.
+    ``records`` must have been read with the `ORIGIN` expressions. They are stored first, since the places would
+    change if the files were split anew. Digits in a part's name compare as numbers. Only one total per file split
+    is accumulated, and joined back.
     """
-    placed = materialize(records)
-    splits = placed.groupBy("_part", "_split").agg(F.min("_place"), F.count("*")).collect()
-    offsets, next_number = [], 1
-    for part, split, first, rows in sorted(splits):
-        skipped = int(has_header and split == 0)
-        offsets.append((part, split, first + skipped, next_number - first - skipped))
-        next_number += rows - skipped
-    shifts = small_frame(placed.sparkSession, offsets, "_part string, _split long, _first_place long, _shift long")
+    placed = store(records)
+    skipped = (F.lit(has_header) & (F.col("_split") == 0)).cast("int")
+    splits = placed.groupBy("_part", "_split").agg(
+        (F.min("_place") + skipped).alias("_first_place"), (F.count("*") - skipped).alias("rows")
+    )
+    padded = F.regexp_replace(F.regexp_replace("_part", r"\d+", "0" * 12 + "$0"), r"0*(\d{12,})", "$1")
+    rows_before = F.sum("rows").over(Window.orderBy(padded, "_part", "_split")) - F.col("rows")
+    shifts = materialize(splits.withColumn("_shift", rows_before + 1 - F.col("_first_place")).drop("rows"))
     return (
-        placed.join(F.broadcast(shifts), ["_part", "_split"])
+        placed.join(broadcast_if_small(shifts), ["_part", "_split"])
         .where("_place >= _first_place")
         .selectExpr(
             f"_place + _shift AS {ident(name)}",
             *(ident(column) for column in records.columns if column not in ORIGIN_COLUMNS),
         )
     )
+
+
+def require_row_ids(table: DataFrame, row_id: str, location: str) -> None:
+    """Raise an `InputError` unless the column holds a different integer in every row."""
+    copies = table.groupBy(F.col(ident(row_id)).alias("id")).count()
+    faults = copies.where("id IS NULL OR count > 1") if isinstance(table.schema[row_id].dataType, IntegralType) else copies
+    if fault := faults.first():
+        problem = "missing" if fault.id is None else "repeated" if fault["count"] > 1 else "no integer"
+        raise InputError(f"Every row of {location} needs its own integer {row_id}, but one is {problem}: {fault.id!r}.")

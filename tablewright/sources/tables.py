@@ -10,9 +10,9 @@ from tablewright.functions.missing import unless_marker
 from tablewright.functions.sql import distinct_names, rewrite
 from tablewright.roles import InputError, Keys, Roles, require_columns
 from tablewright.sources.csv_lines import CSV_SUFFIX
-from tablewright.sources.csv_tables import read_csv, read_csv_text, write_csv
+from tablewright.sources.csv_tables import read_csv, read_csv_unchecked, write_csv
 from tablewright.sources.files import exact_path, exists, write_parquet
-from tablewright.sources.row_numbers import ORIGIN, number_in_file_order
+from tablewright.sources.row_numbers import ORIGIN, number_in_file_order, require_row_ids
 
 DICTIONARY_COLUMNS = ("entry_id", "table_name", "column_name", "description", "special")
 
@@ -20,16 +20,19 @@ DICTIONARY_COLUMNS = ("entry_id", "table_name", "column_name", "description", "s
 _DICTIONARY_HEADERS = {"table": "table_name", "row": "column_name"}
 
 
-def load_table(spark: SparkSession, location: str, row_id: str = "row_id") -> DataFrame:
+def load_table(spark: SparkSession, location: str, row_id: str = "row_id", ids_may_repeat: bool = False) -> DataFrame:
     """The table at ``location``: CSV with inferred types if the name ends in ``.csv``, else Parquet.
 
-    A table without the column ``row_id`` is numbered in file order.
+    A table without the column ``row_id`` is numbered in file order. One that has it is refused if an id is missing
+    or repeated, unless ``ids_may_repeat``.
     """
     _require_location(spark, location)
     if _is_csv(location):
-        return read_csv(spark, location, row_id)
+        return read_csv_unchecked(spark, location, row_id)[0] if ids_may_repeat else read_csv(spark, location, row_id)
     table = spark.read.parquet(exact_path(location))
     if row_id in table.columns:
+        if not ids_may_repeat:
+            require_row_ids(table, row_id, location)
         return table
     return number_in_file_order(table.selectExpr(*ORIGIN, "*"), row_id, has_header=False)
 
@@ -54,7 +57,7 @@ def read_dictionary(spark: SparkSession, location: str) -> DataFrame:
     """
     _require_location(spark, location)
     if _is_csv(location):
-        entries = read_csv_text(spark, location, "entry_id")
+        entries, _ = read_csv_unchecked(spark, location, "entry_id", as_text=True)
         names = distinct_names(_DICTIONARY_HEADERS.get(name.lower(), name.lower()) for name in entries.columns)
         typed = {"entry_id": "bigint(entry_id)"} | {name: unless_marker(name) for name in ("description", "special")}
         entries = rewrite(entries.toDF(*names), typed)

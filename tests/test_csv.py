@@ -176,13 +176,51 @@ def test_inferred_reading_keeps_an_existing_row_id_and_line_breaks(spark, tmp_pa
     ]
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("", "is empty"), ("a,b\n1\n1,2,3\n", "more fields")])
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        # Files made up for the test, each deliberately broken.
+        ("", "is empty"),
+        ("a,b\n1\n1,2,3\n", "t.csv has lines with more fields"),
+        ('a,b\n1,"x\n' + "2,y\n" * 1000, "t.csv has a quote that is never closed"),
+        ('a,b\n1,"x\n2,y\n3,"z\n', "t.csv has a quote that is never closed"),
+        ("a,b\r1,2\r", "carriage returns"),
+        ("row_id,a\n1,x\n1,y\n", "one is repeated"),
+        ("row_id,a\n1,x\n,y\n", "one is missing"),
+    ],
+    ids=lambda value: value[:20],
+)
 def test_inferred_reading_loses_no_cell_silently(spark, tmp_path, text, complaint):
     (tmp_path / "t.csv").write_text(text)
     with pytest.raises(InputError, match=complaint):
         read_csv(spark, f"{tmp_path}/t.csv")
 
 
+def test_one_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path, many_partitions):
+    notes = ["plain", 'a\r\n"b"\r', "\n\n,", "long\n" * 1500, "end\r"] * 8
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "the\nnote"), *enumerate(notes)])
+    assert spark.read.text(f"{tmp_path}/t.csv").rdd.getNumPartitions() > 20
+    assert rows_of(read_csv(spark, f"{tmp_path}/t.csv")) == [(n + 1, n, note) for n, note in enumerate(notes)]
+    with pytest.raises(InputError, match="never closed"):
+        read_csv(spark, f"{tmp_path}/t.csv", line_breaks=False)
+
+
+def test_parts_follow_their_numbers_and_must_share_a_header(spark, tmp_path):
+    for number in (99999, 100000):
+        (tmp_path / f"part-{number}.csv").write_text(f"a,b\n{number},x\n")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, 99999, "x"), (2, 100000, "x")]
+    (tmp_path / "part-100001.csv").write_text("b,a\nx,1\n")
+    with pytest.raises(InputError, match="part-100001.csv.* different headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_repeated_row_ids_are_refused_in_parquet_too(spark, tmp_path):
+    pq.write_table(pa.table({"row_id": [1, 2, 2]}), tmp_path / "t.parquet")
+    with pytest.raises(InputError, match="one is repeated: 2"):
+        load_table(spark, f"{tmp_path}/t.parquet")
+
+
 def test_a_csv_dictionary_keeps_its_extra_fields(spark, tmp_path):
     (tmp_path / "d.csv").write_text("Table,Row,Description,Special,Steward\nt.csv,NA,An amount,N/A,risk\n")
     assert read_dictionary(spark, f"{tmp_path}/d.csv").first().asDict() == {
