@@ -93,6 +93,6 @@ def daily_model_loss(scores: DataFrame, folder: str) -> StreamJob:
 
 
 def request_contexts(requests: DataFrame, folder: str, rules: RequestRules = RequestRules()) -> StreamJob:
-    """Append one JSON record of task settings per request; only the ids seen are kept as state."""
+    """Append one JSON record of task settings per request; the ids seen are kept as state, off the heap."""
     contexts = tag_requests(requests.select("request_id", "requested_at", "request_text"), rules)
-    return append_to(contexts, folder, "json").with_small_state()
+    return append_to(contexts, folder, "json").with_growing_state()

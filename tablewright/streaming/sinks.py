@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,21 +15,26 @@ from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.keyed_table import KeyedTable
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_ROCKS_DB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run; ``read`` gives the table it has stored so far.
 
-    Progress is checkpointed beside the output, so a restart neither loses nor repeats rows. Every batch
-    commits each partition of a stream's state, so a job with little state sets ``state_partitions`` instead
-    of taking the session's shuffle partitions, which are sized for whole tables.
+    Progress is checkpointed beside the output, so a restart neither loses nor repeats rows. ``settings`` override
+    those of the session for this stream alone.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    state_partitions: int | None = None
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals in the background."""
@@ -39,17 +45,23 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def with_small_state(self) -> StreamJob:
-        """The same job with one state partition per core."""
-        return replace(self, state_partitions=self.spark.sparkContext.defaultParallelism)
+        """The same job with one state partition per core, since every batch commits each of them."""
+        return replace(self, settings={SHUFFLE_PARTITIONS: self.spark.sparkContext.defaultParallelism})
+
+    def with_growing_state(self) -> StreamJob:
+        """The same job with its state on disk, in the session's shuffle partitions; a batch uploads only its changes."""
+        return replace(self, settings=_ROCKS_DB)
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        # A stream copies the session's settings as it starts, so the change need not outlast the call.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        # A stream copies the session's settings as it starts, so the changes need not outlast the call.
+        with ExitStack() as restore:
+            for name, value in self.settings.items():
+                if (usual := self.spark.conf.get(name, None)) is None:
+                    restore.callback(self.spark.conf.unset, name)
+                else:
+                    restore.callback(self.spark.conf.set, name, usual)
+                self.spark.conf.set(name, value)
             return self.writer.trigger(**trigger).start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 
 from tablewright.functions.catalog_fields import DIMENSION
 from tablewright.operators.cleaning.fitting import clean_table
+from tablewright.queries.catalog_sql import UPSERT_CATALOG
+from tablewright.queries.cleaning_sql import DEDUP_BY_KEY
 from tablewright.queries.modelling_sql import tree_scores
+from tablewright.queries.requests_sql import REQUEST_SETTINGS
 from tablewright.roles import Roles
 from tablewright.runtime import small_frame
 from tablewright.sources.keyed_table import KeyedTable
@@ -124,3 +127,21 @@ def test_a_request_is_saved_once(feed):
         [[request] * 2, [request]],
     )
     assert rows_of(stored) == [(1, EARLY, "classification", "arrears", ["recall"])]
+
+
+@pytest.mark.parametrize(
+    ("name", "make_job", "arguments", "sql"),
+    [
+        ("model_requests", jobs.request_contexts, (), f"FROM {REQUEST_SETTINGS}"),
+        ("catalog_writes", jobs.upsert_catalog_writes, (), UPSERT_CATALOG),
+        ("application_train", jobs.first_row_per_key, (["sk_id_curr"],), DEDUP_BY_KEY),
+    ],
+    ids=["requests", "catalog", "applications"],
+)
+def test_a_table_that_arrives_in_waves_gives_the_batch_result(spark, data_dir, tmp_path, name, make_job, arguments, sql):
+    table, expected = read_table(spark, data_dir, name), run_sql(sql, data_dir)
+    for wave in range(2):
+        table.where(f"monotonically_increasing_id() % 2 = {wave}").write.parquet(f"{tmp_path}/inbox", "append")
+        job = make_job(arrivals(spark, f"{tmp_path}/inbox", table.schema), f"{tmp_path}/out", *arguments)
+        job.catch_up()
+    assert_same_table(job.read().select(expected.column_names), expected)
