@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import computed_once
 from tablewright.models.candidates import FEATURES, LINEAR, PROBABILITY, Candidate
-from tablewright.models.features import FeatureEncoder
-from tablewright.roles import require_columns
+from tablewright.models.features import VALUES, FeatureEncoder
+from tablewright.runtime import together
 from tablewright.sources.files import read_json, write_json
 
 DEFAULT_THRESHOLD = 0.5
@@ -26,6 +26,12 @@ def decide(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def score_vectors(model: Model, encoded: DataFrame, name: str) -> DataFrame:
+    """Add the probability of label 1 as the column ``name`` to rows that already carry their vector."""
+    scored = model.transform(encoded)
+    return scored.withColumn(name, vector_to_array(scored[PROBABILITY])[1]).drop(PROBABILITY)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Scores raw rows. ``means`` and ``deviations`` describe the encoded features it was trained on."""
@@ -39,15 +45,10 @@ class Classifier:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, the probability of label 1. Gaps and unseen levels are scored too."""
-        require_columns(table, *self.encoder.features)
-        scored = self.score_encoded(table.withColumn(FEATURES, self.encoder.vector()), "p1").drop(FEATURES)
+        encoded = self.encoder.encode(table).withColumn(FEATURES, array_to_vector(F.col(VALUES)))
+        scored = score_vectors(self.model, encoded, "p1").drop(FEATURES, VALUES)
         return scored.withColumn("p1", computed_once(scored.p1))
 
-    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add the probability as the column ``name`` to rows that already carry the encoder's vector."""
-        scored = self.model.transform(encoded)
-        return scored.withColumn(name, vector_to_array(scored[PROBABILITY])[1]).drop(PROBABILITY)
-
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, ``p0``, ``threshold`` and the decision ``predict``."""
         return decide(self.score(table), self.threshold)
@@ -62,14 +63,14 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its encoding and threshold."""
-        self.model.write().overwrite().save(f"{folder}/mllib")
-        parts = {"candidate": asdict(self.candidate), "encoder": asdict(self.encoder)}
+        writer = self.model.write().overwrite()
+        together(spark, lambda: writer.save(f"{folder}/mllib"), lambda: self.encoder.save(f"{folder}/encoder"))
         numbers = {"means": self.means, "deviations": self.deviations, "threshold": self.threshold}
-        write_json(spark, f"{folder}/classifier.json", parts | numbers)
+        write_json(spark, f"{folder}/classifier.json", {"candidate": asdict(self.candidate)} | numbers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Load what `save` stored."""
         stored = read_json(spark, f"{folder}/classifier.json")
-        candidate, encoder = Candidate(**stored.pop("candidate")), FeatureEncoder(**stored.pop("encoder"))
+        candidate, encoder = Candidate(**stored.pop("candidate")), FeatureEncoder.load(spark, f"{folder}/encoder")
         return cls(candidate, encoder, candidate.load_model(f"{folder}/mllib"), **stored)

@@ -1,96 +1,192 @@
-"""Turns raw features into the vector that a classifier learns from, one number per feature."""
+"""Turns raw features into the vector that a classifier learns from, one number per feature.
+
+No value is clipped and no level is left out. A number's gaps take its mean, and it is then compressed by a signed
+logarithm. That keeps its order, so trees split as on the raw values, while a few wild amounts cannot steer a linear
+model. A text becomes its level's weight of evidence: the log odds ratio, shrunk as if by `PRIOR_ROWS` average rows.
+
+A row's own label must not show in its features, or a rare level would give it away. So a training row takes its
+weights from the other folds only.
+"""
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
 from tablewright.functions.sql import as_text, ident, literal
-from tablewright.operators.ordering import top_per_group
-from tablewright.operators.quantiles import Summary, summarize_columns
-from tablewright.operators.reshape import text_cells
-from tablewright.roles import Roles
-from tablewright.runtime import together
+from tablewright.models.splits import Split
+from tablewright.operators import joins
+from tablewright.operators.reshape import number_cells, text_cells
+from tablewright.roles import Roles, require_columns
+from tablewright.runtime import store, together
+from tablewright.sources.files import exact_path, read_json, write_json, write_parquet
 
-# The share of values clipped at each end, so that a few wild amounts cannot steer a linear model.
-_TAIL_SHARE = 0.005
+PRIOR_ROWS = 30
 
-# A level gets a weight of its own if it is among the commonest, has enough rows, and its outcome differs
-# from the overall one by enough standard errors. The weight is shrunk as if by this many average rows.
-_MAX_LEVELS = 128
-_MIN_LEVEL_ROWS = 20
-_MIN_EVIDENCE = 2.0
-_PRIOR_ROWS = 30
+FOLD, VALUES = "_fold", "_values"
+_NUMBERS, _WEIGHTS = "_numbers", "_weights"
 
 
 @dataclass(frozen=True)
-class FeatureEncoder:
-    """Numbers are filled and clipped; texts become the weight of evidence (log odds ratio) of their level.
+class LevelWeights:
+    """A ``table`` of ``weights`` for every ``feature`` and ``level``, null included, and each feature's level count."""
 
-    ``numbers`` holds each one's fill, floor and ceiling. ``texts`` holds pairs of a level, which may be null,
-    and its weight; all other levels, unseen ones included, weigh 0. Features that carry nothing are left out.
-    """
+    table: DataFrame
+    counts: Mapping[str, int]
+    width: int = 1
 
-    numbers: Mapping[str, Sequence[float]]
-    texts: Mapping[str, Sequence[tuple[str | None, float]]]
+    def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add an array with each feature's weights, which are null for a level that was never seen.
 
-    @classmethod
-    def fit(cls, examples: DataFrame, roles: Roles) -> FeatureEncoder:
-        """Learn from rows whose target is 0 or 1."""
-        summaries, texts = together(
-            examples.sparkSession,
-            lambda: summarize_columns(examples, [*roles.numbers, *roles.flags], probabilities=()),
-            lambda: _level_weights(examples, roles),
-        )
-        return cls({name: (found.mean, *_bulk_range(found)) for name, found in summaries.items() if found.std}, texts)
+        The features with the fewest levels share one broadcast; each of the others is joined by itself.
+        """
+        level_bytes, names = 56 + 8 * self.width, sorted(self.counts, key=self.counts.get)
+        sizes = [level_bytes * self.counts[name] for name in names]
+        few = [name for place, name in enumerate(names) if sum(sizes[: place + 1]) <= joins.BROADCAST_BYTES]
+
+        def lookup(features: Sequence[str]) -> DataFrame:
+            own = self.table.where(F.col("feature").isin(features))
+            return own.selectExpr("xxhash64(feature, level) AS _level", "weights AS _found")
+
+        salt = F.xxhash64(F.lit(0), *(ident(name) for name in rows.columns if name in (row_id, *names)))
+        joined, shared = rows.withColumn("_row", salt), lookup(few)
+        for place, (name, size) in enumerate(zip(names, sizes)):
+            keyed = joined.selectExpr("*", f"xxhash64({literal(name)}, {as_text(name)}) AS _level{place}")
+            levels = (shared if name in few else lookup([name])).toDF(f"_level{place}", f"_found{place}")
+            joined = joins.lookup_join(keyed, levels, [f"_level{place}"], "_row", size)
+        found = ", ".join(f"_found{names.index(name)}" for name in self.counts)
+        return joined.selectExpr(*map(ident, rows.columns), f"CAST(array({found}) AS ARRAY<ARRAY<DOUBLE>>) AS {_WEIGHTS}")
+
+
+@dataclass(frozen=True)
+class FeatureEncoder:
+    """The fill and scale of each of the ``numbers``, and the weights of the ``texts``. An unseen level weighs 0."""
+
+    row_id: str
+    numbers: Mapping[str, Sequence[float]]
+    texts: LevelWeights
 
     @property
     def features(self) -> list[str]:
         """The features in the order of the vector."""
-        return [*self.numbers, *self.texts]
-
-    def values(self) -> Column:
-        """A row's encoded features as an array; a single zero if there are none."""
-        values = [
-            f"least(greatest(coalesce({as_number(name)}, {literal(fill)}), {literal(floor)}), {literal(ceiling)})"
-            for name, (fill, floor, ceiling) in self.numbers.items()
-        ]
-        for name, weights in self.texts.items():
-            cases = " ".join(f"WHEN {as_text(name)} <=> {literal(level)} THEN {literal(w)}" for level, w in weights)
-            values.append(f"CASE {cases} ELSE 0D END")
-        return F.expr(f"array({', '.join(values) or '0D'})")
-
-    def vector(self) -> Column:
-        """`values` as an MLlib vector."""
-        return array_to_vector(self.values())
-
-
-def _bulk_range(summary: Summary) -> tuple[float, float]:
-    tail = int(summary.n * _TAIL_SHARE)
-    floor, ceiling = summary.histogram.bin_at(tail).low, summary.histogram.bin_at(summary.n - 1 - tail).high
-    return (floor, ceiling) if floor < ceiling else (summary.minimum, summary.maximum)
-
-
-def _level_weights(examples: DataFrame, roles: Roles) -> dict[str, list[tuple[str | None, float]]]:
-    if not roles.texts:
-        return {}
-    counts = (
-        text_cells(examples, roles.texts, label=ident(roles.target))
-        .groupBy("feature", "value")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS positives"))
-    )
-    commonest = top_per_group(counts.where(f"n >= {_MIN_LEVEL_ROWS}"), ["feature"], [F.desc("n"), "value"], _MAX_LEVELS)
-    (rate,), levels = together(examples.sparkSession, examples.agg(F.avg(ident(roles.target))).first, commonest.collect)
-    weights = defaultdict(list)
-    for level in sorted(levels, key=lambda level: (roles.texts.index(level.feature), level.rank)):
-        if abs(level.positives - level.n * rate) > _MIN_EVIDENCE * math.sqrt(level.n * rate * (1 - rate)):
-            shrunk = (level.positives + _PRIOR_ROWS * rate) / (level.n + _PRIOR_ROWS)
-            weights[level.feature].append((level.value, math.log(shrunk / (1 - shrunk) * (1 - rate) / rate)))
-    return dict(weights)
+        return [*self.numbers, *self.texts.counts]
+
+    def encode(self, table: DataFrame) -> DataFrame:
+        """Add `VALUES`, a row's encoded features as an array; a single zero if there are none."""
+        require_columns(table, *self.features)
+        gathered = self.texts.attach(table, self.row_id).withColumn(_NUMBERS, _gathered(self.numbers))
+        return gathered.withColumn(VALUES, _encoded(self.numbers, self.texts.counts, "0")).drop(_NUMBERS, _WEIGHTS)
+
+    def save(self, folder: str) -> None:
+        """Store the encoder in a folder, its weights as Parquet."""
+        write_parquet(self.texts.table, f"{folder}/levels")
+        settings = {"row_id": self.row_id, "numbers": self.numbers, "levels": self.texts.counts}
+        write_json(self.texts.table.sparkSession, f"{folder}/encoder.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
+        """Load what `save` stored."""
+        saved, levels = read_json(spark, f"{folder}/encoder.json"), spark.read.parquet(exact_path(f"{folder}/levels"))
+        return cls(saved["row_id"], saved["numbers"], LevelWeights(levels, saved["levels"]))
+
+
+class FoldStatistics:
+    """Sums by fold and feature, from which the encoding without any one fold follows by addition.
+
+    Numbers without spread, and texts none of whose levels occurs in two folds, carry nothing and are left out.
+    """
+
+    def __init__(self, examples: DataFrame, roles: Roles, split: Split):
+        """Measure rows whose target is 0 or 1."""
+        self._rows, self._roles, self._folds = examples.withColumn(FOLD, split.fold(roles)), roles, range(split.folds)
+        self._numbers, (self.rows, self._texts) = together(examples.sparkSession, self._sum_numbers, self._weigh_levels)
+
+    def encoder(self) -> FeatureEncoder:
+        """The encoder for new rows, learned from all folds."""
+        of_all_folds = self._texts.table.selectExpr("feature", "level", "slice(weights, -1, 1) AS weights")
+        return FeatureEncoder(self._roles.row_id, self._scaling(None), replace(self._texts, table=of_all_folds, width=1))
+
+    def gathered(self) -> DataFrame:
+        """Each example's row id, target and `FOLD`, and what `vector` needs."""
+        row_id, target = ident(self._roles.row_id), ident(self._roles.target)
+        rows = self._texts.attach(self._rows, self._roles.row_id)
+        return rows.select(row_id, target, FOLD, _gathered(self._numbers).alias(_NUMBERS), _WEIGHTS)
+
+    def vector(self, left_out: int | None) -> Column:
+        """The vector of a `gathered` row for a model that does not learn from the fold ``left_out``."""
+        first = len(self._folds) * (len(self._folds) if left_out is None else left_out)
+        return array_to_vector(_encoded(self._scaling(left_out), self._texts.counts, f"{first} + {FOLD}"))
+
+    def _sum_numbers(self) -> dict[str, list[Row]]:
+        sums = (
+            number_cells(self._rows, self._roles.numbers, fold=FOLD)
+            .selectExpr("*", "ln(abs(value)) AS log")
+            .groupBy("feature", "fold")
+            .agg(
+                F.expr("array(min(value), max(value)) AS extremes"),
+                *(F.expr(f"{how}({what}) AS {how}_{what}") for what in ("value", "log") for how in ("count", "sum")),
+            )
+        )
+        found = defaultdict(list)
+        for row in sorted(sums.where("count_value > 0").collect()):
+            found[row.feature].append(row)
+        varied = {name for name, folds in found.items() if len({end for row in folds for end in row.extremes}) > 1}
+        return {name: found[name] for name in self._roles.numbers if name in varied}
+
+    def _scaling(self, left_out: int | None) -> dict[str, tuple[float, float]]:
+        """Each number's mean, and the geometric mean of its sizes, rounded so that the order of sums cannot show."""
+
+        def mean(folds: list[Row], what: str) -> float:
+            used = [row for row in folds if row.fold != left_out and row[f"count_{what}"]]
+            total, count = (sum(row[f"{how}_{what}"] for row in used) for how in ("sum", "count"))
+            return float(f"{total / (count or 1):.10g}")
+
+        return {name: (mean(folds, "value"), math.exp(mean(folds, "log"))) for name, folds in self._numbers.items()}
+
+    def _weigh_levels(self) -> tuple[int, LevelWeights]:
+        """The number of examples, and each level's weights without every pair of folds, every fold, and none."""
+        target, folds = ident(self._roles.target), self._folds
+        totals = self._rows.groupBy(FOLD).agg(F.count("*"), F.sum(target)).collect()
+
+        def weight(*without: int) -> str:
+            used = [total for total in totals if total[0] not in without]
+            rate = (sum(total[2] for total in used) + 1) / (sum(total[1] for total in used) + 2)
+            bad, good = ("".join(f"{kind}{total[0]} + " for total in used) for kind in ("bad", "good"))
+            prior_bad, prior_good = literal(PRIOR_ROWS * rate), literal(PRIOR_ROWS * (1 - rate))
+            return f"ln(({bad}{prior_bad}) / {prior_bad} / (({good}{prior_good}) / {prior_good}))"
+
+        weights = [*(weight(one, other) for one in folds for other in folds), *map(weight, folds), weight()]
+        outcomes = itertools.product(folds, enumerate(("good", "bad")))
+        tallies = (f"count_if(fold = {fold} AND label = {label}) AS {kind}{fold}" for fold, (label, kind) in outcomes)
+        cells = text_cells(self._rows, self._roles.texts, fold=FOLD, label=target)
+        spread = " + ".join(f"int(bad{fold} + good{fold} > 0)" for fold in folds)
+        levels = cells.groupBy("feature", F.col("value").alias("level")).agg(*map(F.expr, tallies))
+        levels = levels.selectExpr("feature", "level", f"array({', '.join(weights)}) AS weights", f"{spread} AS folds")
+        counts = {}
+        if self._roles.texts:
+            levels = store(levels)
+            features = levels.groupBy("feature").agg(F.count("*"), F.max("folds")).collect()
+            counts = {name: count for name, count, most_folds in features if most_folds > 1}
+        counts = {name: counts[name] for name in self._roles.texts if name in counts}
+        return sum(total[1] for total in totals), LevelWeights(levels, counts, len(weights))
+
+
+def _gathered(numbers: Collection[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(as_number, numbers))}) AS ARRAY<DOUBLE>)")
+
+
+def _encoded(scaling: Mapping[str, Sequence[float]], texts: Collection[str], place: str) -> Column:
+    values = []
+    for number, (fill, scale) in enumerate(scaling.values()):
+        value = f"coalesce({_NUMBERS}[{number}], {literal(fill)})"
+        values.append(f"signum({value}) * log1p(abs({value}) / {literal(scale)})")
+    numbers = f"CAST(array({', '.join(values) if values or texts else '0'}) AS ARRAY<DOUBLE>)"
+    return F.expr(f"concat({numbers}, transform({_WEIGHTS}, weights -> coalesce(weights[{place}], 0D)))")

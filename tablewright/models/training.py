@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 import time
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import reduce
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from tablewright.functions.draws import DEFAULT_SEED, uniform
 from tablewright.functions.missing import as_number
 from tablewright.functions.sql import ident, literal
 from tablewright.models.candidates import FEATURES, LABEL, LINEAR, LINEAR_MODEL, Candidate
-from tablewright.models.classifier import Classifier
-from tablewright.models.features import FeatureEncoder
+from tablewright.models.classifier import Classifier, score_vectors
+from tablewright.models.features import FOLD, FoldStatistics
 from tablewright.models.splits import Split
 from tablewright.operators.classes import ClassCounts
 from tablewright.operators.metrics import ScoreCurves
@@ -30,49 +31,94 @@ from tablewright.runtime import concurrently, materialize, small_frame, together
 
 # Every pass of a fit costs a task per partition, so partitions are neither tiny nor too large to cache.
 _FEWEST_PARTITION_ROWS = 16_000
+_MOST_SMALL_PARTITIONS = 64
 _MOST_PARTITION_VALUES = 2**24
 
-
-def arrange(examples: DataFrame, roles: Roles) -> DataFrame:
-    """Checkpoint examples for repeated fits, in a layout that depends only on their row ids.
-
-    MLlib samples by position, so this is what makes a model independent of the order of its input.
-    """
-    narrow = examples.selectExpr(*map(ident, (roles.row_id, *roles.features, roles.target)))
-    rows, cores = narrow.count(), examples.sparkSession.sparkContext.defaultParallelism
-    needed = rows * len(narrow.columns) // _MOST_PARTITION_VALUES + 1
-    partitions = max(min(rows // _FEWEST_PARTITION_ROWS, cores), needed)
-    return materialize(narrow.repartition(partitions, ident(roles.row_id)).sortWithinPartitions(ident(roles.row_id)))
+log = logging.getLogger(__name__)
 
 
 class TrainingSet:
-    """Examples encoded once and cached for any number of fits. Use it in a ``with`` block."""
+    """Rows whose target is 0 or 1, encoded once and cached for any number of fits. Use it in a ``with`` block.
 
-    def __init__(self, examples: DataFrame, roles: Roles):
-        self._encoder = FeatureEncoder.fit(examples, roles)
-        if not self._encoder.features and examples.isEmpty():
+    MLlib samples by position. The layout here depends on nothing but the row ids, so a model is the same whatever
+    the order of its input or the size of the cluster.
+    """
+
+    def __init__(self, examples: DataFrame, roles: Roles, split: Split = Split(), with_folds: bool = True):
+        self._roles, self._split, self._statistics = roles, split, FoldStatistics(examples, roles, split)
+        rows, row_id = self._statistics.rows, ident(roles.row_id)
+        if not rows:
             raise InputError("There are too few labelled rows to train on.")
+        needed = rows * (len(roles.features) + 2) // _MOST_PARTITION_VALUES + 1
+        partitions = max(min(rows // _FEWEST_PARTITION_ROWS, _MOST_SMALL_PARTITIONS), needed)
+        left_out = [None, *(range(split.folds) if with_folds else ())]
+        vectors = (self._statistics.vector(fold).alias(f"_without_{fold}") for fold in left_out)
+        encoded = self._statistics.gathered().select(row_id, FOLD, _binary_label(roles), *vectors)
         # The checkpoint keeps the encoding out of the lineage that each of a fit's many jobs ships to its tasks.
-        vectors = examples.select(self._encoder.vector().alias(FEATURES), _binary_label(roles))
-        self._vectors = materialize(vectors).persist()
-        moments = self._vectors.select(Summarizer.metrics("mean", "std").summary(F.col(FEATURES))).first()[0]
-        self._moments = [vector.toArray().tolist() for vector in moments]
+        self._encoded = materialize(encoded.repartition(partitions, row_id).sortWithinPartitions(row_id)).persist()
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._vectors.unpersist()
-
-    def fit(self, candidate: Candidate, seed: int = DEFAULT_SEED) -> Classifier:
-        """Fit one candidate."""
-        return Classifier(candidate, self._encoder, candidate.estimator(seed).fit(self._vectors), *self._moments)
+        self._encoded.unpersist()
+
+    def fit(self, candidate: Candidate) -> Classifier:
+        """Fit one candidate on all the rows."""
+        moments = self._vectors(None).select(Summarizer.metrics("mean", "std").summary(F.col(FEATURES)))
+        model, (found,) = together(self._encoded.sparkSession, lambda: self._model(candidate, None), moments.first)
+        return Classifier(candidate, self._statistics.encoder(), model, *(vector.toArray().tolist() for vector in found))
+
+    def cross_validate(self, candidates: Sequence[Candidate], max_seconds: float = math.inf) -> DataFrame:
+        """Out-of-fold scores: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
+
+        Encoding and model are both fitted without the fold they score, and the fits run side by side. No candidate
+        is started later than ``max_seconds`` after the first, but started ones finish. Skipped ones are logged.
+        """
+        spark, folds, deadline = self._encoded.sparkSession, range(self._split.folds), time.monotonic() + max_seconds
+        started = {candidates[0].model_id: True}
+
+        def fit(task: tuple[Candidate, int]) -> Model | None:
+            in_time = started.setdefault(task[0].model_id, time.monotonic() < deadline)
+            return self._model(*task) if in_time else None
+
+        def score(fold: int) -> DataFrame:
+            models = zip(candidates, fitted[fold :: len(folds)])
+            return self._score_fold({candidate.model_id: model for candidate, model in models if model}, fold)
+
+        fitted = concurrently(spark, fit, itertools.product(candidates, folds))
+        if skipped := [model_id for model_id, in_time in started.items() if not in_time]:
+            log.warning("Not trying %s: the time limit of %g seconds has passed", ", ".join(skipped), max_seconds)
+        return reduce(DataFrame.union, concurrently(spark, score, folds))
+
+    def _vectors(self, left_out: int | None) -> DataFrame:
+        vector = F.col(f"_without_{left_out}").alias(FEATURES)
+        return self._encoded.select(ident(self._roles.row_id), FOLD, LABEL, vector)
+
+    def _model(self, candidate: Candidate, left_out: int | None) -> Model:
+        training = self._vectors(left_out).where(~F.col(FOLD).eqNullSafe(left_out))
+        return candidate.estimator(self._split.seed).fit(training)
+
+    def _score_fold(self, models: dict[str, Model], fold: int) -> DataFrame:
+        scored, row_id = self._vectors(fold).where(F.col(FOLD) == fold), ident(self._roles.row_id)
+        by_model = {model_id: f"_p{place}" for place, model_id in enumerate(models)}
+        for model_id, model in models.items():
+            scored = score_vectors(model, scored, by_model[model_id])
+        return cells(scored, by_model, "DOUBLE", id=row_id, label=f"int({LABEL})").selectExpr(
+            f"id AS {row_id}", "feature AS model_id", f"{fold} AS fold", "label", "value AS p1"
+        )
+
+
+def fit_classifier(examples: DataFrame, roles: Roles, candidate: Candidate, split: Split = Split()) -> Classifier:
+    """Fit one candidate, its feature encoding included, on rows whose target is 0 or 1."""
+    with TrainingSet(examples, roles, split, with_folds=False) as training:
+        return training.fit(candidate)
 
 
-def fit_classifier(examples: DataFrame, roles: Roles, candidate: Candidate, seed: int = DEFAULT_SEED) -> Classifier:
-    """Fit one candidate, its feature encoding included, on rows whose target is 0 or 1."""
+def cross_validate(examples: DataFrame, roles: Roles, candidates: Sequence[Candidate]) -> DataFrame:
+    """`TrainingSet.cross_validate` on rows whose target is 0 or 1."""
     with TrainingSet(examples, roles) as training:
-        return training.fit(candidate, seed)
+        return training.cross_validate(candidates)
 
 
 def labelled_scores(classifier: Classifier, examples: DataFrame, roles: Roles, *columns: Column) -> DataFrame:
@@ -81,39 +127,6 @@ def labelled_scores(classifier: Classifier, examples: DataFrame, roles: Roles, *
     return classifier.score(examples).select(ident(roles.row_id), *columns, label, "p1")
 
 
-def cross_validate(
-    examples: DataFrame,
-    roles: Roles,
-    candidates: Sequence[Candidate],
-    split: Split = Split(),
-    max_seconds: float = math.inf,
-) -> DataFrame:
-    """Out-of-fold scores of examples from `arrange`: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
-
-    Encoding and model are both fitted without the fold they score, and the fits run side by side. After
-    ``max_seconds`` no further candidate is started, but the first always is and started ones finish.
-    """
-    spark, fold, deadline = examples.sparkSession, split.fold(roles), time.monotonic() + max_seconds
-    started = {candidates[0].model_id: True}
-
-    def encode(left_out: int) -> TrainingSet:
-        return cached.enter_context(TrainingSet(examples.where(fold != left_out), roles))
-
-    def fit(task: tuple[Candidate, int]) -> Classifier | None:
-        candidate, left_out = task
-        in_time = started.setdefault(candidate.model_id, time.monotonic() < deadline)
-        return trainings[left_out].fit(candidate, split.seed) if in_time else None
-
-    def score(left_out: int) -> DataFrame:
-        classifiers = [classifier for classifier in fitted[left_out :: split.folds] if classifier]
-        return _score_fold(classifiers, examples.where(fold == left_out), roles, left_out)
-
-    with ExitStack() as cached:
-        trainings = concurrently(spark, encode, range(split.folds))
-        fitted = concurrently(spark, fit, itertools.product(candidates, range(split.folds)))
-    return reduce(DataFrame.union, concurrently(spark, score, range(split.folds)))
-
-
 def learning_curve(
     examples: DataFrame,
     roles: Roles,
@@ -122,13 +135,13 @@ def learning_curve(
     split: Split = Split(),
 ) -> DataFrame:
     """Training and holdout AUC of one candidate, fitted on nested random shares of the training rows."""
-    spark, examples, is_test = examples.sparkSession, arrange(examples, roles), split.is_test(roles)
+    spark, is_test = examples.sparkSession, split.is_test(roles)
     draw = uniform(ident(roles.row_id), "learning curve", split.seed)
     subsets = {percent: ~is_test & (draw < percent / 100) for percent in percents}
     labelled, held_out, *sizes = examples.agg(F.count("*"), *map(F.count_if, [is_test, *subsets.values()])).first()
 
     def areas(percent: int) -> dict[str, float]:
-        classifier = fit_classifier(examples.where(subsets[percent]), roles, candidate, split.seed)
+        classifier = fit_classifier(examples.where(subsets[percent]), roles, candidate, split)
         scores = labelled_scores(classifier, examples.where(subsets[percent] | is_test), roles, split.name(roles))
         return {row.split_name: row.auc for row in ScoreCurves.exact(scores, ["split_name"]).areas().collect()}
 
@@ -174,17 +187,6 @@ def odds_ratios(table: DataFrame, roles: Roles, penalty: float = 0.005) -> DataF
     return small_frame(spark, [("intercept", math.exp(model.intercept), None, None), *terms], schema)
 
 
-def _score_fold(classifiers: Sequence[Classifier], rows: DataFrame, roles: Roles, fold: int) -> DataFrame:
-    """Score rows with classifiers that share one encoder, encoding each row once."""
-    scored = rows.select(ident(roles.row_id), classifiers[0].encoder.vector().alias(FEATURES), _binary_label(roles))
-    for place, classifier in enumerate(classifiers):
-        scored = classifier.score_encoded(scored, f"_p{place}")
-    by_model = {classifier.candidate.model_id: f"_p{place}" for place, classifier in enumerate(classifiers)}
-    return cells(scored, by_model, "DOUBLE", id=ident(roles.row_id), label=f"int({LABEL})").selectExpr(
-        f"id AS {ident(roles.row_id)}", "feature AS model_id", f"{fold} AS fold", "label", "value AS p1"
-    )
-
-
 def _binary_label(roles: Roles) -> Column:
     """The target, declared to have two classes so that MLlib neither scans for them nor misses one."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.models import candidates
-from tablewright.models.candidates import FOREST, LINEAR_MODEL, Candidate
+from tablewright.models.candidates import FOREST, FOREST_MODEL, LINEAR_MODEL, Candidate
 from tablewright.models.classifier import Classifier
 from tablewright.models.explain import Contributions
 from tablewright.models.search import SearchRules, search_models
 from tablewright.models.splits import Split, as_examples, train_test_split
-from tablewright.models.training import arrange, cross_validate, fit_classifier, odds_ratios
+from tablewright.models.training import cross_validate, fit_classifier, odds_ratios
+from tablewright.operators import joins
 from tablewright.plans.modelling import train_and_evaluate
 from tablewright.queries import modelling as queries
 from tablewright.roles import InputError, Keys, Roles
@@ -98,7 +99,7 @@ def test_a_fold_is_scored_without_its_own_labels_whatever_the_row_order(examples
     table, roles = examples
     flipped = table.withColumn("target", F.when(Split().fold(roles) == 0, 1 - table.target).otherwise(table.target))
     honest, tampered = (
-        rows_of(cross_validate(arrange(rows, roles), roles, SMALL_MODELS[1:2]).where("fold = 0").select("row_id", "p1"))
+        rows_of(cross_validate(rows, roles, SMALL_MODELS[1:2]).where("fold = 0").select("row_id", "p1"))
         for rows in (table, flipped.repartition(7))
     )
     assert honest == tampered
@@ -107,6 +108,31 @@ def test_a_fold_is_scored_without_its_own_labels_whatever_the_row_order(examples
 def test_no_model_is_started_after_the_deadline(examples):
     search = search_models(*examples, SearchRules(SMALL_MODELS, max_seconds=0))
     assert [row.model_id for row in search.leaderboard.collect()] == [LINEAR_MODEL.model_id]
+    assert search.skipped == ["forest", "boosted"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_signal_in_the_rarer_of_many_levels_is_learned(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    random = np.random.default_rng(13)
+    level = random.permutation(np.repeat(np.arange(400), np.where(np.arange(400) < 128, 45, 18)))
+    target = (random.random(len(level)) < np.where(level < 128, 0.5, 0.05 + 0.9 * (level % 2))).astype(int)
+    table = from_pandas(spark, pd.DataFrame({"row_id": range(len(level)), "partner": level.astype(str), "target": target}))
+    classifier = fit_classifier(table.where("row_id % 4 > 0"), Roles.of(table), LINEAR_MODEL)
+    holdout = classifier.score(table.where("row_id % 4 = 0")).toPandas()
+    assert classifier.encoder.texts.counts == {"partner": 400} and brute_force.auc(holdout.target, holdout.p1) > 0.75
+
+
+def test_a_forest_finds_a_small_risky_tail(spark):
+    random, rare = np.random.default_rng(14), np.arange(20_000) < 80
+    rows = {
+        "row_id": range(len(rare)),
+        "late_payments": random.integers(0, 10, len(rare)) + 10 * rare,
+        "target": (random.random(len(rare)) < np.where(rare, 0.93, 0.05)).astype(int),
+    }
+    table = from_pandas(spark, pd.DataFrame(rows))
+    scores = fit_classifier(table, Roles.of(table), FOREST_MODEL).score(table).toPandas()
+    assert scores.p1[scores.row_id < 80].mean() > 0.8 and scores.p1[scores.row_id >= 80].max() < 0.1
 
 
 def test_synthetic_rows_have_no_say_in_the_threshold(examples):
@@ -115,7 +141,7 @@ def test_synthetic_rows_have_no_say_in_the_threshold(examples):
     oversampled = table.union(copies)
     threshold = search_models(oversampled, roles, SearchRules([LINEAR_MODEL], first_synthetic_id=2000)).best.threshold
 
-    real = cross_validate(arrange(oversampled, roles), roles, [LINEAR_MODEL]).where("row_id < 2000").toPandas()
+    real = cross_validate(oversampled, roles, [LINEAR_MODEL]).where("row_id < 2000").toPandas()
     real = real.sort_values("p1", ascending=False, ignore_index=True)
     f1 = 2 * real.label.cumsum() / (real.index + 1 + real.label.sum())
     assert threshold == pytest.approx(real.p1[f1.idxmax()])
@@ -169,6 +195,12 @@ def test_tree_models_learn_which_loans_go_bad(spark, data_dir, applications, que
     assert scores.p1.mean() == pytest.approx(scores.label.mean(), abs=0.03)
 
 
+@pytest.mark.parametrize("query", [queries.train_random_forest, queries.train_boosted_trees])
+def test_tree_models_do_better_with_ten_times_the_rows(spark, large_data_dir, query):
+    holdout = query(spark, large_data_dir).where("split_name = 'test'").toPandas()
+    assert brute_force.auc(holdout.label, holdout.p1) >= 0.7
+
+
 def test_every_family_scores_every_application_out_of_fold(spark, data_dir, applications):
     scores = queries.cross_validated_scores(spark, data_dir).toPandas()
     assert (scores.groupby("row_id").fold.nunique() == 1).all()
