@@ -12,9 +12,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.draws import one_of
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.runtime import materialize
+
 # Probe places, member places and their scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Takes the member vectors of a tile and gives the function that matches a batch of probes to them.
@@ -55,6 +59,20 @@ def match_in_tiles(members: DataFrame, probes: DataFrame, matcher: Matcher, scor
     return ordered.mapInArrow(match_task, schema)
 
 
+def split_crowded_tiles(members: DataFrame, probes: DataFrame, probe_id: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """Renumber the tiles so that none gets many more than ``most`` probes: a crowded one has several copies."""
+    counts = probes.groupBy("tile").agg(F.ceil(F.count("*") / most).alias("_copies"))
+    crowded = broadcast_if_small(materialize(counts.where("_copies > 1")))
+    copies = F.coalesce("_copies", F.lit(1))
+
+    def renumbered(side: DataFrame, copy: Column) -> DataFrame:
+        dealt = side.join(crowded, "tile", "left").withColumn("_copy", copy)
+        return dealt.withColumn("tile", F.col("tile") + F.shiftleft("_copy", 40)).select(side.columns)
+
+    every_copy, one_copy = F.explode(F.sequence(F.lit(0), copies - 1)), one_of(copies, probe_id, "copy")
+    return renumbered(members, every_copy), renumbered(probes, one_copy)
+
+
 def cheapest(
     rough: np.ndarray,
     slack: np.ndarray | float,
