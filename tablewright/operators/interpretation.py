@@ -1,24 +1,30 @@
-"""Reads requests with a text model, to catch wishes that are not put in any fixed phrase."""
+"""Reads wishes that are not put in any fixed phrase, with a caller's language model or by a list of examples."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.embedding import Embedder, embed_text, lexical_embedder
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.metrics import SORT_METRICS
 from tablewright.operators.requests import DEFAULT_METRICS, DEFAULT_PROBLEM_TYPE, RequestRules, plain_text
-from tablewright.operators.vector_search import nearest_by_key
 from tablewright.runtime import materialize, small_frame, task_count
 
-# From distinct values of ``text``, makes rows of ``text``, ``problem_type``, ``target_variable`` and
-# ``metrics``. It may leave out a text, or leave a field null, where it has no answer.
-Reader = Callable[[DataFrame], DataFrame]
+
+class Reader(NamedTuple):
+    """``read`` turns distinct values of ``text`` into rows of ``text``, ``problem_type``, ``target_variable`` and
+    ``metrics``. It may leave out a text, or leave a field null, where it has no answer. ``source`` names it.
+    """
+
+    source: str
+    read: Callable[[DataFrame], DataFrame]
+
+
 LanguageModel = Callable[[str], str]
 
 PROBLEM_TYPES = (DEFAULT_PROBLEM_TYPE, "regression")
@@ -49,26 +55,32 @@ EXAMPLE_WISHES = {
     ),
 }
 
+# English negations, and words that add nothing to a wish.
+_NEGATION = r"\b(?:never|hardly|cannot|can['’]t)\b|n['’]t\b"
+_FILLERS = ("a", "an", "be", "do", "ever", "keep", "must", "please", "should", "the", "to", "we")
+_STEM_LETTERS = 4
+
 
 def interpret_requests(requests: DataFrame, reader: Reader, rules: RequestRules = RequestRules()) -> DataFrame:
     """One row of task settings per ``request_id``, with each distinct text read only once.
 
     Answers are checked against the known problem types and metrics, and the fixed phrases of ``rules`` fill
-    in what the reader leaves open. ``metrics_source`` is ``model``, ``phrase`` or ``default``.
+    in what the reader leaves open. ``metrics_source`` is the reader's source, ``phrase`` or ``default``.
     """
     texts = materialize(requests.select("request_id", plain_text().alias("text")).dropDuplicates(["request_id"]))
-    answers = reader(texts.select("text").where("trim(text) != ''").distinct())
+    answers = reader.read(texts.select("text").where("trim(text) != ''").distinct())
     read = lookup_join(texts, answers, ["text"], "request_id")
 
     known = F.array_intersect(read.metrics, F.lit(list(KNOWN_METRICS)))
     answered, cued = F.when(F.array_size(known) > 0, known), rules.cued_metrics(read.text)
     problem_type = F.when(read.problem_type.isin(*PROBLEM_TYPES), read.problem_type)
     target = F.expr("nullif(trim(target_variable), '')")
+    source = F.when(answered.isNotNull(), reader.source).when(cued.isNotNull(), "phrase")
     settings = {
         "problem_type": F.coalesce(problem_type, F.lit(DEFAULT_PROBLEM_TYPE)),
         "target_variable": F.coalesce(target, rules.named_target(read.text), F.lit(rules.default_target)),
         "metrics": F.coalesce(answered, cued, F.lit(list(rules.default_metrics))),
-        "metrics_source": F.when(answered.isNotNull(), "model").when(cued.isNotNull(), "phrase").otherwise("default"),
+        "metrics_source": source.otherwise("default"),
     }
     return read.withColumns(settings).select("request_id", *settings)
 
@@ -94,39 +106,36 @@ def language_model_reader(load_model: Callable[[], LanguageModel]) -> Reader:
         replies = texts.repartition(task_count(texts.sparkSession)).mapInPandas(reply, "text string, reply string")
         return replies.select("text", answer.alias("answer")).select("text", "answer.*")
 
-    return read
+    return Reader("model", read)
 
 
-def example_reader(
-    examples: Mapping[str, Sequence[str]] = EXAMPLE_WISHES,
-    embedder: Embedder = lexical_embedder,
-    min_score: float = 0.5,
-    rules: RequestRules = RequestRules(),
-) -> Reader:
-    """Needs no language model: a text without a fixed phrase takes the metric of the example wish that one
-    of its sentences resembles most, by a cosine of at least ``min_score``.
-    """
+def example_reader(examples: Mapping[str, Sequence[str]] = EXAMPLE_WISHES, rules: RequestRules = RequestRules()) -> Reader:
+    """Give a text without a fixed phrase the metric of an example wish that one of its sentences rewords.
 
-    def embedded(sentences: DataFrame) -> DataFrame:
-        return embed_text(sentences, "sentence", embedder).where("skipped IS NULL").withColumn("topic", F.lit("wish"))
+    This understands no language. A sentence counts only if it has the example's word stems and as many negations,
+    in the same order if it compares two things. In any other case, and if its sentences disagree, it abstains.
+    """
 
     def read(texts: DataFrame) -> DataFrame:
-        spark = texts.sparkSession
         pairs = [(wish, metric) for metric, wishes in examples.items() for wish in wishes]
-        wishes = embedded(small_frame(spark, pairs, "sentence string, metric string"))
+        wishes = small_frame(texts.sparkSession, pairs, "sentence string, metric string")
         sentences = texts.where(rules.cued_metrics(texts.text).isNull()).select(
-            "text", F.explode(F.split("text", " ?[.?!;]+ ?")).alias("sentence")
+            "text", F.explode(F.split("text", "[.?!;]+")).alias("sentence")
         )
-        distinct = materialize(embedded(sentences.select("sentence").distinct().repartition(task_count(spark))))
-        lookups = distinct.withColumnRenamed("sentence", "lookup_id")
-        resemblances = nearest_by_key(lookups, wishes.withColumnRenamed("sentence", "record_id"), ["topic"], k=1)
-        close = resemblances.where(F.col("score") >= min_score).selectExpr("lookup_id AS sentence", "metric", "score")
         return (
-            lookup_join(sentences, close, ["sentence"], "text")
-            .where("metric IS NOT NULL")
+            sentences.select("text", _gist())
+            .join(F.broadcast(wishes.select("metric", _gist())), "gist")
             .groupBy("text")
-            .agg(F.expr("array(max_by(metric, struct(score, metric))) AS metrics"))
+            .agg(F.collect_set("metric").alias("metrics"))
+            .where("size(metrics) = 1")
             .selectExpr("text", "string(NULL) AS problem_type", "string(NULL) AS target_variable", "metrics")
         )
 
-    return read
+    return Reader("example", read)
+
+
+def _gist() -> Column:
+    """What is left of a ``sentence`` when its fillers, endings and, outside comparisons, its word order are gone."""
+    words = F.regexp_extract_all(F.regexp_replace(F.lower("sentence"), _NEGATION, " not"), F.lit("[a-z]+"), 0)
+    stems = F.transform(F.filter(words, lambda word: ~word.isin(*_FILLERS)), lambda word: word.substr(1, _STEM_LETTERS))
+    return F.when(F.array_contains(words, "than"), stems).otherwise(F.sort_array(stems)).alias("gist")

@@ -24,9 +24,6 @@ def model_for_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.model_for_request(settings, leaderboard(spark, data_dir))
 
 
-def interpret_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Task settings that also reflect freely worded wishes, found by their likeness to example wishes.
-
-    This needs no language model; `language_model_reader` puts one in the place of the examples.
-    """
+def requests_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task settings that also reflect rewordings of the example wishes, with the source of each choice of metric."""
     return interpretation.interpret_requests(read_table(spark, data_dir, REQUESTS), interpretation.example_reader())

@@ -68,6 +68,22 @@ def test_wishes_without_a_fixed_phrase_are_found_by_example(spark):
 
 def test_reading_by_example_only_adds_to_the_fixed_phrases(spark, data_dir):
     by_phrase = by_key(queries.request_context_job(spark, data_dir), "request_id")
-    read = by_key(queries.interpret_requests(spark, data_dir), "request_id")
+    read = by_key(queries.requests_by_example(spark, data_dir), "request_id")
     changed = [key for key in by_phrase if read[key][:4] != tuple(by_phrase[key])]
-    assert changed and all(by_phrase[key].metrics == NO_WISH and read[key].metrics_source == "model" for key in changed)
+    assert {(*by_phrase[key].metrics, read[key].metrics_source) for key in changed} == {(*NO_WISH, "example")}
+
+
+def test_reversed_negated_and_conflicting_wishes_are_left_unanswered(spark):
+    wishes = [
+        "A wrong rejection is worse than a wrong approval.",
+        "A bad loan is worse than a missed customer.",
+        "We do not want to grow the number of approvals.",
+        "A missed customer is better than a bad loan.",
+        "Approve as few applications as possible.",
+        "We can afford loans that go bad.",
+        "Don't keep false positives to a minimum.",
+        "Keep false negatives to a minimum.",
+        "Do not turn away good customers. Keep false positives to a minimum.",
+    ]
+    found = interpret_requests(requests_of(spark, *wishes), example_reader())
+    assert [row.metrics_source for row in found.collect()] == ["default"] * len(wishes)
