@@ -37,6 +37,9 @@ SORT_METRICS = {
 }
 DEFAULT_SORT_METRIC = "AUC"
 
+# The shares of the rows, in percent, at which a gains table is cut.
+GAIN_PERCENTS = (1, 2, 3, 4, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80, 90, 100)
+
 # Each metric at a point of the curve, and an exact value that grows as it gets better. Quotients carry
 # 25 decimals, enough to tell any two apart on a trillion rows, where doubles would report false ties.
 _THRESHOLD_METRICS = {
@@ -172,6 +175,37 @@ class ScoreCurves:
         """For groups with both labels, the four cells at the best-F1 threshold, with per-class error."""
         return confusion_cells(self.summary().where(_BOTH_LABELS), self.keys)
 
+    def gains(self, percents: Sequence[int] = GAIN_PERCENTS) -> DataFrame:
+        """What flagging at least each ``percent`` of the rows, riskiest first, catches; tied scores enter together.
+
+        The band of a percent holds the rows that no smaller one flags.
+        """
+        points = self._points.selectExpr("*", "positives + negatives AS n", "hits + misses AS size")
+        unmet = F.filter(F.lit(sorted(percents)), lambda share: F.expr("100 * (tp + fp - size)") < share * F.col("n"))
+        # A score lies in the band of the first percent still unmet, and is the threshold of all that it meets.
+        placed = points.select("*", F.posexplode(unmet).alias("place", "percent"))
+        bands = placed.where("place = 0 OR 100 * (tp + fp) >= percent * n").groupBy(*self.keys, "n", "positives", "percent")
+        totals = (
+            "min(threshold) AS threshold",
+            "max(tp + fp) AS flagged",
+            "max(tp) AS flagged_bad",
+            "sum(if(place = 0, size, 0)) AS band_rows",
+            "sum(if(place = 0, hits, 0)) AS band_bad",
+            "sum(if(place = 0, size * threshold, 0)) AS band_scores",
+        )
+        return bands.agg(*map(F.expr, totals)).selectExpr(
+            *self.keys,
+            "percent",
+            "threshold",
+            "flagged",
+            "flagged_bad",
+            "try_divide(flagged_bad, positives) AS capture_rate",
+            "try_divide(flagged_bad, positives) / (flagged / n) AS lift",
+            "band_rows",
+            "try_divide(band_bad, band_rows) AS band_bad_rate",
+            "try_divide(band_scores, band_rows) AS band_mean_p1",
+        )
+
     def _per_group(self, *aggregates: str) -> DataFrame:
         return self._points.groupBy(*self.keys, "positives", "negatives").agg(*map(F.expr, aggregates))
 

@@ -37,6 +37,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curves(spark, data_dir).confusion_matrix()
 
 
+def gains_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bad loans each model's riskiest scores catch, and each score band's bad rate."""
+    return _curves(spark, data_dir).gains()
+
+
 def loss_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss and squared error of each model's probabilities."""
     return metrics.loss_metrics(read_table(spark, data_dir, SCORES), MODEL_AND_SPLIT)

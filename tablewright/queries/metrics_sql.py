@@ -98,3 +98,19 @@ SUBGROUP_METRICS = f"""
         avg(flagged) FILTER (label = 1) AS recall, avg(flagged) FILTER (label = 0) AS fpr, auc
     FROM decided JOIN {_quality("decided", "model_id, attribute, subgroup")} USING (model_id, attribute, subgroup)
     GROUP BY ALL"""
+
+GAINS_LIFT_TABLE = f"""
+    WITH cuts AS (
+        SELECT {_KEYS}, share, max(threshold) AS threshold
+        FROM {curve()}, unnest([1, 2, 3, 4, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80, 90, 100]) shares(share)
+        WHERE 100 * (tp + fp) >= share * (positives + negatives) GROUP BY ALL),
+    marked AS (
+        SELECT *, p1 >= threshold AS is_flagged, p1 >= threshold AND p1 < above AS in_band
+        FROM (SELECT *, lag(threshold, 1, 2) OVER (PARTITION BY {_KEYS} ORDER BY share) AS above FROM cuts) c
+        JOIN (SELECT model_id AS model, split_name AS part, label, p1 FROM {_SCORES})
+        ON model IS NOT DISTINCT FROM c.model_id AND part IS NOT DISTINCT FROM c.split_name)
+    SELECT {_KEYS}, share AS "percent", threshold, count(*) FILTER (is_flagged) AS flagged,
+        count(*) FILTER (is_flagged AND label = 1) AS flagged_bad, flagged_bad / nullif(sum(label), 0) AS capture_rate,
+        capture_rate / (flagged / count(*)) AS lift, count(*) FILTER (in_band) AS band_rows,
+        avg(label) FILTER (in_band) AS band_bad_rate, avg(p1) FILTER (in_band) AS band_mean_p1
+    FROM marked GROUP BY {_KEYS}, share, threshold"""

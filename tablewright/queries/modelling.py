@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.sql import literal
-from tablewright.models import candidates, explain, training
+from tablewright.models import candidates, dependence, explain, training
 from tablewright.models.classifier import decide
 from tablewright.models.scoring import best_f1_threshold
 from tablewright.models.search import SearchRules, search_models
@@ -60,7 +60,7 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled application scored out of fold by each model family."""
     examples, roles = _examples(spark, data_dir)
     families = [replace(candidate, model_id=candidate.family) for candidate in candidates.ONE_PER_FAMILY]
-    scores = training.cross_validate(training.arrange(examples, roles), roles, families)
+    scores = training.cross_validate(examples, roles, families)
     return scores.withColumnRenamed("model_id", "family")
 
 
@@ -135,6 +135,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.permutation_importance(_saved_trees(spark, data_dir), *labelled_applications(spark, data_dir))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved tree model's mean score of the new applications moves with each number feature."""
+    table, roles = new_applications(spark, data_dir)
+    return dependence.partial_dependence(_saved_trees(spark, data_dir), table, roles.numbers)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
     table, roles = labelled_applications(spark, data_dir)
     return as_examples(table, roles), roles

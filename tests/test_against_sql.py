@@ -27,6 +27,7 @@ from tests.support import assert_same_table, run_sql
 STATEMENTS = {
     csv_files.malformed_line_report: csv_files_sql.MALFORMED_LINE_REPORT,
     csv_files.csv_export: csv_files_sql.CSV_EXPORT,
+    csv_files.csv_multiline_read: csv_files_sql.CSV_MULTILINE_READ,
     profiling.profile_table: profiling_sql.PROFILE_TABLE,
     profiling.null_counts: profiling_sql.NULL_COUNTS,
     profiling.distinct_counts: profiling_sql.DISTINCT_COUNTS,
@@ -76,6 +77,7 @@ STATEMENTS = {
     metrics.ranking_metrics: metrics_sql.RANKING_METRICS,
     metrics.threshold_metrics: metrics_sql.THRESHOLD_METRICS,
     metrics.confusion_matrix: metrics_sql.CONFUSION_MATRIX,
+    metrics.gains_lift_table: metrics_sql.GAINS_LIFT_TABLE,
     metrics.loss_metrics: metrics_sql.LOSS_METRICS,
     metrics.leaderboard: metrics_sql.LEADERBOARD,
     metrics.fold_metrics: metrics_sql.FOLD_METRICS,

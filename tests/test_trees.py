@@ -116,3 +116,16 @@ def test_permutation_importance_is_close_to_the_mean_of_many_shuffles(spark, dat
             assert line.base_logloss + line.importance == pytest.approx(shuffled, abs=0.4 / math.sqrt(len(rows)))
         else:
             assert line.importance == 0
+
+
+def test_partial_dependence_equals_scoring_every_changed_row(spark, tiny_data_dir, ensemble):
+    rows = pd.read_parquet(f"{tiny_data_dir}/application_test.parquet")
+    lines = by_key(queries.partial_dependence(spark, tiny_data_dir), "feature", "point")
+    assert len(lines) == 23 * 21 + 1 and ("amt_legacy_fee", 0) in lines
+    for feature, point in itertools.product(("score_bureau_b", "days_in_job", "flag_consent"), (0, 1, 7, 20)):
+        low, high = rows[feature].min(), rows[feature].max()
+        value = low + (high - low) * (point - 1) / 19 if point else None
+        changed = rows.assign(**{feature: value}).to_dict("records")
+        margins = np.array([sum(expected_value(tree, row, row) for tree in ensemble.trees) for row in changed])
+        scores = 1 / (1 + np.exp(-margins))
+        assert lines[feature, point][2:] == pytest.approx((value, scores.mean(), scores.std(ddof=1)))
