@@ -103,7 +103,9 @@ def main_text(page: str, classifier: BlockClassifier = BlockClassifier()) -> str
 
 def _markup_odds(blocks: list[Block]) -> list[float]:
     best = max((block.region for block in blocks), default=UNMARKED)
-    return [_FURNITURE_ODDS if one.region < UNMARKED else _MARKUP_ODDS.get((one.region, best), 0.0) for one in blocks]
+    # A main heading belongs to the article even if it stands in the article's header or just before it.
+    regions = (best if block.region == MAIN and block.box.tag == "h1" else block.region for block in blocks)
+    return [_FURNITURE_ODDS if region < UNMARKED else _MARKUP_ODDS.get((region, best), 0.0) for region in regions]
 
 
 def _features(blocks: list[Block]) -> list[tuple[int, ...]]:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.sql import computed_once
 from tablewright.llm.arrays import apply_to_texts, bounds_of, byte_strings, joined_bytes, list_array, slices
 from tablewright.llm.piece_model import CODE_POINTS, SPACE_MARK, PieceModel, compile_model, pair_cells
 from tablewright.sources.files import read_bytes
@@ -37,7 +38,7 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, as `encode` gives them, and ``n_tokens`` to every row, without a shuffle."""
-    encoded = docs.withColumn("token_ids", encode("text", model))
+    encoded = docs.withColumn("token_ids", computed_once(encode("text", model)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -68,7 +69,8 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control pieces give nothing, null ids and ids outside the vocabulary give the unknown piece, and bytes that are
     no UTF-8 give U+FFFD. With byte fallback, decoding undoes `encode`, except that U+2581 comes back as a space.
     """
-    surfaces, unknown, opening = model.surfaces, model.unknown, " " if model.adds_space else ""
+    surfaces, unknown = model.surfaces, model.unknown
+    opening = " " if model.adds_space or model.squeezes_spaces else ""
 
     def decode_pieces(lists: pa.Array) -> pa.Array:
         counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []

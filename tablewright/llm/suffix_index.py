@@ -26,7 +26,7 @@ from tablewright.llm.arrays import GOLDEN, bounds_of, rows_as_bytes, text_chunks
 from tablewright.llm.documents import identified
 from tablewright.roles import InputError
 from tablewright.runtime import task_count
-from tablewright.sources.files import exact_path, folder_bytes, list_folder, read_json, write_json
+from tablewright.sources.files import add_version, exact_path, folder_bytes, latest_version
 
 MIN_BYTES = 100
 
@@ -48,9 +48,8 @@ class SuffixIndex:
         if min_bytes < _SHORTEST_KEY:
             raise InputError(f"A repeat must be at least {_SHORTEST_KEY} bytes long.")
         self.spark, self.folder = spark, folder
-        state = {"min_bytes": min_bytes, "buckets": buckets or task_count(spark), "levels": [], "batches": []}
-        if manifests := list_folder(spark, f"{folder}/manifests"):
-            state = read_json(spark, manifests[-1].path)
+        new = {"min_bytes": min_bytes, "buckets": buckets or task_count(spark), "levels": [], "batches": []}
+        state = latest_version(spark, f"{folder}/manifests") or new
         self.min_bytes, self.buckets = state["min_bytes"], state["buckets"]
         self.levels, self.batches = state["levels"], state["batches"]
 
@@ -75,7 +74,7 @@ class SuffixIndex:
 
         levels, batches = [*levels, batch], [*self.batches, batch]
         state = {"min_bytes": self.min_bytes, "buckets": self.buckets, "levels": levels, "batches": batches}
-        write_json(self.spark, f"{self.folder}/manifests/{len(batches):012d}.json", state)
+        add_version(self.spark, f"{self.folder}/manifests", state)
         self.levels, self.batches = levels, batches
 
     def matches(self, latest_only: bool = False) -> DataFrame:
