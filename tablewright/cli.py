@@ -6,6 +6,7 @@ A table is read as CSV if its name ends in .csv and as Parquet otherwise.
 from __future__ import annotations
 
 import logging
+import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.models.search import SearchRules
 from tablewright.operators.balancing import BalanceRules
 from tablewright.operators.cleaning.fitting import cleaning_plan
+from tablewright.operators.embedding import Embedder, lexical_embedder, model_embedder, stored_embedder
 from tablewright.operators.metrics import SORT_METRICS
 from tablewright.operators.neighbors import APPROXIMATE, EXACT
 from tablewright.operators.profiling import profile_table
 from tablewright.operators.selection import DEFAULT_ALPHA
-from tablewright.plans import balancing, catalogs, end_to_end, exploration, modelling, requests, selection
-from tablewright.plans.folder_cleaning import IDENTIFIER_HEADERS, clean_folder
+from tablewright.plans import balancing, catalogs, cleaning, end_to_end, exploration, modelling, requests, selection
+from tablewright.plans.folder_cleaning import clean_folder
 from tablewright.roles import InputError, Keys, Roles
-from tablewright.sources.files import write_json, write_parquet
+from tablewright.sources.files import exact_path, write_json, write_parquet
 from tablewright.sources.tables import load_table
 
 _SHOWN_ROWS = 200
@@ -64,7 +66,7 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build both column catalogs from a data dictionary and a folder of CSV files."""
-    places = (options.dictionary, options.input_folder, options.catalog_folder)
+    places = (options.dictionary, options.input_folder, options.catalog_folder, _embedder(spark, options))
     built = catalogs.build_descriptive_catalog(spark, *places), catalogs.build_statistical_catalog(spark, *places)
     return built[0].unionByName(built[1], allowMissingColumns=True).groupBy("index_kind", "table_name").count()
 
@@ -72,8 +74,13 @@ def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean every CSV file of a folder by rule."""
     folders = (options.input_folder, options.output_folder, options.log_folder)
-    identifiers = options.identifier or IDENTIFIER_HEADERS
-    return clean_folder(spark, *folders, options.dictionary, options.catalog, identifiers)
+    identifiers, embedder = options.identifier or None, _embedder(spark, options)
+    return clean_folder(spark, *folders, options.dictionary, options.catalog, identifiers, embedder=embedder)
+
+
+def _clean_table(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Clean one table by rule, keeping its row ids."""
+    return cleaning.clean_file(spark, options.table, options.output_folder, _keys(options), file_format=options.format)
 
 
 def _balance(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -94,9 +101,16 @@ def _select(spark: SparkSession, options: Namespace) -> DataFrame:
         options.format,
         options.catalog,
         options.cataloged_as,
+        _embedder(spark, options),
     )
 
 
+def _select_folder(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the useful features of every CSV file of a folder, typed by the catalog."""
+    folders = (options.input_folder, options.catalog_folder, options.output_folder)
+    return selection.select_folder_features(spark, *folders, options.alpha, _embedder(spark, options))
+
+
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Choose, evaluate, explain and save the best classifier."""
     report = modelling.find_best_model(spark, options.table, options.output_folder, _keys(options), _search(options))
@@ -114,16 +128,27 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a table with what "train" or "run" saved."""
-    table = load_table(spark, options.table, options.row_id)
-    has_stages = end_to_end.is_work_folder(spark, options.saved_folder)
-    scorer = end_to_end.score_raw_table if has_stages else modelling.score_table
-    return scorer(table, _keys(options), options.saved_folder, options.output_folder).groupBy("predict").count()
+    places = (_keys(options), options.saved_folder, options.output_folder)
+    if end_to_end.is_work_folder(spark, options.saved_folder):
+        scored = end_to_end.score_raw_table(load_table(spark, options.table, options.row_id), *places)
+    elif options.raw:
+        scored = modelling.score_raw_file(spark, options.table, *places)
+    else:
+        scored = modelling.score_table(load_table(spark, options.table, options.row_id), *places)
+    return scored.groupBy("predict").count()
 
 
 def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     """Save the task settings of free-text requests for a model as JSON."""
-    saved = requests.save_request_contexts(load_table(spark, options.table, "request_id"), options.output_folder)
-    return saved.groupBy("metrics").count()
+    table = load_table(spark, options.table, "request_id", ids_may_repeat=True)
+    return requests.save_request_contexts(table, options.output_folder).groupBy("metrics").count()
+
+
+def _embedder(spark: SparkSession, options: Namespace) -> Embedder:
+    if options.text_model:
+        return model_embedder(pkgutil.resolve_name(options.text_model))
+    vectors = getattr(options, "name_vectors", None)
+    return stored_embedder(spark.read.parquet(exact_path(vectors))) if vectors else lexical_embedder
 
 
 def _keys(options: Namespace) -> Keys:
@@ -149,6 +174,9 @@ _OPTIONS = {
     "--dictionary": {"help": "clean only the columns that this data dictionary lists"},
     "--catalog": {"help": "look the columns up in the catalogs stored in this folder"},
     "--cataloged-as": {"help": "the table's name in the catalog, if it is not the file name"},
+    "--text-model": {"help": "module:function that loads your own embedding model"},
+    "--name-vectors": {"help": "Parquet table of column_name and embedding, in place of a text model"},
+    "--raw": {"action": "store_true", "help": "first apply the cleaning and coding that led to the training table"},
     "--undersample-above": {
         "type": float,
         "default": BalanceRules.undersample_above,
@@ -178,14 +206,18 @@ def _parser() -> ArgumentParser:
     keys = ("--row-id", "--target", "--identifier")
     balance = ("--undersample-above", "--oversample-above", "--approximate", "--standardize")
     search = ("--sort-metric", "--max-seconds")
+    vectors = ("--text-model", "--name-vectors")
+    catalog = ("--catalog", *vectors)
     add("profile", _profile, "table", *keys)
     add("explore", _explore, "table", "output_folder", *keys)
-    add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder")
-    add("clean", _clean, "input_folder", "output_folder", "log_folder", "--dictionary", "--catalog", "--identifier")
+    add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder", "--text-model")
+    add("clean", _clean, "input_folder", "output_folder", "log_folder", "--dictionary", *catalog, "--identifier")
+    add("clean-table", _clean_table, "table", "output_folder", *keys, "--format")
     add("balance", _balance, "table", "output_folder", *keys, *balance, "--format")
-    add("select", _select, "table", "output_folder", *keys, "--alpha", "--format", "--catalog", "--cataloged-as")
+    add("select", _select, "table", "output_folder", *keys, "--alpha", "--format", *catalog, "--cataloged-as")
+    add("select-folder", _select_folder, "input_folder", "catalog_folder", "output_folder", "--alpha", *vectors)
     add("train", _train, "table", "output_folder", *keys, *search)
     add("run", _run, "table", "work_folder", *keys, *balance, "--alpha", *search, "--holdout-first", "--stop-after")
-    add("score", _score, "table", "saved_folder", "output_folder", *keys)
+    add("score", _score, "table", "saved_folder", "output_folder", *keys, "--raw")
     add("requests", _requests, "table", "output_folder")
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.catalog_fields import (
@@ -91,9 +91,14 @@ def check_ids(records: DataFrame) -> DataFrame:
 
 
 def with_sentences(records: DataFrame) -> DataFrame:
-    """Add the ``sentence`` of records from either catalog, as needed to embed them anew."""
-    sentence = F.when(records.index_kind == STATISTICAL, statistical_sentence()).otherwise(descriptive_sentence())
-    return records.withColumn("sentence", sentence)
+    """Add the ``sentence`` by which records of either catalog are embedded; null if one lacks a field that it states."""
+
+    def having(*fields: str) -> Column:
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*_COLUMN, *fields)))
+
+    statistical = F.when(having(*STATISTICAL_FIELDS), statistical_sentence())
+    descriptive = F.when(having("datatype", "is_target"), descriptive_sentence())
+    return records.withColumn("sentence", F.when(records.index_kind == STATISTICAL, statistical).otherwise(descriptive))
 
 
 def catalog_size(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -88,10 +88,17 @@ def clean_table(table: DataFrame, roles: Roles, rules: CleaningRules = CleaningR
 
 
 def clean_columns(
-    table: DataFrame, kinds: Mapping[str, Kind], row_id: str, rules: CleaningRules = CleaningRules()
+    table: DataFrame,
+    kinds: Mapping[str, Kind],
+    row_id: str,
+    rules: CleaningRules = CleaningRules(),
+    likely_keys: Collection[str] = (),
 ) -> Cleaning:
-    """Clean just the columns of ``kinds``, in that order. Of repeated rows the lowest ``row_id`` stays."""
-    return Cleaning(_decide(take_turns(spread(table), kinds, row_id, rules), rules))
+    """Clean just the columns of ``kinds``, in that order. Of repeated rows the lowest ``row_id`` stays.
+
+    ``likely_keys`` are features that are cleaned as identifiers if they repeat, and are never one-hot encoded.
+    """
+    return Cleaning(_decide(take_turns(spread(table), kinds, row_id, rules, likely_keys), rules, likely_keys))
 
 
 def cleaning_plan(
@@ -125,7 +132,7 @@ def _kinds(table: DataFrame, roles: Roles) -> dict[str, Kind]:
     return {name: kinds[name] for name in table.columns if name in kinds}
 
 
-def _decide(turns: Turns, rules: CleaningRules) -> Turns:
+def _decide(turns: Turns, rules: CleaningRules, likely_keys: Collection[str] = ()) -> Turns:
     """Measure every feature on the rows of its turn and complete the plans."""
     numbers = [plan for plan in turns.plans if plan.kind == Kind.NUMBER]
     number_values = {plan.name: turns.at_turn(plan.name, as_number(plan.name)) for plan in numbers}
@@ -140,7 +147,7 @@ def _decide(turns: Turns, rules: CleaningRules) -> Turns:
         if plan.kind == Kind.NUMBER:
             rules.plan_number(plan, summaries[plan.name])
         elif plan.kind == Kind.TEXT:
-            rules.plan_text(plan, commonest.get(plan.name, []))
+            rules.plan_text(plan, commonest.get(plan.name, []), is_key=plan.name in likely_keys)
         else:
             rules.plan_key(plan)
     return turns

@@ -11,6 +11,7 @@ from tablewright.functions.missing import as_number
 from tablewright.functions.sql import as_text, literal, rewrite
 from tablewright.operators.cleaning.rules import DROP_NULLS, ColumnPlan, Kind
 from tablewright.operators.one_hot import OneHotEncoding
+from tablewright.roles import require_columns
 from tablewright.sources.files import read_json, write_json
 
 
@@ -46,6 +47,7 @@ class CleaningModel:
                 expressions[plan.name] = clipped(filled(as_number(plan.name), plan.fill), plan.limits)
             elif plan.kind == Kind.TEXT:
                 expressions[plan.name] = filled(as_text(plan.name), plan.fill)
+        require_columns(table, *expressions)
         return rewrite(table, expressions)
 
     def apply(self, table: DataFrame) -> DataFrame:

@@ -103,10 +103,13 @@ class CleaningRules:
         if has_outliers:
             plan.limits = summary.limits(self.whisker, filled=0 if drops else plan.missing)
 
-    def plan_text(self, plan: ColumnPlan, commonest: Sequence[str]) -> None:
+    def plan_text(self, plan: ColumnPlan, commonest: Sequence[str], is_key: bool = False) -> None:
         """``commonest`` lists the values by falling frequency, up to one more than ``max_levels``."""
         plan.decide(plan.missing, IMPUTE_MODE, _NO_GAPS)
         plan.fill = commonest[0] if commonest else None
+        if is_key:
+            plan.reasons.append("It is not one-hot encoded, as it is an identifier.")
+            return
 
         encoded, too_few = self.encodes(len(commonest)), len(commonest) < self.min_levels
         amount = f"fewer than {self.min_levels}" if too_few else f"more than {self.max_levels}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.datatypes import simple_types
 from tablewright.functions.missing import as_number, unless_marker, without_nan
@@ -13,7 +14,7 @@ from tablewright.operators.cleaning.model import clipped, filled
 from tablewright.operators.cleaning.rules import CleaningRules, Kind
 from tablewright.operators.cleaning.turns import take_turns
 from tablewright.operators.exploration import modes
-from tablewright.operators.ordering import best_per_key
+from tablewright.operators.joins import lookup_join
 from tablewright.operators.quantiles import WHISKER, summarize_columns
 from tablewright.operators.reshape import number_cells, text_cells
 
@@ -58,8 +59,14 @@ def cap_outliers(table: DataFrame, columns: Sequence[str], whisker: float = WHIS
 
 
 def dedup_by_key(table: DataFrame, keys: Sequence[str], row_id: str = "row_id") -> DataFrame:
-    """Keep the row with the lowest ``row_id`` of each key; null keys form one group."""
-    return best_per_key(table, keys, [lowest_first(row_id)])
+    """Keep the row with the lowest ``row_id`` of each key; null keys form one group.
+
+    The repeats are found from the keys and ids alone, so whole rows are shuffled only if very many keys repeat.
+    """
+    keyed = table.withColumn("_key", F.struct(*map(ident, keys)))
+    counted = keyed.groupBy("_key").agg(F.min(ident(row_id)).alias("_first"), F.count("*").alias("_copies"))
+    marked = lookup_join(keyed, counted.where("_copies > 1").drop("_copies"), ["_key"], row_id)
+    return marked.where(f"_first IS NULL OR _first = {ident(row_id)}").drop("_key", "_first")
 
 
 def lowest_first(row_id: str) -> str:

@@ -94,10 +94,14 @@ def modes(values: DataFrame) -> dict[str, str | float]:
 
 def top_categories(table: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
     """Each text column's most frequent values, ranked, with their ``share`` of its non-null rows."""
-    values = text_cells(table, columns)
-    totals = values.groupBy("feature").agg(F.expr("count(value) AS total"))
+    return top_counts(value_counts(table, columns), limit)
+
+
+def top_counts(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """`top_categories` from `value_counts`."""
+    totals = counts.groupBy("feature").agg(F.expr("sum(n) AS total"))
     return (
-        most_frequent(values, limit)
+        top_per_group(counts, ["feature"], [F.desc("n"), "value"], limit)
         .join(F.broadcast(totals), "feature")
         .selectExpr("feature", "rank", "value", "n", "n / total AS share")
     )

@@ -51,14 +51,6 @@ def distinct_counts(table: DataFrame) -> DataFrame:
     return _count_values(table, {}).select("column_name", "distinct_count", "duplicate_count", "is_duplicate")
 
 
-def repeating_columns(table: DataFrame, columns: Sequence[str]) -> set[str]:
-    """Those of the columns in which some value occurs more than once, missing values aside."""
-    if not columns:
-        return set()
-    repeats = _frequencies(table.selectExpr(*map(ident, columns))).where("n > 1 AND NOT missing")
-    return {row.feature for row in repeats.select("feature").distinct().collect()}
-
-
 def semantic_types(table: DataFrame) -> DataFrame:
     """Each column's physical ``datatype`` and semantic ``typeofdata``."""
     return _count_values(table, {}).select("column_name", "datatype", "typeofdata")

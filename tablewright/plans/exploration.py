@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,17 +41,17 @@ def _correlation(table: DataFrame, roles: Roles) -> DataFrame:
     return correlation_matrix(table, roles.numbers).drop("n")
 
 
-def _unique(table: DataFrame, roles: Roles) -> DataFrame:
-    counts = exploration.unique_values(table, roles.texts).groupBy("feature").count()
-    return for_every_feature(counts, roles.texts).selectExpr("feature", "'count' AS item", "coalesce(count, 0)")
+def _unique(counts: DataFrame, roles: Roles) -> DataFrame:
+    levels = for_every_feature(counts.groupBy("feature").count(), roles.texts)
+    return levels.selectExpr("feature", "'count' AS item", "coalesce(count, 0)")
 
 
-def _value_counts(table: DataFrame, roles: Roles) -> DataFrame:
-    return exploration.value_counts(table, roles.texts)
+def _value_counts(counts: DataFrame, roles: Roles) -> DataFrame:
+    return counts
 
 
-def _bars(table: DataFrame, roles: Roles) -> DataFrame:
-    return exploration.top_categories(table, roles.texts).select("feature", "value", "share")
+def _bars(counts: DataFrame, roles: Roles) -> DataFrame:
+    return exploration.top_counts(counts).select("feature", "value", "share")
 
 
 # Each question answers with three columns: a column's name, an item and its value.
@@ -64,6 +65,8 @@ QUESTIONS = {
     "value_counts": _value_counts,
     "bars": _bars,
 }
+# These questions are put to the texts' value counts, which are computed once, instead of to the table.
+_ABOUT_COUNTS = (_unique, _value_counts, _bars)
 
 
 @dataclass(frozen=True)
@@ -78,10 +81,17 @@ def explore_table(spark: SparkSession, location: str, keys: Keys = Keys()) -> Ex
     """Answer all `QUESTIONS` side by side. A question that fails is reported and does not stop the others."""
     table = load_table(spark, location, keys.row_id)
     roles, failures = Roles.of(table, keys), {}
+    counted, counting = cache(lambda: materialize(exploration.value_counts(table, roles.texts))), Lock()
+
+    def value_counts() -> DataFrame:
+        with counting:
+            return counted()
 
     def answer(section: str) -> DataFrame:
         try:
-            found = QUESTIONS[section](table, roles).toDF("column_name", "item", "value")
+            question = QUESTIONS[section]
+            found = question(value_counts() if question in _ABOUT_COUNTS else table, roles)
+            found = found.toDF("column_name", "item", "value")
             lines = found.selectExpr(f"'{section}' AS section", "column_name", "item", "double(value) AS value")
             return materialize(lines)
         except Exception as error:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,13 @@ from tablewright.models.classifier import Classifier
 from tablewright.models.explain import Contributions, importance_table
 from tablewright.models.search import ModelSearch, SearchRules, search_models
 from tablewright.models.splits import Split, as_examples
-from tablewright.models.training import arrange, fit_classifier, labelled_scores
+from tablewright.models.training import fit_classifier, labelled_scores
 from tablewright.operators.metrics import ScoreCurves, confusion_cells
-from tablewright.roles import Keys, Roles
+from tablewright.plans.steps import STEPS, Steps
+from tablewright.roles import InputError, Keys, Roles
 from tablewright.runtime import materialize, together
-from tablewright.sources.files import write_json, write_parquet, write_report
-from tablewright.sources.tables import load_labelled_table
+from tablewright.sources.files import exists, read_json, write_json, write_parquet, write_report
+from tablewright.sources.tables import load_labelled_table, load_table
 
 MODEL = "model"
 PREDICTION_COLUMNS = ("predict", "p0", "p1", "threshold")
@@ -54,8 +55,13 @@ class ModelReport:
 def find_best_model(
     spark: SparkSession, location: str, output_folder: str, keys: Keys = Keys(), rules: SearchRules = SearchRules()
 ) -> ModelReport:
-    """`train_and_evaluate` on the table stored at ``location``."""
-    return train_and_evaluate(*load_labelled_table(spark, location, keys), output_folder, rules)
+    """`train_and_evaluate` on the table stored at ``location``, saving with the model the steps that made it."""
+    (table, roles), steps = load_labelled_table(spark, location, keys), Steps.behind(spark, location)
+    if rules.first_synthetic_id is None:
+        rules = replace(rules, first_synthetic_id=steps.first_synthetic_id)
+    report = train_and_evaluate(table, roles, output_folder, rules)
+    write_json(spark, f"{output_folder}/{STEPS}", asdict(steps))
+    return report
 
 
 def train_and_evaluate(table: DataFrame, roles: Roles, folder: str, rules: SearchRules = SearchRules()) -> ModelReport:
@@ -88,6 +94,7 @@ def train_and_save(examples: DataFrame, roles: Roles, folder: str, rules: Search
     search = search_models(examples, roles, rules)
     search.best.save(examples.sparkSession, f"{folder}/{MODEL}")
     write_report(search.leaderboard, f"{folder}/leaderboard.json")
+    write_json(examples.sparkSession, f"{folder}/skipped_candidates.json", search.skipped)
     return search
 
 
@@ -96,20 +103,32 @@ def train_candidate(
 ) -> DataFrame:
     """Fit and save one model on the training rows, and score the training and the holdout rows."""
     examples = as_examples(table, roles)
-    classifier = fit_classifier(arrange(examples.where(~split.is_test(roles)), roles), roles, candidate, split.seed)
+    classifier = fit_classifier(examples.where(~split.is_test(roles)), roles, candidate, split)
     classifier.save(table.sparkSession, f"{folder}/{MODEL}")
     return labelled_scores(classifier, examples, roles, split.name(roles))
 
 
-def score_table(table: DataFrame, keys: Keys, trained_folder: str, output_folder: str) -> DataFrame:
+def score_table(
+    table: DataFrame, keys: Keys, trained_folder: str, output_folder: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Load the model that a training job saved in ``trained_folder`` and write its predictions for a table."""
+    if not exists(table.sparkSession, f"{trained_folder}/{MODEL}"):
+        raise InputError(f"No model is saved in {trained_folder}.")
     classifier = Classifier.load(table.sparkSession, f"{trained_folder}/{MODEL}")
-    return write_predictions(classifier.predict(table), keys, output_folder)
+    return write_predictions(classifier.predict(table), keys, output_folder, keep)
+
+
+def score_raw_file(spark: SparkSession, location: str, keys: Keys, trained_folder: str, output_folder: str) -> DataFrame:
+    """`score_table` for raw rows, which first go through the saved steps that led to `find_best_model`'s input."""
+    if not exists(spark, f"{trained_folder}/{STEPS}"):
+        raise InputError(f"No finished training is saved in {trained_folder}.")
+    steps = Steps(**read_json(spark, f"{trained_folder}/{STEPS}"))
+    return score_table(steps.apply(load_table(spark, location, keys.row_id)), keys, trained_folder, output_folder)
 
 
-def write_predictions(predicted: DataFrame, keys: Keys, folder: str) -> DataFrame:
-    """Write the `PREDICTION_COLUMNS` after those keys that the table has, and return them as read back."""
-    present = [name for name in (keys.row_id, *keys.identifiers, keys.target) if name in predicted.columns]
+def write_predictions(predicted: DataFrame, keys: Keys, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Write the `PREDICTION_COLUMNS` after the keys that the table has and ``keep``, and return them as read back."""
+    present = [name for name in (keys.row_id, *keys.identifiers, keys.target, *keep) if name in predicted.columns]
     return write_parquet(predicted.selectExpr(*map(ident, present), *PREDICTION_COLUMNS), f"{folder}/predictions")
 
 

@@ -46,21 +46,19 @@ CATALOG_IDS = f"""
         expected_id IS DISTINCT FROM record_id AS misfiled
     FROM {_RECORDS}"""
 
-_SHOWN = ("table_name", "column_name", "datatype", "typeofdata", "null_count", "duplicate_count", "outlier_count")
+_SPELLED = "CASE {0} WHEN true THEN 'True' WHEN false THEN 'False' END AS {0}"
 
 CATALOG_TEXT = f"""
     SELECT index_kind, record_id, if(
         index_kind = 'descriptive',
-        concat('Table: ', table_name, '. Column: ', column_name, '. Description: ', coalesce(description, 'nan'),
-            '. Special Notes: ', special, '. Datatype: ', datatype, '. Is Target Column: ', is_target),
-        concat('Statistics for Table: ', table_name, ', Column: ', column_name, '. Type of Data: ', typeofdata,
-            '. Nulls: ', null_count, ' (Presence: ', is_null, '). Duplicates: ', duplicate_count,
-            ' (Presence: ', is_duplicate, '). Outliers: ', outlier_count, ' (Presence: ', is_outlier, ').')) AS sentence
-    FROM (
-        SELECT * REPLACE (
-            {each("coalesce({0}::VARCHAR, 'null') AS {0}", _SHOWN)},
-            {each("if({0}, 'True', 'False') AS {0}", ("is_target", "is_null", "is_duplicate", "is_outlier"))})
-        FROM {_RECORDS})"""
+        'Table: ' || table_name || '. Column: ' || column_name || '. Description: ' || coalesce(description, 'nan')
+            || '. Special Notes: ' || coalesce(special, '') || '. Datatype: ' || datatype
+            || '. Is Target Column: ' || is_target,
+        'Statistics for Table: ' || table_name || ', Column: ' || column_name || '. Type of Data: ' || typeofdata
+            || '. Nulls: ' || null_count || ' (Presence: ' || is_null || '). Duplicates: ' || duplicate_count
+            || ' (Presence: ' || is_duplicate || '). Outliers: ' || outlier_count || ' (Presence: ' || is_outlier || ').'
+        ) AS sentence
+    FROM (SELECT * REPLACE ({each(_SPELLED, ("is_target", "is_null", "is_duplicate", "is_outlier"))}) FROM {_RECORDS})"""
 
 LOOKUP_BY_ID = f"""
     SELECT lookup_id, l.record_id, r.record_id IS NOT NULL AS found, typeofdata

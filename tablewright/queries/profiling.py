@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import correlation, exploration, group_profiles, profiling
 from tablewright.plans.exploration import explore_table
+from tablewright.runtime import small_frame
 from tablewright.sources.lender import (
     APPLICATION_KEYS,
     LABELLED,
@@ -108,5 +109,7 @@ def train_test_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight standard exploratory questions, answered for the new applications."""
-    return explore_table(spark, table_path(data_dir, NEW), APPLICATION_KEYS).answers
+    """The eight standard exploratory questions for the new applications; one that fails gets a ``failed`` row."""
+    report = explore_table(spark, table_path(data_dir, NEW), APPLICATION_KEYS)
+    failures = [("failed", question, error, None) for question, error in report.failures.items()]
+    return report.answers.union(small_frame(spark, failures, report.answers.schema.toNullable().toDDL()))

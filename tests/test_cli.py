@@ -36,6 +36,7 @@ def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
         f"select @/out/balanced_cleaned_loans.csv @/out {keys} --format parquet": "anova",
         f"train @/out/selected_features_balanced_cleaned_loans.parquet @/model {keys} --max-seconds 0": "linear_1",
         f"score @/out/cleaned_loans.csv @/model @/scores {keys}": "predict",
+        f"score @/raw/loans.csv @/model @/scores {keys} --raw": "predict",
         f"run @/raw/loans.csv @/work {keys} --max-seconds 0 --holdout-first": "avg(p1)",
         f"score @/raw/loans.csv @/work @/scores {keys}": "predict",
         "requests @/requests.csv @/contexts": "[recall]",
