@@ -1,26 +1,35 @@
-"""From buckets of look-alike sets to the groups that exact Jaccard links connect.
+"""From buckets of look-alike sets to the groups that exact Jaccard links connect. Pairs never exist as rows.
 
-The groups are those that comparing every pair in every bucket would give, but a bucket of a million near copies
-costs a million comparisons. Each member is first compared with its bucket's smallest. After that, only members
-that are still in different groups matter, and most of those are ruled out by a bound on their overlap.
+A bucket's smallest member is its hub, and the buckets of one hub form its circle, so every candidate pair lies in
+a circle. A circle is a tile: one task compares its full sets by a matrix product and passes on a spanning forest.
 
-Both sides of each join are stored tables, which lets adaptive execution split any partition of a crowded key.
+A circle too large for one task is first cut into slices that all hold its hub, which settles a million near copies
+in linear time. Only members that are still in different groups go on, and a bound on their overlap rules most of
+those out. The rest meet in tiles, so no link is lost.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrays import owners
 from tablewright.llm.components import connected_components
 from tablewright.operators.joins import broadcast_if_small
-from tablewright.runtime import store
+from tablewright.runtime import materialize, store, task_count
 
-TILE_MEMBERS = 1000
+# A set weighs its shingles and a fixed amount more, so that a tile's weight bounds its members too.
+TILE_WEIGHT = 4_000_000
+_SET_WEIGHT = 1_500
+
+_MATRIX_CELLS = 2**22
+_TILES_PER_BATCH = 2_000
 
 
 def drop_lone_keys(keyed: DataFrame) -> DataFrame:
@@ -38,37 +47,45 @@ def drop_lone_keys(keyed: DataFrame) -> DataFrame:
     return ordered.mapInArrow(beside_their_key, keyed.schema)
 
 
-def link_buckets(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, folder: str) -> DataFrame:
+def link_buckets(keyed: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int, folder: str) -> DataFrame:
     """The ``root`` of each ``node``, as in `connected_components`, under links of at least ``percent`` similarity.
 
-    ``keyed`` holds distinct ``key``, ``node`` rows. ``sets_of`` gives the ``shingles`` of a table of nodes, and
-    is asked only for those that share a key.
+    ``keyed`` holds distinct ``key``, ``node`` rows. ``with_sets`` adds the ``shingles`` to a table of ``node`` and
+    ``hubs``, which lists only the nodes that share a key.
     """
+    # Joining two stored tables lets adaptive execution split the partition of a crowded key.
     keyed = store(keyed, folder)
-    buckets = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    members = keyed.join(broadcast_if_small(store(buckets, folder)), "key")
-    spokes = store(members.select("node", "hub").distinct(), folder)
-    sets = store(sets_of(spokes.select("node")), folder)
-    roots = connected_components(_confirmed(spokes.where("node != hub"), sets, percent), folder)
-
-    others = members.where("members > 2 AND node != hub").join(broadcast_if_small(roots), "node", "left")
-    others = others.select("key", "node", F.coalesce("root", "node").alias("root"))
-    undecided = store(_across_groups(others, "key", folder), folder)
-    if undecided.isEmpty():
+    buckets = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    spokes = keyed.join(store(buckets.where("members > 1").drop("members"), folder), "key")
+    sets = with_sets(materialize(spokes.groupBy("node").agg(F.collect_set("hub").alias("hubs"))))
+    sets = store(sets.withColumn("size", F.size("shingles").cast("long")), folder)
+
+    # A circle is needless if all its members also belong to the same smaller hub.
+    members = sets.selectExpr("node", "size", "shingles", "array_min(hubs) AS home", "explode(hubs) AS hub")
+    needless = F.expr("min(home) = max(home) AND min(home) < hub")
+    circles = members.groupBy("hub").agg(F.when(needless, 0).otherwise(_tiles(F.lit(True))).alias("slices"))
+    unusual = materialize(circles.where("slices != 1"))
+    members = members.join(broadcast_if_small(unusual), "hub", "left").fillna({"slices": 1})
+    slices = F.expr("if(node = hub, sequence(0, slices - 1), array(pmod(xxhash64(node), slices)))")
+    sliced = members.where("slices > 0").withColumn("slice", F.explode(slices))
+    roots = connected_components(_links_within(sliced, ["hub", "slice"], percent), folder)
+    if unusual.where("slices > 1").isEmpty():
         return roots
-    hopeful = undecided.join(broadcast_if_small(_overlap_bounds(undecided, sets, percent, folder)), "node")
-    return connected_components(roots.union(_confirmed(_open_pairs(hopeful, percent, folder), sets, percent)), folder)
+
+    crowds = members.where("slices > 1").select("hub", "node").join(roots, "node", "left")
+    undecided = store(_across_groups(crowds.withColumn("root", F.coalesce("root", "node")), "hub", folder), folder)
+    tiled = _open_tiles(undecided.join(_overlap_bounds(undecided, sets, folder), "node"), percent, folder)
+    return connected_components(roots.union(_links_within(tiled.join(sets, "node"), ["hub", "tile"], percent)), folder)
 
 
-def _reaches(percent: int, overlap: Column, sizes: Column) -> Column:
+def _reaches(percent: int, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
     """Whether two sets with this overlap and this sum of sizes are similar enough, in whole numbers."""
-    return (100 + percent) * overlap.cast("long") >= percent * sizes.cast("long")
+    return (100 + percent) * overlap >= percent * sizes
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = pairs.toDF("node", "other").join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return both.where(_reaches(percent, overlap, F.size("shingles") + F.size("other_shingles"))).select("node", "other")
+def _tiles(among: Column, share: float = 1) -> Column:
+    """How many parts the marked members make, if each part is to fill this share of a tile."""
+    return F.ceil(F.sum(F.when(among, F.col("size") + _SET_WEIGHT)) / (share * TILE_WEIGHT))
 
 
 def _across_groups(rows: DataFrame, column: str, folder: str) -> DataFrame:
@@ -77,30 +94,70 @@ def _across_groups(rows: DataFrame, column: str, folder: str) -> DataFrame:
     return rows.join(broadcast_if_small(store(values, folder)), column, "left_semi")
 
 
-def _overlap_bounds(undecided: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _overlap_bounds(undecided: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Each node's ``size`` and its ``reach``: how many of its shingles any undecided node of another group has."""
-    nodes = broadcast_if_small(store(undecided.select("node", "root").distinct(), folder))
-    sized = sets.join(nodes, "node").withColumn("size", F.size("shingles"))
-    shingles = sized.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    bounds = _across_groups(shingles, "shingle", folder).groupBy("node", "size").agg(F.count("*").alias("reach"))
-    return store(bounds.where(_reaches(percent, F.col("reach"), F.col("size") + F.col("reach"))), folder)
-
-
-def _open_pairs(members: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The pairs from different groups that share a bucket and that the bounds allow, found in bounded tiles.
-
-    One end of such a pair is a stray: it is not in its bucket's largest group.
-    """
-    buckets = members.groupBy("key").agg(
-        F.mode("root", deterministic=True).alias("largest"),
-        F.min("size").alias("least"),
-        F.ceil(F.count("*") / TILE_MEMBERS).alias("tiles"),
-    )
-    members = members.join(broadcast_if_small(store(buckets, folder)), "key")
-    members = members.where(_reaches(percent, F.col("reach"), F.col("size") + F.col("least")))
-    member, own, every = "struct(node, root, size, reach)", "pmod(xxhash64(node), tiles)", "sequence(0, tiles - 1)"
-    strays = members.where("root != largest").selectExpr("key", f"{own} AS i", f"explode({every}) AS j", f"{member} a")
-    everyone = members.selectExpr("key", "largest", f"explode({every}) AS i", f"{own} AS j", f"{member} b")
-    pairs = strays.join(everyone, ["key", "i", "j"]).where("b.root = largest OR a.root < b.root")
-    allowed = _reaches(percent, F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
-    return pairs.where(allowed).selectExpr("a.node", "b.node AS other").distinct()
+    rooted = store(sets.drop("hubs").join(undecided.select("node", "root").distinct(), "node"), folder)
+    shingles = rooted.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+    return _across_groups(shingles, "shingle", folder).groupBy("node", "size").agg(F.count("*").alias("reach"))
+
+
+def _open_tiles(members: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Tiles in which each stray, a member outside its circle's largest group, meets all that the bounds allow."""
+
+    def with_figures(rows: DataFrame, *figures: Column) -> DataFrame:
+        return rows.join(broadcast_if_small(materialize(rows.groupBy("hub").agg(*figures))), "hub")
+
+    members = with_figures(store(members, folder), F.mode("root", True).alias("largest"), F.min("size").alias("least"))
+    members = members.where(_reaches(percent, F.col("reach"), F.col("size") + F.greatest("least", "reach")))
+    is_stray = F.col("root") != F.col("largest")
+    members = with_figures(members, _tiles(is_stray, 0.5).alias("rows"), _tiles(F.lit(True), 0.5).alias("columns"))
+    row, column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
+    along_row = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
+    along_column = F.sequence(column, F.expr("rows * columns - 1"), "columns")
+    tiles = F.when(is_stray, F.array_union(along_row, along_column)).otherwise(along_column)
+    return members.where("rows > 0").select("hub", "node", F.explode(tiles).alias("tile"))
+
+
+def _links_within(members: DataFrame, tile: list[str], percent: int) -> DataFrame:
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        tiles = itertools.groupby(itertools.chain.from_iterable(itertools.starmap(zip, columns)), itemgetter(0))
+        forests = (_spanning_forest({node: shingles for _, node, shingles in rows}, percent) for _, rows in tiles)
+        for some in itertools.batched(forests, _TILES_PER_BATCH):
+            yield pa.record_batch(list(np.hstack(some)), ["node", "root"])
+
+    tiled = members.select(F.xxhash64(*tile).alias("tile"), "node", "shingles")
+    ordered = tiled.repartition(task_count(members.sparkSession), "tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(link_tiles, "node long, root long")
+
+
+def _spanning_forest(sets: dict[int, np.ndarray], percent: int) -> np.ndarray:
+    """Two rows: each node that links reach from an earlier one, and that one."""
+    nodes, sizes = np.array(list(sets)), np.array([len(shingles) for shingles in sets.values()])
+    overlaps = _overlaps(np.concatenate(list(sets.values())), sizes)
+    first = np.arange(len(nodes))
+    waiting = first.copy()
+    while len(waiting) > 1:
+        reached, waiting = [waiting[0]], waiting[1:]
+        for member in reached:
+            if not len(waiting):
+                break
+            linked = _reaches(percent, overlaps[member, waiting], sizes[member] + sizes[waiting])
+            reached.extend(waiting[linked])
+            waiting = waiting[~linked]
+        first[reached] = reached[0]
+    return np.array([nodes, nodes[first]])[:, nodes != nodes[first]]
+
+
+def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The size of the intersection of each two sets. Only shingles that several sets hold get a column."""
+    _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = (holders > 1)[numbers]
+    rows, columns = owners(sizes)[shared], np.cumsum(holders > 1)[numbers[shared]] - 1
+    overlaps, width = np.zeros((len(sizes), len(sizes)), np.int64), np.count_nonzero(holders > 1)
+    step = _MATRIX_CELLS // len(sizes)
+    for start in range(0, width, step):
+        block, inside = np.zeros((len(sizes), min(step, width - start)), np.float32), columns // step == start // step
+        block[rows[inside], columns[inside] - start] = 1
+        np.add(overlaps, block @ block.T, out=overlaps, casting="unsafe")
+    return overlaps

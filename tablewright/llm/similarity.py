@@ -17,7 +17,7 @@ from tablewright.llm.documents import IDENTITY, identified
 from tablewright.llm.words import HashSets, Words
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.roles import InputError
-from tablewright.runtime import store
+from tablewright.runtime import materialize, store
 
 Cutter = Callable[[bytes], list[tuple[int, int]]]
 
@@ -58,22 +58,23 @@ def group_passages(docs: DataFrame, cut: Cutter, banding: Banding, likeness: Lik
     signed = _signed(texts, cut, banding, likeness.shingle_words)
     passages = store(signed.withColumn("node", F.monotonically_increasing_id()), folder)
     passages = passages.withColumn("place", F.struct(*IDENTITY, "start"))
-    unlike = passages.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
+    equal_sets = passages.where("size > 0").groupBy("digest")
+    unlike = equal_sets.agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = passages.join(broadcast_if_small(nodes), "node", "left_semi")
-        wanted = wanted.groupBy(*IDENTITY).agg(F.collect_list(F.struct("node", "start", "end")).alias("passages"))
-        return _sets(texts.join(broadcast_if_small(store(wanted, folder)), list(IDENTITY)), likeness.shingle_words)
+    def with_sets(nodes: DataFrame) -> DataFrame:
+        wanted = passages.join(broadcast_if_small(nodes), "node").groupBy(*IDENTITY)
+        wanted = materialize(wanted.agg(F.collect_list(F.struct("node", "hubs", "start", "end")).alias("passages")))
+        return _sets(texts.join(broadcast_if_small(wanted), list(IDENTITY)), likeness.shingle_words)
 
     keyed = banding.buckets(unlike.select(F.explode("keys").alias("key"), "node"))
-    roots = link_buckets(keyed, sets_of, likeness.percent, folder)
+    roots = link_buckets(keyed, with_sets, likeness.percent, folder)
     linked = passages.join(broadcast_if_small(roots.union(roots.select("root", "root"))), "node")
-    linked = store(linked.select("digest", "root").distinct(), folder)
+    linked = materialize(linked.select("digest", "root").distinct())
 
     group = F.coalesce(F.col("root").cast("string").cast("binary"), "digest")
     grouped = passages.join(broadcast_if_small(linked), "digest", "left").withColumn("group", group)
     leaders = grouped.where("size > 0").groupBy("group").agg(F.min("place").alias("leader"), F.count("*").alias("n"))
-    led = grouped.join(broadcast_if_small(store(leaders.where("n > 1").drop("n"), folder)), "group", "left")
+    led = grouped.join(broadcast_if_small(materialize(leaders.where("n > 1").drop("n"))), "group", "left")
     return led.select(*IDENTITY, "start", "end", "size", "place", F.coalesce("leader", "place").alias("leader"))
 
 
@@ -100,9 +101,10 @@ def _sets(wanted: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
                 lists = zip(chunk, batch["passages"][rows].to_pylist())
-                found = {one["node"]: text[one["start"] : one["end"]] for text, passages in lists for one in passages}
-                sets = Words(list(found.values())).shingles(shingle_words)
-                shingles = list_array(sets.hashes.view(np.int64), sets.bounds)
-                yield pa.record_batch({"node": pa.array(list(found), pa.int64()), "shingles": shingles})
+                found = {one["node"]: (one, text) for text, passages in lists for one in passages}.values()
+                sets = Words([text[one["start"] : one["end"]] for one, text in found]).shingles(shingle_words)
+                nodes = pa.RecordBatch.from_pylist([one for one, _ in found]).select(["node", "hubs"])
+                yield nodes.append_column("shingles", list_array(sets.hashes.view(np.int64), sets.bounds))
 
-    return wanted.select("text", "passages").mapInArrow(shingle_passages, "node long, shingles array<long>")
+    schema = "node long, hubs array<long>, shingles array<long>"
+    return wanted.select("text", "passages").mapInArrow(shingle_passages, schema)

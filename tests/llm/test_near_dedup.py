@@ -51,12 +51,13 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_crowded_buckets_lose_no_link_when_tiled_and_shuffled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(buckets, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(buckets, "TILE_WEIGHT", 50_000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     draw = random.Random(6)
     sets = {node: set(draw.sample(range(18), draw.randint(8, 11))) for node in range(150)}
-    table = small_frame(spark, [(node, list(values)) for node, values in sets.items()], "node long, shingles array<long>")
-    roots = buckets.link_buckets(table.selectExpr("0L AS key", "node"), lambda nodes: table, 80, str(tmp_path))
+    table = small_frame(spark, zip(sets, map(list, sets.values())), "node long, shingles array<long>")
+    one_bucket = table.selectExpr("0L AS key", "node")
+    roots = buckets.link_buckets(one_bucket, lambda nodes: nodes.join(table, "node"), 80, str(tmp_path))
     expected = [(node, root) for node, root in similar_groups(sets).items() if node != root]
     assert len(expected) > 10 and rows_of(roots) == expected
 
