@@ -18,7 +18,9 @@ POINTS = 20
 Grid = Mapping[str, Sequence[float | None]]
 
 
-def partial_dependence(ensemble: TreeEnsemble, table: DataFrame, features: Sequence[str], points: int = POINTS) -> DataFrame:
+def partial_dependence(
+    ensemble: TreeEnsemble, table: DataFrame, features: Sequence[str], points: int = POINTS
+) -> DataFrame:
     """The mean and sample deviation of all rows' scores with a ``feature`` set to each ``value`` in turn.
 
     ``point`` 0 is a missing value, and the others divide the feature's range evenly; a feature without values has

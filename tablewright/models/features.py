@@ -14,7 +14,7 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -63,7 +63,8 @@ class LevelWeights:
             levels = (shared if name in few else lookup([name])).toDF(f"_level{place}", f"_found{place}")
             joined = joins.lookup_join(keyed, levels, [f"_level{place}"], "_row", size)
         found = ", ".join(f"_found{names.index(name)}" for name in self.counts)
-        return joined.selectExpr(*map(ident, rows.columns), f"CAST(array({found}) AS ARRAY<ARRAY<DOUBLE>>) AS {_WEIGHTS}")
+        weights = f"CAST(array({found}) AS ARRAY<ARRAY<DOUBLE>>) AS {_WEIGHTS}"
+        return joined.selectExpr(*map(ident, rows.columns), weights)
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class FoldStatistics:
     def encoder(self) -> FeatureEncoder:
         """The encoder for new rows, learned from all folds."""
         of_all_folds = self._texts.table.selectExpr("feature", "level", "slice(weights, -1, 1) AS weights")
-        return FeatureEncoder(self._roles.row_id, self._scaling(None), replace(self._texts, table=of_all_folds, width=1))
+        return FeatureEncoder(self._roles.row_id, self._scaling(None), LevelWeights(of_all_folds, self._texts.counts))
 
     def gathered(self) -> DataFrame:
         """Each example's row id, target and `FOLD`, and what `vector` needs."""

@@ -67,7 +67,8 @@ class TrainingSet:
         """Fit one candidate on all the rows."""
         moments = self._vectors(None).select(Summarizer.metrics("mean", "std").summary(F.col(FEATURES)))
         model, (found,) = together(self._encoded.sparkSession, lambda: self._model(candidate, None), moments.first)
-        return Classifier(candidate, self._statistics.encoder(), model, *(vector.toArray().tolist() for vector in found))
+        means, deviations = (vector.toArray().tolist() for vector in found)
+        return Classifier(candidate, self._statistics.encoder(), model, means, deviations)
 
     def cross_validate(self, candidates: Sequence[Candidate], max_seconds: float = math.inf) -> DataFrame:
         """Out-of-fold scores: row id, ``model_id``, ``fold``, ``label`` and ``p1``.

@@ -91,7 +91,7 @@ def check_ids(records: DataFrame) -> DataFrame:
 
 
 def with_sentences(records: DataFrame) -> DataFrame:
-    """Add the ``sentence`` by which records of either catalog are embedded; null if one lacks a field that it states."""
+    """Add the ``sentence`` by which a record of either catalog is embedded; null if it lacks a field for that."""
 
     def having(*fields: str) -> Column:
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*_COLUMN, *fields)))

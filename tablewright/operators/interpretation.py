@@ -109,7 +109,9 @@ def language_model_reader(load_model: Callable[[], LanguageModel]) -> Reader:
     return Reader("model", read)
 
 
-def example_reader(examples: Mapping[str, Sequence[str]] = EXAMPLE_WISHES, rules: RequestRules = RequestRules()) -> Reader:
+def example_reader(
+    examples: Mapping[str, Sequence[str]] = EXAMPLE_WISHES, rules: RequestRules = RequestRules()
+) -> Reader:
     """Give a text without a fixed phrase the metric of an example wish that one of its sentences rewords.
 
     This understands no language. A sentence counts only if it has the example's word stems and as many negations,

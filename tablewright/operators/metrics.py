@@ -184,7 +184,8 @@ class ScoreCurves:
         unmet = F.filter(F.lit(sorted(percents)), lambda share: F.expr("100 * (tp + fp - size)") < share * F.col("n"))
         # A score lies in the band of the first percent still unmet, and is the threshold of all that it meets.
         placed = points.select("*", F.posexplode(unmet).alias("place", "percent"))
-        bands = placed.where("place = 0 OR 100 * (tp + fp) >= percent * n").groupBy(*self.keys, "n", "positives", "percent")
+        placed = placed.where("place = 0 OR 100 * (tp + fp) >= percent * n")
+        bands = placed.groupBy(*self.keys, "n", "positives", "percent")
         totals = (
             "min(threshold) AS threshold",
             "max(tp + fp) AS flagged",

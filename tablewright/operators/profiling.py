@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.datatypes import NUMBER_TYPES, semantic_type, simple_types
 from tablewright.functions.missing import as_number, without_nan
-from tablewright.functions.sql import ident
 from tablewright.operators.quantiles import QUARTILES, WHISKER, Fences, summarize_columns
 from tablewright.operators.reshape import at_index, cells, cells_by_type, for_every_feature, indexed_cells, number_cells
 from tablewright.runtime import small_frame

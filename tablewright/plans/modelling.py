@@ -118,7 +118,9 @@ def score_table(
     return write_predictions(classifier.predict(table), keys, output_folder, keep)
 
 
-def score_raw_file(spark: SparkSession, location: str, keys: Keys, trained_folder: str, output_folder: str) -> DataFrame:
+def score_raw_file(
+    spark: SparkSession, location: str, keys: Keys, trained_folder: str, output_folder: str
+) -> DataFrame:
     """`score_table` for raw rows, which first go through the saved steps that led to `find_best_model`'s input."""
     if not exists(spark, f"{trained_folder}/{STEPS}"):
         raise InputError(f"No finished training is saved in {trained_folder}.")

@@ -56,9 +56,12 @@ CATALOG_TEXT = f"""
             || '. Is Target Column: ' || is_target,
         'Statistics for Table: ' || table_name || ', Column: ' || column_name || '. Type of Data: ' || typeofdata
             || '. Nulls: ' || null_count || ' (Presence: ' || is_null || '). Duplicates: ' || duplicate_count
-            || ' (Presence: ' || is_duplicate || '). Outliers: ' || outlier_count || ' (Presence: ' || is_outlier || ').'
+            || ' (Presence: ' || is_duplicate || '). Outliers: ' || outlier_count
+            || ' (Presence: ' || is_outlier || ').'
         ) AS sentence
-    FROM (SELECT * REPLACE ({each(_SPELLED, ("is_target", "is_null", "is_duplicate", "is_outlier"))}) FROM {_RECORDS})"""
+    FROM (
+        SELECT * REPLACE ({each(_SPELLED, ("is_target", "is_null", "is_duplicate", "is_outlier"))})
+        FROM {_RECORDS})"""
 
 LOOKUP_BY_ID = f"""
     SELECT lookup_id, l.record_id, r.record_id IS NOT NULL AS found, typeofdata

@@ -32,6 +32,7 @@ def csv_multiline_read(spark: SparkSession, data_dir: str) -> DataFrame:
     table, path = spread(read_table(spark, data_dir, LABELLED)), new_work_folder(spark, "export")
     write_csv(table, path)
     inferred = read_csv(spark, path)
-    values = (f"CAST({ident(name)} AS {'bigint' if kind == 'int' else kind}) {ident(name)}" for name, kind in table.dtypes)
+    types = {ident(name): "bigint" if datatype == "int" else datatype for name, datatype in table.dtypes}
+    values = (f"CAST({name} AS {datatype}) AS {name}" for name, datatype in types.items())
     letters = "".join(datatype[0] for datatype in simple_types(inferred).values())
     return inferred.selectExpr(*values, f"{literal(letters)} AS datatypes")

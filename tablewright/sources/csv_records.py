@@ -53,8 +53,9 @@ def _joined(lines: DataFrame) -> DataFrame:
 
     pieces = counted.where("record IS NOT NULL").groupBy("_part", "record")
     sizes = pieces.agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
-    refuse(sizes.where(sizes.bytes > MAX_RECORD_BYTES), f"has a quote that is not closed within {MAX_RECORD_BYTES} bytes")
+    refuse(sizes.where(sizes.bytes > MAX_RECORD_BYTES), f"has a quote left open for over {MAX_RECORD_BYTES} bytes")
     joined = pieces.agg(F.sort_array(F.collect_list(F.struct("_split", "_place", "value"))).alias("lines"))
-    joined = joined.select("_part", joined.lines[0]["_split"], joined.lines[0]["_place"], F.array_join("lines.value", "\n"))
+    opening = joined.lines[0]
+    joined = joined.select("_part", opening["_split"], opening["_place"], F.array_join("lines.value", "\n"))
     single = counted.where(counted.record.isNull() & ~counted.value.isin("", "\r")).drop("record")
     return single.union(joined).withColumn("_place", F.row_number().over(in_split).cast("long"))

@@ -83,7 +83,8 @@ def read_csv_unchecked(
     cells = (f"get(fields, {place})" for place in range(len(types)))
     values = (f"nullif({cell}, '')" if as_text else typed_cell(cell, datatype) for cell, datatype in zip(cells, types))
     names = distinct_names(header.fields, taken=[number, *ORIGIN_COLUMNS])
-    typed = records.selectExpr(*ORIGIN_COLUMNS[:3], *(f"{value} AS {ident(name)}" for value, name in zip(values, names)))
+    columns = (f"{value} AS {ident(name)}" for value, name in zip(values, names))
+    typed = records.selectExpr("_part", "_split", "_place", *columns)
     table = number_in_file_order(typed, number, has_header=True)
     return table.drop(number) if has_ids else table, has_ids
 

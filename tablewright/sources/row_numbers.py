@@ -48,7 +48,8 @@ def number_in_file_order(records: DataFrame, name: str, has_header: bool) -> Dat
 def require_row_ids(table: DataFrame, row_id: str, location: str) -> None:
     """Raise an `InputError` unless the column holds a different integer in every row."""
     copies = table.groupBy(F.col(ident(row_id)).alias("id")).count()
-    faults = copies.where("id IS NULL OR count > 1") if isinstance(table.schema[row_id].dataType, IntegralType) else copies
+    is_integer = isinstance(table.schema[row_id].dataType, IntegralType)
+    faults = copies.where("id IS NULL OR count > 1") if is_integer else copies
     if fault := faults.first():
         problem = "missing" if fault.id is None else "repeated" if fault["count"] > 1 else "no integer"
         raise InputError(f"Every row of {location} needs its own integer {row_id}, but one is {problem}: {fault.id!r}.")

@@ -49,7 +49,7 @@ class StreamJob:
         return replace(self, settings={SHUFFLE_PARTITIONS: self.spark.sparkContext.defaultParallelism})
 
     def with_growing_state(self) -> StreamJob:
-        """The same job with its state on disk, in the session's shuffle partitions; a batch uploads only its changes."""
+        """The same job with its state on disk, in the session's shuffle partitions; batches upload only changes."""
         return replace(self, settings=_ROCKS_DB)
 
     def _start(self, **trigger: object) -> StreamingQuery:

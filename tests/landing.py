@@ -42,7 +42,8 @@ class Catalog:
     """The current records of the landed files' catalogs, and the stored vectors of column names."""
 
     def __init__(self, data_dir: str):
-        writes, names = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("landing_catalog", "name_embeddings"))
+        writes = pd.read_parquet(f"{data_dir}/landing_catalog.parquet")
+        names = pd.read_parquet(f"{data_dir}/name_embeddings.parquet")
         in_order = writes[writes.embedding.map(_is_usable)].sort_values(["written_at", "write_id"])
         self.records = in_order.drop_duplicates(["index_kind", "record_id"], keep="last")
         self._vectors = {row.column_name: row.embedding for row in names.itertuples() if _is_usable(row.embedding)}

@@ -117,7 +117,8 @@ def test_signal_in_the_rarer_of_many_levels_is_learned(spark, monkeypatch, broad
     random = np.random.default_rng(13)
     level = random.permutation(np.repeat(np.arange(400), np.where(np.arange(400) < 128, 45, 18)))
     target = (random.random(len(level)) < np.where(level < 128, 0.5, 0.05 + 0.9 * (level % 2))).astype(int)
-    table = from_pandas(spark, pd.DataFrame({"row_id": range(len(level)), "partner": level.astype(str), "target": target}))
+    rows = {"row_id": range(len(level)), "partner": level.astype(str), "target": target}
+    table = from_pandas(spark, pd.DataFrame(rows))
     classifier = fit_classifier(table.where("row_id % 4 > 0"), Roles.of(table), LINEAR_MODEL)
     holdout = classifier.score(table.where("row_id % 4 = 0")).toPandas()
     assert classifier.encoder.texts.counts == {"partner": 400} and brute_force.auc(holdout.target, holdout.p1) > 0.75

@@ -138,7 +138,7 @@ def test_a_request_is_saved_once(feed):
     ],
     ids=["requests", "catalog", "applications"],
 )
-def test_a_table_that_arrives_in_waves_gives_the_batch_result(spark, data_dir, tmp_path, name, make_job, arguments, sql):
+def test_a_table_arriving_in_waves_gives_the_batch_result(spark, data_dir, tmp_path, name, make_job, arguments, sql):
     table, expected = read_table(spark, data_dir, name), run_sql(sql, data_dir)
     for wave in range(2):
         table.where(f"monotonically_increasing_id() % 2 = {wave}").write.parquet(f"{tmp_path}/inbox", "append")
