@@ -37,6 +37,22 @@ def combine(hashes: Sequence[np.ndarray]) -> np.ndarray:
     return mix(total)
 
 
+def sliding(values: np.ndarray, width: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One value for each run of ``width`` values, by merging two overlapping runs of up to half that length."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = merge(values[:-step], values[step:]), covered + step
+    return values
+
+
+def minimizers(hashes: np.ndarray, width: int, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The place of the least of each ``wanted`` run of ``width`` hashes, by their top half and leftmost on a tie."""
+    placed = hashes & np.uint64(2**64 - 2**32)
+    placed |= np.arange(len(hashes), dtype=np.uint64)
+    places = sliding(placed, width, np.minimum)[wanted].astype(np.uint32)
+    return np.concatenate([places[:1], places[1:][places[1:] != places[:-1]]], dtype=np.int64)
+
+
 def bounds_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

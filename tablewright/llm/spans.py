@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tablewright.llm.documents import IDENTITY
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """One row per document with ``spans``: the maximal runs that its ``start`` to ``end`` rows cover, in order."""
+def merge_spans(spans: DataFrame, *notes: Column) -> DataFrame:
+    """One row per document with ``spans``: the maximal runs that its ``start`` to ``end`` rows cover, in order.
+
+    ``notes`` are aggregates of a run's rows that become further fields of it.
+    """
     in_order = Window.partitionBy(*IDENTITY).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= reached, 0).otherwise(1)
@@ -20,7 +23,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         spans.withColumn("opens", opens)
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy(*IDENTITY, "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end"), *notes).alias("span"))
     )
     return runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 

@@ -44,12 +44,25 @@ def similar_groups(sets: dict, percent: int = 80) -> dict:
     return smallest_reachable(sets, [(a, b) for a, b in pairs if linked(sets[a], sets[b])])
 
 
-def without_repeated_paragraphs(texts: dict[int, str | None], min_words: int = 20) -> dict[int, str | None]:
-    lines = {doc: re.findall(r"[^\n]*\n|[^\n]+", text or "") for doc, text in texts.items()}
-    long = {(doc, n): line for doc in lines for n, line in enumerate(lines[doc]) if len(line.split()) >= min_words}
+def repeated_paragraphs(texts: dict[int, str], min_words: int = 20) -> list[tuple[int, int, int]]:
+    """The document, first byte and end of each line that is not the earliest of its group."""
+    lines = ((doc, line) for doc, text in texts.items() for line in re.finditer(rb"[^\n]*\n|[^\n]+", text.encode()))
+    long = {(doc, *line.span()): line[0].decode() for doc, line in lines if len(line[0].split()) >= min_words}
     first = similar_groups({place: shingle_set(line, 5) for place, line in long.items()})
-    kept = {doc: [line for n, line in enumerate(lines[doc]) if first.get((doc, n), (doc, n)) == (doc, n)] for doc in lines}
-    return {doc: texts[doc] and "".join(kept[doc]) for doc in texts}
+    return [place for place in first if first[place] != place]
+
+
+def repeated_runs(texts: dict[int, str], length: int) -> list[tuple[int, int, int]]:
+    """The document, first byte and end, with one more byte, of each run of so many words that occurred before."""
+    seen, repeats = set(), []
+    for doc in sorted(texts):
+        words = list(re.finditer(rb"(\S+)\s?", texts[doc].encode().lower()))
+        spelled = tuple(word[1] for word in words)
+        for start in range(len(words) - length + 1):
+            if (run := spelled[start : start + length]) in seen:
+                repeats.append((doc, words[start].start(), words[start + length - 1].end()))
+            seen.add(run)
+    return repeats
 
 
 def repeated_spans(texts: dict[int, str | None], width: int) -> dict[int, tuple[list[tuple[int, int]], bytes]]:

@@ -1,17 +1,37 @@
 """Removal of repeated paragraphs."""
 
+import numpy as np
 import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.paragraph_dedup import Bands, remove_repeated_paragraphs
 from tablewright.roles import InputError
-from tests.llm.brute_force import without_repeated_paragraphs
+from tests.llm.brute_force import repeated_paragraphs, repeated_runs
 from tests.llm.corpus import assert_passed_through, documents, edited, prose, stored_texts
 
 
-def test_the_stored_documents_equal_brute_force(spark, data_dir):
-    texts, rows = stored_texts(data_dir), queries.repeated_paragraphs(spark, data_dir).collect()
-    assert {row.doc_id: row.text for row in rows} == without_repeated_paragraphs(texts) != texts
+def covered(texts, spans):
+    marks = {doc: np.zeros(len(text.encode()), bool) for doc, text in texts.items()}
+    for doc, start, end in spans:
+        marks[doc][start:end] = True
+    return marks
+
+
+def test_the_stored_documents_lose_all_repeated_paragraphs_and_passages_and_nothing_else(spark, data_dir):
+    texts, rows = stored_texts(data_dir), remove_repeated_paragraphs(queries.read_documents(spark, data_dir)).collect()
+    removed = covered(texts, [(row.doc_id, span.start, span.end) for row in rows for span in row.removed])
+    lines, runs = covered(texts, repeated_paragraphs(texts)), covered(texts, repeated_runs(texts, 25))
+    for doc, text, _ in rows:
+        assert (lines[doc] <= removed[doc]).all() and (removed[doc] <= lines[doc] | runs[doc]).all()
+        assert text.encode() == np.frombuffer(texts[doc].encode(), np.uint8)[~removed[doc]].tobytes()
+    passages = repeated_runs(texts, 50)
+    assert all(removed[doc][start:end].mean() > 0.3 for doc, start, end in passages)
+    assert any(not lines[doc][start:end].any() for doc, start, end in passages)
+
+
+def test_the_report_accounts_for_every_byte(spark, tiny_data_dir):
+    texts, rows = stored_texts(tiny_data_dir), queries.repeated_paragraphs(spark, tiny_data_dir).collect()
+    assert len(rows) == len(texts) and any(row.n_removed for row in rows)
     assert all(row.removed_bytes == len(texts[row.doc_id].encode()) - len(row.text.encode()) for row in rows)
     assert all(source <= row.doc_id for row in rows for source in row.source_doc_ids)
 
@@ -27,7 +47,7 @@ def test_edited_chained_and_odd_copies_go_and_the_earliest_stays(spark):
     near, farther = edited(shared, 10), edited(shared, 10, 40)
     cases = [
         (2, f"Hello there\n{shared}\n{own}\n{own}", f"Hello there\n{shared}\n{own}\n", [2]),
-        (3, f"Hello there\n{farther}\nBye", "Hello there\nBye", [2]),
+        (3, f"Hello there\n{farther}\nSee you", "Hello there\nSee you", [2]),
         (4, near, "", [2]),
         (None, f"{shared}\n\nBye", "\nBye", [2]),
         *[(5, long, long, [])] * 2,
