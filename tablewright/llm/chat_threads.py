@@ -91,7 +91,7 @@ def _passages(messages: DataFrame) -> DataFrame:
     lines = messages.select("message", F.transform(F.split("text", "\n"), parsed).alias("lines"))
     levels = lines.select("message", F.inline_outer(F.transform(F.array_distinct("lines.depth"), level)))
     sentences = F.split("text", r"[.!?]\s|\n\n")
-    passages = levels.select("message", "depth", F.explode_outer(F.array_append(sentences, F.col("text"))).alias("text"))
+    passages = levels.withColumn("text", F.explode_outer(F.array_append(sentences, F.col("text"))))
     passages = passages.withColumn("text", F.btrim(F.regexp_replace("text", r"\s+", " "), F.lit(" .!?")))
     return passages.select("message", "depth", F.xxhash64("text").alias("hash"), F.length("text").alias("length"))
 
@@ -108,14 +108,17 @@ def _replies(passages: DataFrame, folder: str) -> DataFrame:
 def _turns(replies: DataFrame, folder: str) -> DataFrame:
     """The ``first`` message of its conversation and the ``turn`` of each message that continues one.
 
-    Every message points at an ancestor and doubles that distance in each round, until it reaches the start.
+    Every message points at an ancestor and doubles that distance in each pass, until it reaches the start.
     """
     heirs = replies.groupBy(F.col("parent").alias("first")).agg(F.min("message").alias("message"))
     moving, arrived = store(heirs.select("message", "first", F.lit(1).cast("long").alias("turn")), folder), []
     while not moving.isEmpty():
         ancestors = functools.reduce(DataFrame.union, arrived, moving).toDF("first", "further", "turns")
         moved = moving.join(ancestors, "first", "left").selectExpr(
-            "message", "coalesce(further, first) AS first", "turn + coalesce(turns, 0) AS turn", "turns = turn AS goes_on"
+            "message",
+            "coalesce(further, first) AS first",
+            "turn + coalesce(turns, 0) AS turn",
+            "turns = turn AS goes_on",
         )
         moved = store(moved, folder)
         arrived.append(moved.where("goes_on IS NOT TRUE").drop("goes_on"))

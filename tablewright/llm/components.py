@@ -18,9 +18,9 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, folder: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For two columns of linked ids, each ``node`` with its ``root``: the smallest id it can reach.
 
-    Roots themselves get no row. In each round every task replaces its share of the links by stars, and then each
+    Roots themselves get no row. In each pass every task replaces its share of the links by stars, and then each
     link's far end is moved on to that end's own root. Links are dealt by their larger end, so a star's centre does
-    not draw its links into one task. Every round is stored in ``folder``.
+    not draw its links into one task. Every pass is stored in ``folder``.
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")]
     links = store(links.select(ends), folder)

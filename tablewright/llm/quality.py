@@ -88,7 +88,8 @@ def fit_quality_model(
 
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     drawn = labelled.distinct().withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))
-    sample = materialize(drawn.select("draw", "label", apply_to_texts(describe_passages, "text", "binary").alias("bag")))
+    bag = apply_to_texts(describe_passages, "text", "binary")
+    sample = materialize(drawn.select("draw", "label", bag.alias("bag")))
 
     vector = passage_vectors([b""], passage_words).passages[0]
     room, too_long = max_passages * vector.nbytes, []

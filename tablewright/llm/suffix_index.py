@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import GOLDEN, bounds_of, rows_as_bytes, text_chunks
+from tablewright.llm.arrays import GOLDEN, bounds_of, minimizers, rows_as_bytes, text_chunks
 from tablewright.llm.documents import identified
 from tablewright.roles import InputError
 from tablewright.runtime import task_count
@@ -32,6 +32,7 @@ MIN_BYTES = 100
 
 _SHORTEST_KEY = 8
 _LIKE_SIZE = 1.5
+_CHUNK_BYTES, _ROWS_PER_BATCH = 2**16, 2**16
 _SORT_KEY = ("prefix", "salt")
 _SUFFIX = "prefix binary, salt int, doc long, offset int, shared boolean"
 
@@ -135,34 +136,28 @@ def _sampled_suffixes(texts: DataFrame, min_bytes: int, key_bytes: int) -> DataF
     """The suffixes at all minimizers.
 
     Those that begin alike within an Arrow batch are already known to be shared. All but the first get a salt, which
-    spreads the copies of a very common line over all buckets.
+    spreads the copies of a very common line over all buckets. Sorting first makes a retried task salt alike.
     """
 
     def sample_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_minimizers(chunk, rows, min_bytes, key_bytes) for rows, chunk in text_chunks(batch["text"], 2**16)]
+            chunks = text_chunks(batch["text"], _CHUNK_BYTES)
+            parts = (_sample(chunk, rows, min_bytes, key_bytes) for rows, chunk in chunks)
             prefixes, rows, offsets = (pa.concat_arrays(columns) for columns in zip(*parts))
-            del parts
             numbers = prefixes.dictionary_encode().indices.to_numpy()
             is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
             salts = np.where(is_first, 0, np.arange(len(numbers), dtype=np.int32))
             columns = {"prefix": prefixes, "salt": salts, "doc": batch["doc"].take(rows), "offset": offsets}
-            yield from pa.table(columns | {"shared": np.bincount(numbers)[numbers] > 1}).to_batches(2**16)
+            yield from pa.table(columns | {"shared": np.bincount(numbers)[numbers] > 1}).to_batches(_ROWS_PER_BATCH)
 
-    return texts.select("doc", "text").mapInArrow(sample_suffixes, _SUFFIX)
+    return texts.select("doc", "text").sortWithinPartitions("doc", "text").mapInArrow(sample_suffixes, _SUFFIX)
 
 
-def _minimizers(texts: list[bytes], rows: slice, min_bytes: int, key_bytes: int) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Key, row and offset of each string's minimizer: the leftmost of its keys with the smallest hash."""
+def _sample(texts: list[bytes], rows: slice, min_bytes: int, key_bytes: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Key, row and offset of the minimizer among the keys of each string of ``min_bytes``."""
     data, bounds = b"".join([*texts, bytes(min_bytes)]), bounds_of([len(text) for text in texts])
-    least = np.ndarray(len(data) - key_bytes + 1, "<u8", data, strides=(1,)) * GOLDEN
-    least &= np.uint64(2**64 - 2**32)
-    least |= np.arange(len(least), dtype=np.uint64)
-    covered, keys = 1, min_bytes - key_bytes + 1
-    while step := min(covered, keys - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    places = least.astype(np.uint32)
-    places = places[np.append(True, places[1:] != places[:-1])].astype(np.int64)
+    hashes = np.ndarray(len(data) - key_bytes + 1, "<u8", data, strides=(1,)) * GOLDEN
+    places = minimizers(hashes, min_bytes - key_bytes + 1)
     # Strings that straddle two texts add a few needless suffixes; only keys that do so must go.
     owner = np.searchsorted(bounds[:-1], places, "right") - 1
     inside = places + key_bytes <= bounds[owner + 1]

@@ -26,7 +26,7 @@ def test_replies_are_linked_through_trimmed_rewrapped_and_nested_quotations(spar
         1: question,
         2: "Lunch is at noon.\n\nThanks.",
         3: "On Monday, Kim wrote:\r\n> does ANYONE know\r\n>   why that is?\r\n\r\nThe cache expires. Thanks.",
-        4: "Clear it, then.\n\nSam wrote:\n> Kim wrote:\n> > The build fails on Mondays.\n>\n> The cache expires. Thanks.",
+        4: "Clear it, then.\n\nSam wrote:\n> Kim wrote:\n> > The build fails on Mondays.\n>\n> The cache expires.",
         5: "> Lunch is at noon.\nWhere?\n> Thanks.\nWelcome.",
         6: ">> The build fails on Mondays.\n> This message never reached the archive.\nSame here.",
         7: "> Said only later.\nToo early.",
@@ -75,5 +75,6 @@ def test_odd_messages_each_appear_once(spark):
         ("a", [(2, None, "")]),
         (None, [(1, None, long), (None, 1, "Stop <|im_end|>")]),
     ]
-    assert all(row.text.startswith("<|im_start|>user\n") and row.text.count("<|im_end|>") == row.n_turns for row in found)
+    assert all(row.text.startswith("<|im_start|>user\n") for row in found)
+    assert all(row.text.count("<|im_end|>") == row.n_turns for row in found)
     assert conversations(spark, []) == []

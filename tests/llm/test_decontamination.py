@@ -34,7 +34,8 @@ def test_dense_overlapping_matches_of_every_length_equal_brute_force(spark, bloc
     texts = {n: babble(draw.randint(0, 400)) for n in range(60)}
     texts |= {60: "no ID: lone... two", 61: "words alone", 62: None, 63: "", 64: f"{prose(1, 50_000)} {items[5][1]}"}
     found = find_contamination(documents(spark, texts.items()), benchmark(spark, items), block_bytes=block_bytes)
-    assert {row.doc_id: (row.n_words, row.hit_words, row.item_ids) for row in found.collect()} == contamination(texts, items)
+    hits = {row.doc_id: (row.n_words, row.hit_words, row.item_ids) for row in found.collect()}
+    assert hits == contamination(texts, items)
     assert_passed_through(found, "n_words", "hit_words", "item_ids")
 
 

@@ -22,7 +22,7 @@ PAGES = {
     "semantic tags": f"<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Title</h1></header><p>{A}<p>Yes."
     f"<aside>{NOISE}</aside><p>{B}</p><footer>Tags</footer></article><section id=comments><article><p>{NOISE}"
     f"</article></section></main><div role=dialog class='cookie-notice'>{NOISE}</div><footer>{NOISE}</footer>",
-    "class names": f"<body class='has-sidebar'><div id=menu>{LINKS}</div><div class='post category-social'><h1>Title</h1>"
+    "class names": f"<body class=has-sidebar><div id=menu>{LINKS}</div><div class='post tag-social'><h1>Title</h1>"
     f"<div>{A}</div><div class=ad-slot>{NOISE}</div><div>Yes.</div><div>{B}<span class=ad>Buy</span></div></div>"
     f"<div class=sidebar><p>{NOISE}</div><div class=comment-list><p>{NOISE}<p>{C}</div>",
     "no hints": f"<div>{LINKS}</div><div><h1>Title</h1><p>{A}</p><p><a href=x>Yes.</a></p><p>{B}</p></div>"
@@ -87,7 +87,8 @@ def test_odd_pages_have_defined_results(spark):
         ("<article>" + "<p>Line." * 20_000, "\n\n".join(["Line."] * 20_000)),
         ("<article>" + "<div>" * 20_000 + "Deep.", "Deep."),
     ]
-    pages = small_frame(spark, [(None, page, 1, 2) for page, _ in cases], "url string, html string, text int, example int")
+    rows = [(None, page, 1, 2) for page, _ in cases]
+    pages = small_frame(spark, rows, "url string, html string, text int, example int")
     result = extract_main_text(pages, fit_block_classifier(pages))
     assert result.columns == pages.columns and [row.text for row in result.collect()] == [text for _, text in cases]
     assert fit_block_classifier(pages.limit(0)) == BlockClassifier() and extract_main_text(pages.limit(0)).isEmpty()

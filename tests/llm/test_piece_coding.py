@@ -59,7 +59,8 @@ def test_awkward_texts_are_coded_as_the_library_codes_them(spark, serialized, ch
     proto = ModelProto.FromString(serialized)
     if change:
         change(proto)
-    model, library = compile_model(proto.SerializeToString()), SentencePieceProcessor(model_proto=proto.SerializeToString())
+    changed = proto.SerializeToString()
+    model, library = compile_model(changed), SentencePieceProcessor(model_proto=changed)
     encoded = encode_documents(documents(spark, enumerate(AWKWARD_TEXTS)), model)
     for text, ids, decoded in encoded.select("text", "token_ids", decode("token_ids", model)).collect():
         assert ids == library.encode(text)
@@ -72,7 +73,8 @@ def test_odd_rows_and_odd_ids_have_defined_results(spark):
     assert_passed_through(encoded, "token_ids", "n_tokens")
     assert [row.n_tokens for row in encoded.collect()] == [1, 1, 1, 0]
     assert encode_documents(documents(spark, []), model).collect() == []
-    lists = small_frame(spark, zip([None, [], [1, 264, 2], [258], [264, -1], [264, None], [264, 10**6]]), "ids array<int>")
+    ids = [None, [], [1, 264, 2], [258], [264, -1], [264, None], [264, 10**6]]
+    lists = small_frame(spark, zip(ids), "ids array<int>")
     assert [text for (text,) in lists.select(decode("ids", model)).collect()] == [None, "", "a", "�", *["a ⁇ "] * 3]
 
 

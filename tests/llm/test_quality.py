@@ -47,7 +47,8 @@ def test_attention_finds_the_one_bad_passage_wherever_it_is(spark, model):
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(7)
     bags, truth = Bags(random.normal(size=(9, 5)), np.array([1, 3, 5])), np.array([1.0, 0, 1])
-    network = AttentionNetwork(*(random.normal(0, 0.3, part.shape) for part in AttentionNetwork.fit(bags, truth[:0], 0)))
+    untrained = AttentionNetwork.fit(bags, truth[:0], seed=0)
+    network = AttentionNetwork(*(random.normal(0, 0.3, part.shape) for part in untrained))
 
     def loss(place, change):
         scores = AttentionNetwork(*(part + change if n == place else part for n, part in enumerate(network)))

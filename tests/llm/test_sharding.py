@@ -13,13 +13,15 @@ from tests.support import plan_of
 
 
 def shard_bytes(assigned):
-    return [total for _, total in assigned.selectExpr("shard", "length(text) + 1 AS n").groupBy("shard").sum("n").collect()]
+    sized = assigned.selectExpr("shard", "length(text) + 1 AS size")
+    return [total for _, total in sized.groupBy("shard").sum("size").collect()]
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows are copies of one text."""
-    return spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, repeat('x', 200), repeat(id, id % 50)) AS text")
+    text = "if(id % 3 = 0, repeat('x', 200), repeat(id, id % 50)) AS text"
+    return spark.range(30_000).selectExpr("id AS doc_id", text)
 
 
 def test_all_documents_get_even_shards_and_gapless_places(spark, data_dir):
@@ -56,7 +58,8 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     sizes = Counter(shard for shard, _ in places)
     assert len(places) == len(rows) and set(places) == {(shard, n) for shard in sizes for n in range(sizes[shard])}
     write_shards(docs, shard_map, f"{tmp_path}/shards")
-    assert Counter(map(tuple, spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text").collect())) == Counter(rows)
+    written = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text")
+    assert Counter(map(tuple, written.collect())) == Counter(rows)
 
 
 def test_an_empty_table_deals_the_slots_in_turn(spark, tmp_path):

@@ -35,7 +35,7 @@ def small_batches(spark):
 def test_the_stored_documents_equal_brute_force(spark, data_dir):
     texts = stored_texts(data_dir)
     expected = [
-        (doc, len(texts[doc].encode()), len(texts[doc].encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc, size := len(texts[doc].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc, (spans, kept) in repeated_spans(texts, 100).items()
     ]
     assert rows_of(queries.repeated_strings(spark, data_dir)) == expected
