@@ -3,10 +3,14 @@
 Records are grouped around centres learned from a sample, and a lookup is compared only with the clusters
 of its nearest centres. How many of them it takes to find most true matches depends on the data, so that
 number is measured on a few lookups first.
+
+Only so many centres can be broadcast. In a larger catalog each cluster is therefore divided again, around
+sampled records. These second-level centres stay a table, and their number grows with the catalog.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,12 +33,15 @@ from tablewright.runtime import materialize, together
 _SAMPLE_PER_CLUSTER = 64
 _CLUSTERING_STEPS = 6
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
     """A search visits just enough clusters to reach ``recall`` on about ``trial_lookups`` sampled lookups.
 
-    Clusters aim at ``cluster_records`` records; as their centres are broadcast, ``max_clusters`` bounds them.
+    Clusters aim at ``cluster_records`` records; beyond ``max_clusters`` of them there are two levels, each tuned
+    to that recall.
     """
 
     recall: float = 0.97
@@ -50,24 +57,54 @@ def nearest_anywhere(
     spark, records = records.sparkSession, materialize(records)
     record_rows, lookup_rows = together(spark, records.count, lookups.count)
     clusters = min(math.ceil(record_rows / clustering.cluster_records), clustering.max_clusters)
+    is_trial = uniform("lookup_id", "trials") * lookup_rows < clustering.trial_lookups
     if clusters < 2 or not lookup_rows:
         clustered, route = records.withColumn("cluster", F.lit(0)), F.lit([0])
     else:
         sample = records.where(uniform("record_id", "centres") < clusters * _SAMPLE_PER_CLUSTER / record_rows)
         centres = spark.sparkContext.broadcast(_fit_centres(sample, clusters))
         clustered = materialize(records.withColumn("cluster", _home_cluster(centres)))
-        trials = lookups.where(uniform("lookup_id", "trials") < clustering.trial_lookups / lookup_rows)
         sizes, visits = together(
             spark,
             lambda: dict(clustered.groupBy("cluster").count().collect()),
-            lambda: _visits_needed(trials, clustered, centres.value, k, clustering.recall),
+            lambda: _visits_needed(lookups.where(is_trial), clustered, centres.value, k, clustering.recall),
         )
+        log.info("Each lookup visits %d of %d clusters", visits, clusters)
         route = _clusters_to_visit(centres, np.array([sizes.get(place, 0) for place in range(clusters)]), visits, k)
     routes = materialize(lookups.select("lookup_id", "embedding", route.alias("clusters")))
     routed = routes.withColumn("cluster", F.explode("clusters"))
+    if record_rows > 2 * clustering.max_clusters * clustering.cluster_records:
+        return _search_subclusters(routed, is_trial, clustered, k, clustering).drop("cluster")
     return nearest_by_key(routed, clustered, ["cluster"], k).drop("cluster")
 
 
+def _search_subclusters(
+    routed: DataFrame, is_trial: Column, clustered: DataFrame, k: int, clustering: Clustering
+) -> DataFrame:
+    """Within the clusters that a lookup visits, search only the records around its nearest leaders.
+
+    The number of leaders is doubled until the trial lookups find enough of what the whole clusters would give them.
+    """
+    points = clustered.select("record_id", "embedding", "cluster")
+    is_drawn = uniform("record_id", "leaders") * clustering.cluster_records < 1
+    one_each = top_per_group(points, ["cluster"], ["record_id"], 1).where(~is_drawn).drop("rank")
+    leaders = materialize(points.where(is_drawn).union(one_each))
+    homes = nearest_by_key(points.withColumnRenamed("record_id", "lookup_id"), leaders, ["cluster"], 1)
+    led = materialize(clustered.join(homes.selectExpr("lookup_id AS record_id", "record_id AS leader"), "record_id"))
+
+    def search(probes: DataFrame, visits: int) -> DataFrame:
+        chosen = nearest_by_key(probes, leaders, ["cluster"], visits).selectExpr("lookup_id", "record_id AS leader")
+        vectors = probes.where("cluster = clusters[0]").select("lookup_id", "embedding")
+        return nearest_by_key(materialize(chosen).join(vectors, "lookup_id"), led, ["leader"], k).drop("leader")
+
+    trials, visits, pair = routed.where(is_trial), 2 * k, ["lookup_id", "record_id"]
+    wanted = materialize(nearest_by_key(trials, points, ["cluster"], k).select(pair))
+    while wanted.join(search(trials, visits), pair).count() < clustering.recall * wanted.count():
+        visits *= 2
+    log.info("Each lookup visits %d second-level clusters", visits)
+    return search(routed, visits)
+
+
 def _fit_centres(sample: DataFrame, clusters: int) -> np.ndarray:
     """The directions of the k-means centres of the sample's directions."""
     vectors = sample.select(array_to_vector(sample.embedding).alias("vector"))

@@ -80,7 +80,8 @@ def test_a_running_stream_merges_its_table_and_leaves_the_session_as_it_was(spar
     rows = arrivals(spark, f"{tmp_path}/inbox", "key int, n long", files_per_batch=1)
     table = KeyedTable(spark, f"{tmp_path}/table", ["key"], summed=["n"], merge_after=2)
     for runs, progress in enumerate(("first", "started afresh"), start=1):
-        query = replace(upsert_into(rows, table, f"{tmp_path}/{progress}"), state_partitions=2).start("0 seconds")
+        job = upsert_into(rows, table, f"{tmp_path}/{progress}")
+        query = replace(job, settings={"spark.sql.shuffle.partitions": 2}).start("0 seconds")
         query.processAllAvailable()
         query.stop()
         assert rows_of(table.read()) == [(0, 6 * runs)]

@@ -65,6 +65,15 @@ def test_approximate_search_adapts_to_data_without_clusters(spark, vectors, size
     assert_nearly_exact(found, lookups, records, min(size, 5))
 
 
+def test_a_catalog_with_too_many_clusters_to_broadcast_gets_a_second_level(spark, vectors, caplog):
+    lookups, records = vectors
+    with caplog.at_level("INFO", "tablewright"):
+        two_levels = Clustering(cluster_records=4, max_clusters=3)
+        found = nearest_anywhere(from_pandas(spark, lookups), from_pandas(spark, records), 5, two_levels)
+    assert "second-level" in caplog.text
+    assert_nearly_exact(found, lookups, records, 5)
+
+
 def test_an_empty_side_finds_nothing(spark, vectors):
     lookups, records = (from_pandas(spark, side) for side in vectors)
     assert nearest_anywhere(lookups, records.limit(0), 5).count() == 0
