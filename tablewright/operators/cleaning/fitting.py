@@ -98,7 +98,9 @@ def clean_columns(
 
     ``likely_keys`` are features that are cleaned as identifiers if they repeat, and are never one-hot encoded.
     """
-    return Cleaning(_decide(take_turns(spread(table), kinds, row_id, rules, likely_keys), rules, likely_keys))
+    dealt = spread(table)
+    turns = take_turns(dealt, kinds, row_id, rules, likely_keys, is_small=dealt is not table)
+    return Cleaning(_decide(turns, rules, likely_keys))
 
 
 def cleaning_plan(

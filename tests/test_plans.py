@@ -5,8 +5,7 @@ import re
 import pytest
 
 from tablewright.operators import joins
-from tablewright.operators.cleaning import turns
-from tablewright.operators.cleaning.fitting import clean_table
+from tablewright.operators.cleaning import fitting, turns
 from tablewright.queries import balancing, catalog, cleaning, metrics, modelling, profiling
 from tablewright.sources.lender import labelled_applications
 from tests.support import plan_of
@@ -61,7 +60,8 @@ def test_nothing_is_cross_joined_or_sent_to_a_single_partition(spark, tiny_data_
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["source", "copy"])
 def test_cleaning_statistics_read_only_their_columns(spark, tiny_data_dir, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(turns, "BROADCAST_BYTES", broadcast_bytes)
-    taken = clean_table(*labelled_applications(spark, tiny_data_dir)).turns
+    monkeypatch.setattr(fitting, "spread", lambda large_table: large_table)
+    taken = fitting.clean_table(*labelled_applications(spark, tiny_data_dir)).turns
     plan = plan_of(taken.marked.selectExpr(taken.at_turn("amt_income", "amt_income")))
     assert "amt_income" in columns_read(plan) and not {"officer_note", "amt_legacy_fee"} & columns_read(plan)
     assert ("application_train" in plan) == bool(broadcast_bytes)
