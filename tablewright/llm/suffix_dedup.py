@@ -33,7 +33,6 @@ from tablewright.llm.arrays import (
 from tablewright.llm.documents import IDENTITY, identified, with_facts
 from tablewright.llm.spans import bytes_outside, merge_spans, text_outside
 from tablewright.llm.suffix_index import MIN_BYTES, SuffixIndex
-from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import materialize, scratch_folder, store, task_count
 
 BATCHES = 4
@@ -104,7 +103,8 @@ def _repeated_spans(docs: DataFrame, seeds: DataFrame, width: int, key_bytes: in
     suffixes, it passes on one copy of each window that may recur outside it, and these are compared afterwards.
     """
     reach = width - key_bytes
-    contexts = store(_contexts(identified(docs).join(broadcast_if_small(seeds), "doc"), width, reach), folder)
+    # The seeds are a fixed share of the corpus, so they are never worth measuring for a broadcast.
+    contexts = store(_contexts(identified(docs).join(seeds, "doc"), width, reach), folder)
     ordered = contexts.repartitionByRange("suffix", "doc", "offset").sortWithinPartitions("suffix")
 
     def compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
