@@ -103,6 +103,8 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[sli
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     for rows in slices(pc.binary_length(texts).to_numpy(), limit):
         yield rows, texts[rows].to_pylist()
+    # Workers outlive their tasks, and Arrow would otherwise keep their largest batch's memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def apply_to_texts(

@@ -18,11 +18,12 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import GOLDEN, bounds_of, minimizers, rows_as_bytes, text_chunks
+from tablewright.llm.arrays import GOLDEN, bounds_of, minimizers, rows_as_bytes, slices, text_chunks
 from tablewright.llm.documents import identified
 from tablewright.roles import InputError
 from tablewright.runtime import task_count
@@ -32,7 +33,7 @@ MIN_BYTES = 100
 
 _SHORTEST_KEY = 8
 _LIKE_SIZE = 1.5
-_CHUNK_BYTES, _ROWS_PER_BATCH = 2**16, 2**16
+_CHUNK_BYTES, _SALTED_BYTES = 2**16, 2**22
 _SORT_KEY = ("prefix", "salt")
 _SUFFIX = "prefix binary, salt int, doc long, offset int, shared boolean"
 
@@ -135,24 +136,28 @@ def _merge_scan(new: DataFrame, level: DataFrame) -> DataFrame:
 def _sampled_suffixes(texts: DataFrame, min_bytes: int, key_bytes: int) -> DataFrame:
     """The suffixes at all minimizers.
 
-    Those that begin alike within an Arrow batch are already known to be shared. All but the first get a salt, which
-    spreads the copies of a very common line over all buckets. Sorting first makes a retried task salt alike.
+    Those that begin alike within a few megabytes of text are already known to be shared. All but the first get a
+    salt, which spreads the copies of a very common line over all buckets. Sorting makes a retried task salt alike.
     """
 
     def sample_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = text_chunks(batch["text"], _CHUNK_BYTES)
-            parts = (_sample(chunk, rows, min_bytes, key_bytes) for rows, chunk in chunks)
-            prefixes, rows, offsets = (pa.concat_arrays(columns) for columns in zip(*parts))
-            numbers = prefixes.dictionary_encode().indices.to_numpy()
-            is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-            salts = np.where(is_first, 0, np.arange(len(numbers), dtype=np.int32))
-            columns = {"prefix": prefixes, "salt": salts, "doc": batch["doc"].take(rows), "offset": offsets}
-            yield from pa.table(columns | {"shared": np.bincount(numbers)[numbers] > 1}).to_batches(_ROWS_PER_BATCH)
+            for rows in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _SALTED_BYTES):
+                yield _salted(batch[rows], min_bytes, key_bytes)
 
     return texts.select("doc", "text").sortWithinPartitions("doc", "text").mapInArrow(sample_suffixes, _SUFFIX)
 
 
+def _salted(texts: pa.RecordBatch, min_bytes: int, key_bytes: int) -> pa.RecordBatch:
+    parts = (_sample(chunk, rows, min_bytes, key_bytes) for rows, chunk in text_chunks(texts["text"], _CHUNK_BYTES))
+    prefixes, rows, offsets = (pa.concat_arrays(columns) for columns in zip(*parts))
+    numbers = prefixes.dictionary_encode().indices.to_numpy()
+    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    salts = np.where(is_first, 0, np.arange(len(numbers), dtype=np.int32))
+    columns = {"prefix": prefixes, "salt": salts, "doc": texts["doc"].take(rows), "offset": offsets}
+    return pa.record_batch(columns | {"shared": np.bincount(numbers)[numbers] > 1})
+
+
 def _sample(texts: list[bytes], rows: slice, min_bytes: int, key_bytes: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Key, row and offset of the minimizer among the keys of each string of ``min_bytes``."""
     data, bounds = b"".join([*texts, bytes(min_bytes)]), bounds_of([len(text) for text in texts])
