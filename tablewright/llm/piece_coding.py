@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import computed_once
-from tablewright.llm.arrays import apply_to_texts, bounds_of, byte_strings, joined_bytes, list_array, slices
+from tablewright.llm.arrays import bounds_of, byte_strings, joined_bytes, list_array, slices, text_chunks
 from tablewright.llm.piece_model import CODE_POINTS, SPACE_MARK, PieceModel, compile_model, pair_cells
 from tablewright.sources.files import read_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**20
 _LATTICE_CHARACTERS = 2**17
 _DECODED_IDS = 2**20
 _REMEMBERED_PAIRS = 1_048_573
@@ -36,54 +36,54 @@ def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     return compile_model(read_bytes(spark, path))
 
 
-def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``token_ids``, as `encode` gives them, and ``n_tokens`` to every row, without a shuffle."""
-    encoded = docs.withColumn("token_ids", computed_once(encode("text", model)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens`` to every row, without a shuffle.
 
+    There is no start or end mark, control pieces in a text are plain text, and a null or empty text has no ids.
+    With ``verify``, ``round_trip`` tells whether the ids decode to the text. Rows leave in small batches, since
+    their ids outweigh their text.
+    """
 
-def encode(text: Column | str, model: PieceModel) -> Column:
-    """A text's ids, with no start or end mark; a null or empty text has none. Control pieces in it are plain text."""
+    def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        composition = _Composition(model)
+        for batch in batches:
+            for rows, chunk in text_chunks(batch["row"].field("text"), _CHUNK_BYTES):
+                texts = [text.decode(errors="replace") for text in chunk]
+                ids = composition.encode(texts)
+                same = pc.equal(_decoded(ids, model), texts) if verify else pa.nulls(len(texts), pa.bool_())
+                yield pa.record_batch({"row": batch["row"][rows], "ids": ids, "same": same})
 
-    def encode_pieces(texts: list[bytes]) -> pa.Array:
-        normalised = [_normalised(text.decode(errors="replace"), model) for text in texts]
-        points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.int32)
-        text_bounds = bounds_of([len(text) for text in normalised])
-        # Every path passes between two characters that no piece joins, so each distinct stretch is solved once.
-        is_cut = np.ones(len(points) + 1, bool)
-        is_cut[1:-1] = ~model.joined[pair_cells(points[:-1], points[1:])]
-        is_cut[text_bounds] = True
-        if model.byte_ids is None:
-            is_cut[_within_unknown_runs(points, text_bounds, model)] = False
-        cuts = np.flatnonzero(is_cut)
-        stretches = byte_strings(points, points.itemsize * cuts).dictionary_encode()
-        ids = _Composition(model).encode(stretches.dictionary).take(stretches.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
-
-    return apply_to_texts(encode_pieces, text, "array<int>", _CHUNK_BYTES)
+    packed = docs.select(F.struct("*").alias("row"))
+    schema = packed.selectExpr("row", "CAST(NULL AS ARRAY<INT>) AS ids", "boolean(NULL) AS same").schema.toNullable()
+    row = F.col("row").withField("token_ids", F.col("ids")).withField("n_tokens", F.size("ids").cast("long"))
+    row = row.withField("round_trip", F.col("same")) if verify else row
+    return packed.mapInArrow(encode_pieces, schema).select(row.alias("row")).select("row.*")
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
     """The text of a list of ids; null for a null list.
 
     Control pieces give nothing, null ids and ids outside the vocabulary give the unknown piece, and bytes that are
-    no UTF-8 give U+FFFD. With byte fallback, decoding undoes `encode`, except that U+2581 comes back as a space.
+    no UTF-8 give U+FFFD. With byte fallback, decoding undoes encoding, except that U+2581 comes back as a space.
     """
-    surfaces, unknown = model.surfaces, model.unknown
-    opening = " " if model.adds_space or model.squeezes_spaces else ""
 
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
-        for rows in slices(counts, _DECODED_IDS):
-            ids = lists[rows].flatten().fill_null(unknown).to_numpy()
-            pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-            joined = pc.binary_join(list_array(pieces, bounds_of(counts[rows])), b"").to_pylist()
-            texts.append(pa.array([data.decode(errors="replace").removeprefix(opening) for data in joined], pa.string()))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
+        return pc.if_else(lists.is_valid(), _decoded(lists, model), None)
 
     return F.arrow_udf(decode_pieces, "string")(token_ids)
 
 
+def _decoded(lists: pa.Array, model: PieceModel) -> pa.Array:
+    counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+    opening = " " if model.adds_space or model.squeezes_spaces else ""
+    for rows in slices(counts, _DECODED_IDS):
+        ids = lists[rows].flatten().fill_null(model.unknown).to_numpy()
+        pieces = model.surfaces.take(np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown))
+        joined = pc.binary_join(list_array(pieces, bounds_of(counts[rows])), b"").to_pylist()
+        texts.append(pa.array([data.decode(errors="replace").removeprefix(opening) for data in joined], pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def _normalised(text: str, model: PieceModel) -> str:
     if model.squeezes_spaces:
         text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {SPACE_MARK}")
@@ -103,7 +103,24 @@ class _Composition:
         self._model = model
         self._known_pairs = np.full(_REMEMBERED_PAIRS, -1)
 
-    def encode(self, stretches: pa.Array) -> pa.ListArray:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        model = self._model
+        normalised = [_normalised(text, model) for text in texts]
+        points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.int32)
+        text_bounds = bounds_of([len(text) for text in normalised])
+        # Every path passes between two characters that no piece joins, so each distinct stretch is solved once.
+        is_cut = np.ones(len(points) + 1, bool)
+        is_cut[1:-1] = ~model.joined[pair_cells(points[:-1], points[1:])]
+        is_cut[text_bounds] = True
+        if model.byte_ids is None:
+            is_cut[_within_unknown_runs(points, text_bounds, model)] = False
+        cuts = np.flatnonzero(is_cut)
+        stretches = byte_strings(points, points.itemsize * cuts).dictionary_encode()
+        ids = self._solve(stretches.dictionary).take(stretches.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+
+    def _solve(self, stretches: pa.Array) -> pa.ListArray:
         """The ids of each stretch of UTF-32."""
         lengths = pc.binary_length(stretches).to_numpy() // 4
         parts = []

@@ -63,9 +63,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = piece_coding.load_model(spark)
-    encoded = piece_coding.encode_documents(read_documents(spark, data_dir), model)
-    round_trip = piece_coding.decode("token_ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
+    return piece_coding.encode_documents(read_documents(spark, data_dir), model, verify=True).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
