@@ -1,7 +1,8 @@
 """Conversations from mail or forum messages, linked by what they quote.
 
 Each level of quotation is cut into sentences, which survive trimming and rewrapping. Their hashes are joined to
-those of the messages' own words to find whom a message answers. It is all Spark SQL.
+those of the messages' own words to find whom a message answers. Texts are read twice, and quotations never
+enter a shuffle.
 """
 
 from __future__ import annotations
@@ -12,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import NO_ID
+from tablewright.llm.quotations import own_words, passages
 from tablewright.runtime import materialize, scratch_folder, store
 
 MAX_TURNS = 1_000
 
-_QUOTE_MARKS = r"^[ \t>]*>"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
-# A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?mdi)^.*(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:[ \t]*\n(?=\n?[ \t]*>)"
-
 
 def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """Turn ``channel``, ``message_id``, ``role`` and ``text`` rows into conversations without their quotations.
@@ -35,17 +32,16 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
     further part after every ``max_turns``. Equal rows count once, null channels form one channel, a null id comes
     last, a null role is ``user`` and a null text is empty. Other columns are ignored.
     """
-    role, text = F.coalesce("role", F.lit("user")), F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
     number = F.coalesce(F.col("message_id").cast("long"), F.lit(NO_ID))
     key = F.struct("channel", number.alias("number"), F.xxhash64("role", "text").alias("variant"))
-    keyed = messages.select(key.alias("message"), role.alias("role"), text.alias("text"))
-    keyed = keyed.withColumn("text", F.regexp_replace("text", _ATTRIBUTION, ""))
+    keyed = messages.select(key.alias("message"), F.coalesce("role", F.lit("user")).alias("role"), "text")
     with scratch_folder(messages.sparkSession, "conversations") as folder:
-        replies = store(_replies(store(_passages(keyed), folder), folder), folder)
+        hashed = store(keyed.select("message", passages("text").alias("passages")), folder)
+        replies = store(_replies(hashed, folder), folder)
         placed = materialize(replies.join(_turns(replies, folder), "message", "left"))
 
-    content = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit("\n"))
-    said = keyed.select("message", "role", content.alias("content")).distinct().join(placed, "message", "left")
+    said = keyed.select("message", "role", own_words("text").alias("content"))
+    said = said.dropDuplicates(["message"]).join(placed, "message", "left")
     said = said.withColumns({"first": F.coalesce("first", "message"), "turn": F.coalesce("turn", F.lit(0))})
     entry = F.struct(_id("message").alias("message_id"), _id("parent").alias("reply_to"), "role", "content")
     parts = said.groupBy("first", F.floor(F.col("turn") / max_turns).alias("part")).agg(
@@ -76,31 +72,12 @@ def _id(message: str) -> Column:
     return F.nullif(F.col(message)["number"], F.lit(NO_ID))
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``hash`` and ``length`` of each sentence, and of the whole, at each ``depth``; 0 is a message's own text."""
-
-    def parsed(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        depth = F.length(F.translate(marks, " \t", ""))
-        return F.struct(depth.alias("depth"), F.ltrim(line, F.lit(" \t>")).alias("body"))
-
-    def level(depth: Column) -> Column:
-        bodies = F.transform("lines", lambda line: F.when(line["depth"] == depth, line["body"]).otherwise(""))
-        return F.struct(depth.alias("depth"), F.lower(F.array_join(bodies, "\n")).alias("text"))
-
-    lines = messages.select("message", F.transform(F.split("text", "\n"), parsed).alias("lines"))
-    levels = lines.select("message", F.inline_outer(F.transform(F.array_distinct("lines.depth"), level)))
-    sentences = F.split("text", r"[.!?]\s|\n\n")
-    passages = levels.withColumn("text", F.explode_outer(F.array_append(sentences, F.col("text"))))
-    passages = passages.withColumn("text", F.btrim(F.regexp_replace("text", r"\s+", " "), F.lit(" .!?")))
-    return passages.select("message", "depth", F.xxhash64("text").alias("hash"), F.length("text").alias("length"))
-
-
-def _replies(passages: DataFrame, folder: str) -> DataFrame:
+def _replies(hashed: DataFrame, folder: str) -> DataFrame:
     """The ``parent`` of each ``message`` that has one. A passage has one author, so common ones cannot multiply."""
-    passages = passages.where("length > 0").withColumn("passage", F.struct("message.channel", "hash"))
-    authors = store(passages.where("depth = 0").groupBy("passage").agg(F.min("message").alias("parent")), folder)
-    quoted = passages.where("depth > 0").join(authors, "passage").where("parent < message")
+    found = hashed.select("message", F.inline("passages")).withColumn("passage", F.xxhash64("message.channel", "hash"))
+    authors = store(found.where("depth = 0").groupBy("passage").agg(F.min("message").alias("parent")), folder)
+    quoted = found.where("depth > 0").join(authors, "passage")
+    quoted = quoted.where("parent.channel <=> message.channel AND parent < message")
     votes = quoted.groupBy("message", "parent", "depth").agg(F.sum("length").alias("length"))
     return votes.groupBy("message").agg(F.expr("max(struct(-depth, length, parent)).parent AS parent"))
 

@@ -48,6 +48,12 @@ def test_replies_are_linked_through_trimmed_rewrapped_and_nested_quotations(spar
     )
 
 
+def test_only_a_line_that_introduces_a_quotation_is_an_attribution(spark):
+    texts = ["Die Tür klemmt.", "Am Montag schrieb Kim: \n\n> DIE TÜR KLEMMT.\nAs Sam wrote:\n  oil it.\nSteps:\n> ..."]
+    found = conversations(spark, [("haus", number, "user", text) for number, text in enumerate(texts)])
+    assert outline(found) == [("haus", [(0, None, texts[0]), (1, 0, "As Sam wrote:\n  oil it.\nSteps:")])]
+
+
 def test_a_long_exchange_is_kept_in_order_and_in_bounded_parts(spark):
     said = [prose(seed, 30) for seed in range(21)]
     quoted = ["", *(textwrap.indent(textwrap.fill(text, 50), "> ") for text in said)]
