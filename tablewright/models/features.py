@@ -43,7 +43,7 @@ class LevelWeights:
     counts: Mapping[str, int]
     width: int = 1
 
-    def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add an array with each feature's weights, which are null for a level that was never seen.
 
         The features with the fewest levels share one broadcast; each of the others is joined by itself.
@@ -56,12 +56,11 @@ class LevelWeights:
             own = self.table.where(F.col("feature").isin(features))
             return own.selectExpr("xxhash64(feature, level) AS _level", "weights AS _found")
 
-        salt = F.xxhash64(F.lit(0), *(ident(name) for name in rows.columns if name in (row_id, *names)))
-        joined, shared = rows.withColumn("_row", salt), lookup(few)
+        joined, shared = rows, lookup(few)
         for place, (name, size) in enumerate(zip(names, sizes)):
             keyed = joined.selectExpr("*", f"xxhash64({literal(name)}, {as_text(name)}) AS _level{place}")
             levels = (shared if name in few else lookup([name])).toDF(f"_level{place}", f"_found{place}")
-            joined = joins.lookup_join(keyed, levels, [f"_level{place}"], "_row", size)
+            joined = joins.lookup_join(keyed, levels, [f"_level{place}"], size)
         found = ", ".join(f"_found{names.index(name)}" for name in self.counts)
         weights = f"CAST(array({found}) AS ARRAY<ARRAY<DOUBLE>>) AS {_WEIGHTS}"
         return joined.selectExpr(*map(ident, rows.columns), weights)
@@ -71,7 +70,6 @@ class LevelWeights:
 class FeatureEncoder:
     """The fill and scale of each of the ``numbers``, and the weights of the ``texts``. An unseen level weighs 0."""
 
-    row_id: str
     numbers: Mapping[str, Sequence[float]]
     texts: LevelWeights
 
@@ -83,20 +81,20 @@ class FeatureEncoder:
     def encode(self, table: DataFrame) -> DataFrame:
         """Add `VALUES`, a row's encoded features as an array; a single zero if there are none."""
         require_columns(table, *self.features)
-        gathered = self.texts.attach(table, self.row_id).withColumn(_NUMBERS, _gathered(self.numbers))
+        gathered = self.texts.attach(table).withColumn(_NUMBERS, _gathered(self.numbers))
         return gathered.withColumn(VALUES, _encoded(self.numbers, self.texts.counts, "0")).drop(_NUMBERS, _WEIGHTS)
 
     def save(self, folder: str) -> None:
         """Store the encoder in a folder, its weights as Parquet."""
         write_parquet(self.texts.table, f"{folder}/levels")
-        settings = {"row_id": self.row_id, "numbers": self.numbers, "levels": self.texts.counts}
+        settings = {"numbers": self.numbers, "levels": self.texts.counts}
         write_json(self.texts.table.sparkSession, f"{folder}/encoder.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
         """Load what `save` stored."""
         saved, levels = read_json(spark, f"{folder}/encoder.json"), spark.read.parquet(exact_path(f"{folder}/levels"))
-        return cls(saved["row_id"], saved["numbers"], LevelWeights(levels, saved["levels"]))
+        return cls(saved["numbers"], LevelWeights(levels, saved["levels"]))
 
 
 class FoldStatistics:
@@ -113,12 +111,12 @@ class FoldStatistics:
     def encoder(self) -> FeatureEncoder:
         """The encoder for new rows, learned from all folds."""
         of_all_folds = self._texts.table.selectExpr("feature", "level", "slice(weights, -1, 1) AS weights")
-        return FeatureEncoder(self._roles.row_id, self._scaling(None), LevelWeights(of_all_folds, self._texts.counts))
+        return FeatureEncoder(self._scaling(None), LevelWeights(of_all_folds, self._texts.counts))
 
     def gathered(self) -> DataFrame:
         """Each example's row id, target and `FOLD`, and what `vector` needs."""
         row_id, target = ident(self._roles.row_id), ident(self._roles.target)
-        rows = self._texts.attach(self._rows, self._roles.row_id)
+        rows = self._texts.attach(self._rows)
         return rows.select(row_id, target, FOLD, _gathered(self._numbers).alias(_NUMBERS), _WEIGHTS)
 
     def vector(self, left_out: int | None) -> Column:

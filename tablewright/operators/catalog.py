@@ -110,7 +110,7 @@ def lookup_by_id(lookups: DataFrame, records: DataFrame) -> DataFrame:
     """Add each looked-up column's statistical ``record_id``, whether it was ``found``, and its ``typeofdata``."""
     types = records.where(f"index_kind = '{STATISTICAL}'").selectExpr("record_id", "true AS found", "typeofdata")
     keyed = lookups.withColumn("record_id", record_id(STATISTICAL))
-    return lookup_join(keyed, types, ["record_id"], "lookup_id").fillna({"found": False})
+    return lookup_join(keyed, types, ["record_id"]).fillna({"found": False})
 
 
 def _latest_entries(entries: DataFrame, kind: str) -> DataFrame:

@@ -65,7 +65,7 @@ def dedup_by_key(table: DataFrame, keys: Sequence[str], row_id: str = "row_id")
     """
     keyed = table.withColumn("_key", F.struct(*map(ident, keys)))
     counted = keyed.groupBy("_key").agg(F.min(ident(row_id)).alias("_first"), F.count("*").alias("_copies"))
-    marked = lookup_join(keyed, counted.where("_copies > 1").drop("_copies"), ["_key"], row_id)
+    marked = lookup_join(keyed, counted.where("_copies > 1").drop("_copies"), ["_key"])
     return marked.where(f"_first IS NULL OR _first = {ident(row_id)}").drop("_key", "_first")
 
 

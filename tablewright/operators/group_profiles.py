@@ -37,7 +37,7 @@ def profile_by_group(
     large, large_bytes = measured(sizes.where(f"_rows * {len(columns)} > {small_group_values}"))
     if not large_bytes:
         return _profile_small_groups(rows, columns, whisker).withColumnRenamed("_group", key)
-    sized = lookup_join(rows.withColumn("_content", F.xxhash64("*")), large, ["_group"], "_content", large_bytes)
+    sized = lookup_join(rows, large, ["_group"], large_bytes)
     return (
         _profile_small_groups(sized.where("_rows IS NULL"), columns, whisker)
         .unionByName(_profile_large_groups(sized.where("_rows IS NOT NULL"), columns, whisker))
@@ -84,7 +84,7 @@ def _profile_large_groups(rows: DataFrame, columns: Sequence[str], whisker: floa
         .selectExpr(*keys, *_quartiles("n_total", lambda rank: f"filter(steps, s -> s.n_upto > {rank})[0].value"))
     )
     return (
-        lookup_join(counts, quartiles, keys, "value")
+        lookup_join(counts, quartiles, keys)
         .groupBy(*keys, "q1", "q3")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

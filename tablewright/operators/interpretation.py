@@ -69,7 +69,7 @@ def interpret_requests(requests: DataFrame, reader: Reader, rules: RequestRules
     """
     texts = materialize(requests.select("request_id", plain_text().alias("text")).dropDuplicates(["request_id"]))
     answers = reader.read(texts.select("text").where("trim(text) != ''").distinct())
-    read = lookup_join(texts, answers, ["text"], "request_id")
+    read = lookup_join(texts, answers, ["text"])
 
     known = F.array_intersect(read.metrics, F.lit(list(KNOWN_METRICS)))
     answered, cued = F.when(F.array_size(known) > 0, known), rules.cued_metrics(read.text)

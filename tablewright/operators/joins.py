@@ -44,18 +44,20 @@ def measured(lookup: DataFrame) -> tuple[DataFrame, int]:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table and mark it for a broadcast join if it is small, else for a shuffled one."""
-    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return hinted_by_size(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, lookup_bytes: int | None = None
-) -> DataFrame:
+def hinted_by_size(table: DataFrame, size_bytes: int) -> DataFrame:
+    """As `broadcast_if_small`, for a table whose size is known."""
+    return table.hint("broadcast" if size_bytes <= BROADCAST_BYTES else "merge")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key.
 
     The lookup table is measured, unless the caller knows ``lookup_bytes``, and broadcast only if it is
     small. Otherwise the join is shuffled, and the rows of each frequent key are dealt out over several
-    tasks by ``row_key``, a column that tells them apart. A stream is bounded by its batch size instead.
+    tasks, even if they are equal in every column. A stream is bounded by its batch size instead.
     """
     if lookup_bytes is None:
         lookup, lookup_bytes = measured(lookup)
@@ -65,7 +67,8 @@ def lookup_join(
         return rows.join(lookup.hint("merge"), list(keys), "left")
 
     # Storing the rows computes them once, and lets the search for frequent keys read nothing but the keys.
-    rows, key_hash = store(rows), F.xxhash64(*map(ident, keys))
+    # It also fixes their numbers, so a retried task deals them out as the lost one did.
+    rows, key_hash = store(rows.withColumn("_dealt", F.monotonically_increasing_id())), F.xxhash64(*map(ident, keys))
     frequent = rows.groupBy(key_hash.alias("_key_hash")).count().orderBy(F.desc("count")).limit(HOT_KEYS)
     fair_share = max(rows.count() / task_count(rows.sparkSession) / 4, 1)
     fan_out = materialize(frequent.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_salts")))
@@ -75,6 +78,6 @@ def lookup_join(
         return sized.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, one_of(salts, ident(row_key), "salt"))
+    dealt = salted(rows, one_of(salts, "_dealt", "salt")).drop("_dealt")
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

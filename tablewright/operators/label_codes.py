@@ -53,7 +53,7 @@ class LabelCodes:
         found = {name: ColumnCodes(start, size, inline.get(name)) for name, start, _, size in extents}
         return cls(levels, {name: found.get(name, ColumnCodes(0, 0, [])) for name in columns})
 
-    def apply(self, table: DataFrame, row_id: str = "row_id") -> DataFrame:
+    def apply(self, table: DataFrame) -> DataFrame:
         """Replace the text columns by their codes; a level that `fit` did not see gets null."""
         coded, codes = table, {}
         for number, (name, column) in enumerate(self.columns.items()):
@@ -65,7 +65,7 @@ class LabelCodes:
                 "value AS _level", f"place - {column.start} AS {codes[name]}"
             )
             keyed = coded.withColumn("_level", F.expr(_level(name)))
-            coded = lookup_join(keyed, lookup, ["_level"], row_id, column.size_bytes)
+            coded = lookup_join(keyed, lookup, ["_level"], column.size_bytes)
         return rewrite(coded, codes).selectExpr(*map(ident, table.columns))
 
     def save(self, folder: str) -> None:
@@ -81,9 +81,9 @@ class LabelCodes:
         return cls(spark.read.parquet(exact_path(f"{folder}/levels")), columns)
 
 
-def label_encode(table: DataFrame, columns: Sequence[str], row_id: str = "row_id") -> DataFrame:
+def label_encode(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the values of text columns by codes that depend on neither row order nor frequency."""
-    return LabelCodes.fit(table, columns).apply(table, row_id)
+    return LabelCodes.fit(table, columns).apply(table)
 
 
 def _level(name: str) -> str:

@@ -119,7 +119,7 @@ class ScoreCurves:
         scored, bins = scores.where(IS_SCORED).select(*keys, "label", "p1"), 2**bin_bits
         shares = F.expr(f"array({', '.join(f'{place / (bins - 2)}D' for place in range(bins - 1))})")
         cuts = scored.where("label = 1").groupBy(*keys).agg(F.percentile_approx("p1", shares, 8 * bins).alias("cuts"))
-        located = lookup_join(scored, cuts, keys, "p1").withColumn("place", F.lit(-1))
+        located = lookup_join(scored, cuts, keys).withColumn("place", F.lit(-1))
         for bit in reversed(range(bin_bits)):
             located = located.withColumn("place", F.expr(f"place + if(get(cuts, place + {2**bit}) <= p1, {2**bit}, 0)"))
         by_bin = located.groupBy(*keys, "place", F.expr("get(cuts, place) = p1"))
@@ -269,7 +269,7 @@ def subgroup_metrics(tuning: DataFrame, holdout: DataFrame, attributes: Sequence
     groups = cells(holdout, subgroups, "STRING", model_id="model_id", label="label", p1="p1").withColumnsRenamed(
         {"feature": "attribute", "value": "subgroup"}
     )
-    decided = lookup_join(groups, thresholds.selectExpr("model_id", "threshold AS cut_off"), ["model_id"], "p1")
+    decided = lookup_join(groups, thresholds.selectExpr("model_id", "threshold AS cut_off"), ["model_id"])
     curves = ScoreCurves.exact(decided.where("cut_off IS NOT NULL"), ["model_id", "attribute", "subgroup", "cut_off"])
     return curves.at("cut_off").selectExpr(
         "model_id",

@@ -56,7 +56,7 @@ class Preparation:
     def apply(self, table: DataFrame) -> DataFrame:
         """Make every feature a double; other columns pass through."""
         numbers = {name: filled(as_number(name), self.fills.get(name)) for name in self.roles.features}
-        return rewrite(self.codes.apply(table, self.roles.row_id), numbers)
+        return rewrite(self.codes.apply(table), numbers)
 
     def save(self, folder: str) -> None:
         """Store the preparation in a folder."""

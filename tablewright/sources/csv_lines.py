@@ -25,7 +25,7 @@ def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     cells = f"transform(sequence(0, header_fields - 1), place -> {unless_marker('get(fields, place)')})"
     return (
-        lookup_join(lines.where("line_text != ''"), headers, ["file_name"], "line_id")
+        lookup_join(lines.where("line_text != ''"), headers, ["file_name"])
         .where("header_fields IS NOT NULL")
         .withColumn("fields", computed_once(F.expr(split_line("line_text"))))
         .selectExpr(

@@ -47,10 +47,19 @@ def test_top_rows_are_limited_before_the_shuffle(spark, skewed):
 def test_a_large_lookup_is_not_broadcast_and_hot_keys_are_spread(spark, skewed, monkeypatch, many_partitions):
     rows = from_pandas(spark, skewed)
     lookup = rows.where("key != 'k7'").groupBy("key").agg(F.max("id").alias("last"))
-    broadcast = lookup_join(rows, lookup, ["key"], "id")
+    broadcast = lookup_join(rows, lookup, ["key"])
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    salted = lookup_join(rows, lookup, ["key"], "id")
+    salted = lookup_join(rows, lookup, ["key"])
 
     assert "SortMergeJoin" in plan_of(salted) and "SortMergeJoin" not in plan_of(broadcast)
     assert rows_of(salted) == rows_of(broadcast) == rows_of(rows.join(lookup, "key", "left"))
     assert salted.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 0.3 * len(skewed)
+
+
+def test_rows_that_are_equal_in_every_column_are_spread_too(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(4000).selectExpr("if(id < 3000, 0, id) AS key", "0.5 AS p1")
+    joined = lookup_join(rows, spark.range(3500).selectExpr("id AS key", "id + 1 AS found"), ["key"])
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined.columns == ["key", "p1", "found"] and (len(found), found.found.count()) == (4000, 3500)
+    assert found.task.value_counts().max() < 1500
