@@ -1,0 +1,119 @@
+"""Word-for-word repeats that ignore paragraph breaks, such as a passage pasted into the middle of a line.
+
+A floating paragraph starts where the words themselves say: at the MinHash of each window. So two copies of a passage
+hold the same ones, wherever they stand. Those at the ends of a match then grow for as long as the copies agree.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.llm.arrays import bounds_of, combine, list_array, minimizers, owners, ranges, sliding, text_chunks
+from tablewright.llm.buckets import drop_lone_keys
+from tablewright.llm.documents import IDENTITY, identified
+from tablewright.llm.words import Words
+from tablewright.operators.joins import broadcast_if_small, lookup_join
+from tablewright.runtime import store
+
+
+def floating_copies(docs: DataFrame, length: int, folder: str) -> DataFrame:
+    """The ``start`` and ``end`` of runs of ``length`` words or more that repeat the earlier place ``leader``.
+
+    Every repeat of twice that length is found. The runs of a document may overlap.
+    """
+
+    def floating_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch["text"]):
+                holders, columns = _floating(Words(texts), length)
+                yield pa.record_batch(columns | {name: batch[name][rows].take(holders) for name in IDENTITY})
+
+    texts, schema = identified(docs), "key long, check long, start long, end long, doc long, text_hash long"
+    found = store(texts.mapInArrow(floating_paragraphs, schema), folder)
+    shared = store(drop_lone_keys(found.withColumnRenamed("doc", "node")), folder).withColumnRenamed("node", "doc")
+    shared = shared.withColumn("place", F.struct(*IDENTITY, "start"))
+    leaders = store(shared.groupBy("key", "check").agg(F.min("place").alias("leader")), folder)
+    copies = shared.join(leaders, ["key", "check"]).where("place != leader").drop("key", "check")
+
+    in_order = Window.partitionBy(*IDENTITY).orderBy("start")
+    enclosed = (F.lag("end").over(in_order) >= F.col("start")) & (F.lead("start").over(in_order) <= F.col("end"))
+    copies = store(copies.withColumn("enclosed", F.coalesce(enclosed, F.lit(False))), folder)
+    grown = _grown(copies.where("NOT enclosed"), texts, length, folder)
+    return grown.union(copies.where("enclosed").select(grown.columns))
+
+
+def _grown(copies: DataFrame, texts: DataFrame, length: int, folder: str) -> DataFrame:
+    """Each copy, widened by the words on either side that its leader has there too: fewer than ``length``."""
+    places = copies.select("place.*").union(copies.select("leader.*"))
+    wanted = store(places.groupBy(*IDENTITY).agg(F.collect_set("start").alias("starts")), folder)
+    around = _surroundings(texts.join(broadcast_if_small(wanted), list(IDENTITY)), length)
+    around = store(around.dropDuplicates([*IDENTITY, "start"]), folder)
+    theirs = around.select(F.struct(*IDENTITY, "start"), "before", "after").toDF("leader", "led_before", "led_after")
+    theirs = theirs.join(copies.select("leader").distinct().hint("merge"), "leader")
+    paired = lookup_join(copies, theirs, ["leader"]).join(around.hint("merge"), [*IDENTITY, "start"])
+
+    def reach(side: str, edges: str) -> Column:
+        same = F.zip_with(side, f"led_{side}", lambda mine, other: F.coalesce(mine == other, F.lit(False)))
+        return F.element_at(edges, F.array_position(F.array_append(same, False), False).cast("int"))
+
+    start, end = reach("before", "starts"), reach("after", "ends")
+    return paired.select(*IDENTITY, start.alias("start"), end.alias("end"), "leader")
+
+
+def _surroundings(wanted: DataFrame, length: int) -> DataFrame:
+    """The hashes of the words ``before`` and ``after`` each wanted paragraph, nearest first.
+
+    ``starts`` and ``ends`` say where the paragraph starts and ends with none, one, two or more of those words.
+    """
+
+    def read_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_chunks(batch["text"]):
+                words, lists = Words(texts), batch["starts"][rows]
+                holders, starts = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+                firsts = np.searchsorted(words.starts, words.text_starts[holders] + starts)
+                columns = {name: batch[name][rows].take(holders) for name in IDENTITY} | {"start": starts}
+                for side, edges, edge_of, origins, room, step in (
+                    ("before", "starts", _starts, firsts, firsts - words.bounds[holders], -1),
+                    ("after", "ends", _ends, firsts + length - 1, words.bounds[holders + 1] - firsts - length, 1),
+                ):
+                    counts = np.minimum(room + 1, length)
+                    away = ranges(0, counts)
+                    numbers = np.repeat(origins, counts) + step * away
+                    columns[side] = list_array(words.hashes(numbers[away > 0]).view(np.int64), bounds_of(counts - 1))
+                    columns[edges] = list_array(edge_of(words, numbers, np.repeat(holders, counts)), bounds_of(counts))
+                yield pa.record_batch(columns)
+
+    lists = ", ".join(f"{name} array<long>" for name in ("before", "starts", "after", "ends"))
+    return wanted.mapInArrow(read_surroundings, f"doc long, text_hash long, start long, {lists}")
+
+
+def _floating(words: Words, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Of every ``length`` consecutive runs of that many words, the one with the least hash, and its text."""
+    hashes = words.hashes()
+    keys = sliding(hashes, length, lambda left, right: combine([left, right]))
+    text_of = owners(words.counts)
+    firsts = minimizers(keys, length, wanted=text_of[: max(len(keys) - length + 1, 0)] == text_of[2 * length - 2 :])
+    texts = text_of[firsts]
+    return texts, {
+        "key": keys[firsts].view(np.int64),
+        "check": combine([hashes[firsts + place] for place in range(length)]).view(np.int64),
+        "start": _starts(words, firsts, texts),
+        "end": _ends(words, firsts + length - 1, texts),
+    }
+
+
+def _starts(words: Words, numbers: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return words.starts[numbers] - words.text_starts[texts]
+
+
+def _ends(words: Words, numbers: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where each word ends in its text, with the space after it if there is one."""
+    ends = words.starts[numbers] + words.lengths[numbers]
+    has_space = (np.frombuffer(words.raw, np.uint8)[ends] == ord(" ")) & (ends + 1 < words.text_starts[texts + 1])
+    return ends + has_space - words.text_starts[texts]

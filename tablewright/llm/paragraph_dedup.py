@@ -7,20 +7,18 @@ separators mark, there are floating ones, which start where the words themselves
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import combine, minimizers, owners, sliding, text_chunks
 from tablewright.llm.buckets import drop_lone_keys
-from tablewright.llm.documents import IDENTITY, NO_ID, identified, with_facts
+from tablewright.llm.documents import NO_ID, with_facts
+from tablewright.llm.floating_paragraphs import floating_copies
 from tablewright.llm.similarity import Cutter, Likeness, group_passages
 from tablewright.llm.spans import merge_spans, text_outside
-from tablewright.llm.words import HashSets, Words
+from tablewright.llm.words import HashSets
 from tablewright.roles import InputError
 from tablewright.runtime import materialize, scratch_folder, store
 
@@ -74,15 +72,15 @@ def remove_repeated_paragraphs(
     ``kept_in``. Paragraphs of fewer than ``min_words``, such as headings, do not count. A null text stays null.
 
     Floating paragraphs have ``floating_words``, ignore separators and must match word for word. They catch every
-    repeat of twice their length, and leave fewer than their length at either end of it. None turns them off.
+    repeat of twice their length, and cut it as far as it agrees with their earliest copy. None turns them off.
     """
     cut, bands = _paragraphs(separator.encode(), min_words), bands or Bands.tuned(likeness.percent)
     with scratch_folder(docs.sparkSession, "paragraphs") as folder:
-        paragraphs = group_passages(docs, cut, bands, likeness, folder)
+        copies = group_passages(docs, cut, bands, likeness, folder).where("place != leader")
         if floating_words:
-            paragraphs = paragraphs.unionByName(_group_floating(docs, floating_words, folder), allowMissingColumns=True)
+            copies = copies.unionByName(floating_copies(docs, floating_words, folder), allowMissingColumns=True)
         kept_in = F.nullif(F.min("leader.doc"), F.lit(NO_ID)).alias("kept_in")
-        removals = materialize(merge_spans(paragraphs.where("place != leader"), kept_in))
+        removals = materialize(merge_spans(copies, kept_in))
 
     def shortened(found: Column) -> dict[str, Column]:
         return {"text": text_outside(F.col("text"), found["spans"]), "removed": F.coalesce(found["spans"], F.array())}
@@ -101,37 +99,3 @@ def _paragraphs(separator: bytes, min_words: int) -> Cutter:
         ]
 
     return cut
-
-
-def _group_floating(docs: DataFrame, length: int, folder: str) -> DataFrame:
-    """The floating paragraphs that share their hash, with their ``place`` and ``leader`` as in `group_passages`."""
-
-    def floating_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                holders, columns = _floating(Words(texts), length)
-                yield pa.record_batch(columns | {name: batch[name][rows].take(holders) for name in IDENTITY})
-
-    schema = "key long, check long, start long, end long, doc long, text_hash long"
-    found = store(identified(docs).mapInArrow(floating_paragraphs, schema), folder)
-    shared = store(drop_lone_keys(found.withColumnRenamed("doc", "node")), folder).withColumnRenamed("node", "doc")
-    shared = shared.withColumn("place", F.struct(*IDENTITY, "start"))
-    leaders = store(shared.groupBy("key", "check").agg(F.min("place").alias("leader")), folder)
-    return shared.join(leaders, ["key", "check"])
-
-
-def _floating(words: Words, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Of every ``length`` consecutive runs of that many words, the one with the least hash, and its text."""
-    hashes = words.hashes()
-    keys = sliding(hashes, length, lambda left, right: combine([left, right]))
-    text_of = owners(words.counts)
-    firsts = minimizers(keys, length, wanted=text_of[: max(len(keys) - length + 1, 0)] == text_of[2 * length - 2 :])
-    texts, lasts = text_of[firsts], firsts + length - 1
-    ends, origins = words.starts[lasts] + words.lengths[lasts], words.text_starts[texts]
-    has_space = (np.frombuffer(words.raw, np.uint8)[ends] == ord(" ")) & (ends + 1 < words.text_starts[texts + 1])
-    return texts, {
-        "key": keys[firsts].view(np.int64),
-        "check": combine([hashes[firsts + place] for place in range(length)]).view(np.int64),
-        "start": words.starts[firsts] - origins,
-        "end": ends + has_space - origins,
-    }

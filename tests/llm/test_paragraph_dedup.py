@@ -5,6 +5,7 @@ import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.paragraph_dedup import Bands, remove_repeated_paragraphs
+from tablewright.operators import joins
 from tablewright.roles import InputError
 from tests.llm.brute_force import repeated_paragraphs, repeated_runs
 from tests.llm.corpus import assert_passed_through, documents, edited, prose, stored_texts
@@ -25,7 +26,10 @@ def test_the_stored_documents_lose_all_repeated_paragraphs_and_passages_and_noth
         assert (lines[doc] <= removed[doc]).all() and (removed[doc] <= lines[doc] | runs[doc]).all()
         assert text.encode() == np.frombuffer(texts[doc].encode(), np.uint8)[~removed[doc]].tobytes()
     passages = repeated_runs(texts, 50)
-    assert all(removed[doc][start:end].mean() > 0.3 for doc, start, end in passages)
+    # A few words may stay where a passage goes on in a later copy but not in the earliest.
+    assert all(removed[doc][start:end].mean() > 0.75 for doc, start, end in passages)
+    repeated = covered(texts, [(doc, start, end - 1) for doc, start, end in passages])
+    assert np.concatenate([removed[doc][repeated[doc]] for doc in texts]).mean() > 0.999
     assert any(not lines[doc][start:end].any() for doc, start, end in passages)
 
 
@@ -62,6 +66,17 @@ def test_edited_chained_and_odd_copies_go_and_the_earliest_stays(spark):
     assert sorted(found, key=repr) == sorted(((doc, *outcome) for doc, _, *outcome in cases), key=repr)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_passage_pasted_into_a_line_goes_from_its_first_word_to_its_last(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    passage = prose(1, 50)
+    sides = {n: (f"{prose(10 + n, 60)} left{n} " * (n % 4 > 0), f"right{n} {prose(50 + n, 60)}") for n in range(1, 9)}
+    rows = [(n, f"{left}{passage} {right}") for n, (left, right) in sides.items()]
+    result = remove_repeated_paragraphs(documents(spark, [*rows, rows[-1], (9, f"{prose(2, 60)} last {passage}")]))
+    rest = [(n, left + right) for n, (left, right) in sides.items() if n > 1]
+    assert sorted(row[:2] for row in result.collect()) == [rows[0], *rest, rest[-1], (9, f"{prose(2, 60)} last ")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "Too short"), (2, "Too short")]])
 def test_a_table_without_paragraphs_is_unchanged(spark, rows):
     assert sorted(row[:2] for row in remove_repeated_paragraphs(documents(spark, rows)).collect()) == rows
