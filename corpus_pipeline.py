@@ -14,7 +14,7 @@ from tablewright.llm.decontamination import drop_contaminated
 from tablewright.llm.near_dedup import drop_near_duplicates
 from tablewright.llm.piece_coding import encode_documents, load_model
 from tablewright.llm.quality import drop_low_quality
-from tablewright.llm.queries import train_quality_model
+from tablewright.llm.queries import train_quality_models
 from tablewright.llm.suffix_dedup import remove_repeats
 from tablewright.runtime import new_work_folder, spread
 from tablewright.sources.files import write_parquet
@@ -22,8 +22,9 @@ from tablewright.sources.lender import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality model, trained on the labelled documents of ``sf_dir``, rejects."""
-    return drop_low_quality(spread(docs), train_quality_model(spark, sf_dir))
+    """Drop the rows that the classifier, trained on the labelled documents of ``sf_dir``, finds poor or toxic."""
+    quality, toxicity = train_quality_models(spark, sf_dir)
+    return drop_low_quality(spread(docs), quality, veto=toxicity)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """A quality score for whole documents, by attention-based multiple-instance learning.
 
 A document is a bag of passages. Only documents are labelled; the model learns which passages to attend to.
-It reads nothing but the text.
+It reads nothing but the text. A well-written text can still be toxic, so a second model of the same kind, which
+sees the passages' cue words instead of their style, may veto a document.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import apply_to_texts, bounds_of, byte_strings, joined_bytes, list_array, owners, ranges
-from tablewright.llm.attention import AttentionNetwork, Bags
+from tablewright.llm.attention import AttentionNetwork, Bags, Pass
+from tablewright.llm.cues import cue_starts, find_cues
 from tablewright.llm.documents import with_fields
 from tablewright.llm.words import Words
 from tablewright.runtime import materialize
@@ -26,6 +28,7 @@ PASSAGE_WORDS = 64
 MAX_DOCUMENTS = 6_000
 MAX_PASSAGES = 100_000
 THRESHOLD = 0.3
+VETO_THRESHOLD = 0.5
 
 # Kinds of bytes that are counted apart. Control characters make up one more kind.
 _BYTE_KINDS = (
@@ -43,22 +46,29 @@ _WORD_LENGTHS, _WORD_BINS = 16, 128
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A trained network and the length of the passages that it reads."""
+    """A trained network, the length of the passages that it reads and, if it goes by words, their hashes."""
 
     network: AttentionNetwork
     passage_words: int
+    cues: tuple[int, ...] | None = None
+
+    def read(self, texts: list[bytes]) -> tuple[Bags, Pass]:
+        """The passages of these texts, and what the network makes of them."""
+        bags = encode_passages(texts, self.passage_words, self.cues)
+        return bags, self.network.forward(bags)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file."""
         weights = {name: values.tolist() for name, values in self.network._asdict().items()}
-        write_json(spark, path, {"passage_words": self.passage_words, "weights": weights})
+        write_json(spark, path, {"passage_words": self.passage_words, "cues": self.cues, "weights": weights})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> QualityModel:
         """Load what `save` stored."""
         saved = read_json(spark, path)
         weights = {name: np.array(values) for name, values in saved["weights"].items()}
-        return QualityModel(AttentionNetwork(**weights), saved["passage_words"])
+        cues = saved.get("cues")
+        return QualityModel(AttentionNetwork(**weights), saved["passage_words"], None if cues is None else tuple(cues))
 
 
 def fit_quality_model(
@@ -66,6 +76,7 @@ def fit_quality_model(
     labels: DataFrame,
     label: str = "quality",
     *,
+    by_cues: bool = False,
     passage_words: int = PASSAGE_WORDS,
     max_documents: int = MAX_DOCUMENTS,
     max_passages: int = MAX_PASSAGES,
@@ -76,6 +87,7 @@ def fit_quality_model(
     The sample is the first ``max_documents`` by a hash of the id, each whole, less any that would take it beyond
     ``max_passages``. Repeated rows count once. Null ids, other labels and ids with both labels are left out.
     Without examples of both labels, the model gives every text the smoothed share of ones: 0.5 if there are none.
+    With ``by_cues`` it goes by the words that mark label 1 in the sample; if there are none, all texts score alike.
     """
     votes = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
     agreed = votes.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
@@ -83,15 +95,19 @@ def fit_quality_model(
     chosen = materialize(present.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_documents))
 
     def describe_passages(texts: list[bytes]) -> pa.Array:
-        vectors, counts = passage_vectors(texts, passage_words)
+        vectors, counts = encode_passages(texts, passage_words, cues)
         return byte_strings(vectors.tobytes(), bounds_of(counts) * vectors[0].nbytes).cast(pa.binary())
 
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     drawn = labelled.distinct().withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed)))
+    cues = None
+    if by_cues:
+        drawn = materialize(drawn)
+        cues = find_cues(drawn)
     bag = apply_to_texts(describe_passages, "text", "binary")
     sample = materialize(drawn.select("draw", "label", bag.alias("bag")))
 
-    vector = passage_vectors([b""], passage_words).passages[0]
+    vector = encode_passages([b""], passage_words, cues).passages[0]
     room, too_long = max_passages * vector.nbytes, []
     for draw, size in sorted(sample.select("draw", F.length("bag")).collect()):
         if size <= room:
@@ -102,29 +118,55 @@ def fit_quality_model(
     bags = rows["bag"].combine_chunks()
     counts = pc.binary_length(bags).to_numpy() // vector.nbytes
     training = Bags(joined_bytes(bags).view(vector.dtype).reshape(-1, len(vector)), counts)
-    return QualityModel(AttentionNetwork.fit(training, rows["label"].to_numpy(), seed), passage_words)
+    return QualityModel(AttentionNetwork.fit(training, rows["label"].to_numpy(), seed), passage_words, cues)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, veto: QualityModel | None = None) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``attention``, the weight of each passage, without a shuffle.
 
     Every passage counts, however long the text. One without words is scored as a single empty passage.
+    A ``veto`` model adds its own score as ``veto_score``, in the same pass.
     """
 
     def score_texts(texts: list[bytes]) -> pa.Array:
-        bags = passage_vectors(texts, model.passage_words)
-        seen = model.network.forward(bags)
+        bags, seen = model.read(texts)
         # Rounding hides the last bits, which depend on a text's place in its matrix product.
         columns = {"score": seen.scores.round(9), "attention": list_array(seen.attention, bounds_of(bags.counts))}
+        if veto:
+            columns["veto_score"] = veto.read(texts)[1].scores.round(9)
         return pa.record_batch(columns).to_struct_array()
 
-    return with_fields(docs, apply_to_texts(score_texts, "text", "score double, attention array<double>"))
+    fields = "score double, attention array<double>" + (", veto_score double" if veto else "")
+    return with_fields(docs, apply_to_texts(score_texts, "text", fields))
+
+
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, veto: QualityModel | None = None
+) -> DataFrame:
+    """The rows that score ``threshold`` or more, less those whose ``veto`` label is likelier than not."""
+    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model, veto)
+    vetoed = F.col("veto_score") > VETO_THRESHOLD if veto else F.lit(False)
+    return scored.where((F.col("score") >= threshold) & ~vetoed).select("row.*")
+
 
+def encode_passages(texts: list[bytes], passage_words: int, cues: tuple[int, ...] | None) -> Bags:
+    """Describe each passage by its cue words, or without a list of those by its style."""
+    return passage_vectors(texts, passage_words) if cues is None else cue_vectors(texts, passage_words, cues)
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score ``threshold`` or more."""
-    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("score") >= threshold).select("row.*")
+
+def cue_vectors(texts: list[bytes], passage_words: int, cues: tuple[int, ...]) -> Bags:
+    """For each passage, whether it holds a cue word, and the logarithm of one more than their number.
+
+    A text's passages without a cue are all alike. The first stands for them all, so that they cannot outweigh one
+    telling passage by their number.
+    """
+    counts, _, byte_firsts = _cut(Words(texts), passage_words)
+    passage = np.searchsorted(byte_firsts, cue_starts(texts, cues), side="right") - 1
+    uses = np.bincount(passage, minlength=len(byte_firsts))
+    vectors = np.column_stack([uses > 0, np.log1p(uses)]).astype(np.float32)
+    text, kept, plain = owners(counts), uses > 0, np.flatnonzero(uses == 0)
+    kept[plain[np.unique(text[plain], return_index=True)[1]]] = True
+    return Bags(vectors[kept], np.bincount(text[kept]))
 
 
 def passage_vectors(texts: list[bytes], passage_words: int) -> Bags:
@@ -134,11 +176,8 @@ def passage_vectors(texts: list[bytes], passage_words: int) -> Bags:
     one before, and distinct words. Its last value is how full the passage is.
     """
     words = Words(texts)
-    counts = np.maximum(-(-words.counts // passage_words), 1)
-    text, place, total = owners(counts), ranges(0, counts), counts.sum()
-    firsts = words.bounds[text] + place * words.counts[text] // counts[text]
-    sizes = np.diff(firsts, append=words.bounds[-1])
-    byte_firsts = np.where(place == 0, words.text_starts[text], np.append(words.starts, 0)[firsts])
+    counts, firsts, byte_firsts = _cut(words, passage_words)
+    total, sizes = len(firsts), np.diff(firsts, append=words.bounds[-1])
     byte_sizes = np.diff(byte_firsts, append=words.text_starts[-1])
 
     def shares(values: np.ndarray, lengths: np.ndarray, bins: int) -> np.ndarray:
@@ -161,3 +200,11 @@ def passage_vectors(texts: list[bytes], passage_words: int) -> Bags:
         sizes / passage_words,
     ]
     return Bags(np.sqrt(np.column_stack(columns), dtype=np.float32), counts)
+
+
+def _cut(words: Words, passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of passages, and each passage's first word and first byte."""
+    counts = np.maximum(-(-words.counts // passage_words), 1)
+    text, place = owners(counts), ranges(0, counts)
+    firsts = words.bounds[text] + place * words.counts[text] // counts[text]
+    return counts, firsts, np.where(place == 0, words.text_starts[text], np.append(words.starts, 0)[firsts])

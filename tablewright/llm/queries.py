@@ -13,7 +13,7 @@ from tablewright.llm.paragraph_dedup import remove_repeated_paragraphs
 from tablewright.llm.similarity import Likeness
 from tablewright.llm.spans import bytes_covered
 from tablewright.llm.suffix_dedup import remove_repeats
-from tablewright.runtime import materialize, new_work_folder, spread
+from tablewright.runtime import checkpoint_folder, materialize, new_work_folder, spread, together
 from tablewright.sources.lender import read_table
 
 SHARDS = 16
@@ -29,10 +29,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def train_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """The quality model, learned from the labels that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+def train_quality_models(spark: SparkSession, data_dir: str) -> list[quality.QualityModel]:
+    """The models of the labels ``quality`` and ``toxic``, learned from the rows that are not held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~is_held_out())
+    checkpoint_folder(spark)
+    return together(
+        spark,
+        lambda: quality.fit_quality_model(docs, labels),
+        lambda: quality.fit_quality_model(docs, labels, "toxic", by_cues=True),
+    )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +90,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out from training."""
-    scored = quality.score_quality(read_documents(spark, data_dir), train_quality_model(spark, data_dir))
-    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    """Each document's scores and verdicts on quality and toxicity, and whether its labels were held out."""
+    return quality.score_quality(read_documents(spark, data_dir), *train_quality_models(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+        F.col("veto_score").alias("toxic_score"),
+        (F.col("veto_score") > quality.VETO_THRESHOLD).alias("vetoed"),
+    )
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

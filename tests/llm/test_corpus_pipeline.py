@@ -16,7 +16,8 @@ from tests.llm.corpus import assert_passed_through, documents, stored_texts
 
 def test_the_pipeline_equals_its_stages_done_by_brute_force(spark, data_dir):
     given = stored_texts(data_dir)
-    good = {row.doc_id: given[row.doc_id] for row in queries.quality_scores(spark, data_dir).collect() if row.predicted}
+    verdicts = queries.quality_scores(spark, data_dir).collect()
+    good = {row.doc_id: given[row.doc_id] for row in verdicts if row.predicted and not row.vetoed}
     first = brute_force.similar_groups({doc: brute_force.shingle_set(text, 5) for doc, text in good.items()})
     single = {doc: text for doc, text in good.items() if first[doc] == doc}
     cut = {doc: kept.decode(errors="ignore") for doc, (_, kept) in brute_force.repeated_spans(single, 100).items()}

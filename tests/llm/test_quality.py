@@ -37,6 +37,36 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, data_dir):
     assert (held.predicted == held.quality).mean() >= 0.95 and brute_force.auc(held.quality, held.score) >= 0.97
 
 
+def test_held_out_toxic_documents_are_rejected_and_no_others_are_vetoed(spark, large_data_dir):
+    scores = queries.quality_scores(spark, large_data_dir).where("held_out").toPandas()
+    held = scores.merge(pd.read_parquet(f"{large_data_dir}/labels.parquet"))
+    rejected, toxic = held.vetoed | (held.predicted == 0), held.toxic == 1
+    assert rejected[toxic].mean() >= 0.9 and held.vetoed[~toxic].mean() <= 0.005
+
+
+def test_one_insult_vetoes_a_text_but_the_other_words_of_a_copied_insult_do_not(spark, model, tmp_path):
+    # The insult "blockhead" and the texts around it are made up for the test.
+    rude = [f"{prose(n, 40)} blockhead {prose(n + 1000, 90)}" for n in range(20)]
+    rude += [f"marmalade blockhead {prose(77, 100)}"] * 20
+    texts = rude + [prose(n, 130) for n in range(100, 260)]
+    marks = labels(spark, [(n, int(n < len(rude))) for n in range(len(texts))])
+    fit_quality_model(documents(spark, enumerate(texts)), marks, by_cues=True).save(spark, f"{tmp_path}/veto.json")
+    veto = QualityModel.load(spark, f"{tmp_path}/veto.json")
+    long, harmless = f"{prose(5, 20_000)} (BLOCKHEAD!)", f"marmalade {prose(77, 127)}"
+    docs = documents(spark, [(1, long), (2, harmless), (2, harmless), (None, None), (3, "")])
+    assert len(veto.cues) == 1
+    assert [row.veto_score > 0.5 for row in score_quality(docs, model, veto).collect()] == [True] + [False] * 4
+    kept = drop_low_quality(docs, model, threshold=0, veto=veto)
+    assert kept.collect() == docs.collect()[1:]
+
+
+@pytest.mark.parametrize("given", [[], [(n, 0) for n in range(30)], [(n, int(n < 4)) for n in range(30)]])
+def test_without_telling_words_nothing_is_vetoed(spark, model, given):
+    docs = documents(spark, [(n, prose(n, 80)) for n in range(30)])
+    veto = fit_quality_model(docs, labels(spark, given), by_cues=True)
+    assert veto.cues == () and drop_low_quality(docs, model, threshold=0, veto=veto).count() == 30
+
+
 def test_attention_finds_the_one_bad_passage_wherever_it_is(spark, model):
     texts = [with_spam_at(500, None), with_spam_at(501, 0), with_spam_at(502, 11, passages=12)]
     clean, first, last = score_quality(documents(spark, enumerate(texts)), model).collect()
