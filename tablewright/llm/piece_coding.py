@@ -64,7 +64,7 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     """The text of a list of ids; null for a null list.
 
     Control pieces give nothing, null ids and ids outside the vocabulary give the unknown piece, and bytes that are
-    no UTF-8 give U+FFFD. With byte fallback, decoding undoes encoding, except that U+2581 comes back as a space.
+    no UTF-8 give U+FFFD. With byte fallback, decoding gives back the normalised text, with U+2581 as a space.
     """
 
     def decode_pieces(lists: pa.Array) -> pa.Array:
@@ -84,10 +84,13 @@ def _decoded(lists: pa.Array, model: PieceModel) -> pa.Array:
     return pa.concat_arrays(texts)
 
 
-def _normalised(text: str, model: PieceModel) -> str:
-    if model.squeezes_spaces:
-        text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {SPACE_MARK}")
-    return (f" {text}" if text and model.adds_space else text).replace(SPACE_MARK, " ")
+def _normalised(texts: list[str], model: PieceModel) -> Iterator[str]:
+    for given, text in zip(texts, model.character_map.rewrite(texts) if model.character_map else texts):
+        opening = " " if given and model.adds_space else ""
+        if model.squeezes_spaces:
+            yield (opening + re.sub(" +", " ", text).lstrip(" ")).replace(SPACE_MARK, " ").rstrip(" ")
+        else:
+            yield (opening + text).replace(SPACE_MARK, " ")
 
 
 def _within_unknown_runs(points: np.ndarray, text_bounds: np.ndarray, model: PieceModel) -> np.ndarray:
@@ -106,7 +109,7 @@ class _Composition:
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
         model = self._model
-        normalised = [_normalised(text, model) for text in texts]
+        normalised = list(_normalised(texts, model))
         points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.int32)
         text_bounds = bounds_of([len(text) for text in normalised])
         # Every path passes between two characters that no piece joins, so each distinct stretch is solved once.

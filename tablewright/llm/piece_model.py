@@ -12,6 +12,7 @@ import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tablewright.llm.arrays import bounds_of
+from tablewright.llm.character_map import CharacterMap
 from tablewright.roles import InputError
 
 SPACE_MARK = "▁"
@@ -69,11 +70,12 @@ class MergeOrder:
 class PieceModel:
     """A model as three machines in a row, and the text that each id decodes to.
 
-    The normaliser adds the leading space and may squeeze spaces. The lexicon is a trie over code points: ``arcs``
-    leads from state 0 to the states that ``emit`` a piece at its ``cost``, and ``joined`` marks the pairs of
-    characters that occur within some piece. The fallback spells other characters with ``byte_ids``, if there are any.
+    The normaliser may rewrite characters, squeeze spaces and add a leading one. The lexicon is a trie over code
+    points: ``arcs`` leads from state 0 to the states that ``emit`` a piece at its ``cost``, and ``joined`` marks the
+    pairs of characters that occur within some piece. The fallback spells other characters with ``byte_ids``, if any.
     """
 
+    character_map: CharacterMap | None
     adds_space: bool
     squeezes_spaces: bool
     arcs: Table
@@ -88,7 +90,7 @@ class PieceModel:
 
 
 def compile_model(serialized: bytes) -> PieceModel:
-    """Compile a BPE or unigram model. One that rewrites characters or has user-defined pieces is refused."""
+    """Compile a BPE or unigram model. One that has user-defined pieces or rules for decoding is refused."""
     model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     _require_supported(model)
     texts = [piece.piece.replace(SPACE_MARK, " ") for piece in model.pieces]
@@ -107,7 +109,9 @@ def compile_model(serialized: bytes) -> PieceModel:
     joined = np.zeros(_PAIR_CELLS, bool)
     joined[[pair_cells(*pair) for text in ids for pair in itertools.pairwise(map(ord, text))]] = True
     arcs, emits = _trie(ids)
+    rules = model.normalizer_spec.precompiled_charsmap
     return PieceModel(
+        character_map=CharacterMap.parse(rules) if rules else None,
         adds_space=model.normalizer_spec.add_dummy_prefix,
         squeezes_spaces=model.normalizer_spec.remove_extra_whitespaces,
         arcs=arcs,
@@ -128,7 +132,7 @@ def _require_supported(model: ModelProto) -> None:
     problems = {
         "is neither BPE nor unigram": model.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "has no pieces, or lacks one for a character that they hold": not normal or set("".join(normal)) - normal,
-        "rewrites characters": model.normalizer_spec.precompiled_charsmap or model.HasField("denormalizer_spec"),
+        "rewrites decoded text": model.denormalizer_spec.precompiled_charsmap,
         "marks the ends of words": model.trainer_spec.treat_whitespace_as_suffix,
         "has user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces),
     }

@@ -5,7 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tablewright.llm import queries
@@ -20,6 +20,7 @@ DRAW = random.Random(3)
 AWKWARD_TEXTS = [
     *("", " ", "  two  spaces ", " " * 37 + "x", "a\tb\r\n\0", "<s> </s> <unk> <0x41>", "-" * 500, "▁marked▁"),
     *("日本語のテキスト𝔘𝔘 😀", "Привет, мир! ½ é", "def f(x):\n    return x**2  # 12345", prose(1, 30_000)),
+    *("ﬁne Ｗｉｄｅ ㍿ ｶﾞ", "e\u0301 a\u0323\u0302 \u1112\u1161\u11ab", "e", "\u0301", "\x01", "\u3000 ¨\u200b\xa0"),
     *("".join(DRAW.choices("aeinrst  .-=é𝔘", k=60)) for _ in range(200)),
 ]
 
@@ -40,6 +41,17 @@ def squeezing_without_prefix(model):
     model.normalizer_spec.remove_extra_whitespaces, model.normalizer_spec.add_dummy_prefix = True, False
 
 
+def with_compatibility_forms(model):
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+
+
+def as_squeezing_unigram_with_compatibility_forms(model):
+    as_unigram(model)
+    with_compatibility_forms(model)
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
 def without_byte_fallback(model):
     model.trainer_spec.byte_fallback = False
     del model.pieces[3:259]
@@ -54,7 +66,17 @@ def test_every_document_gets_the_librarys_ids_and_decodes_to_itself(spark, data_
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)
 
 
-@pytest.mark.parametrize("change", [None, as_unigram, squeezing_without_prefix, without_byte_fallback])
+@pytest.mark.parametrize(
+    "change",
+    [
+        None,
+        as_unigram,
+        squeezing_without_prefix,
+        without_byte_fallback,
+        with_compatibility_forms,
+        as_squeezing_unigram_with_compatibility_forms,
+    ],
+)
 def test_awkward_texts_are_coded_as_the_library_codes_them(spark, serialized, change):
     proto = ModelProto.FromString(serialized)
     if change:
