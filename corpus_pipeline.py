@@ -20,21 +20,34 @@ from tablewright.runtime import new_work_folder, spread
 from tablewright.sources.files import write_parquet
 from tablewright.sources.lender import read_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """A stage's input, spread over the cores, in a session that sends it to Python a few megabytes at a time.
+
+    Each task holds its batch outside the heap and again in its worker, which at Spark's default of 64 MB crowds a
+    small executor. A size that the session already names is kept.
+    """
+    if docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return spread(docs)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier, trained on the labelled documents of ``sf_dir``, finds poor or toxic."""
     quality, toxicity = train_quality_models(spark, sf_dir)
-    return drop_low_quality(spread(docs), quality, veto=toxicity)
+    return drop_low_quality(_in_small_batches(docs), quality, veto=toxicity)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the earliest, of documents linked by 80 percent of their five-word shingles."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats 100 earlier bytes and recount ``n_chars``. A text that is cut down to white space goes."""
-    cut = remove_repeats(spread(docs).select("doc_id", "text", F.struct("*").alias("row")))
+    cut = remove_repeats(_in_small_batches(docs).select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -43,12 +56,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's SentencePiece ``token_ids`` and ``n_tokens``, replacing any columns of those names."""
-    return encode_documents(spread(docs), load_model(spark))
+    return encode_documents(_in_small_batches(docs), load_model(spark))
 
 
 STAGES = [

@@ -43,3 +43,14 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, tiny_data_dir, name,
     assert_passed_through(result, *(("token_ids", "n_tokens") if name == "sentencepiece_encoding" else ()))
     assert [row.text for row in result.collect() if row.doc_id == 1] == [text] * (1 if "near" in name else 2)
     assert stage(spark, docs.limit(0), tiny_data_dir).collect() == []
+
+
+def test_a_stage_bounds_arrow_batches_unless_the_session_names_a_size(spark, tiny_data_dir):
+    setting, docs = corpus_pipeline.ARROW_BATCH_SETTING, documents(spark, [])
+    spark.conf.set(setting, "1m")
+    corpus_pipeline.keep_uncontaminated(spark, docs, tiny_data_dir)
+    assert spark.conf.get(setting) == "1m"
+    spark.conf.unset(setting)
+    corpus_pipeline.keep_uncontaminated(spark, docs, tiny_data_dir)
+    assert spark.conf.get(setting) == str(corpus_pipeline.ARROW_BATCH_BYTES)
+    spark.conf.unset(setting)
