@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import NO_ID
 from tablewright.llm.quotations import own_words, passages
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import materialize, scratch_folder, store
 
 MAX_TURNS = 1_000
@@ -22,10 +23,12 @@ MAX_TURNS = 1_000
 def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """Turn ``channel``, ``message_id``, ``role`` and ``text`` rows into conversations without their quotations.
 
-    Ids rise with time within a channel, and quotations are looked up there. A sentence belongs to the first
-    message that says it. A message answers the earlier one that it quotes most at its outermost recognised level,
-    and of equals the latest. The first answer continues a conversation and any other starts a new one, so each
-    message appears exactly once; one that quotes nothing known starts a conversation too.
+    Ids rise with time within a channel, and quotations are looked up there. Each sentence of a message's outermost
+    recognised quotation, and the whole of it, points to its first author, its latest earlier one, and the latest
+    that itself quotes what is nested in the quotation. The message answers the one of these that says most of the
+    quotation. Among equals the nested quotations decide, then being quoted in full, then being the latest.
+    The first answer continues a conversation and any other starts a new one, so each message appears exactly once;
+    one that quotes nothing known starts a conversation too.
 
     A row has ``channel``, ``conversation_id`` (the first message), ``part``, ``n_turns``, ``messages`` (each with
     ``message_id``, ``reply_to``, ``role`` and ``content``) and ``text`` in ChatML. A conversation goes on in a
@@ -73,13 +76,104 @@ def _id(message: str) -> Column:
 
 
 def _replies(hashed: DataFrame, folder: str) -> DataFrame:
-    """The ``parent`` of each ``message`` that has one. A passage has one author, so common ones cannot multiply."""
+    """The ``parent`` of each ``message`` that has one. A quotation is never paired with all authors of a passage."""
     found = hashed.select("message", F.inline("passages")).withColumn("passage", F.xxhash64("message.channel", "hash"))
-    authors = store(found.where("depth = 0").groupBy("passage").agg(F.min("message").alias("parent")), folder)
-    quoted = found.where("depth > 0").join(authors, "passage")
-    quoted = quoted.where("parent.channel <=> message.channel AND parent < message")
-    votes = quoted.groupBy("message", "parent", "depth").agg(F.sum("length").alias("length"))
-    return votes.groupBy("message").agg(F.expr("max(struct(-depth, length, parent)).parent AS parent"))
+    said = found.where("depth = 0").select("passage", "message")
+    authors = said.groupBy("passage").agg(F.min("message").alias("origin"), (F.count("*") > 1).alias("repeated"))
+    authors = store(authors, folder)
+    quoting = store(_quotations(found.where("depth > 0").join(authors, "passage", "left")), folder)
+    trails = quoting.select("message", "trail")
+
+    copies = said.join(broadcast_if_small(authors.where("repeated").select("passage")), "passage", "semi")
+    offered = _in_context(copies.join(trails, "message", "left"), "trail")
+    asked = _in_context(quoting.select("message", "nested", F.explode("repeated").alias("passage")), "nested")
+    latest = _latest_authors(offered, asked).groupBy("message").agg(F.collect_set("parent").alias("latest"))
+    named = quoting.where("depth IS NOT NULL").join(latest, "message", "left")
+    candidates = F.array_union("origins", F.coalesce("latest", F.array())).alias("candidates")
+    named = store(named.select("message", "depth", "nested", candidates), folder)
+    certain = named.where("size(candidates) = 1").selectExpr("message", "candidates[0] AS parent")
+    return certain.union(_best_candidates(named.where("size(candidates) > 1"), hashed, trails))
+
+
+def _quotations(quoted: DataFrame) -> DataFrame:
+    """What each ``message`` quotes, from its quoted passages and their first authors.
+
+    ``trail`` names the text at each level by the message that first said most of it, so that trimming does not
+    change the name; an unknown text is named by a hash of its own. The outermost recognised level has a ``depth``,
+    first authors as ``origins``, the passages that are ``repeated`` by others, and the trail ``nested`` in it.
+    """
+    earlier = F.expr("origin.channel <=> message.channel AND origin < message")
+    quoted = quoted.withColumns({"origin": F.when(earlier, F.col("origin")), "repeated": earlier & F.col("repeated")})
+    votes = quoted.groupBy("message", "depth", "origin").agg(
+        F.sum("length").alias("length"),
+        F.max("passage").alias("hash"),
+        F.expr("collect_set(passage) FILTER (WHERE repeated) AS repeated"),
+    )
+    name = "max(struct(length, origin, xxhash64(origin) AS name)) FILTER (WHERE origin IS NOT NULL)"
+    by_level = votes.repartition("message").groupBy("message", "depth")
+    levels = by_level.agg(
+        F.coalesce(F.expr(name)["name"], F.max("hash")).alias("name"),
+        F.collect_list("origin").alias("origins"),
+        F.flatten(F.collect_list("repeated")).alias("repeated"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "name", "origins", "repeated")))
+    messages = levels.groupBy("message").agg(in_order.alias("levels"))
+    return messages.withColumn("known", F.expr("get(filter(levels, level -> size(level.origins) > 0), 0)")).selectExpr(
+        "message",
+        "levels.name AS trail",
+        "known.depth",
+        "known.origins",
+        "known.repeated",
+        "filter(levels, level -> level.depth > known.depth).name AS nested",
+    )
+
+
+def _in_context(found: DataFrame, trail: str) -> DataFrame:
+    """A ``key`` for each passage by itself, and one for it with each beginning of a trail."""
+    names = F.coalesce(trail, F.array())
+    reaching = found.withColumn("reach", F.explode(F.sequence(F.lit(0), F.size(names))))
+    return reaching.select(F.xxhash64("passage", F.slice(names, 1, F.col("reach"))).alias("key"), "message")
+
+
+def _latest_authors(offered: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each ``key`` that a ``message`` asks for, as ``parent`` the latest earlier message that offers it.
+
+    Both sides are cut into ranges of key and time, so a common key is shared among tasks. Each range only learns
+    the last author of the ranges before it.
+    """
+    events = offered.withColumn("author", F.col("message")).unionByName(asked, allowMissingColumns=True)
+    sliced = materialize(events.repartitionByRange("key", "message").withColumn("slice", F.spark_partition_id()))
+    earlier = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = sliced.groupBy("key", "slice").agg(F.max("author").alias("author"))
+    openings = lasts.withColumn("author", F.max("author").over(earlier)).where("author IS NOT NULL")
+    tasks = max(sliced.rdd.getNumPartitions(), sliced.sparkSession.sparkContext.defaultParallelism)
+    opened = sliced.unionByName(openings, allowMissingColumns=True).repartitionById(tasks, "slice")
+    # Nulls come first: the opening before all messages, and a message's question before its own offer.
+    in_order = Window.partitionBy("key", "slice").orderBy("message", "author")
+    answered = opened.withColumn("parent", F.max("author").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return answered.where("author IS NULL AND parent IS NOT NULL AND parent.channel <=> message.channel")
+
+
+def _best_candidates(named: DataFrame, hashed: DataFrame, trails: DataFrame) -> DataFrame:
+    """The ``parent`` among each ``message``'s ``candidates``, which are judged by all the passages that they say."""
+    own = hashed.selectExpr("message AS parent", "filter(passages, one -> one.depth = 0).hash AS own")
+    pairs = named.select("message", "depth", "nested", F.explode("candidates").alias("parent"))
+    pairs = pairs.join(materialize(own.join(trails.toDF("parent", "trail"), "parent", "left")), "parent")
+    pairs = pairs.join(hashed, "message").withColumn("quote", F.expr("filter(passages, one -> one.depth = depth)"))
+    pairs = pairs.withColumn("shared", F.array_intersect("quote.hash", "own"))
+    # The last passage of a level is the whole of it.
+    scored = pairs.selectExpr(
+        "message",
+        "parent",
+        """if(array_contains(shared, element_at(quote, -1).hash), 0L, aggregate(
+            quote, 0L, (total, one) -> total + if(array_contains(shared, one.hash), 0L, one.length)
+        )) AS unsaid""",
+        """array_position(
+            array_append(zip_with(nested, coalesce(trail, array()), (one, other) -> one <=> other), false), false
+        ) - 1 AS agreeing""",
+        "element_at(own, -1) = element_at(quote, -1).hash AS in_full",
+    )
+    return scored.groupBy("message").agg(F.expr("max(struct(-unsaid, agreeing, in_full, parent)).parent AS parent"))
 
 
 def _turns(replies: DataFrame, folder: str) -> DataFrame:

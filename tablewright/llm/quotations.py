@@ -33,7 +33,8 @@ def own_words(text: Column | str) -> Column:
 def passages(text: Column | str) -> Column:
     """The ``hash`` and ``length`` of each distinct sentence, and of the whole, at each ``depth``; 0 is unquoted.
 
-    Case, white space and the marks that end a sentence do not count, so a passage survives rewrapping.
+    Case, white space and the marks that end a sentence do not count, so a passage survives rewrapping. The whole
+    comes last. That of a lone sentence has length 0 and a hash of its own, to tell it from a part of a longer text.
     """
 
     def hash_passages(texts: list[bytes]) -> pa.Array:
@@ -69,3 +70,5 @@ def _passages(text: bytes) -> Iterator[tuple[int, int, int]]:
         sentences = [sentence for piece in pieces if (sentence := " ".join(piece.split()).strip(" .!?"))]
         for passage in dict.fromkeys([*sentences, " ".join(sentences)] if sentences else ()):
             yield depth, xxhash.xxh3_64_intdigest(passage.encode()), len(passage)
+        if len(sentences) == 1:
+            yield depth, xxhash.xxh3_64_intdigest(sentences[0].encode(), seed=1), 0

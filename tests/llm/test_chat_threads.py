@@ -20,6 +20,10 @@ def outline(rows):
     return sorted(listed, key=repr)
 
 
+def answer(text, *quoted):
+    return "\n".join([*(f"{'>' * depth} {line}" for depth, line in enumerate(quoted, 1)), text])
+
+
 def test_replies_are_linked_through_trimmed_rewrapped_and_nested_quotations(spark):
     question = "The build fails on Mondays. Does anyone know why that is?"
     texts = {
@@ -65,6 +69,40 @@ def test_a_long_exchange_is_kept_in_order_and_in_bounded_parts(spark):
     assert [one.content for row in parts for one in row.messages] == said
 
 
+def test_a_conversation_with_repeated_turns_stays_whole(spark, many_partitions):
+    said = [text for step in range(8) for text in (f"This is step {step}.", "Continue.")]
+    rows = [
+        (f"{levels} levels", n, "user", answer(text, *said[:n][::-1][:levels]))
+        for levels in (1, 2)
+        for n, text in enumerate(said)
+    ]
+    whole = [(n, n - 1 if n else None, text) for n, text in enumerate(said)]
+    assert outline(conversations(spark, rows)) == [("1 levels", whole), ("2 levels", whole)]
+
+
+def test_the_right_one_of_several_authors_is_the_parent(spark):
+    topics = ["Tea is ready.", "The bus is late. It rains.", "The lift is stuck."]
+    thanked = [*topics, *(answer("Thanks.", topic) for topic in topics)]
+    welcomed = [*thanked, *(answer("Welcome.", "Thanks.", topic) for topic in topics)]
+    cases = {
+        "nested": (thanked, ["Thanks.", topics[1]], 4),
+        "nested and trimmed": (thanked, ["Thanks.", "It rains."], 4),
+        "nested and not archived": (thanked[3:], ["Thanks.", topics[1]], 1),
+        "nested twice": (welcomed, ["Welcome.", "Thanks.", topics[1]], 7),
+        "latest": (thanked, ["Thanks."], 5),
+        "in full": (["Yes. Tea.", "Yes.", "Yes. Milk."], ["Yes."], 1),
+        "most": (["See you soon.", "Hi. No. See you soon.", "See you soon."], ["No. See you soon."], 1),
+    }
+    rows = [
+        (name, n, "user", text)
+        for name, (earlier, quoted, _) in cases.items()
+        for n, text in enumerate([*earlier, answer("Reply.", *quoted), answer(*quoted)])
+    ]
+    found = conversations(spark, rows)
+    parents = {row.channel: one.reply_to for row in found for one in row.messages if one.content == "Reply."}
+    assert parents == {name: parent for name, (_, _, parent) in cases.items()}
+
+
 def test_odd_messages_each_appear_once(spark):
     long = prose(1, 40_000)
     rows = [
