@@ -69,7 +69,10 @@ def remove_repeated_paragraphs(
 
     Every row stays. Its ``text`` loses the other paragraphs, each with the separator after it. ``removed`` lists the
     removed runs by ``start`` and ``end`` in the old text's UTF-8 bytes, and the earliest document that each is
-    ``kept_in``. Paragraphs of fewer than ``min_words``, such as headings, do not count. A null text stays null.
+    ``kept_in``. A null text stays null.
+
+    Consecutive parts of fewer than ``min_words``, such as wrapped lines, form one paragraph that ends at a blank or
+    a long part. If together they still have fewer, as a heading does, they do not count.
 
     Floating paragraphs have ``floating_words``, ignore separators and must match word for word. They catch every
     repeat of twice their length, and cut it as far as it agrees with their earliest copy. None turns them off.
@@ -92,10 +95,15 @@ def _paragraphs(separator: bytes, min_words: int) -> Cutter:
     def cut(text: bytes) -> list[tuple[int, int]]:
         parts = text.split(separator)
         starts = itertools.accumulate((len(part) + len(separator) for part in parts), initial=0)
-        return [
-            (start, min(end, len(text)))
-            for part, (start, end) in zip(parts, itertools.pairwise(starts))
-            if len(part.split(None, min_words)) >= min_words
-        ]
+        paragraphs, after_short = [], False
+        for part, (start, end) in zip(parts, itertools.pairwise(starts)):
+            words = len(part.split(None, min_words))
+            short = 0 < words < min_words
+            if short and after_short:
+                start, _, earlier_words = paragraphs.pop()
+                words += earlier_words
+            paragraphs.append((start, min(end, len(text)), words))
+            after_short = short
+        return [(start, end) for start, end, words in paragraphs if words >= min_words]
 
     return cut

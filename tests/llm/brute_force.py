@@ -45,8 +45,10 @@ def similar_groups(sets: dict, percent: int = 80) -> dict:
 
 
 def repeated_paragraphs(texts: dict[int, str], min_words: int = 20) -> list[tuple[int, int, int]]:
-    """The document, first byte and end of each line that is not the earliest of its group."""
-    lines = ((doc, line) for doc, text in texts.items() for line in re.finditer(rb"[^\n]*\n|[^\n]+", text.encode()))
+    """The document, first byte and end of each long line or run of short ones that is not the first of its group."""
+    short = rb"[^\S\n]*+(?:\S++[^\S\n]*+){1,%d}(?:\n|\Z)" % (min_words - 1)
+    paragraph = re.compile(rb"(?:%b)+|[^\n]*\n|[^\n]+" % short)
+    lines = ((doc, line) for doc, text in texts.items() for line in paragraph.finditer(text.encode()))
     long = {(doc, *line.span()): line[0].decode() for doc, line in lines if len(line[0].split()) >= min_words}
     first = similar_groups({place: shingle_set(line, 5) for place, line in long.items()})
     return [place for place in first if first[place] != place]

@@ -1,5 +1,7 @@
 """Removal of repeated paragraphs."""
 
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -66,6 +68,19 @@ def test_edited_chained_and_odd_copies_go_and_the_earliest_stays(spark):
     assert sorted(found, key=repr) == sorted(((doc, *outcome) for doc, _, *outcome in cases), key=repr)
 
 
+def test_a_passage_wrapped_in_short_lines_is_one_paragraph(spark):
+    passage, brief, own = prose(1, 60), prose(2, 24), prose(3, 30)
+    first = f"Heading\n{passage}\n{textwrap.fill(brief, 50)}"
+    cases = [
+        (1, first, first),
+        (2, f"Heading\n\n{textwrap.fill(edited(passage, 30), 70)}\n\nBye", "Heading\n\n\nBye"),
+        (3, f"{own}\n{textwrap.fill(brief, 30)}", f"{own}\n"),
+        *[(doc, "Too short\neven together", "Too short\neven together") for doc in (4, 5)],
+    ]
+    result = remove_repeated_paragraphs(documents(spark, [case[:2] for case in cases]))
+    assert sorted(row[:2] for row in result.collect()) == [(doc, rest) for doc, _, rest in cases]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_a_passage_pasted_into_a_line_goes_from_its_first_word_to_its_last(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
