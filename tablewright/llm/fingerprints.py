@@ -13,19 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import apply_to_texts, list_array
+from tablewright.llm.arrays import apply_to_texts, bounds_of, list_array
 from tablewright.llm.words import Words
 from tablewright.roles import InputError
 
 SHINGLE_WORDS = 5
 SCALE = 8
 
+_DIGEST_BIT = np.uint64(2**63)
+
 
 def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The sorted hashes of about one in ``scale`` of a text's distinct shingles.
 
-    Case (A to Z) and white space do not count. A null or blank text has an empty sketch, and so may one with
-    few more shingles than ``scale``.
+    Case (A to Z) and white space do not count. Only a null or blank text has an empty sketch. A text with no hash
+    in the kept range, as short ones often are, gets one digest of all its shingles instead. A digest is negative,
+    which puts it outside that range, so it matches only the digest of an equal text.
     """
     if min(shingle_words, scale) < 1:
         raise InputError("The shingle width and the scale must be at least 1.")
@@ -34,7 +37,10 @@ def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int =
     def scaled_sketches(texts: list[bytes]) -> pa.Array:
         shingles = Words(texts).shingles(shingle_words)
         kept = shingles.where(shingles.hashes <= highest)
-        return list_array(kept.hashes.view(np.int64), kept.bounds)
+        missed = (kept.sizes == 0) & (shingles.sizes > 0)
+        digests = np.diff(np.insert(np.cumsum(shingles.hashes), 0, 0)[shingles.bounds]) | _DIGEST_BIT
+        hashes = np.insert(kept.hashes, kept.bounds[:-1][missed], digests[missed])
+        return list_array(hashes.view(np.int64), bounds_of(kept.sizes + missed))
 
     return apply_to_texts(scaled_sketches, text, "array<bigint>")
 
@@ -54,19 +60,39 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that occur in another, from their sketches.
 
-    An empty sketch counts as contained in another empty one and in nothing else.
+    A blank text, or one with only a digest, counts as contained in an equal one and in nothing else. Where the texts
+    are at hand, `text_containment` gives the true share for the latter.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def text_containment(
+    part: Column | str,
+    whole: Column | str,
+    part_sketch: Column | str,
+    whole_sketch: Column | str,
+    shingle_words: int = SHINGLE_WORDS,
+) -> Column:
+    """`containment` of two texts, counted exactly from all their shingles where the part's sketch is only a digest."""
+    digested = (F.size(part_sketch) == 1) & (F.get(part_sketch, 0) < 0)
+    # The other texts do not travel to Python.
+    texts = (F.when(digested, F.coalesce(text, F.lit(""))) for text in (part, whole))
+    exact = containment(*(sketch(text, shingle_words, scale=1) for text in texts))
+    return F.when(digested, exact).otherwise(containment(part_sketch, whole_sketch))
+
+
 def merge_sketches(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The sketch of each group of documents, or of them all, as one row per ``hash``: it may outgrow any one task."""
     return sketched.select(*keys, F.explode("sketch").alias("hash")).distinct()
 
 
-def containment_in_corpus(sketched: DataFrame, merged: DataFrame) -> DataFrame:
-    """For each ``doc_id``, the share of its hashes that a whole corpus's merged sketch holds; null without hashes."""
+def containment_in_corpus(sketched: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
+    """For each ``doc_id``, the share of its hashes that a whole corpus's merged sketch of this ``scale`` holds.
+
+    It is null where the sketches cannot tell: for a blank text, and for a digest that the corpus lacks.
+    """
     hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
     found = hashes.join(merged.select("hash", F.lit(True).alias("found")), "hash", "left")
-    return found.groupBy("doc_id").agg(F.try_divide(F.count("found"), F.count("hash")).alias("containment"))
+    telling = F.when(F.lit(scale == 1) | (F.col("hash") >= 0) | F.col("found"), F.col("hash"))
+    return found.groupBy("doc_id").agg(F.try_divide(F.count("found"), F.count(telling)).alias("containment"))

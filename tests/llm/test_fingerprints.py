@@ -9,6 +9,7 @@ from tablewright.llm.fingerprints import (
     fingerprint_documents,
     merge_sketches,
     sketch,
+    text_containment,
 )
 from tablewright.runtime import small_frame
 from tests.llm.brute_force import shingle_set
@@ -33,6 +34,26 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     assert found == [1, pytest.approx(0.5, abs=0.1), pytest.approx(0.02, abs=0.005), 0, 1, 0]
 
 
+def test_short_texts_match_only_their_equals(spark):
+    texts = [prose(seed, 7) for seed in range(40)]
+    table = small_frame(spark, [*zip(texts, texts), *zip(texts, texts[1:])], "part string, whole string")
+    found = [share for (share,) in table.select(containment(sketch("part"), sketch("whole"))).collect()]
+    assert found == [1] * 40 + [0] * 39
+    sketched = fingerprint_documents(documents(spark, enumerate(texts)))
+    rows = sketched.collect()
+    assert len({row.fingerprint for row in rows}) == len(texts)
+    shares = rows_of(containment_in_corpus(sketched, merge_sketches(sketched.where("doc_id < 20"))))
+    assert dict(shares) == {row.doc_id: 1 if row.doc_id < 20 else None if row.sketch[0] < 0 else 0 for row in rows}
+
+
+def test_a_short_text_is_found_in_a_long_one_that_holds_it(spark):
+    texts, book = [prose(seed, 7) for seed in range(40)], prose(99, 500)
+    pairs = [*((text, f"{book} {text} {book}") for text in texts), *((text, book) for text in texts), (None, book)]
+    table = small_frame(spark, pairs, "part string, whole string")
+    shares = table.select(text_containment("part", "whole", sketch("part"), sketch("whole"))).collect()
+    assert [share for (share,) in shares] == [1] * 40 + [0] * 41
+
+
 def test_merged_sketches_stand_for_the_union_of_their_documents(spark):
     corpus = fingerprint_documents(documents(spark, [(1, prose(1, 900)), (2, prose(2, 900)), (3, prose(2, 900))]))
     merged = merge_sketches(corpus)
