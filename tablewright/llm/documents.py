@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Callable
 
@@ -28,7 +29,7 @@ def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], di
 
     The texts are shuffled only if that table is too large to broadcast.
     """
-    name = _unused_name()
+    name = unused_name()
     doc, text_hash = _identity()
     packed = broadcast_if_small(facts).select(F.struct("*").alias(name))
     row = F.col(name)
@@ -38,10 +39,16 @@ def with_facts(docs: DataFrame, facts: DataFrame, columns: Callable[[Column], di
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = _unused_name()
+    name = unused_name()
     packed = docs.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def _unused_name() -> str:
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z, and nothing else, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def unused_name() -> str:
+    """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"
