@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import piece_coding, quality, sharding
+from tablewright.llm import packing, piece_coding, quality, sharding
+from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import find_contamination
 from tablewright.llm.html_extraction import extract_main_text, fit_block_classifier
 from tablewright.llm.near_dedup import near_duplicate_groups
@@ -13,6 +14,7 @@ from tablewright.llm.paragraph_dedup import remove_repeated_paragraphs
 from tablewright.llm.similarity import Likeness
 from tablewright.llm.spans import bytes_covered
 from tablewright.llm.suffix_dedup import remove_repeats
+from tablewright.llm.token_ids import load_tokenizer
 from tablewright.runtime import checkpoint_folder, materialize, new_work_folder, spread, together
 from tablewright.sources.lender import read_table
 
@@ -129,3 +131,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(spread(pages), fit_block_classifier(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), load_tokenizer(spark))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of two or three words in each language."""
+    return mine_collocations(spread(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")))

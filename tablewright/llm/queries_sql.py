@@ -39,3 +39,30 @@ NEAR_DUPLICATES = r"""
         UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
     SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
     FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
+PHRASE_COLLOCATIONS = r"""
+    WITH pieces AS MATERIALIZED (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') AS words
+        FROM documents),
+    counts AS MATERIALIZED (
+        SELECT lang, gram, count(*) AS f FROM (
+            SELECT lang, unnest([words[s : s + k - 1] FOR s IN range(1, len(words) - k + 2)]) AS gram
+            FROM pieces, range(1, 4) lengths(k))
+        GROUP BY ALL HAVING f >= 10),
+    cuts AS (
+        SELECT c.lang, c.gram, c.f AS a, x.f AS l, y.f AS r,
+            ((1000000 * a::HUGEINT * a) // (l::HUGEINT * r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(gram))) AS k FROM counts) c
+        JOIN counts x ON x.lang = c.lang AND x.gram = c.gram[: k]
+        JOIN counts y ON y.lang = c.lang AND y.gram = c.gram[k + 1 :]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, k) = 1),
+    holders AS (SELECT lang, unnest([gram[1:2], gram[2:3]]) AS gram, f FROM counts WHERE len(gram) = 3),
+    kept AS (
+        SELECT *, array_to_string(gram, ' ') AS phrase FROM cuts c
+        WHERE NOT EXISTS (FROM holders h WHERE h.lang = c.lang AND h.gram = c.gram AND 100 * h.f >= 50 * c.a))
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    QUALIFY rank <= 2000"""
