@@ -21,9 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import ident
-from tablewright.llm.arrays import bounds_of, byte_strings, joined_bytes, list_array, owners, ranges, text_chunks
+from tablewright.llm.arrays import (
+    bounds_of,
+    byte_bounds,
+    byte_strings,
+    joined_bytes,
+    list_array,
+    owners,
+    ranges,
+    text_chunks,
+)
 from tablewright.llm.documents import unused_name
-from tablewright.llm.token_ids import ID, WordEncoder, byte_bounds
+from tablewright.llm.token_ids import ID, WordEncoder
 from tablewright.operators.joins import hinted_by_size
 from tablewright.operators.ordering import number_rows
 from tablewright.roles import InputError
@@ -54,10 +63,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = WordEncoder(definition.value)
+        encoder = WordEncoder(definition.value, end_id)
         for batch in batches:
             for rows, texts in text_chunks(batch["text"], _CHUNK_BYTES):
-                ids, counts = encoder.encode(texts, end_id)
+                ids, counts = encoder.encode(texts)
                 pieces = -(-counts // capacity)
                 doc, piece = owners(pieces), ranges(0, pieces)
                 lengths = np.where(piece > 0, capacity, (counts[doc] - 1) % capacity + 1)

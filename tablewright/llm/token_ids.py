@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tablewright.llm.arrays import bounds_of, byte_strings, joined_bytes, slices
+from tablewright.llm.arrays import bounds_of, byte_bounds, byte_strings, joined_bytes
 from tablewright.roles import InputError
 from tablewright.sources.files import read_bytes
 
@@ -20,9 +21,12 @@ MAX_TOKENIZER_BYTES = 64 * 2**20
 ID = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 48 * 2**20
-_CALL_BYTES = 2**11
+_CALL_WORDS = 24
+# This byte is not valid in UTF-8, so it can stand for the end of a text.
+_END = b"\xff"
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+_SPACE, _VISIBLE, _ALPHANUMERIC, _MARK = 1, 2, 4, 8
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -36,51 +40,46 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut short or padded.
+    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut short, and ``end_id``.
 
-    A byte-level BPE tokenizer starts afresh at every space that a visible character follows. Texts are cut there into
-    words, whose ids are remembered up to a bounded size. Any other kind of tokenizer is given the whole texts.
+    A byte-level BPE tokenizer starts afresh at white space that a visible character follows, and at punctuation that
+    follows a letter or digit. Texts are cut there into words, whose ids are remembered up to a bounded size. To any
+    other kind of tokenizer, a whole text is one word.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        self._opens_word = np.zeros(256, bool)
-        if _restarts_at_spaces(settings):
-            self._opens_word[ord("!") :] = True
-            self._opens_word[[*_WIDE_SPACE_STARTS, *(token[0] for token in added.values())]] = False
+        self._byte_kinds, self._token_bytes = bytes(256), None
+        if _encodes_word_by_word(settings):
+            added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
             spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
             self._token_bytes = np.bincount(list(spellings), list(map(len, spellings.values()))).astype(np.int64)
-        self._words = self._ids = pa.array([], pa.large_binary())
-
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts laid end to end, each followed by ``end_id``, and the number of each text's ids."""
-        data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
-        cuts = np.flatnonzero(data[:-1] == ord(" "))
-        cuts = cuts[self._opens_word[data[cuts + 1]] & ~np.isin(cuts + 1, text_bounds)]
-        # What comes before a text's first cut is its opening, which may be empty.
-        firsts = np.searchsorted(cuts, text_bounds)
-        parts = byte_strings(data, np.insert(cuts, firsts, text_bounds))
-        is_opening = np.insert(np.zeros(len(cuts), bool), firsts[:-1], True)
-        openings = self._encode_each(parts.filter(is_opening).to_pylist())
-        words = self._ids_of(parts.filter(~is_opening))
-
-        opening_counts = np.array(list(map(len, openings)), np.int64)
-        word_counts = np.diff(byte_bounds(words)[firsts]) // ID.itemsize
-        counts = opening_counts + word_counts + 1
-        kinds = np.tile(np.arange(3, dtype=np.int8), len(texts))
-        kinds = np.repeat(kinds, np.column_stack([opening_counts, word_counts, np.ones_like(counts)]).ravel())
-        ids = np.full(len(kinds), end_id, ID)
-        ids[kinds == 0] = [number for opening in openings for number in opening]
-        ids[kinds == 1] = joined_bytes(words).view(ID)
-        return ids, counts
+            self._byte_kinds = bytes(_kinds_of(bytes([byte]), added.values()) for byte in range(256))
+        self._words = pa.array([_END], pa.large_binary())
+        self._ids = pa.array([np.array(end_id, ID).tobytes()], pa.large_binary())
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts laid end to end, and the number of each text's ids."""
+        data, ends = _END.join([*texts, b""]), bounds_of([len(text) + 1 for text in texts])
+        cuts = self._cuts(data)
+        cuts[ends] = cuts[ends[1:] - 1] = True
+        bounds = np.flatnonzero(cuts)
+        ids = self._ids_of(byte_strings(data, bounds))
+        return joined_bytes(ids).view(ID), np.diff(byte_bounds(ids)[np.searchsorted(bounds, ends)]) // ID.itemsize
+
+    def _cuts(self, data: bytes) -> np.ndarray:
+        """For each byte and the end, whether the tokenizer surely starts afresh there."""
+        kinds, cuts = np.frombuffer(data.translate(self._byte_kinds), np.uint8), np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (kinds[:-1] & _SPACE > 0) & (kinds[1:] & _VISIBLE > 0)
+        cuts[1:-1] |= (kinds[:-1] & _ALPHANUMERIC > 0) & (kinds[1:] & _MARK > 0)
+        return cuts
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Each word's ids as a byte string."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = (known[: len(known) // 4] for known in (self._words, self._ids))
+            self._words, self._ids = (known[: len(known) // 4 + 1] for known in (self._words, self._ids))
         known, coded = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
         if len(coded.dictionary) > known:
             self._ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
@@ -88,21 +87,27 @@ class WordEncoder:
         return self._ids.take(coded.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words to a call, and tell their ids apart by the bytes that the tokens spell."""
-        data, bounds, found = joined_bytes(words).tobytes(), byte_bounds(words), []
-        for part in slices(np.diff(bounds), _CALL_BYTES):
-            found.append(np.array(self._encode_each([data[bounds[part.start] : bounds[part.stop]]])[0], ID))
-        ids = np.concatenate(found)
-        return byte_strings(ids, ID.itemsize * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
-
-    def _encode_each(self, texts: list[bytes]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
-
-
-def _restarts_at_spaces(settings: dict) -> bool:
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    greedy = ("lstrip", "rstrip", "single_word")
+        """Encode words in a row where that cannot change their ids, and tell those apart by the bytes they spell."""
+        data, bounds = joined_bytes(words).tobytes(), byte_bounds(words)
+        joins = self._cuts(data)[bounds] & (np.arange(len(bounds)) % _CALL_WORDS > 0)
+        texts = (data[start:end].decode() for start, end in itertools.pairwise(bounds[~joins].tolist()))
+        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids, starts = np.fromiter(itertools.chain.from_iterable(found), ID), bounds_of(list(map(len, found)))
+        if joins.any():
+            starts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return byte_strings(ids, ID.itemsize * starts)
+
+
+def _kinds_of(byte: bytes, added_tokens: Collection[bytes]) -> int:
+    """What a byte surely is. No cut is made inside an added token, nor in the white space before one."""
+    visible = byte > b" " and byte not in _WIDE_SPACE_STARTS + _END
+    is_mark = visible and byte.isascii() and not byte.isalnum() and not any(byte in token for token in added_tokens)
+    opens_word = visible and not any(token.startswith(byte) for token in added_tokens)
+    return _SPACE * byte.isspace() + _VISIBLE * opens_word + _ALPHANUMERIC * byte.isalnum() + _MARK * is_mark
+
+
+def _encodes_word_by_word(settings: dict) -> bool:
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
@@ -110,10 +115,6 @@ def _restarts_at_spaces(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or any(map(token.get, greedy)) for token in settings["added_tokens"])
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(letter.isspace() for token in added for letter in token["content"])
     )
-
-
-def byte_bounds(strings: pa.Array) -> np.ndarray:
-    """Where each byte string starts when they are laid end to end, and where the last one ends."""
-    return bounds_of(pc.binary_length(strings).to_numpy())

@@ -43,13 +43,13 @@ def assert_gapless(placed, capacity):
 def test_remembered_words_give_the_ids_of_the_library(spark, monkeypatch, name):
     monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 2000)
     definition = load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
-    encoder, library = WordEncoder(definition), Tokenizer.from_str(definition)
+    encoder, library = WordEncoder(definition, 7), Tokenizer.from_str(definition)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=6))
     def agree(texts):
         wanted = [[*library.encode(text, add_special_tokens=False).ids, 7] for text in texts]
-        ids, counts = encoder.encode([text.encode() for text in texts], 7)
+        ids, counts = encoder.encode([text.encode() for text in texts])
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == wanted
 
     agree()
@@ -57,7 +57,7 @@ def test_remembered_words_give_the_ids_of_the_library(spark, monkeypatch, name):
 
 def test_a_tokenizer_that_would_truncate_still_gives_every_id(definition):
     limit = {"direction": "Right", "max_length": 3, "strategy": "LongestFirst", "stride": 0}
-    ids, _ = WordEncoder(json.dumps(json.loads(definition) | {"truncation": limit})).encode([prose(1, 50).encode()], 0)
+    ids, _ = WordEncoder(json.dumps(json.loads(definition) | {"truncation": limit}), 0).encode([prose(1, 50).encode()])
     assert [ids.tolist()] == library_ids(definition, [prose(1, 50)])
 
 
