@@ -56,8 +56,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_
     """Left-join ``rows`` to a table with one row per key.
 
     The lookup table is measured, unless the caller knows ``lookup_bytes``, and broadcast only if it is
-    small. Otherwise the join is shuffled, and the rows of each frequent key are dealt out over several
-    tasks, even if they are equal in every column. A stream is bounded by its batch size instead.
+    small. Otherwise this is a `salted_join`. A stream is bounded by its batch size instead.
     """
     if lookup_bytes is None:
         lookup, lookup_bytes = measured(lookup)
@@ -65,7 +64,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_
         return rows.join(F.broadcast(lookup), list(keys), "left")
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), "left")
+    return salted_join(rows, lookup, keys)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffled `lookup_join` that deals the rows of each frequent key over several tasks, even if they are equal."""
     # Storing the rows computes them once, and lets the search for frequent keys read nothing but the keys.
     # It also fixes their numbers, so a retried task deals them out as the lost one did.
     rows, key_hash = store(rows.withColumn("_dealt", F.monotonically_increasing_id())), F.xxhash64(*map(ident, keys))
