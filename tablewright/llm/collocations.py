@@ -1,35 +1,45 @@
 """Finds the phrases whose words keep each other's company, by set-oriented mining (SETM; Houtsma and Swami, 1995).
 
-Texts are cut at punctuation into pieces. For each length in turn, the occurrences of phrases are counted by group,
-those of the frequent groups are kept by a semi-join and stored sorted by piece and position, and that relation is
-merge-joined with itself, one position apart, to give the occurrences of the next length.
+Texts are cut at punctuation into pieces, and their word occurrences are stored, sorted by piece and position. For each
+length in turn the occurrences are counted by group, those of the frequent groups are kept by a semi-join and stored, and
+that relation is merge-joined with itself, one position apart, to give the occurrences of the next length.
 
-The relations are bucketed by document, so the merge joins need no shuffle, and a frequent word or a large language
-skews none of them. Counts are summed within each task before they are shuffled. Everything here is Spark SQL.
+A relation is a table of sorted `Run` rows of some megabytes. No piece spans two, so the merge join needs no shuffle.
+Each run sends a phrase to the count only once, with its own total, and hears back whether it is frequent. A common word
+or a large language so weighs on no task, and nothing that grows with the corpus is broadcast.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.documents import ascii_lower
-from tablewright.operators.joins import lookup_join
-from tablewright.operators.ordering import top_per_group
+from tablewright.llm.arrays import byte_bounds, byte_strings, joined_bytes, list_array, text_chunks
+from tablewright.llm.occurrences import Run, as_phrases
+from tablewright.operators.joins import lookup_join, salted_join
+from tablewright.operators.ordering import running_totals
 from tablewright.roles import InputError
 from tablewright.runtime import materialize, scratch_folder, session_settings, store, task_count
 
 UNKNOWN_LANGUAGE = "und"
-PIECE, SCORE_UNIT = r"[^.,;:!?\x0A-\x0D]+", 1_000_000
+SCORE_UNIT = 1_000_000
+RUN_BYTES = 2**23
 
-_GROUP, _PLACE = ("lang", "phrase"), ("piece", "position", "doc")
-_BUCKET_BYTES, _MOST_BUCKETS = 2**23, 100_000
-_GROUPS_PER_SLOT, _BITS_PER_GROUP = 4, 4
+_GROUP = ("lang", "phrase")
+_PACKED = ", ".join(f"{name} binary" for name in Run._fields)
+# Rows of megabytes are read, written and sent to Python a few at a time.
+_LARGE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": 8,
+    "parquet.page.size.row.check.min": 1,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**24,
+}
 
 
 @dataclass(frozen=True)
@@ -52,107 +62,121 @@ def mine_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> Da
     and ``r`` times, and its ``score`` is ``floor(1000000 * a * a / (l * r))``, computed exactly, at the lowest-scoring
     cut, the earliest on a tie. ``rank`` runs by falling score, falling ``a``, and then the phrase's bytes.
 
-    A null language is ``und``, a null or empty text has no words, and a repeated row counts again. Ids may be null,
-    other columns are ignored, and an empty table gives no rows.
+    A null language is ``und``, a null or empty text has no words, and a repeated row counts again. All other
+    columns, ids included, are ignored, and an empty table gives no rows.
     """
     if rules.max_words < 2:
         raise InputError("A phrase has at least two words.")
     spark = docs.sparkSession
-    settings = {
-        "spark.sql.requireAllClusterKeysForCoPartition": False,
-        "spark.sql.optimizer.windowGroupLimitThreshold": rules.top,
-    }
-    with scratch_folder(spark, "phrases") as folder, session_settings(spark, settings):
-        frequent, totals = _frequent_phrases(docs, rules, folder)
-        order = [F.desc("score"), F.desc("a"), "phrase"]
-        best = top_per_group(_scored(frequent, rules, folder), ["lang"], order, rules.top)
-        report = lookup_join(best, totals, ["lang"]).withColumn("rank", F.col("rank").cast("long"))
+    with scratch_folder(spark, "phrases") as folder:
+        with session_settings(spark, _LARGE_ROWS):
+            frequent, totals = _frequent_phrases(docs, rules, folder)
+        scored = store(_scored(frequent, rules).withColumn("one", F.lit(1)), folder)
+        ranked = running_totals(scored, ["lang"], F.struct(-F.col("score"), -F.col("a"), "phrase"), ["one"])
+        best = ranked.withColumnRenamed("one_upto", "rank").where(F.col("rank") <= rules.top)
+        report = lookup_join(best, totals, ["lang"])
         return materialize(report.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
-def word_occurrences(texts: DataFrame) -> DataFrame:
-    """A row for each word, as ``phrase``, with its ``lang``, its ``doc``, a number for its ``piece`` and its place."""
-    plain = F.replace(ascii_lower("text"), F.lit("\t"), F.lit(" "))
-    pieces = texts.select("doc", "lang", F.explode(F.regexp_extract_all(plain, F.lit(PIECE), 0)).alias("words"))
-    words = F.posexplode(F.array_remove(F.split("words", " "), "")).alias("position", "phrase")
-    return pieces.withColumn("piece", F.monotonically_increasing_id()).select("doc", "lang", "piece", words)
-
-
-def persist_sorted(occurrences: DataFrame, buckets: int, folder: str) -> DataFrame:
-    """Store a relation in buckets of whole documents, each sorted by piece and position."""
-    spark, name = occurrences.sparkSession, f"occurrences_{uuid.uuid4().hex}"
-    writer = occurrences.repartition(buckets, "doc").write.bucketBy(buckets, "doc").sortBy("piece", "position")
-    try:
-        writer.saveAsTable(name, "parquet", path=f"{folder}/{name}", compression="zstd")
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def extend(relation: DataFrame) -> DataFrame:
-    """The occurrences that are one word longer: each, with the last word of the one that starts a position later."""
-    following = relation.selectExpr("piece", "position - 1 AS position", "doc", "phrase AS following")
-    longer = F.expr("phrase || ' ' || substring_index(following, ' ', -1)")
-    return relation.join(following.hint("merge"), list(_PLACE)).withColumn("phrase", longer).drop("following")
-
-
 def _frequent_phrases(docs: DataFrame, rules: PhraseRules, folder: str) -> tuple[DataFrame, DataFrame]:
     """The count ``f`` of every frequent word and phrase, and the number of words ``n`` of every language."""
-    texts = docs.select(
-        F.hash("doc_id", "text").alias("doc"), F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text"
-    )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = min(max(task_count(docs.sparkSession), math.ceil(size / _BUCKET_BYTES)), _MOST_BUCKETS)
-
-    words = store(_counts(word_occurrences(texts)), folder)
-    levels = [words.where(F.col("f") >= rules.min_count)]
-    occurrences = word_occurrences(texts.repartition(buckets, "doc"))
-    while len(levels) < rules.max_words:
-        occurrences = extend(persist_sorted(_of_groups(occurrences, levels[-1]), buckets, folder))
-        levels.append(store(_counts(occurrences).where(F.col("f") >= rules.min_count), folder))
-    return functools.reduce(DataFrame.union, levels), words.groupBy("lang").agg(F.sum("f").alias("n"))
+    relation = words = store(_word_runs(docs).withColumn("run", F.monotonically_increasing_id()), folder)
+    size = words.agg(F.sum("text_bytes")).first()[0] or 0
+    shards, candidates, levels = max(task_count(docs.sparkSession), math.ceil(size / RUN_BYTES)), Run.unpacked, []
+    while True:
+        counted = store(_group_counts(relation, candidates, shards, rules.min_count), folder)
+        levels.append(counted.selectExpr("lang", "inline(frequent)"))
+        if len(levels) == rules.max_words:
+            break
+        relation, candidates = store(_semi_join(relation, candidates, counted, shards), folder), _longer
+    frequent = functools.reduce(DataFrame.union, levels).withColumn("phrase", F.rtrim(F.expr("string(phrase)"), F.lit("\n")))
+    return frequent, words.groupBy("lang").agg(F.sum("words").alias("n"))
 
 
-def _counts(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy(*_GROUP).agg(F.count("*").alias("f"))
+def _word_runs(docs: DataFrame) -> DataFrame:
+    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))}).group_by("lang", use_threads=False)
+            for lang, rows in zip(*languages.aggregate([("row", "list")]).columns):
+                for _, texts in text_chunks(batch["text"].take(rows.values), RUN_BYTES):
+                    run = Run.of_words(texts)
+                    sizes = {"words": [len(run.places)], "text_bytes": [sum(map(len, texts))]}
+                    yield pa.record_batch({"lang": [lang.as_py()]} | sizes | run.packed())
 
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    return texts.mapInArrow(read_words, f"lang string, words long, text_bytes long, {_PACKED}")
 
-def _of_groups(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
-    """A semi-join with the groups packed into a table of Bloom filter words, which is a fraction of their size.
 
-    About one in a hundred other occurrences slips through. That changes no result: whatever is built on a rare
-    phrase is rare as well, and goes at the next count.
-    """
-    slots = max(math.ceil(groups.count() / _GROUPS_PER_SLOT), 1)
+def _longer(row: dict) -> Run:
+    return Run.unpacked(row).extended()
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        bits = " | ".join(f"shiftleft(1L, int(digest >>> {58 - 6 * place}) & 63)" for place in range(_BITS_PER_GROUP))
-        located = {"slot": F.pmod("digest", F.lit(slots)), "bits": F.expr(bits)}
-        return rows.withColumn("digest", F.xxhash64(*_GROUP)).withColumns(located).drop("digest")
 
-    members = hashed(groups).groupBy("slot").agg(F.bit_or("bits").alias("members"))
-    matched = lookup_join(hashed(occurrences), members, ["slot"])
-    return matched.where("(bits & members) = bits").select(occurrences.columns)
+def _group_counts(relation: DataFrame, candidates: Callable[[dict], Run], shards: int, min_count: int) -> DataFrame:
+    """Count the candidates by group. Phrases are hashed into shards, and a run sends each shard one packed row.
 
+    In the answer to that row, ``kept`` marks its frequent phrases. One row of a shard also lists them as ``frequent``.
+    """
 
-def _scored(frequent: DataFrame, rules: PhraseRules, folder: str) -> DataFrame:
+    def count_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            run = candidates(row)
+            shard = run.shards(shards)
+            order = np.argsort(shard, kind="stable")
+            used, firsts = np.unique(shard[order], return_index=True)
+            phrases, counts, bounds = run.phrases.take(order), run.counts()[order], np.append(firsts, len(order))
+            yield pa.record_batch(
+                {name: pa.repeat(row[name], len(used)) for name in ("lang", "run")}
+                | {"shard": used.astype(np.int32), "counts": byte_strings(counts, counts.itemsize * bounds).cast("binary")}
+                | {"phrases": byte_strings(joined_bytes(phrases), byte_bounds(phrases)[bounds]).cast("binary")}
+            )
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        sent, phrases = shard["counts"].combine_chunks(), as_phrases(joined_bytes(shard["phrases"].combine_chunks()))
+        groups, counts = phrases.dictionary_encode(), joined_bytes(sent).view(np.int32)
+        totals = np.zeros(len(groups.dictionary), np.int64)
+        np.add.at(totals, groups.indices.to_numpy(), counts.astype(np.int64))
+        is_frequent = totals >= min_count
+        kept = byte_strings(is_frequent[groups.indices.to_numpy()].view(np.uint8), byte_bounds(sent) // counts.itemsize)
+        found = pa.record_batch({"phrase": groups.dictionary.filter(is_frequent).cast("binary"), "f": totals[is_frequent]})
+        listed = list_array(found.to_struct_array(), np.append(0, np.full(len(shard), len(found))))
+        answers = shard.select(["lang", "run", "shard"]).append_column("kept", kept.cast("binary"))
+        return answers.append_column("frequent", listed)
+
+    keys = "lang string, run long, shard int"
+    sent = relation.mapInArrow(count_in_runs, f"{keys}, counts binary, phrases binary")
+    by_shard = sent.repartitionById(shards, "shard").groupBy("shard", "lang")
+    return by_shard.applyInArrow(add_up, f"{keys}, kept binary, frequent array<struct<phrase binary, f long>>")
+
+
+def _semi_join(relation: DataFrame, candidates: Callable[[dict], Run], counted: DataFrame, shards: int) -> DataFrame:
+    """The candidates that belong to a frequent group, still in sorted runs."""
+
+    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            run, kept = candidates(row), np.frombuffer(b"".join(row["kept"]), bool)
+            wanted = np.sort(np.argsort(run.shards(shards), kind="stable")[kept])
+            yield pa.record_batch({"lang": [row["lang"]], "run": [row["run"]]} | run.having(wanted).packed())
+
+    answers = counted.select("run", "shard", "kept").repartition(shards, "run").groupBy("run")
+    answers = answers.agg(F.expr("sort_array(collect_list(struct(shard, kept))).kept AS kept"))
+    joined = relation.repartition(shards, "run").join(answers.hint("merge"), "run")
+    return joined.mapInArrow(keep_frequent, f"lang string, run long, {_PACKED}")
+
+
+def _scored(frequent: DataFrame, rules: PhraseRules) -> DataFrame:
     """Each candidate that no longer one absorbs, at its lowest-scoring cut. Its parts are frequent, as it is."""
     phrases = frequent.selectExpr(*_GROUP, "f AS a", "size(split(phrase, ' ')) AS words").where("words > 1")
-    cuts = phrases.selectExpr("*", "explode(sequence(1, words - 1)) AS cut").selectExpr(
-        *_GROUP,
-        "a",
-        "cut",
-        "substring_index(phrase, ' ', cut) AS before",
-        "substring_index(phrase, ' ', cut - words) AS after",
-    )
-    for part, count in (("before", "l"), ("after", "r")):
-        cuts = lookup_join(cuts, frequent.toDF("lang", part, count), ["lang", part])
+    halves = "array(substring_index(phrase, ' ', cut), substring_index(phrase, ' ', cut - words))"
+    cuts = phrases.selectExpr("*", "explode(sequence(1, words - 1)) AS cut")
+    parts = cuts.selectExpr(*_GROUP, "a", "cut", f"posexplode({halves}) AS (side, part)")
+    parts = salted_join(parts, frequent.toDF("lang", "part", "f"), ["lang", "part"]).repartition(*_GROUP)
+    counts = (F.max(F.when(F.col("side") == side, F.col("f"))).alias(name) for side, name in enumerate("lr"))
     score = f"({SCORE_UNIT} * CAST(a AS DECIMAL(19)) * a) div (CAST(l AS DECIMAL(19)) * r) AS score"
-    cuts = store(cuts.selectExpr("*", score), folder)
+    lowest = F.expr(f"min(struct({score}, cut, a, l, r)) AS lowest")
+    candidates = parts.groupBy(*_GROUP, "a", "cut").agg(*counts).groupBy(*_GROUP).agg(lowest).select(*_GROUP, "lowest.*")
 
     # Of the phrases that hold a candidate, one of the most frequent is just a word longer, and so has it as a part.
-    holders = cuts.selectExpr("lang", "explode(array(before, after)) AS phrase", "a AS longer")
-    merged = cuts.unionByName(holders.where("phrase LIKE '% %'"), allowMissingColumns=True).groupBy(*_GROUP)
-    lowest = F.expr("min(struct(score, cut, a, l, r)) FILTER (WHERE cut IS NOT NULL) AS lowest")
-    candidates = merged.agg(lowest, F.expr("coalesce(max(longer), 0) AS longer")).select(*_GROUP, "lowest.*", "longer")
-    return candidates.where(100 * F.col("longer") < rules.absorbed_percent * F.col("a"))
+    held = cuts.selectExpr("lang", f"explode({halves}) AS phrase", "a").where("phrase LIKE '% %'")
+    holders = held.groupBy(*_GROUP).agg(F.max("a").alias("longer"))
+    judged = candidates.join(holders.hint("merge"), list(_GROUP), "left").fillna({"longer": 0})
+    return judged.where(100 * F.col("longer") < rules.absorbed_percent * F.col("a")).drop("longer", "cut")

@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablewright.llm import collocations, queries, queries_sql
-from tablewright.llm.collocations import PhraseRules, extend, mine_collocations, persist_sorted, word_occurrences
-from tablewright.operators import joins
-from tablewright.runtime import session_settings, small_frame
-from tests.support import assert_same_table, plan_of, rows_of, run_sql
+from tablewright.llm.collocations import PhraseRules, mine_collocations
+from tablewright.llm.occurrences import Run
+from tablewright.runtime import small_frame
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def corpus(spark, rows):
@@ -44,36 +44,37 @@ def test_the_stored_documents_give_the_phrases_that_sql_finds(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("rules", "broadcast_bytes"),
-    [(PhraseRules(max_words=4, min_count=3, top=60), joins.BROADCAST_BYTES), (PhraseRules(min_count=4), 0)],
+    ("rules", "run_bytes"),
+    [(PhraseRules(max_words=4, min_count=3, top=60), collocations.RUN_BYTES), (PhraseRules(min_count=4), 3000)],
 )
-def test_odd_rows_give_the_phrases_that_plain_counting_finds(spark, monkeypatch, rules, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_odd_rows_give_the_phrases_that_plain_counting_finds(spark, monkeypatch, rules, run_bytes):
+    monkeypatch.setattr(collocations, "RUN_BYTES", run_bytes)
     draw = random.Random(1)
     parts = ["a ", "B ", "b\t", "É ", "é  ", "～ ", "😀 ", "new york city ", "x y ", ". ", "\n", "\v", "`%_ "]
     rows = [(n, draw.choice(["en", "", "und", None]), "".join(draw.choices(parts, k=60))) for n in range(80)]
-    rows += [(None, "en", None), (1, "en", ""), (2, "long", "la " * 50_000), *[(3, "copies", "Ad hoc")] * 5]
+    rows += [(None, "en", None), (1, "blank", ""), (2, "long", "la " * 50_000), *[(3, "copies", "Ad hoc")] * 5]
     assert rows_of(mine_collocations(corpus(spark, rows), rules)) == by_counting(rows, rules)
 
 
 def test_an_empty_table_has_no_phrases_and_the_session_is_left_as_it_was(spark):
     before = spark.conf.getAll
     assert mine_collocations(corpus(spark, [])).collect() == []
-    changed = {name for name, value in spark.conf.getAll.items() if before.get(name, "false") != value}
-    assert not changed and spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("occurrences")]
+    assert not {name for name, value in spark.conf.getAll.items() if before.get(name, "false") != value}
 
 
-def test_scores_are_exact_beyond_64_bits(spark, tmp_path):
+def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**13, 3 * 10**13 + 1, 6 * 10**13 - 1
     counts = [("en", "x y", a), ("en", "x", left), ("en", "y", right)]
     frequent = small_frame(spark, counts, "lang string, phrase string, f long")
-    assert collocations._scored(frequent, PhraseRules(), str(tmp_path)).first().score == 499_999
+    assert collocations._scored(frequent, PhraseRules()).first().score == 499_999
 
 
-def test_a_stored_relation_is_extended_by_a_merge_join_without_a_shuffle(spark, tmp_path):
-    texts = spark.sql("SELECT 1 AS doc, 'en' AS lang, 'one two three, four' AS text")
-    with session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False}):
-        pairs = extend(persist_sorted(word_occurrences(texts), 4, str(tmp_path))).select("position", "phrase")
-        assert "SortMergeJoin" in plan_of(pairs) and "Exchange" not in plan_of(pairs)
-        assert rows_of(pairs) == [(0, "one two"), (1, "two three")]
+def test_a_run_is_extended_only_within_pieces_and_over_kept_neighbours():
+    def listed(run):
+        return [(place % 2**32, run.phrases[code].as_py()) for place, code in zip(run.places, run.codes)]
+
+    words = Run.of_words([b"One two\tthree, one two", b"two one"])
+    assert listed(words.extended()) == [(0, b"one two\n"), (1, b"two three\n"), (0, b"one two\n"), (0, b"two one\n")]
+    assert listed(words.extended().extended()) == [(0, b"one two three\n")]
+    assert listed(words.having([0, 2]).extended()) == []
+    assert listed(Run.unpacked({name: cell for name, (cell,) in words.packed().items()})) == listed(words)
