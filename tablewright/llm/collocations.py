@@ -38,7 +38,7 @@ _PACKED = ", ".join(f"{name} binary" for name in Run._fields)
 _LARGE_ROWS = {
     "spark.sql.parquet.columnarReaderBatchSize": 8,
     "parquet.page.size.row.check.min": 1,
-    "spark.sql.execution.arrow.maxBytesPerBatch": 2**24,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**23,
 }
 
 
@@ -107,6 +107,13 @@ def _word_runs(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(read_words, f"lang string, words long, text_bytes long, {_PACKED}")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+    # Workers outlive their tasks, and Arrow would otherwise keep their largest run's memory for good.
+    pa.default_memory_pool().release_unused()
+
+
 def _longer(row: dict) -> Run:
     return Run.unpacked(row).extended()
 
@@ -118,7 +125,7 @@ def _group_counts(relation: DataFrame, candidates: Callable[[dict], Run], shards
     """
 
     def count_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             run = candidates(row)
             shard = run.shards(shards)
             order = np.argsort(shard, kind="stable")
@@ -152,7 +159,7 @@ def _semi_join(relation: DataFrame, candidates: Callable[[dict], Run], counted:
     """The candidates that belong to a frequent group, still in sorted runs."""
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             run, kept = candidates(row), np.frombuffer(b"".join(row["kept"]), bool)
             wanted = np.sort(np.argsort(run.shards(shards), kind="stable")[kept])
             yield pa.record_batch({"lang": [row["lang"]], "run": [row["run"]]} | run.having(wanted).packed())

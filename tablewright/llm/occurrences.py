@@ -17,7 +17,7 @@ PIECE_ENDS, WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
 
 _AT_WORD_ENDS = folding(PIECE_ENDS + WORD_ENDS)
 _IS_PIECE_END = bytes(byte in PIECE_ENDS for byte in range(256))
-_AT_LINE_ENDS = bytes.maketrans(b" \n", b"\n ")
+_AT_LINE_ENDS = folding(b"\n")
 _POSITION_BITS = 32
 
 
@@ -65,7 +65,7 @@ class Run(NamedTuple):
 
     def shards(self, count: int) -> np.ndarray:
         """For each phrase a number below ``count`` that is the same in every run."""
-        hashes = Words([joined_bytes(self.phrases).tobytes()], _AT_LINE_ENDS).hashes()
+        hashes = Words([joined_bytes(self.phrases).tobytes().replace(b" ", b"\t")], _AT_LINE_ENDS).hashes()
         return (hashes % np.uint64(count)).astype(np.min_scalar_type(count))
 
     def packed(self) -> dict[str, list[bytes]]:

@@ -78,3 +78,11 @@ def test_a_run_is_extended_only_within_pieces_and_over_kept_neighbours():
     assert listed(words.extended().extended()) == [(0, b"one two three\n")]
     assert listed(words.having([0, 2]).extended()) == []
     assert listed(Run.unpacked({name: cell for name, (cell,) in words.packed().items()})) == listed(words)
+
+
+def test_phrases_spread_evenly_over_the_shards_and_alike_in_every_run():
+    text, placed = " ".join(map(str, range(4000))).encode(), []
+    for run in (Run.of_words([text]).extended(), Run.of_words([b"other words first", text[2000:]]).extended()):
+        placed.append(dict(zip(run.phrases.to_pylist(), run.shards(8))))
+    assert len(Counter(placed[0].values())) == 8 and max(Counter(placed[0].values()).values()) < 600
+    assert all(placed[0].get(phrase, shard) == shard for phrase, shard in placed[1].items())
