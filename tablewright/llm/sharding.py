@@ -25,7 +25,7 @@ SLOTS = 4096
 
 @dataclass(frozen=True)
 class ShardMap:
-    """Slot ``i`` belongs to shard ``owners[i]``. Rows that hash to a ``scattered`` slot are dealt out by their id."""
+    """Slot ``i`` belongs to shard ``owners[i]``. The groups with the ``scattered`` hashes are dealt out by id."""
 
     version: int
     shards: int
@@ -50,7 +50,8 @@ class ShardMap:
             F.pmod(F.xxhash64(*columns), F.lit(len(self.owners))).cast("int")
             for columns in ([self.group], [self.group, "doc_id"])
         )
-        return F.when(home.isin(self.scattered), elsewhere).otherwise(home) if self.scattered else home
+        is_scattered = F.xxhash64(self.group).isin(self.scattered)
+        return F.when(is_scattered, elsewhere).otherwise(home) if self.scattered else home
 
 
 def text_size() -> Column:
@@ -72,16 +73,15 @@ def plan_shards(
 
     The first version fixes ``slots``, which should be some hundred per shard, and the ``group`` column. Later
     versions move slots only out of shards that no longer exist or exceed the mean by more than ``tolerance``.
-    A slot heavier than half a shard is scattered for good. Ties go to the lower slot and shard, and an empty
-    table deals the slots out in turn.
+    A group that would overfill a shard by itself is scattered for good; every other group stays whole. Ties go to the
+    lower slot and shard, and an empty table deals the slots out in turn.
     """
     spark, size = docs.sparkSession, text_size() if size is None else size
     current = ShardMap.load(spark, folder) or ShardMap(0, 0, group, [-1] * slots, [])
     if not 0 < shards <= len(current.owners):
         raise InputError(f"The number of shards must be between 1 and the {len(current.owners)} slots.")
     loads = _slot_bytes(docs, current, size)
-    heaviest = sum(loads) / shards / 2
-    if heavy := {slot for slot, load in enumerate(loads) if load > heaviest} - set(current.scattered):
+    if heavy := _heavy_groups(docs, current, size, loads, (1 + tolerance) * sum(loads) / shards):
         current = replace(current, scattered=sorted({*current.scattered, *heavy}))
         loads = _slot_bytes(docs, current, size)
     owners = _rebalanced(current.owners, loads, shards, tolerance)
@@ -115,6 +115,16 @@ def _slot_bytes(docs: DataFrame, shard_map: ShardMap, size: Column) -> list[int]
     return [totals.get(slot) or 0 for slot in range(len(shard_map.owners))]
 
 
+def _heavy_groups(docs: DataFrame, shard_map: ShardMap, size: Column, loads: Sequence[int], room: float) -> set[int]:
+    """The hashes of the whole groups that weigh more than a shard has ``room`` for. They are fewer than the shards."""
+    slots = [slot for slot, load in enumerate(loads) if load > room]
+    if not slots:
+        return set()
+    rows = docs.where(shard_map.slot().isin(slots)).select(F.xxhash64(shard_map.group), size).toDF("group", "size")
+    heavy = rows.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > room)
+    return {row.group for row in heavy.collect()} - set(shard_map.scattered)
+
+
 def _rebalanced(owners: Sequence[int], loads: Sequence[int], shards: int, tolerance: float) -> list[int]:
     """Release the slots that overfull shards can spare, then give the heaviest free slot to the lightest shard."""
     owners, mean, totals = list(owners), sum(loads) / shards, [0] * shards

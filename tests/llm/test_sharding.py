@@ -48,6 +48,25 @@ def test_a_heavy_group_is_scattered_and_resizing_moves_few_slots(spark, skewed,
     assert "Exchange" not in plan_of(assign_shards(skewed, seven))
 
 
+def test_the_first_map_gives_the_heaviest_slot_left_to_the_lightest_shard(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(id % 2000, id % 50) AS text")
+    loads, totals, owners = Counter(), [0] * 5, {}
+    for digest, text in docs.selectExpr("xxhash64(text)", "text").collect():
+        loads[digest % 64] += len(text) + 1
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        owners[slot] = totals.index(min(totals))
+        totals[owners[slot]] += loads[slot]
+    assert plan_shards(docs, str(tmp_path), 5, slots=64).owners == [owners[slot] for slot in range(64)]
+
+
+@pytest.mark.parametrize(("copies", "is_split"), [(2500, False), (6000, True)])
+def test_only_a_group_that_fits_no_shard_is_split(spark, tmp_path, copies, is_split):
+    text = f"lpad(if(id < {copies}, 0, id div 2), 9, '0') AS text"
+    docs = spark.range(copies + 40_000).selectExpr("id AS doc_id", text)
+    spread = assign_shards(docs, plan_shards(docs, str(tmp_path), 16, slots=512)).toPandas().groupby("text").shard.nunique()
+    assert list(spread[spread > 1].index) == ["0" * 9] * is_split
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, "a"), (None, "a"), (3, "b"), (3, "b"), (4, "é" * 300_000)]
     docs = documents(spark, rows)
