@@ -18,7 +18,7 @@ from tablewright.llm.words import Words
 from tablewright.roles import InputError
 
 SHINGLE_WORDS = 5
-SCALE = 8
+SCALE = 4
 
 _DIGEST_BIT = np.uint64(2**63)
 
@@ -60,28 +60,12 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, s
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that occur in another, from their sketches.
 
-    A blank text, or one with only a digest, counts as contained in an equal one and in nothing else. Where the texts
-    are at hand, `text_containment` gives the true share for the latter.
+    A blank text, or one with only a digest, counts as contained in an equal one and in nothing else.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
-def text_containment(
-    part: Column | str,
-    whole: Column | str,
-    part_sketch: Column | str,
-    whole_sketch: Column | str,
-    shingle_words: int = SHINGLE_WORDS,
-) -> Column:
-    """`containment` of two texts, counted exactly from all their shingles where the part's sketch is only a digest."""
-    digested = (F.size(part_sketch) == 1) & (F.get(part_sketch, 0) < 0)
-    # The other texts do not travel to Python.
-    texts = (F.when(digested, F.coalesce(text, F.lit(""))) for text in (part, whole))
-    exact = containment(*(sketch(text, shingle_words, scale=1) for text in texts))
-    return F.when(digested, exact).otherwise(containment(part_sketch, whole_sketch))
-
-
 def merge_sketches(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The sketch of each group of documents, or of them all, as one row per ``hash``: it may outgrow any one task."""
     return sketched.select(*keys, F.explode("sketch").alias("hash")).distinct()

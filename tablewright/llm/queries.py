@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import packing, piece_coding, quality, sharding
 from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import find_contamination
+from tablewright.llm.fingerprints import containment, fingerprint, sketch
 from tablewright.llm.html_extraction import extract_main_text, fit_block_classifier
 from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -67,6 +68,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_report(versions: DataFrame) -> DataFrame:
+    """For rows of ``doc_id``, ``text``, ``edited`` and ``next_text``: how much of the text the other two contain.
+
+    Both shares come from the fingerprints alone. A null text is empty, and an empty table gives no rows.
+    """
+    texts = ("text", "edited", "next_text")
+    sketched = versions.select("doc_id", *texts).fillna("").withColumns({f"{name}_sketch": sketch(name) for name in texts})
+    return sketched.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("text_sketch").alias("fingerprint"),
+        fingerprint("edited_sketch").alias("edited_fingerprint"),
+        containment("text_sketch", "edited_sketch").alias("near_edited"),
+        containment("text_sketch", "next_text_sketch").alias("near_next"),
+    )
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = piece_coding.load_model(spark)

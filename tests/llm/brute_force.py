@@ -13,6 +13,22 @@ def shingle_set(text: str | None, width: int) -> set[tuple[bytes, ...]]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def shingle_hash(shingle: tuple[bytes, ...], width: int) -> int:
+    """The unsigned hash of a shingle, built on the SplitMix64 generator with Python's own integers."""
+    golden, total = 0x9E3779B97F4A7C15, 0
+
+    def mix(value: int) -> int:
+        value %= 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    for word in (*shingle, *[b""] * (width - len(shingle))):
+        first, *rest = (int.from_bytes(word[at : at + 8], "little") + at * golden for at in range(0, len(word) or 1, 8))
+        total = total * golden + mix(first + len(word) * golden + sum(map(mix, rest)))
+    return mix(total)
+
+
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     root = {node: node for node in nodes}
 
@@ -50,6 +66,8 @@ def repeated_paragraphs(texts: dict[int, str], min_words: int = 20) -> list[tupl
     paragraph = re.compile(rb"(?:%b)+|[^\n]*\n|[^\n]+" % short)
     lines = ((doc, line) for doc, text in texts.items() for line in paragraph.finditer(text.encode()))
     long = {(doc, *line.span()): line[0].decode() for doc, line in lines if len(line[0].split()) >= min_words}
+    brief = (doc for doc, text in texts.items() if 5 <= len(text.encode().split()) < min_words)
+    long |= {(doc, 0, len(texts[doc].encode())): texts[doc] for doc in brief}
     first = similar_groups({place: shingle_set(line, 5) for place, line in long.items()})
     return [place for place in first if first[place] != place]
 

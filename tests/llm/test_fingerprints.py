@@ -1,19 +1,22 @@
 """Threshold-scaled sketches."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.fingerprints import (
+    SCALE,
     containment,
     containment_in_corpus,
     fingerprint_documents,
     merge_sketches,
     sketch,
-    text_containment,
 )
+from tablewright.llm.queries import fingerprint_report
 from tablewright.runtime import small_frame
-from tests.llm.brute_force import shingle_set
-from tests.llm.corpus import assert_passed_through, documents, prose
+from tests.llm.brute_force import shingle_hash, shingle_set
+from tests.llm.corpus import assert_passed_through, documents, prose, stored_texts
 from tests.support import rows_of
 
 
@@ -46,12 +49,30 @@ def test_short_texts_match_only_their_equals(spark):
     assert dict(shares) == {row.doc_id: 1 if row.doc_id < 20 else None if row.sketch[0] < 0 else 0 for row in rows}
 
 
-def test_a_short_text_is_found_in_a_long_one_that_holds_it(spark):
-    texts, book = [prose(seed, 7) for seed in range(40)], prose(99, 500)
-    pairs = [*((text, f"{book} {text} {book}") for text in texts), *((text, book) for text in texts), (None, book)]
-    table = small_frame(spark, pairs, "part string, whole string")
-    shares = table.select(text_containment("part", "whole", sketch("part"), sketch("whole"))).collect()
-    assert [share for (share,) in shares] == [1] * 40 + [0] * 41
+def test_sketches_hold_the_hashes_that_plain_arithmetic_gives(spark):
+    texts = [prose(1, 300), f"{'Long' * 9} words OF ünequal length, {prose(2, 40)}", "one two"]
+    found = documents(spark, enumerate(texts)).select(sketch("text", scale=1), sketch("text")).collect()
+    for text, (whole, scaled) in zip(texts, found):
+        hashes = sorted(shingle_hash(shingle, 5) for shingle in shingle_set(text, 5))
+        kept = [value for value in hashes if value < 2**64 // SCALE] or [sum(hashes) % 2**64 | 2**63]
+        assert [value % 2**64 for value in whole] == hashes and [value % 2**64 for value in scaled] == kept
+
+
+def test_the_reports_likenesses_follow_from_its_fingerprints_in_every_row(spark, data_dir):
+    texts = [*stored_texts(data_dir).values(), *(prose(seed, 7) for seed in range(40)), None, "", "", "alone"]
+    following = [*texts[1:], texts[0]]
+    rows = [(n, text, text and text[: len(text) * 5 // 6], other) for n, (text, other) in enumerate(zip(texts, following))]
+    table = small_frame(spark, rows, "doc_id long, text string, edited string, next_text string")
+    report = sorted(fingerprint_report(table).collect())
+
+    def likeness(*fingerprints):
+        part, whole = (set(re.findall(".{16}", one)) for one in fingerprints)
+        return len(part & whole) / len(part) if part else not whole
+
+    for row, after in zip(report, [*report[1:], report[0]], strict=True):
+        assert row.near_edited == likeness(row.fingerprint, row.edited_fingerprint)
+        assert row.near_next == likeness(row.fingerprint, after.fingerprint)
+    assert len(report) == len(texts) and fingerprint_report(table.limit(0)).collect() == []
 
 
 def test_merged_sketches_stand_for_the_union_of_their_documents(spark):
