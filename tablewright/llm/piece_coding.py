@@ -8,6 +8,8 @@ a neighbour weighs 0 or infinity. Either way the ids are those that the Sentence
 
 from __future__ import annotations
 
+import array
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _CHUNK_BYTES = 2**20
 _LATTICE_CHARACTERS = 2**17
+_LONG_STRETCH, _WALKED_CHARACTERS, _FORESEEN_CHARACTERS = 512, 2**14, 2**11
 _DECODED_IDS = 2**20
 _REMEMBERED_PAIRS = 1_048_573
 
@@ -41,7 +44,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
 
     There is no start or end mark, control pieces in a text are plain text, and a null or empty text has no ids.
     With ``verify``, ``round_trip`` tells whether the ids decode to the text. Rows leave in small batches, since
-    their ids outweigh their text.
+    their ids outweigh their text. A run without any break, such as a megabyte of dashes, takes a few seconds.
     """
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +108,7 @@ class _Composition:
     def __init__(self, model: PieceModel):
         self._model = model
         self._known_pairs = np.full(_REMEMBERED_PAIRS, -1)
+        self._costs, self._walked_steps = model.costs.tolist(), {}
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
@@ -126,11 +130,58 @@ class _Composition:
     def _solve(self, stretches: pa.Array) -> pa.ListArray:
         """The ids of each stretch of UTF-32."""
         lengths = pc.binary_length(stretches).to_numpy() // 4
+        short, long = np.flatnonzero(lengths <= _LONG_STRETCH), np.flatnonzero(lengths > _LONG_STRETCH)
         parts = []
-        for rows in slices(lengths, _LATTICE_CHARACTERS):
-            points, bounds = joined_bytes(stretches[rows]).view(np.int32), bounds_of(lengths[rows])
+        for rows in (short[part] for part in slices(lengths[short], _LATTICE_CHARACTERS)):
+            points, bounds = joined_bytes(stretches.take(rows)).view(np.int32), bounds_of(lengths[rows])
             parts.append(self._spell(*self._shortest_paths(self._lattice(points, bounds), bounds), points, bounds))
-        return pa.concat_arrays(parts)
+        for row in long:
+            points = np.frombuffer(stretches[row].as_buffer(), np.int32)
+            parts.append(self._spell(*self._walk(points), points, np.array([0, len(points)])))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([short, long])))
+
+    def _walk(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`_shortest_paths` for one long stretch, whose steps are too small to be worth an array operation each.
+
+        The lattice is built a section at a time. Place ``i`` holds the best path through the first ``i`` characters.
+        """
+        costs, steps, longest, is_bpe = self._costs, self._walked_steps, self._model.longest, bool(self._model.merges)
+        distance, last, size = array.array("d", [0]), array.array("i", [0]), array.array("i", [0])
+        for begin in range(0, len(points), _WALKED_CHARACTERS):
+            lead = min(begin, 2 * longest)
+            section = points[begin - lead : begin + _WALKED_CHARACTERS]
+            lattice = self._lattice(section, np.array([0, len(section)]))
+            reaches = (longest - (lattice[lead:, ::-1] >= 0).argmax(axis=1)).tolist()
+            for row, (arriving, reach) in enumerate(zip(lattice[lead:].tolist(), reaches), start=lead):
+                end, best = len(distance), (math.inf, 0, 0)
+                for origin in range(end - reach, end):
+                    if (piece := arriving[end - origin - 1]) < 0:
+                        continue
+                    weight = distance[origin] + costs[piece]
+                    if is_bpe and origin:
+                        if (pair := last[origin] * len(costs) + piece) not in steps:
+                            self._foresee(lattice[max(row - longest, 0) : row + _FORESEEN_CHARACTERS])
+                        weight += steps[pair]
+                    if weight < best[0]:
+                        best = weight, piece, end - origin
+                        if is_bpe:
+                            break
+                for column, value in zip((distance, last, size), best):
+                    column.append(value)
+        ends = array.array("q", [len(points)])
+        while ends[-1]:
+            ends.append(ends[-1] - size[ends[-1]])
+        ends = np.array(ends)[-2::-1]
+        return ends - 1, np.array(last, np.int32)[ends]
+
+    def _foresee(self, lattice: np.ndarray) -> None:
+        """Weigh at once all steps that a walk could take within this part of a lattice."""
+        ends, lengths = np.nonzero((lattice >= 0) & (np.arange(lattice.shape[1]) < np.arange(len(lattice))[:, None]))
+        before = lattice[ends - lengths - 1].astype(np.int64)
+        pairs = np.unique((before * len(self._costs) + lattice[ends, lengths][:, None])[before >= 0])
+        if len(self._walked_steps) > _REMEMBERED_PAIRS // 2:
+            self._walked_steps.clear()
+        self._walked_steps.update(zip(pairs.tolist(), self._step_weights(*np.divmod(pairs, len(self._costs))).tolist()))
 
     def _lattice(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """At ``[i, n]``, the piece of ``n + 1`` characters that ends with character ``i``, or -1."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ AWKWARD_TEXTS = [
     *("日本語のテキスト𝔘𝔘 😀", "Привет, мир! ½ é", "def f(x):\n    return x**2  # 12345", prose(1, 30_000)),
     *("ﬁne Ｗｉｄｅ ㍿ ｶﾞ", "e\u0301 a\u0323\u0302 \u1112\u1161\u11ab", "e", "\u0301", "\x01", "\u3000 ¨\u200b\xa0"),
     *("".join(DRAW.choices("aeinrst  .-=é𝔘", k=60)) for _ in range(200)),
+    *("=" * 3000, "".join(DRAW.choices("acgt", k=20_000)), "𝔘" * 600),
 ]
 
 
@@ -89,6 +91,13 @@ def test_awkward_texts_are_coded_as_the_library_codes_them(spark, serialized, ch
         assert decoded == library.decode(ids)
 
 
+def test_a_megabyte_without_a_break_is_coded_within_seconds(spark, serialized):
+    texts = ["-" * 2**20, "".join(DRAW.choices("aeinrst", k=2**20))]
+    encoded, started = encode_documents(documents(spark, enumerate(texts)), load_model(spark)), time.monotonic()
+    found = encoded.select("token_ids").toArrow()["token_ids"].to_pylist()
+    assert time.monotonic() - started < 25 and found == SentencePieceProcessor(model_proto=serialized).encode(texts)
+
+
 def test_odd_rows_and_odd_ids_have_defined_results(spark):
     model = load_model(spark)
     encoded = encode_documents(documents(spark, [(None, "a"), (1, "a"), (1, "a"), (2, None)]), model)
