@@ -1,8 +1,8 @@
 """Conversations from mail or forum messages, linked by what they quote.
 
 Each level of quotation is cut into sentences, which survive trimming and rewrapping. Their hashes are joined to
-those of the messages' own words to find whom a message answers. Texts are read twice, and quotations never
-enter a shuffle.
+those of the messages' own words to find whom a message answers. Texts are read twice, and attributed quotations
+never enter a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import NO_ID
-from tablewright.llm.quotations import own_words, passages
+from tablewright.llm.quotations import own_words, passages, text_parts
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import materialize, scratch_folder, store
 
@@ -30,6 +30,9 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
     The first answer continues a conversation and any other starts a new one, so each message appears exactly once;
     one that quotes nothing known starts a conversation too.
 
+    A run of lines that start with ``>`` is removed if an attribution introduces it, or if an earlier message said any
+    of it. Other such lines, as in code or a shell session, are the message's own words and stay as they are.
+
     A row has ``channel``, ``conversation_id`` (the first message), ``part``, ``n_turns``, ``messages`` (each with
     ``message_id``, ``reply_to``, ``role`` and ``content``) and ``text`` in ChatML. A conversation goes on in a
     further part after every ``max_turns``. Equal rows count once, null channels form one channel, a null id comes
@@ -43,8 +46,9 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
         replies = store(_replies(hashed, folder), folder)
         placed = materialize(replies.join(_turns(replies, folder), "message", "left"))
 
-    said = keyed.select("message", "role", own_words("text").alias("content"))
+    said = keyed.select("message", "role", text_parts("text").alias("parts"))
     said = said.dropDuplicates(["message"]).join(placed, "message", "left")
+    said = said.withColumn("content", own_words("parts", "recognised"))
     said = said.withColumns({"first": F.coalesce("first", "message"), "turn": F.coalesce("turn", F.lit(0))})
     entry = F.struct(_id("message").alias("message_id"), _id("parent").alias("reply_to"), "role", "content")
     parts = said.groupBy("first", F.floor(F.col("turn") / max_turns).alias("part")).agg(
@@ -76,7 +80,10 @@ def _id(message: str) -> Column:
 
 
 def _replies(hashed: DataFrame, folder: str) -> DataFrame:
-    """The ``parent`` of each ``message`` that has one. A quotation is never paired with all authors of a passage."""
+    """The ``parent`` of each ``message`` that has one, and the hashes of its bare passages that were ``recognised``.
+
+    A quotation is never paired with all authors of a passage.
+    """
     found = hashed.select("message", F.inline("passages")).withColumn("passage", F.xxhash64("message.channel", "hash"))
     said = found.where("depth = 0").select("passage", "message")
     authors = said.groupBy("passage").agg(F.min("message").alias("origin"), (F.count("*") > 1).alias("repeated"))
@@ -90,8 +97,8 @@ def _replies(hashed: DataFrame, folder: str) -> DataFrame:
     latest = _latest_authors(offered, asked).groupBy("message").agg(F.collect_set("parent").alias("latest"))
     named = quoting.where("depth IS NOT NULL").join(latest, "message", "left")
     candidates = F.array_union("origins", F.coalesce("latest", F.array())).alias("candidates")
-    named = store(named.select("message", "depth", "nested", candidates), folder)
-    certain = named.where("size(candidates) = 1").selectExpr("message", "candidates[0] AS parent")
+    named = store(named.select("message", "depth", "nested", "recognised", candidates), folder)
+    certain = named.where("size(candidates) = 1").selectExpr("message", "recognised", "candidates[0] AS parent")
     return certain.union(_best_candidates(named.where("size(candidates) > 1"), hashed, trails))
 
 
@@ -108,15 +115,16 @@ def _quotations(quoted: DataFrame) -> DataFrame:
         F.sum("length").alias("length"),
         F.max("passage").alias("hash"),
         F.expr("collect_set(passage) FILTER (WHERE repeated) AS repeated"),
+        F.expr("collect_set(hash) FILTER (WHERE bare AND origin IS NOT NULL) AS recognised"),
     )
     name = "max(struct(length, origin, xxhash64(origin) AS name)) FILTER (WHERE origin IS NOT NULL)"
     by_level = votes.repartition("message").groupBy("message", "depth")
     levels = by_level.agg(
         F.coalesce(F.expr(name)["name"], F.max("hash")).alias("name"),
         F.collect_list("origin").alias("origins"),
-        F.flatten(F.collect_list("repeated")).alias("repeated"),
+        *(F.flatten(F.collect_list(hashes)).alias(hashes) for hashes in ("repeated", "recognised")),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "name", "origins", "repeated")))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "name", "origins", "repeated", "recognised")))
     messages = levels.groupBy("message").agg(in_order.alias("levels"))
     return messages.withColumn("known", F.expr("get(filter(levels, level -> size(level.origins) > 0), 0)")).selectExpr(
         "message",
@@ -124,6 +132,7 @@ def _quotations(quoted: DataFrame) -> DataFrame:
         "known.depth",
         "known.origins",
         "known.repeated",
+        "flatten(levels.recognised) AS recognised",
         "filter(levels, level -> level.depth > known.depth).name AS nested",
     )
 
@@ -157,13 +166,14 @@ def _latest_authors(offered: DataFrame, asked: DataFrame) -> DataFrame:
 def _best_candidates(named: DataFrame, hashed: DataFrame, trails: DataFrame) -> DataFrame:
     """The ``parent`` among each ``message``'s ``candidates``, which are judged by all the passages that they say."""
     own = hashed.selectExpr("message AS parent", "filter(passages, one -> one.depth = 0).hash AS own")
-    pairs = named.select("message", "depth", "nested", F.explode("candidates").alias("parent"))
+    pairs = named.select("message", "depth", "nested", "recognised", F.explode("candidates").alias("parent"))
     pairs = pairs.join(materialize(own.join(trails.toDF("parent", "trail"), "parent", "left")), "parent")
     pairs = pairs.join(hashed, "message").withColumn("quote", F.expr("filter(passages, one -> one.depth = depth)"))
     pairs = pairs.withColumn("shared", F.array_intersect("quote.hash", "own"))
     # The last passage of a level is the whole of it.
     scored = pairs.selectExpr(
         "message",
+        "recognised",
         "parent",
         """if(array_contains(shared, element_at(quote, -1).hash), 0L, aggregate(
             quote, 0L, (total, one) -> total + if(array_contains(shared, one.hash), 0L, one.length)
@@ -173,7 +183,8 @@ def _best_candidates(named: DataFrame, hashed: DataFrame, trails: DataFrame) ->
         ) - 1 AS agreeing""",
         "element_at(own, -1) = element_at(quote, -1).hash AS in_full",
     )
-    return scored.groupBy("message").agg(F.expr("max(struct(-unsaid, agreeing, in_full, parent)).parent AS parent"))
+    best = F.expr("max(struct(-unsaid, agreeing, in_full, parent)).parent AS parent")
+    return scored.groupBy("message", "recognised").agg(best)
 
 
 def _turns(replies: DataFrame, folder: str) -> DataFrame:

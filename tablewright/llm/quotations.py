@@ -6,12 +6,14 @@ import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import apply_to_texts, bounds_of, list_array
 
@@ -20,14 +22,33 @@ _ATTRIBUTION = re.compile(r"(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió
 _SENTENCE_END = re.compile(r"[.!?]\s|\n\n")
 
 
-def own_words(text: Column | str) -> Column:
-    """A message without its quotations and the lines that introduce them. Null is empty."""
+class _Line(NamedTuple):
+    """What follows a line's quote marks. It is ``bare`` if it has some, but no attribution introduced them."""
 
-    def strip_quotations(texts: list[bytes]) -> pa.Array:
-        said = ("\n".join([line for depth, line in _lines(text) if not depth]) for text in texts)
-        return pa.array([words.strip("\n") for words in said], pa.string())
+    depth: int
+    bare: bool
+    body: str
+    whole: str
 
-    return apply_to_texts(strip_quotations, text, "string")
+
+def text_parts(text: Column | str) -> Column:
+    """A message's runs of unmarked lines and of bare ones, the latter with the ``hashes`` of their passages.
+
+    Attributions and the quotations that they introduce are left out. Null is empty.
+    """
+
+    def split_parts(texts: list[bytes]) -> pa.Array:
+        runs = ([list(run) for _, run in itertools.groupby(_lines(text), attrgetter("bare"))] for text in texts)
+        kind = pa.struct([("text", pa.string()), ("hashes", pa.list_(pa.int64()))])
+        return pa.array([[part for run in message if (part := _part(run))] for message in runs], pa.list_(kind))
+
+    return apply_to_texts(split_parts, text, "array<struct<text string, hashes array<long>>>")
+
+
+def own_words(parts: Column | str, recognised: Column | str) -> Column:
+    """The `text_parts` that hold none of the ``recognised`` hashes: code and prompts may start with ``>`` as well."""
+    own = F.filter(parts, lambda part: ~F.coalesce(F.arrays_overlap(part["hashes"], recognised), F.lit(False)))
+    return F.btrim(F.array_join(own["text"], "\n"), F.lit("\n"))
 
 
 def passages(text: Column | str) -> Column:
@@ -35,40 +56,47 @@ def passages(text: Column | str) -> Column:
 
     Case, white space and the marks that end a sentence do not count, so a passage survives rewrapping. The whole
     comes last. That of a lone sentence has length 0 and a hash of its own, to tell it from a part of a longer text.
+    A passage is ``bare`` if any line of its depth is.
     """
 
     def hash_passages(texts: list[bytes]) -> pa.Array:
-        found = [list(_passages(text)) for text in texts]
-        depths, hashes, lengths = np.array(list(itertools.chain(*found)), np.uint64).view(np.int64).reshape(-1, 3).T
-        fields = pa.record_batch({"depth": depths, "hash": hashes, "length": lengths})
+        found = [list(_passages(_lines(text))) for text in texts]
+        depths, hashes, lengths, bare = np.array(list(itertools.chain(*found)), np.int64).reshape(-1, 4).T
+        fields = pa.record_batch({"depth": depths, "hash": hashes, "length": lengths, "bare": bare > 0})
         return list_array(fields.to_struct_array(), bounds_of([len(each) for each in found]))
 
-    return apply_to_texts(hash_passages, text, "array<struct<depth long, hash long, length long>>")
+    return apply_to_texts(hash_passages, text, "array<struct<depth long, hash long, length long, bare boolean>>")
 
 
-def _lines(text: bytes) -> list[tuple[int, str]]:
-    """Each line's depth and what follows its quote marks. Attribution lines are left out."""
-    lines, outer = [], 0
+def _lines(text: bytes) -> list[_Line]:
+    """A message's lines without its attributions."""
+    lines, outer, introduced = [], 0, False
     for line in text.decode(errors="replace").replace("\r\n", "\n").replace("\r", "\n").split("\n"):
         body = line.lstrip(" \t>")
         depth = line.count(">", 0, len(line) - len(body))
         if depth > outer and lines:
-            last = -2 if len(lines) > 1 and not lines[-1][1] else -1
-            introduction = lines[last][1].rstrip(" \t")
+            last = -2 if len(lines) > 1 and not lines[-1].body else -1
+            introduction = lines[last].body.rstrip(" \t")
             if introduction.endswith(":") and _ATTRIBUTION.search(introduction):
+                introduced = True
                 del lines[last]
-        lines.append((depth, body if depth else line))
-        outer = depth
+        outer, introduced = depth, introduced and bool(depth or not body)
+        lines.append(_Line(depth, bool(depth) and not introduced, body if depth else line, line))
     return lines
 
 
-def _passages(text: bytes) -> Iterator[tuple[int, int, int]]:
-    levels = defaultdict(list)
-    for depth, run in itertools.groupby(_lines(text), itemgetter(0)):
-        levels[depth] += _SENTENCE_END.split("\n".join([line for _, line in run]).lower())
+def _part(run: list[_Line]) -> tuple[str, list[int]] | None:
+    kept = [line.whole for line in run if line.bare or not line.depth]
+    return ("\n".join(kept), [found[1] for found in _passages(run)] if run[0].bare else []) if kept else None
+
+
+def _passages(lines: list[_Line]) -> Iterator[tuple[int, int, int, bool]]:
+    levels, bare = defaultdict(list), {line.depth for line in lines if line.bare}
+    for depth, run in itertools.groupby(lines, attrgetter("depth")):
+        levels[depth] += _SENTENCE_END.split("\n".join([line.body for line in run]).lower())
     for depth, pieces in levels.items():
         sentences = [sentence for piece in pieces if (sentence := " ".join(piece.split()).strip(" .!?"))]
         for passage in dict.fromkeys([*sentences, " ".join(sentences)] if sentences else ()):
-            yield depth, xxhash.xxh3_64_intdigest(passage.encode()), len(passage)
+            yield depth, xxhash.xxh3_64_intdigest(passage.encode()) - 2**63, len(passage), depth in bare
         if len(sentences) == 1:
-            yield depth, xxhash.xxh3_64_intdigest(sentences[0].encode(), seed=1), 0
+            yield depth, xxhash.xxh3_64_intdigest(sentences[0].encode(), seed=1) - 2**63, 0, depth in bare

@@ -1,5 +1,6 @@
 """Conversations from quoting messages. All messages here are made up for the tests."""
 
+import random
 import textwrap
 
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def test_replies_are_linked_through_trimmed_rewrapped_and_nested_quotations(spar
         ("dev", [(1, None, question), (3, 1, "The cache expires. Thanks."), (4, 3, "Clear it, then.")]),
         ("dev", [(2, None, texts[2]), (5, 2, "Where?\nWelcome.")]),
         ("dev", [(6, 1, "Same here.")]),
-        ("dev", [(7, None, "Too early.")]),
+        ("dev", [(7, None, texts[7])]),
         ("dev", [(8, None, texts[8])]),
-        ("other", [(9, None, "Wrong list.")]),
+        ("other", [(9, None, f"> {question}\nWrong list.")]),
     ]
     assert next(row.text for row in found if row.conversation_id == 1) == (
         f"<|im_start|>user\n{question}<|im_end|>\n<|im_start|>assistant\nThe cache expires. Thanks.<|im_end|>\n"
@@ -55,7 +56,31 @@ def test_replies_are_linked_through_trimmed_rewrapped_and_nested_quotations(spar
 def test_only_a_line_that_introduces_a_quotation_is_an_attribution(spark):
     texts = ["Die Tür klemmt.", "Am Montag schrieb Kim: \n\n> DIE TÜR KLEMMT.\nAs Sam wrote:\n  oil it.\nSteps:\n> ..."]
     found = conversations(spark, [("haus", number, "user", text) for number, text in enumerate(texts)])
-    assert outline(found) == [("haus", [(0, None, texts[0]), (1, 0, "As Sam wrote:\n  oil it.\nSteps:")])]
+    assert outline(found) == [("haus", [(0, None, texts[0]), (1, 0, "As Sam wrote:\n  oil it.\nSteps:\n> ...")])]
+
+
+def test_a_messages_own_prompt_lines_stay_while_its_quotations_go(spark):
+    code = "Like this:\n>>> print(1)\n1\n  > make  all"
+    texts = ["How do I print?", f"> How do I print?\n{code}", f"Kim wrote:\n> Never archived.\n\n{code}", code]
+    found = conversations(spark, [("help", number, "user", text) for number, text in enumerate(texts)])
+    threads = [[(0, None, texts[0]), (1, 0, code)], [(2, None, code)], [(3, None, code)]]
+    assert outline(found) == [("help", thread) for thread in threads]
+
+
+def test_parents_are_those_that_comparing_all_pairs_of_messages_finds(spark):
+    draw, said, quoted, rows = random.Random(1), [], [], []
+    for number in range(200):
+        source = draw.choice(said) if said and draw.random() < 0.8 else []
+        quoted.append(source[: draw.randint(1, 4)] + draw.choice([[], [], *said])[-1:] * (draw.random() < 0.3))
+        said.append([prose(4 * number + place, 12 - 3 * place) for place in range(draw.randint(1, 3))] + ["thanks"])
+        rows.append(("list", number, "user", answer(". ".join(said[-1]), ". ".join(quoted[-1]))))
+
+    def parent(number):
+        shares = [(sum(map(len, {*quoted[number]} & {*said[other]})), other) for other in range(number)]
+        return max((share for share in shares if share[0]), default=(0, None))[1]
+
+    found = {one.message_id: one.reply_to for row in conversations(spark, rows) for one in row.messages}
+    assert found == {number: parent(number) for number in range(200)}
 
 
 def test_a_long_exchange_is_kept_in_order_and_in_bounded_parts(spark):
