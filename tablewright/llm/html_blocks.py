@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import html
+import itertools
 import re
 from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# What the markup says of a part of the page. An article may lie within page furniture, but not within an aside.
-HIDDEN, ASIDE, FURNITURE, UNMARKED, MAIN, ARTICLE = range(-3, 3)
+# What the elements around a text say of it, as bits. Furniture that an article lies within is only its surroundings,
+# as is a form that opens the page. A name of which just a part tells of boilerplate is loose if that is its last word,
+# as in "acme-sidebar", and otherwise vague, as in "side-effects".
+ASIDE, FURNITURE, SURROUNDINGS, LOOSE, VAGUE, HEADER, MAIN, ARTICLE, _CODE, _HIDDEN = (1 << bit for bit in range(10))
 
 # Elements of the HTML standard, by how they behave.
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title"
@@ -24,23 +28,28 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 _ENDED_BY |= dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6"), _BLOCKS)
 
 # Tags, and words in class names, ids and roles, that tell what an element is for.
-_TAG_REGIONS = {
-    HIDDEN: "audio button canvas datalist object select svg template video",
+_TAG_HINTS = {
+    _HIDDEN: "audio button canvas datalist object select svg template video",
+    _CODE: "code pre samp",
     ASIDE: "aside dialog footer",
-    FURNITURE: "form header menu nav",
+    FURNITURE: "form menu nav",
+    HEADER: "header",
     MAIN: "main",
     ARTICLE: "article",
 }
-_NAME_REGIONS = {
-    ASIDE: "comment comments complementary consent contentinfo cookie cookies disqus gdpr newsletter popup promo "
-    "recommended related replies sponsor sponsored subscribe",
-    FURNITURE: "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "copyright foot footer header masthead menu modal nav navbar navigation notice pager pagination share sharing "
-    "side sidebar signup social toolbar topbar widget",
+_NAME_HINTS = {
+    ASIDE: "ad ads adsbygoogle advert advertisement advertising adverts comment comments complementary consent "
+    "contentinfo cookie cookies copyright disqus foot footer gdpr newsletter popup promo recommended related replies "
+    "side sidebar sponsor sponsored subscribe",
+    FURNITURE: "alert banner breadcrumb breadcrumbs masthead menu modal nav navbar navigation notice pager pagination "
+    "share sharing signup social toolbar topbar widget",
+    HEADER: "header",
     MAIN: "article articlebody content entry main post story",
+    0: "area articles bar block body bottom box buttons col column container form global inner item items left links "
+    "list outer page panel posts primary right secondary section site slot stories text top unit wrap wrapper",
 }
-_REGION_OF_TAG = {tag: region for region, tags in _TAG_REGIONS.items() for tag in tags.split()}
-_REGION_OF_NAME = {name: region for region, names in _NAME_REGIONS.items() for name in names.split()}
+_HINT_OF_TAG = {tag: hint for hint, tags in _TAG_HINTS.items() for tag in tags.split()}
+_HINT_OF_WORD = {word: hint for hint, words in _NAME_HINTS.items() for word in words.split()}
 
 _MARKUP = re.compile(
     rf"""<(?: ({"|".join(_RAW_TEXT.split())}) (?=[\s/>]) .*? (?: </\1 [^>]* >? | \Z)
@@ -65,18 +74,26 @@ class Box:
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags, and the share of it that lies within links."""
+    """A run of text with the same ``hints``, and the share of it that lies within links.
+
+    It is all that stands between two block-level tags, unless an inline element there has hints of its own. The blocks
+    of such a ``line`` keep their ``spacing``: whether white space came before and after them.
+    """
 
     text: str
     linked: float
     box: Box
-    region: int
+    hints: int
+    article: Box | None
+    line: int
+    spacing: tuple[bool, bool]
 
 
 class _Element(NamedTuple):
     tag: str
     box: Box
-    region: int
+    hints: int
+    article: Box | None
     in_link: bool
 
 
@@ -98,12 +115,12 @@ def text_blocks(page: str) -> list[Block]:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Box("", None, 0), UNMARKED, False)]
+        self._stack = [_Element("", Box("", None, 0), 0, None, False)]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[str, _Element]] = []
 
     def text(self, text: str) -> None:
-        if self._stack[-1].region != HIDDEN:
+        if not self._stack[-1].hints & _HIDDEN:
             self._pieces.append((_unescaped(text) if "&" in text else text, self._stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
@@ -115,12 +132,19 @@ class _Reader:
             self.text(" ")
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        _, box, region, in_link = self._stack[-1]
-        if region > HIDDEN and (attributes or tag in _REGION_OF_TAG):
-            region = _region(tag, attributes.lower(), region)
-        box = Box(tag, box, box.depth + 1) if tag in _BLOCKS else box
+        _, box, hints, article, in_link = self._stack[-1]
+        own = _own_hints(tag, attributes) if attributes else _HINT_OF_TAG.get(tag, 0)
+        if tag in _BLOCKS:
+            box = Box(tag, box, box.depth + 1)
+        else:
+            own &= _HIDDEN if hints & _CODE else _HIDDEN | _CODE | ASIDE | FURNITURE
+        if tag == "form" and not self.blocks:
+            own = own & ~FURNITURE | SURROUNDINGS
+        elif tag in ("article", "main") and (lifted := hints & (FURNITURE | HEADER | ASIDE * (tag == "main"))):
+            hints = hints & ~lifted | SURROUNDINGS
+        in_link = in_link or (tag == "a" and "href" in attributes.lower())
         self._open_at[tag].append(len(self._stack))
-        self._stack.append(_Element(tag, box, region, in_link or (tag == "a" and "href" in attributes.lower())))
+        self._stack.append(_Element(tag, box, hints | own, article or (box if tag == "article" else None), in_link))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -134,16 +158,15 @@ class _Reader:
     def end_block(self) -> None:
         if not self._pieces:
             return
-        pieces, self._pieces = self._pieces, []
-        visible = [(len(text), element) for text, element in pieces if text.strip()]
-        if not visible:
-            return
-        # Furniture within a line of other text, such as an advert in a span, is left out of the block.
-        region = max(element.region for _, element in visible)
-        least = min(region, UNMARKED)
-        text = "".join([text if element.region >= least else " " for text, element in pieces])
-        linked = sum([length for length, element in visible if element.in_link and element.region >= least])
-        self.blocks.append(Block(" ".join(text.split()), min(linked / len(text.strip()), 1), visible[0][1].box, region))
+        pieces, self._pieces, line, spaced = self._pieces, [], len(self.blocks), False
+        for hints, run in itertools.groupby(pieces, lambda piece: piece[1].hints & ~_CODE):
+            run = list(run)
+            raw, (_, element) = "".join([text for text, _ in run]), run[0]
+            if text := " ".join(raw.split()):
+                linked = sum([len(part.strip()) for part, holder in run if holder.in_link]) / len(raw.strip())
+                spacing = spaced or raw[0].isspace(), raw[-1].isspace()
+                self.blocks.append(Block(text, linked, element.box, hints, element.article, line, spacing))
+            spaced = not text
 
 
 def _unescaped(text: str) -> str:
@@ -151,17 +174,18 @@ def _unescaped(text: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
-def _region(tag: str, attributes: str, outer: int) -> int:
-    """The region of an element that lies within ``outer``."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _own_hints(tag: str, attributes: str) -> int:
+    """What an element's tag and attributes say of it."""
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return HIDDEN
-    claims = [_REGION_OF_TAG[tag]] if tag in _REGION_OF_TAG else []
-    names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
-    words = re.findall("[a-z]+", _QUALIFIER.sub("", names)) if names and tag not in ("html", "body", "main") else []
-    claims += [_REGION_OF_NAME[word] for word in words if word in _REGION_OF_NAME]
-    if not claims or (outer == ASIDE and tag != "main"):
-        return min([outer, *claims])
-    if min(claims) == FURNITURE and outer == ARTICLE and "header" in (tag, *words):
-        return MAIN
-    return min(claims) if min(claims) < UNMARKED else max(outer, *claims)
+        return _HIDDEN
+    hints, names = _HINT_OF_TAG.get(tag, 0), " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    for name in () if tag in ("html", "body", "main") else _QUALIFIER.sub("", names).split():
+        words = re.findall("[a-z]+", name)
+        said = functools.reduce(int.__or__, [_HINT_OF_WORD.get(word, 0) for word in words], 0)
+        if said & ~MAIN and all(word in _HINT_OF_WORD for word in words):
+            said &= ~MAIN
+        elif said & ~MAIN:
+            said = LOOSE if words[-1] in _HINT_OF_WORD else VAGUE
+        hints |= said
+    return hints

@@ -1,6 +1,8 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A classifier's log odds that a block is content become its capacity to the source, or if negative to the sink.
+A classifier's log odds that a block is content become its capacity to the source, or if negative to the sink. Tags and
+class names are features like any other, with learned weights, so no single hint settles a block.
+
 Edges between neighbours on the page and between siblings in the tree make it costly to label them apart, so a
 short line or a link within an article stays, and a stray sentence among menus goes.
 """
@@ -9,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -19,61 +22,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import apply_to_texts
-from tablewright.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, text_blocks
+from tablewright.llm.html_blocks import (
+    ASIDE,
+    FURNITURE,
+    HEADER,
+    LOOSE,
+    MAIN,
+    SURROUNDINGS,
+    VAGUE,
+    Block,
+    Box,
+    text_blocks,
+)
+from tablewright.llm.html_layouts import STORY_MARK, Layout
 from tablewright.llm.min_cut import source_side
+from tablewright.runtime import task_count
 
 MAX_PAGES = 1_000
+PRIOR_PRECISION = 10.0
 
-# Log odds that the markup adds, by a block's region and the most telling region of its page.
-_MARKUP_ODDS = {(ARTICLE, ARTICLE): 4.0, (UNMARKED, ARTICLE): -6.0, (MAIN, MAIN): 2.0, (UNMARKED, MAIN): -2.5}
-_FURNITURE_ODDS, _ONLY_LINKS_ODDS, _MOST_TEXT_ODDS = -12.0, -3.0, 3.0
 _NEIGHBOUR_WEIGHT, _SIBLING_WEIGHT = 1.0, 0.5
 _CAPACITY_UNITS = 1000
-_PRIOR_WEIGHT, _NEWTON_STEPS = 0.05, 20
+_NEWTON_STEPS = 40
 
 _PROSE_TAGS = frozenset(("p", "pre", "blockquote"))
 _HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class BlockClassifier(NamedTuple):
-    """Logistic weights for what a block's text looks like. The defaults are the prior that fitting starts from."""
-
-    bias: float = -3.5
-    word_doublings: float = 0.35
-    linked_tenths: float = -0.4
-    ends_sentence: float = 0.5
-    is_prose: float = 1.0
-    is_heading: float = 1.5
-    family_tenths: float = 0.35
+    """Logistic weights for what a block's text looks like and what the markup around it says.
 
+    The defaults were learned by `fit_block_classifier` from a weak prior of zeros, and are the prior of further fits.
+    """
 
-def fit_block_classifier(pages: DataFrame, max_pages: int = MAX_PAGES) -> BlockClassifier:
-    """Adapt the classifier to a crawl, for the sake of the pages whose markup says nothing.
-
-    The examples are the blocks that markup does label, in about ``max_pages`` distinct pages drawn by hash. Only
-    the count of each combination of features is collected. Without examples, the defaults stand.
+    bias: float = -2.29
+    word_doublings: float = 0.27
+    linked_tenths: float = -0.00
+    is_bare_link: float = -14.35
+    ends_sentence: float = 0.57
+    is_prose: float = -0.83
+    is_heading: float = -1.84
+    is_title: float = 2.75
+    family_tenths: float = 0.12
+    beside_largest_family: float = 4.73
+    in_aside: float = -14.98
+    in_furniture: float = -13.54
+    within_surroundings: float = -0.05
+    loosely_named: float = -4.19
+    vaguely_named: float = 3.92
+    in_header: float = -3.25
+    in_main: float = 2.64
+    outside_main: float = -5.44
+    in_chief_article: float = 2.13
+    outside_chief_article: float = -0.09
+    in_other_article: float = -3.68
+
+
+def fit_block_classifier(
+    pages: DataFrame,
+    max_pages: int = MAX_PAGES,
+    prior: BlockClassifier = BlockClassifier(),
+    precision: float = PRIOR_PRECISION,
+) -> BlockClassifier:
+    """Adapt the classifier to a crawl, from the `training_examples` of about ``max_pages`` distinct pages.
+
+    The pages are drawn by hash, and only the count of each combination of features is collected. The greater the
+    ``precision``, the closer the weights stay to the ``prior``; without examples, it stands.
     """
 
     def labelled_blocks(texts: list[bytes]) -> pa.Array:
-        pages = (text_blocks(text.decode(errors="replace")) for text in texts)
-        judged = (zip(_markup_odds(blocks), _features(blocks)) for blocks in pages)
-        examples = [[(int(odds > 0), *row) for odds, row in page if abs(odds) > _MOST_TEXT_ODDS] for page in judged]
+        examples = [training_examples(text.decode(errors="replace"), zlib.crc32(text)) for text in texts]
         return pa.array(examples, pa.list_(pa.list_(pa.int32())))
 
-    drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < max_pages
+    drawn = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < max_pages)
     examples = F.explode_outer(apply_to_texts(labelled_blocks, "html", "array<array<int>>")).alias("example")
-    counted = pages.select("html").where(drawn).distinct().select(examples).dropna().groupBy("example").count()
-    table = np.array(sorted((*example, count) for example, count in counted.collect()), float)
-    if not len(table):
-        return BlockClassifier()
-    labels, features, shares = table[:, 0], table[:, 1:-1], table[:, -1] / table[:, -1].sum()
-    weights = prior = np.array(BlockClassifier())
-    stiffness = _PRIOR_WEIGHT * np.maximum(shares @ features**2, 1)
-    # A quarter is the most that the logistic curve bends, so these steps cannot overshoot.
-    curvature = (features.T * shares) @ features / 4 + np.diag(stiffness)
+    distinct = drawn.repartition(task_count(pages.sparkSession), "html").distinct()
+    counted = distinct.select(examples).dropna().groupBy("example").count().collect()
+    return fit_weights({tuple(example): count for example, count in counted}, prior, precision)
+
+
+def training_examples(page: str, seed: int) -> list[tuple[int, ...]]:
+    """The label and the features of each block of a page that marks its article, and of a `Layout` of that article."""
+    blocks = text_blocks(page)
+    rows = _features(blocks)
+    labels = [int(row.in_chief_article and not (row.in_aside or row.in_furniture or row.is_bare_link)) for row in rows]
+    if not any(labels):
+        return []
+    dressed = text_blocks(Layout([block.text for block in itertools.compress(blocks, labels)], seed).page())
+    varied = [(int(block.text.startswith(STORY_MARK)), *row) for block, row in zip(dressed, _features(dressed))]
+    return [*dict.fromkeys((label, *row) for label, row in zip(labels, rows)), *varied]
+
+
+def fit_weights(counts: dict[tuple[int, ...], int], prior: BlockClassifier, precision: float) -> BlockClassifier:
+    """The logistic regression of counted examples, under a Gaussian prior."""
+    table = np.array(sorted((*example, count) for example, count in counts.items()), float).reshape(-1, len(prior) + 2)
+    labels, features, sizes, weights = table[:, 0], table[:, 1:-1], table[:, -1], np.array(prior, float)
     for _ in range(_NEWTON_STEPS):
-        errors = 1 / (1 + np.exp(-features @ weights)) - labels
-        weights = weights - np.linalg.solve(curvature, (shares * errors) @ features + stiffness * (weights - prior))
+        predicted = 1 / (1 + np.exp(-features @ weights))
+        curvature = (features.T * sizes * predicted * (1 - predicted)) @ features + precision * np.eye(len(prior))
+        step = np.linalg.solve(curvature, sizes * (predicted - labels) @ features + precision * (weights - prior))
+        weights -= step / max(np.abs(step).max(), 1)
     return BlockClassifier(*weights.tolist())
 
 
@@ -92,44 +140,70 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 
 def main_text(page: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The content of one page."""
-    blocks, terminals = text_blocks(page), []
-    for block, odds, features in zip(blocks, _markup_odds(blocks), _features(blocks)):
-        odds += min(max(math.sumprod(classifier, features), -_MOST_TEXT_ODDS), _MOST_TEXT_ODDS)
-        if block.linked > 0.8 and block.box.tag not in _HEADING_TAGS and block.box.tag not in _PROSE_TAGS:
-            odds += _ONLY_LINKS_ODDS
-        terminals.append(round(_CAPACITY_UNITS * odds))
-    return "\n\n".join(block.text for block in itertools.compress(blocks, source_side(terminals, _edges(blocks))))
+    blocks, lines = text_blocks(page), []
+    terminals = [round(_CAPACITY_UNITS * math.sumprod(classifier, row)) for row in _features(blocks)]
+    for _, line in itertools.groupby(zip(blocks, source_side(terminals, _edges(blocks))), lambda pair: pair[0].line):
+        parts = [" " * one.spacing[0] + one.text + " " * one.spacing[1] if kept else " " for one, kept in line]
+        lines.append(parts[0].strip() if len(parts) == 1 else " ".join("".join(parts).split()))
+    return "\n\n".join(filter(None, lines))
 
 
-def _markup_odds(blocks: list[Block]) -> list[float]:
-    best = max((block.region for block in blocks), default=UNMARKED)
-    # A main heading belongs to the article even if it stands in the article's header or just before it.
-    regions = (best if block.region == MAIN and block.box.tag == "h1" else block.region for block in blocks)
-    return [_FURNITURE_ODDS if region < UNMARKED else _MARKUP_ODDS.get((region, best), 0.0) for region in regions]
+def _features(blocks: list[Block]) -> list[BlockClassifier]:
+    """Each block's small whole number for every weight.
 
-
-def _features(blocks: list[Block]) -> list[tuple[int, ...]]:
-    """Small whole numbers, in the order of `BlockClassifier`.
-
-    A block's family is the unlinked text of it and its siblings, measured against the page's largest family.
+    A block's family is the unlinked text of it and its siblings, measured against the page's largest family. The chief
+    article has the most such text, and at least a quarter of the page's. Text in an aside or in furniture counts for
+    neither.
     """
-    families: Counter = Counter()
-    for block in blocks:
-        if block.region >= UNMARKED:
-            families[block.box.parent] += len(block.text) * (1 - block.linked)
-    largest = max([1, *families.values()])
-    return [
-        (
-            1,
-            min((text.count(" ") + 1).bit_length(), 8),
-            round(10 * linked),
-            int(text[-1] in ".!?。"),
-            int(box.tag in _PROSE_TAGS),
-            int(box.tag in _HEADING_TAGS),
-            round(10 * families.get(box.parent, 0) / largest),
+    families, articles, has_main = Counter(), Counter(), False
+    for text, linked, box, hints, article, *_ in blocks:
+        if not hints & (ASIDE | FURNITURE):
+            families[box.parent] += len(text) * (1 - linked)
+            articles[article] += len(text) * (1 - linked)
+            has_main = has_main or bool(hints & MAIN)
+    home, largest = max(families.items(), key=lambda family: family[1], default=(None, 0))
+    chief = max(filter(None, articles), key=articles.get, default=None)
+    chief = chief if chief and 4 * articles[chief] >= articles.total() else None
+    rows = []
+    for text, linked, box, hints, article, *_ in blocks:
+        is_prose, is_heading, in_chief = box.tag in _PROSE_TAGS, box.tag in _HEADING_TAGS, chief and article is chief
+        in_main = hints & MAIN
+        flags = {
+            "bias": True,
+            "is_bare_link": linked > 0.8 and not (is_prose or is_heading),
+            "ends_sentence": text[-1] in ".!?。",
+            "is_prose": is_prose,
+            "is_heading": is_heading,
+            "is_title": box.tag == "h1",
+            "beside_largest_family": largest and _lies_close_under(box, home),
+            "in_aside": hints & ASIDE,
+            "in_furniture": hints & FURNITURE,
+            "within_surroundings": hints & SURROUNDINGS,
+            "loosely_named": hints & LOOSE,
+            "vaguely_named": hints & VAGUE,
+            "in_header": hints & HEADER,
+            "in_main": in_main and not chief,
+            "outside_main": has_main and not (in_main or in_chief),
+            "in_chief_article": in_chief,
+            "outside_chief_article": chief and not in_chief and not (in_main and box.tag == "h1"),
+            "in_other_article": article and not in_chief,
+        }
+        rows.append(
+            BlockClassifier(
+                word_doublings=min((text.count(" ") + 1).bit_length(), 8),
+                linked_tenths=round(10 * linked),
+                family_tenths=round(10 * families.get(box.parent, 0) / max(largest, 1)),
+                **{name: 1 if flag else 0 for name, flag in flags.items()},
+            )
         )
-        for text, linked, box, _ in blocks
-    ]
+    return rows
+
+
+def _lies_close_under(box: Box | None, ancestor: Box | None) -> bool:
+    for _ in range(4):
+        if box is None or (box := box.parent) is ancestor:
+            break
+    return box is ancestor
 
 
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm import queries
 from tablewright.llm.html_extraction import BlockClassifier, extract_main_text, fit_block_classifier, main_text
+from tablewright.llm.html_layouts import STORY_MARK, Layout
 from tablewright.llm.min_cut import source_side
 from tablewright.runtime import small_frame
 from tablewright.sources.lender import read_table
@@ -18,6 +19,8 @@ from tests.llm.corpus import prose
 
 A, B, C, NOISE = (f"{prose(seed, 45)}." for seed in range(4))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>"
+TEASER = f"<div class=sidebar><article><h3>Also read</h3><p>{NOISE}</p></article></div>"
 PAGES = {
     "semantic tags": f"<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Title</h1></header><p>{A}<p>Yes."
     f"<aside>{NOISE}</aside><p>{B}</p><footer>Tags</footer></article><section id=comments><article><p>{NOISE}"
@@ -33,6 +36,12 @@ PAGES = {
     "hidden parts": f"<title>Tab</title><article><h1 title='a > b'>Ti<b>tle</h1><script>x = '</p>{NOISE}'</script>"
     f"<p>\n {A.replace(' ', '<br>', 1)}<!-- <p>{NOISE} --><p hidden>{NOISE}<p>&#89;es&period;&nbsp;<svg><text>x</svg>"
     f"<p style='display: none'>{NOISE}<p>{B}<style>p {{}}",
+    "a misleading article": f"<nav>{LINKS}</nav><article class='post comments-open'>{STORY}</article><footer>Legal",
+    "misleading sections": f"<article><h1>Title</h1><section id=side-effects><p>{A}<p>Yes.</section>"
+    f"<section id=related-work><p>{B}</section><div class=related-posts><p>{NOISE}</div></article>",
+    "an article and a teaser": f"<article>{STORY}</article>{TEASER}",
+    "a plain story and a teaser": f"<div>{STORY}</div>{TEASER}",
+    "a plain story in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><div>All rights reserved.</div></form>",
 }
 
 
@@ -58,6 +67,30 @@ def test_the_article_is_found_in_any_layout_before_and_after_fitting(fitted, lay
     assert main_text(PAGES[layout]) == main_text(PAGES[layout], fitted) == f"Title\n\n{A}\n\nYes.\n\n{B}"
 
 
+@pytest.mark.parametrize("layout", PAGES)
+def test_the_classifier_sets_the_cut(layout):
+    negated = main_text(PAGES[layout], BlockClassifier(*(-weight for weight in BlockClassifier())))
+    assert A not in negated and B not in negated
+    assert main_text(PAGES[layout], BlockClassifier(*[0] * len(BlockClassifier()))) == ""
+
+
+def test_weights_learned_from_nothing_find_the_story_in_unseen_layouts(spark, data_dir):
+    zeros = BlockClassifier(*[0] * len(BlockClassifier()))
+    learned = fit_block_classifier(read_table(spark, data_dir, "pages"), prior=zeros, precision=0.05)
+    kept, wanted = [], 0
+    for page in (Layout([A, B, C, prose(4, 12), prose(5, 120)], seed).page() for seed in range(300)):
+        kept += filter(None, main_text(page, learned).split("\n\n"))
+        wanted += page.count(STORY_MARK)
+    right = sum(block.startswith(STORY_MARK) for block in kept)
+    assert right > 0.97 * len(kept) and right > 0.97 * wanted
+
+
+@pytest.mark.parametrize("name", ["hljs-comment", "token comment"])
+def test_highlighted_code_is_kept_whole(name):
+    page = f"<article><p>{A}</p><pre><code>x = 1 <span class='{name}'># one</span>\ny = 2</code></pre></article>"
+    assert main_text(page) == f"{A}\n\nx = 1 # one y = 2"
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.integers(-6, 6), min_size=7, max_size=7),
