@@ -5,64 +5,47 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, classification
+from tablewright.models.histograms import TreeRules
+from tablewright.models.linear import LinearRules
+from tablewright.roles import InputError
 
 LINEAR, FOREST, BOOSTED = "linear", "forest", "boosted"
 
-FEATURES, LABEL, PROBABILITY = "_features", "_label", "_probability"
-
-_FAMILIES = {
-    LINEAR: (classification.LogisticRegression, classification.LogisticRegressionModel),
-    FOREST: (classification.RandomForestClassifier, classification.RandomForestClassificationModel),
-    BOOSTED: (classification.GBTClassifier, classification.GBTClassificationModel),
-}
+_FOREST_SETTINGS = {"feature_share": None, "row_share": 0.6, "min_rows": 10, "candidates": 32}
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model family with ``settings`` for its MLlib estimator."""
+    """A model family with ``settings``, which are fields of `LinearRules` or of `TreeRules`."""
 
     model_id: str
     family: str
-    settings: Mapping[str, float | int | str]
-
-    def estimator(self, seed: int) -> Estimator:
-        """A fresh estimator that outputs only probabilities."""
-        estimator = _FAMILIES[self.family][0](featuresCol=FEATURES, labelCol=LABEL, **self.settings)
-        if estimator.hasParam("seed"):
-            estimator.setSeed(seed)
-        return estimator.setProbabilityCol(PROBABILITY).setPredictionCol("").setRawPredictionCol("")
+    settings: Mapping[str, float | int | None]
 
-    def load_model(self, path: str) -> Model:
-        """Load a saved model of this family."""
-        return _FAMILIES[self.family][1].load(path)
+    @property
+    def rules(self) -> LinearRules | TreeRules:
+        """The settings, completed by the family's defaults."""
+        if self.family not in (LINEAR, FOREST, BOOSTED):
+            raise InputError(f"Unknown model family {self.family!r}.")
+        defaults = _FOREST_SETTINGS if self.family == FOREST else {}
+        return (LinearRules if self.family == LINEAR else TreeRules)(**{**defaults, **self.settings})
 
 
 def boosted(model_id: str, trees: int, depth: int, step: float) -> Candidate:
-    """A gradient-boosted candidate. Each split weighs half the features, which costs less and loses no accuracy."""
-    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "minInstancesPerNode": 20}
-    return Candidate(model_id, BOOSTED, settings | {"featureSubsetStrategy": "0.5"})
-
-
-LINEAR_MODEL = Candidate("linear_1", LINEAR, {"regParam": 0.01, "maxIter": 50, "tol": 1e-5})
-FOREST_MODEL = Candidate(
-    "forest_1", FOREST, {
-        "numTrees": 30,
-        "maxDepth": 7,
-        "impurity": "entropy",
-        "minInstancesPerNode": 10,
-        "subsamplingRate": 0.6,
-    }
-)
+    """A gradient-boosted candidate. Each level weighs half the features, which costs less and loses no accuracy."""
+    return Candidate(model_id, BOOSTED, {"trees": trees, "depth": depth, "step": step, "feature_share": 0.5, "l2": 10})
+
+
+LINEAR_MODEL = Candidate("linear_1", LINEAR, {"penalty": 0.01})
+FOREST_MODEL = Candidate("forest_1", FOREST, {"trees": 30, "depth": 7})
 BOOSTED_MODEL = boosted("boosted_1", trees=20, depth=3, step=0.3)
 
 ONE_PER_FAMILY = (LINEAR_MODEL, BOOSTED_MODEL, FOREST_MODEL)
 
-# Every family comes before any is tried twice, so a search that runs out of time still compares them.
 DEFAULT_CANDIDATES = (
     *ONE_PER_FAMILY,
     boosted("boosted_2", trees=20, depth=2, step=0.35),
-    Candidate("linear_2", LINEAR, {"regParam": 0.004, "elasticNetParam": 0.7, "maxIter": 50, "tol": 1e-5}),
+    Candidate("linear_2", LINEAR, {"penalty": 0.004, "l1_share": 0.7}),
 )
 
 BOOSTED_GRID = (

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.sql import computed_once
-from tablewright.models.candidates import FEATURES, LINEAR, PROBABILITY, Candidate
+from tablewright.models.candidates import LINEAR, Candidate
+from tablewright.models.ensembles import TreeModel
 from tablewright.models.features import VALUES, FeatureEncoder
+from tablewright.models.linear import LinearModel
 from tablewright.runtime import together
 from tablewright.sources.files import read_json, write_json
 
+Model = LinearModel | TreeModel
+
 DEFAULT_THRESHOLD = 0.5
 
 
@@ -26,28 +27,19 @@ def decide(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def score_vectors(model: Model, encoded: DataFrame, name: str) -> DataFrame:
-    """Add the probability of label 1 as the column ``name`` to rows that already carry their vector."""
-    scored = model.transform(encoded)
-    return scored.withColumn(name, vector_to_array(scored[PROBABILITY])[1]).drop(PROBABILITY)
-
-
 @dataclass(frozen=True)
 class Classifier:
-    """Scores raw rows. ``means`` and ``deviations`` describe the encoded features it was trained on."""
+    """Scores raw rows."""
 
     candidate: Candidate
     encoder: FeatureEncoder
     model: Model
-    means: Sequence[float]
-    deviations: Sequence[float]
     threshold: float = DEFAULT_THRESHOLD
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, the probability of label 1. Gaps and unseen levels are scored too."""
-        encoded = self.encoder.encode(table).withColumn(FEATURES, array_to_vector(F.col(VALUES)))
-        scored = score_vectors(self.model, encoded, "p1").drop(FEATURES, VALUES)
-        return scored.withColumn("p1", computed_once(scored.p1))
+        probability = self.model.probability(table.sparkSession, VALUES)
+        return self.encoder.encode(table).withColumn("p1", computed_once(probability)).drop(VALUES)
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``p1``, ``p0``, ``threshold`` and the decision ``predict``."""
@@ -55,22 +47,18 @@ class Classifier:
 
     def importances(self) -> dict[str, float]:
         """The model's own measure per feature: standardised weight if linear, else the gain of its splits."""
-        if self.candidate.family == LINEAR:
-            weights = abs(self.model.coefficients.toArray()) * self.deviations
-        else:
-            weights = self.model.featureImportances.toArray()
-        return dict(zip(self.encoder.features, weights.tolist()))
+        return dict(zip(self.encoder.features, self.model.importances()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its encoding and threshold."""
-        writer = self.model.write().overwrite()
-        together(spark, lambda: writer.save(f"{folder}/mllib"), lambda: self.encoder.save(f"{folder}/encoder"))
-        numbers = {"means": self.means, "deviations": self.deviations, "threshold": self.threshold}
-        write_json(spark, f"{folder}/classifier.json", {"candidate": asdict(self.candidate)} | numbers)
+        together(spark, lambda: self.model.save(spark, folder), lambda: self.encoder.save(f"{folder}/encoder"))
+        settings = {"candidate": asdict(self.candidate), "threshold": self.threshold}
+        write_json(spark, f"{folder}/classifier.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Load what `save` stored."""
         stored = read_json(spark, f"{folder}/classifier.json")
-        candidate, encoder = Candidate(**stored.pop("candidate")), FeatureEncoder.load(spark, f"{folder}/encoder")
-        return cls(candidate, encoder, candidate.load_model(f"{folder}/mllib"), **stored)
+        candidate, encoder = Candidate(**stored["candidate"]), FeatureEncoder.load(spark, f"{folder}/encoder")
+        model = (LinearModel if candidate.family == LINEAR else TreeModel).load(spark, folder)
+        return cls(candidate, encoder, model, stored["threshold"])

@@ -1,8 +1,7 @@
-"""Turns raw features into the vector that a classifier learns from, one number per feature.
+"""Turns raw features into the values that a classifier learns from, one number per feature.
 
-No value is clipped and no level is left out. A number's gaps take its mean, and it is then compressed by a signed
-logarithm. That keeps its order, so trees split as on the raw values, while a few wild amounts cannot steer a linear
-model. A text becomes its level's weight of evidence: the log odds ratio, shrunk as if by `PRIOR_ROWS` average rows.
+No value is clipped and no level is left out. Numbers stay as they are, gaps included; what to make of a gap is up to
+the model. A text becomes its level's weight of evidence: the log odds ratio, shrunk as if by `PRIOR_ROWS` average rows.
 
 A row's own label must not show in its features, or a rare level would give it away. So a training row takes its
 weights from the other folds only.
@@ -11,17 +10,15 @@ weights from the other folds only.
 from __future__ import annotations
 
 import itertools
-import math
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
 from tablewright.functions.sql import as_text, ident, literal
+from tablewright.models.blocks import RowBlocks, View
 from tablewright.models.splits import Split
 from tablewright.operators import joins
 from tablewright.operators.reshape import number_cells, text_cells
@@ -32,7 +29,7 @@ from tablewright.sources.files import exact_path, read_json, write_json, write_p
 PRIOR_ROWS = 30
 
 FOLD, VALUES = "_fold", "_values"
-_NUMBERS, _WEIGHTS = "_numbers", "_weights"
+_WEIGHTS = "_weights"
 
 
 @dataclass(frozen=True)
@@ -68,21 +65,21 @@ class LevelWeights:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """The fill and scale of each of the ``numbers``, and the weights of the ``texts``. An unseen level weighs 0."""
+    """The ``numbers`` that a model reads, and the weights of its ``texts``. An unseen level weighs 0."""
 
-    numbers: Mapping[str, Sequence[float]]
+    numbers: Sequence[str]
     texts: LevelWeights
 
     @property
     def features(self) -> list[str]:
-        """The features in the order of the vector."""
+        """The features in the order of their values."""
         return [*self.numbers, *self.texts.counts]
 
     def encode(self, table: DataFrame) -> DataFrame:
-        """Add `VALUES`, a row's encoded features as an array; a single zero if there are none."""
+        """Add `VALUES`, a row's features as an array in which NaN is a gap."""
         require_columns(table, *self.features)
-        gathered = self.texts.attach(table).withColumn(_NUMBERS, _gathered(self.numbers))
-        return gathered.withColumn(VALUES, _encoded(self.numbers, self.texts.counts, "0")).drop(_NUMBERS, _WEIGHTS)
+        values = F.concat(_numbers(self.numbers), _weights("0"))
+        return self.texts.attach(table).withColumn(VALUES, values).drop(_WEIGHTS)
 
     def save(self, folder: str) -> None:
         """Store the encoder in a folder, its weights as Parquet."""
@@ -97,78 +94,71 @@ class FeatureEncoder:
         return cls(saved["numbers"], LevelWeights(levels, saved["levels"]))
 
 
-class FoldStatistics:
-    """Sums by fold and feature, from which the encoding without any one fold follows by addition.
+class FoldEncodings:
+    """An encoding for each fold that is to be ``left_out``, where None leaves out none, from one count by fold.
 
-    Numbers without spread, and texts none of whose levels occurs in two folds, carry nothing and are left out.
+    Numbers that never vary, not even by a gap, and texts none of whose levels occurs in two folds, carry nothing
+    and are left out.
     """
 
-    def __init__(self, examples: DataFrame, roles: Roles, split: Split):
+    def __init__(self, examples: DataFrame, roles: Roles, split: Split, left_out: Sequence[int | None]):
         """Measure rows whose target is 0 or 1."""
-        self._rows, self._roles, self._folds = examples.withColumn(FOLD, split.fold(roles)), roles, range(split.folds)
-        self._numbers, (self.rows, self._texts) = together(examples.sparkSession, self._sum_numbers, self._weigh_levels)
-
-    def encoder(self) -> FeatureEncoder:
-        """The encoder for new rows, learned from all folds."""
-        of_all_folds = self._texts.table.selectExpr("feature", "level", "slice(weights, -1, 1) AS weights")
-        return FeatureEncoder(self._scaling(None), LevelWeights(of_all_folds, self._texts.counts))
-
-    def gathered(self) -> DataFrame:
-        """Each example's row id, target and `FOLD`, and what `vector` needs."""
-        row_id, target = ident(self._roles.row_id), ident(self._roles.target)
-        rows = self._texts.attach(self._rows)
-        return rows.select(row_id, target, FOLD, _gathered(self._numbers).alias(_NUMBERS), _WEIGHTS)
-
-    def vector(self, left_out: int | None) -> Column:
-        """The vector of a `gathered` row for a model that does not learn from the fold ``left_out``."""
-        first = len(self._folds) * (len(self._folds) if left_out is None else left_out)
-        return array_to_vector(_encoded(self._scaling(left_out), self._texts.counts, f"{first} + {FOLD}"))
-
-    def _sum_numbers(self) -> dict[str, list[Row]]:
-        sums = (
-            number_cells(self._rows, self._roles.numbers, fold=FOLD)
-            .selectExpr("*", "ln(abs(value)) AS log")
-            .groupBy("feature", "fold")
-            .agg(
-                F.expr("array(min(value), max(value)) AS extremes"),
-                *(F.expr(f"{how}({what}) AS {how}_{what}") for what in ("value", "log") for how in ("count", "sum")),
-            )
+        self._rows, self._roles, self._split = examples.withColumn(FOLD, split.fold(roles)), roles, split
+        self._left_out = list(left_out)
+        self.numbers, (self.rows, self._texts) = together(examples.sparkSession, self._varied, self._weigh_levels)
+
+    def view(self, left_out: int | None) -> View:
+        """What a model that does not learn from this fold sees of the `blocks`."""
+        return View([*self.numbers, *self._texts.counts], ("numbers", f"weights_{left_out}"), left_out)
+
+    def encoder(self, left_out: int | None) -> FeatureEncoder:
+        """The encoder of new rows for such a model."""
+        weight = f"array(weights[{self._first_weight(left_out) + self._split.folds}]) AS weights"
+        levels = self._texts.table.selectExpr("feature", "level", weight)
+        return FeatureEncoder(self.numbers, LevelWeights(levels, self._texts.counts))
+
+    def blocks(self) -> RowBlocks:
+        """The examples with their numbers, held once, and their texts' weights in each encoding."""
+        row_id = F.col(ident(self._roles.row_id)).cast("long")
+        rows = self._texts.attach(self._rows).select(
+            row_id.alias("id"),
+            F.xxhash64(F.lit(f"{self._split.seed}:bagging"), row_id).alias("draw"),
+            F.col(FOLD).cast("byte").alias("fold"),
+            F.col(ident(self._roles.target)).cast("byte").alias("label"),
+            _numbers(self.numbers).alias("numbers"),
+            *(_weights(f"{self._first_weight(fold)} + {FOLD}").alias(f"weights_{fold}") for fold in self._left_out),
         )
-        found = defaultdict(list)
-        for row in sorted(sums.where("count_value > 0").collect()):
-            found[row.feature].append(row)
-        varied = {name for name, folds in found.items() if len({end for row in folds for end in row.extremes}) > 1}
-        return {name: found[name] for name in self._roles.numbers if name in varied}
+        return RowBlocks.pack(rows, self.rows, 3 + len(self.numbers) + len(self._texts.counts) * len(self._left_out))
 
-    def _scaling(self, left_out: int | None) -> dict[str, tuple[float, float]]:
-        """Each number's mean, and the geometric mean of its sizes, rounded so that the order of sums cannot show."""
+    def _first_weight(self, left_out: int | None) -> int:
+        """A level has, for each encoding in turn, a weight for the rows of each fold and then one for new rows."""
+        return self._left_out.index(left_out) * (self._split.folds + 1)
 
-        def mean(folds: list[Row], what: str) -> float:
-            used = [row for row in folds if row.fold != left_out and row[f"count_{what}"]]
-            total, count = (sum(row[f"{how}_{what}"] for row in used) for how in ("sum", "count"))
-            return float(f"{total / (count or 1):.10g}")
-
-        return {name: (mean(folds, "value"), math.exp(mean(folds, "log"))) for name, folds in self._numbers.items()}
+    def _varied(self) -> list[str]:
+        numbers = [name for name in self._roles.features if name not in self._roles.texts]
+        differs = F.expr("min(value) < max(value) OR count(value) NOT IN (0, count(*)) AS differs")
+        varied = dict(number_cells(self._rows, numbers).groupBy("feature").agg(differs).collect())
+        return [name for name in numbers if varied.get(name)]
 
     def _weigh_levels(self) -> tuple[int, LevelWeights]:
-        """The number of examples, and each level's weights without every pair of folds, every fold, and none."""
-        target, folds = ident(self._roles.target), self._folds
-        totals = self._rows.groupBy(FOLD).agg(F.count("*"), F.sum(target)).collect()
+        """The number of examples, and the weights of every level."""
+        target, folds = ident(self._roles.target), range(self._split.folds)
+        totals = sorted(self._rows.groupBy(FOLD).agg(F.count("*"), F.sum(target)).collect())
 
-        def weight(*without: int) -> str:
+        def weight(*without: int | None) -> str:
             used = [total for total in totals if total[0] not in without]
             rate = (sum(total[2] for total in used) + 1) / (sum(total[1] for total in used) + 2)
             bad, good = ("".join(f"{kind}{total[0]} + " for total in used) for kind in ("bad", "good"))
             prior_bad, prior_good = literal(PRIOR_ROWS * rate), literal(PRIOR_ROWS * (1 - rate))
             return f"ln(({bad}{prior_bad}) / {prior_bad} / (({good}{prior_good}) / {prior_good}))"
 
-        weights = [*(weight(one, other) for one in folds for other in folds), *map(weight, folds), weight()]
+        weights = [weight(left_out, own) for left_out in self._left_out for own in (*folds, None)]
         outcomes = itertools.product(folds, enumerate(("good", "bad")))
         tallies = (f"count_if(fold = {fold} AND label = {label}) AS {kind}{fold}" for fold, (label, kind) in outcomes)
         cells = text_cells(self._rows, self._roles.texts, fold=FOLD, label=target)
-        spread = " + ".join(f"int(bad{fold} + good{fold} > 0)" for fold in folds)
+        reach = " + ".join(f"int(bad{fold} + good{fold} > 0)" for fold in folds)
         levels = cells.groupBy("feature", F.col("value").alias("level")).agg(*map(F.expr, tallies))
-        levels = levels.selectExpr("feature", "level", f"array({', '.join(weights)}) AS weights", f"{spread} AS folds")
+        levels = levels.selectExpr("feature", "level", f"array({', '.join(weights)}) AS weights", f"{reach} AS folds")
         counts = {}
         if self._roles.texts:
             levels = store(levels)
@@ -178,14 +168,10 @@ class FoldStatistics:
         return sum(total[1] for total in totals), LevelWeights(levels, counts, len(weights))
 
 
-def _gathered(numbers: Collection[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(as_number, numbers))}) AS ARRAY<DOUBLE>)")
+def _numbers(names: Collection[str]) -> Column:
+    values = (f"coalesce({as_number(name)}, double('NaN'))" for name in names)
+    return F.expr(f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)")
 
 
-def _encoded(scaling: Mapping[str, Sequence[float]], texts: Collection[str], place: str) -> Column:
-    values = []
-    for number, (fill, scale) in enumerate(scaling.values()):
-        value = f"coalesce({_NUMBERS}[{number}], {literal(fill)})"
-        values.append(f"signum({value}) * log1p(abs({value}) / {literal(scale)})")
-    numbers = f"CAST(array({', '.join(values) if values or texts else '0'}) AS ARRAY<DOUBLE>)"
-    return F.expr(f"concat({numbers}, transform({_WEIGHTS}, weights -> coalesce(weights[{place}], 0D)))")
+def _weights(place: str) -> Column:
+    return F.expr(f"transform({_WEIGHTS}, weights -> coalesce(weights[{place}], 0D))")

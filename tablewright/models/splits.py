@@ -15,11 +15,15 @@ from tablewright.roles import InputError, Keys, labelled_rows, require_columns
 
 @dataclass(frozen=True)
 class Split:
-    """An unstratified random split that depends on nothing but the seed and each row's id."""
+    """An unstratified random split that depends on nothing but the seed and each row's id.
+
+    With ``folds_in_turn``, a row's fold is not drawn but is its id modulo the number of folds.
+    """
 
     test_share: float = 0.2
     folds: int = 4
     seed: int = DEFAULT_SEED
+    folds_in_turn: bool = False
 
     def is_test(self, keys: Keys) -> Column:
         """Whether a row is held out."""
@@ -31,6 +35,8 @@ class Split:
 
     def fold(self, keys: Keys) -> Column:
         """A row's cross-validation fold, from 0."""
+        if self.folds_in_turn:
+            return F.pmod(_row_id(keys), F.lit(self.folds)).cast("int")
         return one_of(self.folds, _row_id(keys), "fold", self.seed).cast("int")
 
 

@@ -1,125 +1,145 @@
-"""Fitting classifiers with MLlib: singly, across folds, and on growing shares of the rows."""
+"""Fitting classifiers: singly, across folds, and on growing shares of the rows."""
 
 from __future__ import annotations
 
-import itertools
+import functools
 import logging
 import math
 import time
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.ml import Model
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.draws import DEFAULT_SEED, uniform
+from tablewright.functions.draws import uniform
 from tablewright.functions.missing import as_number
 from tablewright.functions.sql import ident, literal
-from tablewright.models.candidates import FEATURES, LABEL, LINEAR, LINEAR_MODEL, Candidate
-from tablewright.models.classifier import Classifier, score_vectors
-from tablewright.models.features import FOLD, FoldStatistics
+from tablewright.models.binning import binned, find_cuts
+from tablewright.models.blocks import Block, Fit, Scan, View, in_step, until
+from tablewright.models.candidates import BOOSTED, LINEAR, LINEAR_MODEL, Candidate
+from tablewright.models.classifier import Classifier, Model
+from tablewright.models.ensembles import Boosting, Forest
+from tablewright.models.features import FoldEncodings
+from tablewright.models.linear import Newton, measure_scaling
 from tablewright.models.splits import Split
 from tablewright.operators.classes import ClassCounts
-from tablewright.operators.metrics import ScoreCurves
+from tablewright.operators.metrics import SMALLEST_PROBABILITY, ScoreCurves
 from tablewright.operators.quantiles import summarize_columns
-from tablewright.operators.reshape import cells
 from tablewright.roles import InputError, Roles, labelled_rows
 from tablewright.runtime import concurrently, materialize, small_frame, together
 
-# Every pass of a fit costs a task per partition, so partitions are neither tiny nor too large to cache.
-_FEWEST_PARTITION_ROWS = 16_000
-_MOST_SMALL_PARTITIONS = 64
-_MOST_PARTITION_VALUES = 2**24
+# After ``start``, each ``advance`` is one round; ``model`` is the model so far, and complete once it is ``finished``.
+Learner = Newton | Boosting | Forest
 
 log = logging.getLogger(__name__)
 
 
 class TrainingSet:
-    """Rows whose target is 0 or 1, encoded once and cached for any number of fits. Use it in a ``with`` block.
+    """Rows whose target is 0 or 1, cached once for any number of fits of some ``candidates``. Use it in ``with``.
 
-    MLlib samples by position. The layout here depends on nothing but the row ids, so a model is the same whatever
-    the order of its input or the size of the cluster.
+    It has a view for each fold in ``left_out``, where None leaves out none. A view's level weights, bins and scaling
+    are all learned without that fold. Linear models see the numbers compressed, unless ``compress`` is off.
     """
 
-    def __init__(self, examples: DataFrame, roles: Roles, split: Split = Split(), with_folds: bool = True):
-        self._roles, self._split, self._statistics = roles, split, FoldStatistics(examples, roles, split)
-        rows, row_id = self._statistics.rows, ident(roles.row_id)
-        if not rows:
+    def __init__(
+        self,
+        examples: DataFrame,
+        roles: Roles,
+        candidates: Sequence[Candidate],
+        left_out: Sequence[int | None] = (None,),
+        split: Split = Split(),
+        compress: bool = True,
+    ):
+        self._roles, self._candidates, self._seed = roles, candidates, split.seed
+        self._encodings = FoldEncodings(examples, roles, split, left_out)
+        if not self._encodings.rows:
             raise InputError("There are too few labelled rows to train on.")
-        needed = rows * (len(roles.features) + 2) // _MOST_PARTITION_VALUES + 1
-        partitions = max(min(rows // _FEWEST_PARTITION_ROWS, _MOST_SMALL_PARTITIONS), needed)
-        left_out = [None, *(range(split.folds) if with_folds else ())]
-        vectors = (self._statistics.vector(fold).alias(f"_without_{fold}") for fold in left_out)
-        encoded = self._statistics.gathered().select(row_id, FOLD, _binary_label(roles), *vectors)
-        # The checkpoint keeps the encoding out of the lineage that each of a fit's many jobs ships to its tasks.
-        self._encoded = materialize(encoded.repartition(partitions, row_id).sortWithinPartitions(row_id)).persist()
+        self.views = {fold: self._encodings.view(fold) for fold in left_out}
+        families, compressed = {one.family for one in candidates}, len(self._encodings.numbers) if compress else 0
+        scalings = [measure_scaling(view, compressed) for view in self.views.values() if LINEAR in families]
+        cuts = [find_cuts(view) for view in self.views.values() if families - {LINEAR}]
+        with self._encodings.blocks() as raw:
+            scalings, cuts = raw.run(in_step([in_step(scalings), in_step(cuts)]))
+            self.scalings, self._cuts = dict(zip(left_out, scalings)), dict(zip(left_out, cuts))
+            bins = {view.bins: functools.partial(binned, view, found) for view, found in zip(self.views.values(), cuts)}
+            self.blocks = raw.with_arrays(bins)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._encoded.unpersist()
-
-    def fit(self, candidate: Candidate) -> Classifier:
-        """Fit one candidate on all the rows."""
-        moments = self._vectors(None).select(Summarizer.metrics("mean", "std").summary(F.col(FEATURES)))
-        model, (found,) = together(self._encoded.sparkSession, lambda: self._model(candidate, None), moments.first)
-        means, deviations = (vector.toArray().tolist() for vector in found)
-        return Classifier(candidate, self._statistics.encoder(), model, means, deviations)
-
-    def cross_validate(self, candidates: Sequence[Candidate], max_seconds: float = math.inf) -> DataFrame:
-        """Out-of-fold scores: row id, ``model_id``, ``fold``, ``label`` and ``p1``.
-
-        Encoding and model are both fitted without the fold they score, and the fits run side by side. No candidate
-        is started later than ``max_seconds`` after the first, but started ones finish. Skipped ones are logged.
+        self.blocks.release()
+
+    def learner(self, candidate: Candidate, view: View) -> Learner:
+        """What fits the candidate to a view, round by round."""
+        if candidate.family == LINEAR:
+            return Newton(view, self.scalings[view.left_out], candidate.rules)
+        kind = Boosting if candidate.family == BOOSTED else Forest
+        return kind(view, self._cuts[view.left_out], candidate.rules, self._seed)
+
+    def fit(self, candidate: Candidate, view: View) -> Fit[Model]:
+        """The whole fit of a candidate, for `blocks` to run."""
+        learner = self.learner(candidate, view)
+        yield from learner.start()
+        while not learner.finished:
+            yield from learner.advance()
+        return learner.model()
+
+    def fit_all(self, max_seconds: float = math.inf) -> dict[str, dict[int | None, Model]]:
+        """Each candidate's model for each view. All start together and share their scans.
+
+        After ``max_seconds``, all that are not finished but the first are given up and logged.
         """
-        spark, folds, deadline = self._encoded.sparkSession, range(self._split.folds), time.monotonic() + max_seconds
-        started = {candidates[0].model_id: True}
-
-        def fit(task: tuple[Candidate, int]) -> Model | None:
-            in_time = started.setdefault(task[0].model_id, time.monotonic() < deadline)
-            return self._model(*task) if in_time else None
-
-        def score(fold: int) -> DataFrame:
-            models = zip(candidates, fitted[fold :: len(folds)])
-            return self._score_fold({candidate.model_id: model for candidate, model in models if model}, fold)
-
-        fitted = concurrently(spark, fit, itertools.product(candidates, folds))
-        if skipped := [model_id for model_id, in_time in started.items() if not in_time]:
-            log.warning("Not trying %s: the time limit of %g seconds has passed", ", ".join(skipped), max_seconds)
-        return reduce(DataFrame.union, concurrently(spark, score, folds))
-
-    def _vectors(self, left_out: int | None) -> DataFrame:
-        vector = F.col(f"_without_{left_out}").alias(FEATURES)
-        return self._encoded.select(ident(self._roles.row_id), FOLD, LABEL, vector)
-
-    def _model(self, candidate: Candidate, left_out: int | None) -> Model:
-        training = self._vectors(left_out).where(~F.col(FOLD).eqNullSafe(left_out))
-        return candidate.estimator(self._split.seed).fit(training)
-
-    def _score_fold(self, models: dict[str, Model], fold: int) -> DataFrame:
-        scored, row_id = self._vectors(fold).where(F.col(FOLD) == fold), ident(self._roles.row_id)
-        by_model = {model_id: f"_p{place}" for place, model_id in enumerate(models)}
-        for model_id, model in models.items():
-            scored = score_vectors(model, scored, by_model[model_id])
-        return cells(scored, by_model, "DOUBLE", id=row_id, label=f"int({LABEL})").selectExpr(
-            f"id AS {row_id}", "feature AS model_id", f"{fold} AS fold", "label", "value AS p1"
-        )
+        deadline = time.monotonic() + max_seconds
+        first, *others = (in_step([self.fit(one, view) for view in self.views.values()]) for one in self._candidates)
+        results = self.blocks.run(in_step([first, *(until(deadline, fit) for fit in others)]))
+        fitted = {one.model_id: models for one, models in zip(self._candidates, results)}
+        if skipped := [model_id for model_id, models in fitted.items() if models is None]:
+            log.warning("Giving up %s: the time limit of %g seconds has passed", ", ".join(skipped), max_seconds)
+        return {model_id: dict(zip(self.views, models)) for model_id, models in fitted.items() if models}
+
+    def classifier(self, candidate: Candidate, model: Model, left_out: int | None = None) -> Classifier:
+        """A model of the view without this fold, made ready for raw rows."""
+        return Classifier(candidate, self._encodings.encoder(left_out), model)
+
+    def out_of_fold_scores(self, fitted: Mapping[str, Mapping[int | None, Model]]) -> DataFrame:
+        """Row id, ``model_id``, ``fold``, ``label`` and ``p1``, from the models that did not learn from that fold."""
+        views = [view for fold, view in self.views.items() if fold is not None]
+        models = [[(model_id, by_fold[view.left_out]) for model_id, by_fold in fitted.items()] for view in views]
+
+        def score(block: Block) -> Iterator[pa.RecordBatch]:
+            for view, of_view in zip(views, models):
+                rows = view.held_out(block)
+                values, keys = view.values(block, rows), {name: block[name][rows] for name in ("id", "fold", "label")}
+                for model_id, model in of_view:
+                    scores = {"model_id": pa.repeat(model_id, values.shape[1]), "p1": model.probabilities(values)}
+                    yield pa.record_batch(keys | scores)
+
+        reads = {"id", "fold", "label", *(part for view in views for part in view.parts)}
+        scores = self.blocks.rows(Scan(reads, score), "id long, fold byte, label byte, model_id string, p1 double")
+        row_id = f"id AS {ident(self._roles.row_id)}"
+        return materialize(scores.selectExpr(row_id, "model_id", "int(fold) AS fold", "int(label) AS label", "p1"))
+
+
+def held_out_loss(view: View, model: Model) -> Fit[np.ndarray]:
+    """The summed log loss of a model on the fold that its view leaves out, and the number of those rows."""
+    return (yield view.scan(functools.partial(_held_out_loss, view, model), *view.parts))
 
 
 def fit_classifier(examples: DataFrame, roles: Roles, candidate: Candidate, split: Split = Split()) -> Classifier:
     """Fit one candidate, its feature encoding included, on rows whose target is 0 or 1."""
-    with TrainingSet(examples, roles, split, with_folds=False) as training:
-        return training.fit(candidate)
+    with TrainingSet(examples, roles, [candidate], split=split) as training:
+        return training.classifier(candidate, training.fit_all()[candidate.model_id][None])
 
 
 def cross_validate(examples: DataFrame, roles: Roles, candidates: Sequence[Candidate]) -> DataFrame:
-    """`TrainingSet.cross_validate` on rows whose target is 0 or 1."""
-    with TrainingSet(examples, roles) as training:
-        return training.cross_validate(candidates)
+    """`TrainingSet.out_of_fold_scores` of the candidates on rows whose target is 0 or 1."""
+    with TrainingSet(examples, roles, candidates, range(Split.folds)) as training:
+        return training.out_of_fold_scores(training.fit_all())
 
 
 def labelled_scores(classifier: Classifier, examples: DataFrame, roles: Roles, *columns: Column) -> DataFrame:
@@ -181,14 +201,14 @@ def odds_ratios(table: DataFrame, roles: Roles, penalty: float = 0.005) -> DataF
         f"coalesce(({as_number(name)} - {literal(mean)}) / {literal(std)}, 0D)" for name, (mean, std) in scaling.items()
     )
     vector = array_to_vector(F.expr(f"array({', '.join(scaled) or '0D'})"))
-    vectors = labelled.select(vector.alias(FEATURES), _binary_label(roles))
-    settings = {"regParam": 2 * penalty, "standardization": False, "tol": 1e-11, "maxIter": 500}
-    model = Candidate("odds", LINEAR, settings).estimator(DEFAULT_SEED).fit(vectors)
+    vectors = labelled.select(vector.alias("features"), F.col(ident(roles.target)).cast("double").alias("label"))
+    model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-11, maxIter=500).fit(vectors)
     terms = [(name, math.exp(weight), *scaling[name]) for name, weight in zip(scaling, model.coefficients.toArray())]
     return small_frame(spark, [("intercept", math.exp(model.intercept), None, None), *terms], schema)
 
 
-def _binary_label(roles: Roles) -> Column:
-    """The target, declared to have two classes so that MLlib neither scans for them nor misses one."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return F.col(ident(roles.target)).cast("double").alias(LABEL, metadata=two_classes)
+def _held_out_loss(view: View, model: Model, block: Block) -> np.ndarray:
+    rows = view.held_out(block)
+    predicted = model.probabilities(view.values(block, rows))
+    of_label = np.where(block["label"][rows], predicted, 1 - predicted)
+    return np.array([-np.log(np.maximum(of_label, SMALLEST_PROBABILITY)).sum(), len(predicted)])

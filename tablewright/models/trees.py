@@ -20,8 +20,11 @@ from tablewright.functions.missing import as_number
 from tablewright.functions.sql import computed_once
 from tablewright.operators.tiles import as_matrix
 from tablewright.roles import InputError
+from tablewright.runtime import small_frame
 
 MAX_NODES = 2_000_000
+TREE_TABLE = """tree_id bigint, nodes array<struct<feature: string, threshold: double, missing_left: boolean,
+    left_child: int, right_child: int, leaf_value: double, cover: bigint>>"""
 
 
 class Node(NamedTuple):
@@ -62,6 +65,11 @@ class TreeEnsemble:
         rows = sorted(trees.select("tree_id", "nodes").collect(), key=lambda row: row.tree_id)
         return cls([[Node(*(node[name] for name in Node._fields)) for node in row.nodes] for row in rows])
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The inverse of `from_table`, with the trees numbered from 0."""
+        rows = [(number, [node._asdict() for node in tree]) for number, tree in enumerate(self.trees)]
+        return small_frame(spark, rows, TREE_TABLE).coalesce(1)
+
     @property
     def features(self) -> list[str]:
         """The features that any split uses."""
@@ -74,9 +82,17 @@ class TreeEnsemble:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add each row's ``margin`` and ``p1``, its logistic function. The table may be a stream."""
-        margin = self._per_batch(table.sparkSession, _margins, "double", self.features, self.inputs())
+        margin = self.margin(table.sparkSession, self.features, self.inputs())
         return table.withColumn("margin", computed_once(margin)).withColumn("p1", F.expr("1 / (1 + exp(-margin))"))
 
+    def margin(self, spark: SparkSession, names: Sequence[str], values: Column) -> Column:
+        """The margin for an array of the values of the features ``names``."""
+        return self._per_batch(spark, _margins, "double", names, values)
+
+    def margins(self, columns: Columns, rows: int) -> np.ndarray:
+        """The margins of rows that a task already holds."""
+        return _margins(self.trees, columns, rows).to_numpy()
+
     def base_value(self) -> float:
         """The margin with no feature known: every split averages its children by cover."""
         leaves = ((node, tree[0]) for tree in self.trees for node in tree if node.feature is None)
@@ -97,6 +113,11 @@ class TreeEnsemble:
         return F.arrow_udf(evaluate, datatype)(values)
 
 
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that these log odds stand for."""
+    return 1 / (1 + np.exp(-np.maximum(margins, -700)))
+
+
 def as_plain(trees: Sequence[Tree]) -> list[list[tuple]]:
     """Trees as built-in types, which executors can load without this package."""
     return [list(map(tuple, tree)) for tree in trees]

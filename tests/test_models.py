@@ -24,7 +24,7 @@ from tests.support import by_key, from_pandas, rows_of
 
 SMALL_MODELS = [
     LINEAR_MODEL,
-    Candidate("forest", FOREST, {"numTrees": 4, "maxDepth": 4}),
+    Candidate("forest", FOREST, {"trees": 4, "depth": 4}),
     candidates.boosted("boosted", trees=4, depth=3, step=0.3),
 ]
 
@@ -136,6 +136,19 @@ def test_a_forest_finds_a_small_risky_tail(spark):
     assert scores.p1[scores.row_id < 80].mean() > 0.8 and scores.p1[scores.row_id >= 80].max() < 0.1
 
 
+@pytest.mark.parametrize("candidate", [FOREST_MODEL, candidates.BOOSTED_MODEL], ids=lambda candidate: candidate.family)
+def test_trees_find_a_small_risky_tail_of_a_continuous_feature(spark, candidate):
+    random, rare = np.random.default_rng(14), np.arange(20_000) < 80
+    rows = {
+        "row_id": range(len(rare)),
+        "arrears": random.integers(0, 10, len(rare)) + 10 * rare + random.random(len(rare)),
+        "target": (random.random(len(rare)) < np.where(rare, 0.93, 0.05)).astype(int),
+    }
+    table = from_pandas(spark, pd.DataFrame(rows))
+    scores = fit_classifier(table, Roles.of(table), candidate).score(table).toPandas()
+    assert scores.p1[scores.row_id < 80].mean() > 0.8 and (scores.p1[scores.row_id >= 80] > 0.2).mean() < 0.002
+
+
 def test_synthetic_rows_have_no_say_in_the_threshold(examples):
     table, roles = examples
     copies = table.where("target = 1").withColumn("row_id", F.expr("explode(array(row_id + 2000, row_id + 4000))"))
@@ -156,7 +169,7 @@ def test_a_search_needs_both_classes(examples):
 
 
 def test_a_search_ranks_by_the_chosen_metric_and_saves_its_reports(spark, examples, tmp_path):
-    timid = replace(LINEAR_MODEL, model_id="a_timid", settings={"regParam": 100.0})
+    timid = replace(LINEAR_MODEL, model_id="a_timid", settings={"penalty": 100.0})
     report = train_and_evaluate(*examples, str(tmp_path), SearchRules([timid, LINEAR_MODEL], sort_metric="logloss"))
     saved = {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("*.json")}
     assert [line["model_id"] for line in saved["leaderboard"]] == [LINEAR_MODEL.model_id, "a_timid"]
