@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.sql import literal
 from tablewright.models import candidates, dependence, explain, training
+from tablewright.models.budget import DEFAULT_TRIALS, Budget, Trial
 from tablewright.models.classifier import decide
 from tablewright.models.scoring import best_f1_threshold
 from tablewright.models.search import SearchRules, search_models
 from tablewright.models.splits import as_examples
 from tablewright.models.splits import train_test_split as split_rows
 from tablewright.models.trees import TreeEnsemble
-from tablewright.plans import modelling
+from tablewright.plans import modelling, tuning
 from tablewright.roles import Keys, Roles
 from tablewright.runtime import new_work_folder, spread
 from tablewright.sources.lender import (
@@ -32,6 +33,7 @@ from tablewright.sources.lender import (
 SAVED_TREES = "model_trees"
 
 _EACH_FAMILY = SearchRules(candidates.ONE_PER_FAMILY, max_seconds=math.inf)
+_ENDLESS_TRIAL = Trial(candidates.Candidate("slow", candidates.BOOSTED, {"depth": 6, "step": 0.01}), 5, patience=None)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,25 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.train_candidate(*labelled_applications(spark, data_dir), candidates.BOOSTED_MODEL, folder)
 
 
+def fit_gap_routing_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save boosted trees that learn which way missing values go, and return their nodes."""
+    output = new_work_folder(spark, "trees")
+    trees = tuning.export_boosted_trees(spark, table_path(data_dir, LABELLED), output, APPLICATION_KEYS)
+    return trees.selectExpr("tree_id", "posexplode(nodes) AS (node, fields)").select("tree_id", "node", "fields.*")
+
+
+def linear_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number feature's effect on the odds under seven penalties, and the one that cross-validation picks."""
+    folder = new_work_folder(spark, "penalty-path")
+    return tuning.tune_linear_penalty(spark, table_path(data_dir, LABELLED), folder, APPLICATION_KEYS)
+
+
+def budgeted_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train three candidates until they stall, beside a slow one that is cancelled after five seconds."""
+    folder, budget = new_work_folder(spark, "budgeted"), Budget((*DEFAULT_TRIALS, _ENDLESS_TRIAL))
+    return tuning.train_on_budget(spark, table_path(data_dir, LABELLED), folder, APPLICATION_KEYS, budget)
+
+
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled application scored out of fold by each model family."""
     examples, roles = _examples(spark, data_dir)

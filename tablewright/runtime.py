@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,7 @@ from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import InheritableThread, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ CONCURRENT_JOBS = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WIDEST_SPREAD = 8
+_CANCEL_EVERY_SECONDS = 0.1
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -104,6 +106,36 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs of this block that run past the limit, and then raise `TimeoutError`.
+
+    The jobs are found by a tag that only this thread and those it starts carry, so all other work goes on.
+    """
+    context, tag = spark.sparkContext, f"limit-{uuid.uuid4().hex}"
+    ended, expired = threading.Event(), threading.Event()
+
+    def cancel_when_due() -> None:
+        wait = min(seconds, threading.TIMEOUT_MAX)
+        # A job that was still being planned at one cancellation is caught by the next.
+        while not ended.wait(wait):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+            wait = _CANCEL_EVERY_SECONDS
+
+    context.addJobTag(tag)
+    InheritableThread(cancel_when_due, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set() and "cancel" in str(error).lower():
+            raise TimeoutError(f"The limit of {seconds:g} seconds has passed.") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Share a small scan among idle cores before costly per-row work; large ones stay as they are."""
     cores, partitions = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
