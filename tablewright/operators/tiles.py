@@ -101,11 +101,24 @@ def cheapest(
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix of doubles."""
-    values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    """Equally long Arrow lists as the rows of a matrix of doubles, or byte strings as those of a matrix of bytes."""
+    if pa.types.is_nested(vectors.type):
+        values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def as_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as byte strings, which Spark moves without looking at each value."""
+    return pa.array(list(map(bytes, matrix)), pa.binary())
+
+
 def slices(rows: pa.RecordBatch | np.ndarray, size: int) -> Iterator[pa.RecordBatch | np.ndarray]:
     """Consecutive slices of at most ``size`` rows, and at least one."""
     size = max(size, 1)
