@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import SHUFFLE_PARTITIONS
+from tablewright.runtime import SHUFFLE_PARTITIONS, session_settings
 from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.keyed_table import KeyedTable
 
@@ -54,13 +53,7 @@ class StreamJob:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         # A stream copies the session's settings as it starts, so the changes need not outlast the call.
-        with ExitStack() as restore:
-            for name, value in self.settings.items():
-                if (usual := self.spark.conf.get(name, None)) is None:
-                    restore.callback(self.spark.conf.unset, name)
-                else:
-                    restore.callback(self.spark.conf.set, name, usual)
-                self.spark.conf.set(name, value)
+        with session_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start()
 
 
