@@ -14,10 +14,12 @@ from tablewright.functions.sql import ident
 from tablewright.operators.catalog import catalog_size, descriptive_records, statistical_records
 from tablewright.operators.embedding import Embedder, embed_text, lexical_embedder
 from tablewright.operators.profiling import PROFILE_SCHEMA, profile_table
-from tablewright.runtime import concurrently, materialize, small_frame
+from tablewright.operators.word_vectors import WordRules, WordVectors, distinct_words
+from tablewright.roles import require_columns
+from tablewright.runtime import concurrently, materialize, small_frame, store
 from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.csv_folder import CsvFolder
-from tablewright.sources.files import write_log
+from tablewright.sources.files import write_log, write_parquet
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import read_dictionary
 
@@ -72,6 +74,24 @@ def upsert_catalog(writes: DataFrame, catalog_folder: str, batches: int = 3) ->
     return store.read()
 
 
+def learn_text_model(
+    writes: DataFrame, output_folder: str, rules: WordRules = WordRules()
+) -> tuple[WordVectors, DataFrame]:
+    """Learn a text model from the names and descriptions of all descriptive writes, and embed them with it.
+
+    The folder gets the ``model``, whose ``embed`` the other catalog jobs take as their embedder, and the ``embeddings``
+    with each write's number of distinct words; both are returned as read back. Writes without a known word are logged.
+    """
+    require_columns(writes, "write_id", "index_kind", "column_name", "description")
+    text = F.concat_ws(" ", "column_name", "description").alias("text")
+    texts = writes.where(writes.index_kind == DESCRIPTIVE).select("write_id", text)
+    model = WordVectors.fit(texts, "text", rules).save(f"{output_folder}/model")
+    n_words = F.size(distinct_words("text")).cast("long").alias("n_words")
+    embedded = store(embed_text(texts, "text", model.embed).select("write_id", n_words, "embedding", "skipped"))
+    write_log(embedded.where("skipped IS NOT NULL").drop("embedding"), f"{output_folder}/logs", "skipped_texts")
+    return model, write_parquet(embedded.where("skipped IS NULL").drop("skipped"), f"{output_folder}/embeddings")
+
+
 def refresh_profiles(table: DataFrame, profile_folder: str) -> DataFrame:
     """Profile a table, merge the result into its stored profiles, and compare the two states.
 

@@ -9,12 +9,13 @@ from tablewright.functions.catalog_fields import RECORD_KEY
 from tablewright.operators import catalog, catalog_search, embedding
 from tablewright.operators.catalog import DESCRIPTIVE_FIELDS, STATISTICAL_FIELDS
 from tablewright.operators.catalog_search import SEARCH_FIELDS
-from tablewright.plans import catalogs
+from tablewright.plans import catalog_index, catalogs
 from tablewright.runtime import materialize, new_work_folder, spread
 from tablewright.sources.files import write_log
 from tablewright.sources.lender import read_table
 
 WRITES, LOOKUPS = "catalog_writes", "column_lookups"
+INDEX_BUILT_ON = "2025-07-01"
 
 _METADATA = ("table_name", "column_name", *DESCRIPTIVE_FIELDS, *STATISTICAL_FIELDS)
 
@@ -28,6 +29,13 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.selectExpr("write_id", "embedding AS vector", "size(embedding) AS dimension")
 
 
+def learn_text_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a text model from the descriptive writes, and return the vector of each word and each text."""
+    model, texts = catalogs.learn_text_model(read_table(spark, data_dir, WRITES), new_work_folder(spark, "text-model"))
+    words = model.words().selectExpr("'word' AS kind", "word AS item", "n", "embedding AS vector")
+    return words.union(texts.selectExpr("'text'", "string(write_id)", "n_words", "embedding"))
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogs after all writes have been applied in batches."""
     stored = catalogs.upsert_catalog(read_table(spark, data_dir, WRITES), new_work_folder(spark, "catalogs"))
@@ -75,6 +83,16 @@ def approx_catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("lookup_id", "rank", "record_id", "score")
 
 
+def catalog_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup's five best records in search data ``built`` in mid-year, and ``updated`` with the later writes."""
+    writes, lookups = (read_table(spark, data_dir, name) for name in (WRITES, LOOKUPS))
+    folder, early = new_work_folder(spark, "index"), f"written_at < TIMESTAMP_NTZ '{INDEX_BUILT_ON}'"
+    catalog_index.build_index(writes.where(early), folder)
+    built = catalog_index.search_index(lookups, folder).selectExpr("'built' AS stage", "*")
+    catalog_index.update_index(writes.where(f"NOT {early}"), folder)
+    return built.union(catalog_index.search_index(lookups, folder).selectExpr("'updated'", "*"))
+
+
 def search_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches from both catalogs in one ranking per lookup."""
     matches = catalog_search.search_catalogs(*_lookups_and_records(spark, data_dir, *SEARCH_FIELDS))
