@@ -1,19 +1,20 @@
-"""Reads wishes that are not put in any fixed phrase, with a caller's language model or by a list of examples."""
+"""Reads wishes that are not put in any fixed phrase, with a caller's language model or a learned reader."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.metrics import SORT_METRICS
+from tablewright.operators.request_reader import RequestReader
 from tablewright.operators.requests import DEFAULT_METRICS, DEFAULT_PROBLEM_TYPE, RequestRules, plain_text
-from tablewright.runtime import materialize, small_frame, task_count
+from tablewright.runtime import materialize, task_count
 
 
 class Reader(NamedTuple):
@@ -37,29 +38,6 @@ PROMPT = f"""A colleague asks for a predictive model. Answer with one JSON objec
 approve many applicants means recall; a wish to avoid wrong approvals means precision.
 Request: """
 
-# Ways in which lenders say which kind of mistake they fear more.
-EXAMPLE_WISHES = {
-    "recall": (
-        "do not turn away good customers",
-        "good applicants should never be rejected",
-        "approve as many applications as possible",
-        "a missed customer is worse than a bad loan",
-        "we want to grow the number of approvals",
-    ),
-    "precision": (
-        "a wrong approval is worse than a wrong rejection",
-        "approve only when the model is sure",
-        "we cannot afford loans that go bad",
-        "keep false positives to a minimum",
-        "be careful and reject doubtful applicants",
-    ),
-}
-
-# English negations, and words that add nothing to a wish.
-_NEGATION = r"\b(?:never|hardly|cannot|can['’]t)\b|n['’]t\b"
-_FILLERS = ("a", "an", "be", "do", "ever", "keep", "must", "please", "should", "the", "to", "we")
-_STEM_LETTERS = 4
-
 
 def interpret_requests(requests: DataFrame, reader: Reader, rules: RequestRules = RequestRules()) -> DataFrame:
     """One row of task settings per ``request_id``, with each distinct text read only once.
@@ -109,35 +87,16 @@ def language_model_reader(load_model: Callable[[], LanguageModel]) -> Reader:
     return Reader("model", read)
 
 
-def example_reader(
-    examples: Mapping[str, Sequence[str]] = EXAMPLE_WISHES, rules: RequestRules = RequestRules()
-) -> Reader:
-    """Give a text without a fixed phrase the metric of an example wish that one of its sentences rewords.
-
-    This understands no language. A sentence counts only if it has the example's word stems and as many negations,
-    in the same order if it compares two things. In any other case, and if its sentences disagree, it abstains.
-    """
+def example_reader(reader: RequestReader) -> Reader:
+    """Give a text without a fixed phrase the metric that a reader has learned from example requests, if it is sure."""
 
     def read(texts: DataFrame) -> DataFrame:
-        pairs = [(wish, metric) for metric, wishes in examples.items() for wish in wishes]
-        wishes = small_frame(texts.sparkSession, pairs, "sentence string, metric string")
-        sentences = texts.where(rules.cued_metrics(texts.text).isNull()).select(
-            "text", F.explode(F.split("text", "[.?!;]+")).alias("sentence")
-        )
-        return (
-            sentences.select("text", _gist())
-            .join(F.broadcast(wishes.select("metric", _gist())), "gist")
-            .groupBy("text")
-            .agg(F.collect_set("metric").alias("metrics"))
-            .where("size(metrics) = 1")
-            .selectExpr("text", "string(NULL) AS problem_type", "string(NULL) AS target_variable", "metrics")
+        answered = reader.read(texts.where(reader.rules.phrases.cued_metrics(texts.text).isNull()))
+        return answered.where("learned_metric IS NOT NULL").selectExpr(
+            "text",
+            "string(NULL) AS problem_type",
+            "string(NULL) AS target_variable",
+            "array(learned_metric) AS metrics",
         )
 
     return Reader("example", read)
-
-
-def _gist() -> Column:
-    """What is left of a ``sentence`` when its fillers, endings and, outside comparisons, its word order are gone."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower("sentence"), _NEGATION, " not"), F.lit("[a-z]+"), 0)
-    stems = F.transform(F.filter(words, lambda word: ~word.isin(*_FILLERS)), lambda word: word.substr(1, _STEM_LETTERS))
-    return F.when(F.array_contains(words, "than"), stems).otherwise(F.sort_array(stems)).alias("gist")

@@ -1,11 +1,14 @@
-"""The job that saves the task settings of requests for a model."""
+"""Jobs that save the task settings of requests for a model, and that learn to read such requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewright.operators.request_reader import ReaderRules, ReaderTraining
 from tablewright.operators.requests import SETTINGS, RequestRules, tag_requests
-from tablewright.sources.files import exact_path, exists
+from tablewright.runtime import together
+from tablewright.sources.files import exact_path, exists, write_parquet, write_report
 
 
 def save_request_contexts(requests: DataFrame, output_folder: str, rules: RequestRules = RequestRules()) -> DataFrame:
@@ -22,3 +25,24 @@ def save_request_contexts(requests: DataFrame, output_folder: str, rules: Reques
     unsaved = contexts.join(saved(), "request_id", "left_anti") if exists(spark, output_folder) else contexts
     unsaved.write.mode("append").json(output_folder)
     return saved()
+
+
+def learn_request_reader(requests: DataFrame, output_folder: str, rules: ReaderRules = ReaderRules()) -> DataFrame:
+    """Learn to read requests from those with a fixed phrase, and write and return every request's ``readings``.
+
+    A request is read out of fold. Its ``metrics`` come from its cue, else from the reader, else from the default, as
+    ``metrics_source`` says. The folder also gets the ``reader`` of all cued requests, and ``quality.json``.
+    """
+    training, cued, learned = ReaderTraining(requests, rules), F.col("cue_metric"), F.col("learned_metric")
+    metric = F.coalesce(cued, learned)
+    settings = {
+        "metrics": F.when(metric.isNotNull(), F.array(metric)).otherwise(F.lit(list(rules.phrases.default_metrics))),
+        "metrics_source": F.when(cued.isNotNull(), "cue").when(learned.isNotNull(), "reader").otherwise("default"),
+    }
+    readings = training.out_of_fold().withColumns(settings)
+    return together(
+        requests.sparkSession,
+        lambda: write_parquet(readings, f"{output_folder}/readings"),
+        lambda: training.reader().save(f"{output_folder}/reader"),
+        lambda: write_report(training.quality().orderBy("test", "cue"), f"{output_folder}/quality.json"),
+    )[0]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import interpretation, requests
-from tablewright.plans.requests import save_request_contexts
+from tablewright.operators.request_reader import ReaderTraining
+from tablewright.plans.requests import learn_request_reader, save_request_contexts
 from tablewright.queries.metrics import leaderboard
 from tablewright.runtime import new_work_folder
 from tablewright.sources.lender import read_table
@@ -25,5 +26,13 @@ def model_for_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Task settings that also reflect rewordings of the example wishes, with the source of each choice of metric."""
-    return interpretation.interpret_requests(read_table(spark, data_dir, REQUESTS), interpretation.example_reader())
+    """Task settings that also reflect wishes learned from the requests with a fixed phrase, with each one's source."""
+    table = read_table(spark, data_dir, REQUESTS)
+    return interpretation.interpret_requests(table, interpretation.example_reader(ReaderTraining(table).reader()))
+
+
+def learn_request_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a reader of requests, and return how each request is read out of fold."""
+    readings = learn_request_reader(read_table(spark, data_dir, REQUESTS), new_work_folder(spark, "reader"))
+    p_recall = readings.probability.alias("p_recall")
+    return readings.select("request_id", "fold", "cue_metric", p_recall, "learned_metric", "metrics")

@@ -1,6 +1,6 @@
 """Task settings from free-text requests. All requests and model replies here are made up for the tests."""
 
-from tablewright.operators.interpretation import example_reader, interpret_requests, language_model_reader
+from tablewright.operators.interpretation import interpret_requests, language_model_reader
 from tablewright.operators.requests import DEFAULT_METRICS, DEFAULT_TARGET, model_for_request, tag_requests
 from tablewright.plans.requests import save_request_contexts
 from tablewright.queries import requests as queries
@@ -58,32 +58,11 @@ def test_a_language_models_answers_are_checked_and_completed(spark):
     ]
 
 
-def test_wishes_without_a_fixed_phrase_are_found_by_example(spark):
-    requests = requests_of(
-        spark, "A scorer, please. Never reject good applicants!", "Minimum false positives.", "Next week?"
-    )
-    found = interpret_requests(requests, example_reader())
-    assert rows_of(found.select("request_id", "metrics")) == [(0, ["recall"]), (1, ["precision"]), (2, NO_WISH)]
-
-
-def test_reading_by_example_only_adds_to_the_fixed_phrases(spark, data_dir):
-    by_phrase = by_key(queries.request_context_job(spark, data_dir), "request_id")
-    read = by_key(queries.requests_by_example(spark, data_dir), "request_id")
+def test_reading_by_example_only_adds_to_the_fixed_phrases(spark, data_dir, tmp_path):
+    reworded = spark.sql("SELECT -1L AS request_id, 'Bad loans cost us dearly.' AS request_text")
+    stored = spark.read.parquet(f"{data_dir}/model_requests.parquet")
+    stored.unionByName(reworded, allowMissingColumns=True).write.parquet(f"{tmp_path}/model_requests.parquet")
+    by_phrase = by_key(queries.request_context_job(spark, str(tmp_path)), "request_id")
+    read = by_key(queries.requests_by_example(spark, str(tmp_path)), "request_id")
     changed = [key for key in by_phrase if read[key][:4] != tuple(by_phrase[key])]
     assert {(*by_phrase[key].metrics, read[key].metrics_source) for key in changed} == {(*NO_WISH, "example")}
-
-
-def test_reversed_negated_and_conflicting_wishes_are_left_unanswered(spark):
-    wishes = [
-        "A wrong rejection is worse than a wrong approval.",
-        "A bad loan is worse than a missed customer.",
-        "We do not want to grow the number of approvals.",
-        "A missed customer is better than a bad loan.",
-        "Approve as few applications as possible.",
-        "We can afford loans that go bad.",
-        "Don't keep false positives to a minimum.",
-        "Keep false negatives to a minimum.",
-        "Do not turn away good customers. Keep false positives to a minimum.",
-    ]
-    found = interpret_requests(requests_of(spark, *wishes), example_reader())
-    assert [row.metrics_source for row in found.collect()] == ["default"] * len(wishes)
