@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import correlation, exploration, group_profiles, profiling
+from tablewright.plans import running_profiles
 from tablewright.plans.exploration import explore_table
 from tablewright.runtime import small_frame
+from tablewright.runtime import new_work_folder
 from tablewright.sources.lender import (
     APPLICATION_KEYS,
     LABELLED,
@@ -113,3 +115,11 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = explore_table(spark, table_path(data_dir, NEW), APPLICATION_KEYS)
     failures = [("failed", question, error, None) for question, error in report.failures.items()]
     return report.answers.union(small_frame(spark, failures, report.answers.schema.toNullable().toDDL()))
+
+
+def incremental_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns' profiles after each quarter, refreshed from saved summaries and that quarter's rows alone."""
+    table, _ = labelled_applications(spark, data_dir)
+    history = running_profiles.add_by_quarter(table, "applied_at", new_work_folder(spark, "profiles"))
+    estimates = ("distinct_estimate", "q1", "q3", "outlier_estimate")
+    return history.select("delivery", "column_name", "n_rows", "null_count", *estimates)
