@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import as_number
@@ -38,11 +38,11 @@ def partial_dependence(
 
     inputs = spread(table.select(ensemble.inputs().alias("inputs")))
     moments = inputs.mapInArrow(score_grid, "feature string, point long, n long, mean double, squares double")
-    same_point = Window.partitionBy("feature", "point")
-    totals = (
-        moments.withColumn("mean_p1", F.sum(F.expr("n * mean")).over(same_point) / F.sum("n").over(same_point))
-        .groupBy("feature", "point", "mean_p1")
-        .agg(F.expr("sqrt(try_divide(sum(squares + n * pow(mean - mean_p1, 2)), sum(n) - 1)) AS std_p1"))
+    # The spread within the batches plus that of their means; equal means have none, whatever rounding makes of it.
+    between = "if(min(mean) < max(mean), greatest(sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), 0D), 0D)"
+    totals = moments.groupBy("feature", "point").agg(
+        F.expr("sum(n * mean) / sum(n) AS mean_p1"),
+        F.expr(f"sqrt(try_divide(sum(squares) + {between}, sum(n) - 1)) AS std_p1"),
     )
     rows = [(name, point, value) for name, values in grid.items() for point, value in enumerate(values)]
     every_point = small_frame(spark, rows, "feature string, point int, value double")
