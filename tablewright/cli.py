@@ -6,26 +6,45 @@ A table is read as CSV if its name ends in .csv and as Parquet otherwise.
 from __future__ import annotations
 
 import logging
+import math
 import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.models.budget import DEFAULT_TRIALS, Budget
+from tablewright.models.penalty_path import PENALTIES
 from tablewright.models.search import SearchRules
 from tablewright.operators.balancing import BalanceRules
 from tablewright.operators.cleaning.fitting import cleaning_plan
 from tablewright.operators.embedding import Embedder, lexical_embedder, model_embedder, stored_embedder
 from tablewright.operators.metrics import SORT_METRICS
+from tablewright.operators.neighbor_graph import GraphSettings
 from tablewright.operators.neighbors import APPROXIMATE, EXACT
 from tablewright.operators.profiling import profile_table
 from tablewright.operators.selection import DEFAULT_ALPHA
-from tablewright.plans import balancing, catalogs, cleaning, end_to_end, exploration, modelling, requests, selection
+from tablewright.operators.word_vectors import WordVectors
+from tablewright.plans import (
+    balancing,
+    catalog_index,
+    catalogs,
+    cleaning,
+    end_to_end,
+    exploration,
+    modelling,
+    ratio_search,
+    requests,
+    running_profiles,
+    selection,
+    tuning,
+)
 from tablewright.plans.folder_cleaning import clean_folder
 from tablewright.roles import InputError, Keys, Roles
 from tablewright.sources.files import exact_path, write_json, write_parquet
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import load_rows, load_table, table_name
 
 _SHOWN_ROWS = 200
 
@@ -57,6 +76,12 @@ def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     return profile_table(table).join(plan, "column_name", "left").orderBy("column_name")
 
 
+def _add_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Refresh a growing table's saved profiles from one new delivery of rows."""
+    name = options.delivery or table_name(options.table)
+    return running_profiles.add_delivery(load_rows(spark, options.table), name, options.profile_folder)
+
+
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the answers to the eight standard exploratory questions."""
     report = exploration.explore_table(spark, options.table, _keys(options))
@@ -71,6 +96,28 @@ def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
     return built[0].unionByName(built[1], allowMissingColumns=True).groupBy("index_kind", "table_name").count()
 
 
+def _learn_words(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Learn a text model from the names and descriptions in a table of catalog writes."""
+    model, _ = catalogs.learn_text_model(load_rows(spark, options.table), options.output_folder)
+    return model.table.select("word", "n").orderBy("n", ascending=False)
+
+
+def _build_index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build compact search data from a table of catalog writes."""
+    return catalog_index.build_index(load_rows(spark, options.table), options.index_folder)
+
+
+def _update_index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Insert or replace records in saved search data."""
+    return catalog_index.update_index(load_rows(spark, options.table), options.index_folder)
+
+
+def _search_index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find the five most similar records for a table of lookups in saved search data."""
+    matches = catalog_index.search_index(load_rows(spark, options.table), options.index_folder)
+    return write_parquet(matches, f"{options.output_folder}/matches").groupBy("rank").avg("score").orderBy("rank")
+
+
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean every CSV file of a folder by rule."""
     folders = (options.input_folder, options.output_folder, options.log_folder)
@@ -90,6 +137,18 @@ def _balance(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _neighbors(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Save a graph of every labelled row's near neighbours, with all features weighing equally."""
+    graph = balancing.save_neighbor_graph(spark, options.table, options.output_folder, _keys(options))
+    return graph.groupBy("same_class", "mutual").count()
+
+
+def _tune_ratio(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find the class ratio that gives the best model, and balance the table by it."""
+    places = (spark, options.table, options.output_folder, _keys(options))
+    return ratio_search.search_class_ratio(*places, options.ratios, file_format=options.format)
+
+
 def _select(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the features that bear on the outcome."""
     return selection.select_table_features(
@@ -117,6 +176,25 @@ def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     return report.search.leaderboard.drop("settings")
 
 
+def _train_on_budget(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train candidates until they stall or their time is up, and save the best that finished."""
+    trials = [replace(trial, max_seconds=options.max_seconds_each) for trial in DEFAULT_TRIALS]
+    budget = Budget(trials, options.max_seconds)
+    return tuning.train_on_budget(spark, options.table, options.output_folder, _keys(options), budget).drop("losses")
+
+
+def _tune_penalty(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Choose a linear model's penalty by cross-validation, and save that model."""
+    path = tuning.tune_linear_penalty(spark, options.table, options.output_folder, _keys(options), options.penalties)
+    return path.where("chosen")
+
+
+def _export_trees(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fit boosted trees to the number features and write them as a table."""
+    trees = tuning.export_boosted_trees(spark, options.table, options.output_table, _keys(options))
+    return trees.selectExpr("tree_id", "size(nodes) AS nodes", "nodes[0].feature AS first_feature")
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean, balance, select and train in one go, resuming an interrupted run."""
     rules = end_to_end.WorkflowRules(balancing=_balancing(options), alpha=options.alpha, search=_search(options))
@@ -144,7 +222,15 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return requests.save_request_contexts(table, options.output_folder).groupBy("metrics").count()
 
 
+def _learn_requests(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Learn which metric requests ask for from those that say it in a fixed phrase."""
+    table = load_table(spark, options.table, "request_id", ids_may_repeat=True)
+    return requests.learn_request_reader(table, options.output_folder).groupBy("metrics", "metrics_source").count()
+
+
 def _embedder(spark: SparkSession, options: Namespace) -> Embedder:
+    if options.word_vectors:
+        return WordVectors.load(spark, options.word_vectors).embed
     if options.text_model:
         return model_embedder(pkgutil.resolve_name(options.text_model))
     vectors = getattr(options, "name_vectors", None)
@@ -156,9 +242,13 @@ def _keys(options: Namespace) -> Keys:
 
 
 def _balancing(options: Namespace) -> BalanceRules:
-    search = APPROXIMATE if options.approximate else EXACT
+    approximate = GraphSettings() if options.standardize else APPROXIMATE
     return BalanceRules(
-        options.undersample_above, options.oversample_above, standardize=options.standardize, search=search
+        options.undersample_above,
+        options.oversample_above,
+        standardize=options.standardize,
+        search=approximate if options.approximate else EXACT,
+        saved_graph=getattr(options, "graph", None),
     )
 
 
@@ -175,6 +265,7 @@ _OPTIONS = {
     "--catalog": {"help": "look the columns up in the catalogs stored in this folder"},
     "--cataloged-as": {"help": "the table's name in the catalog, if it is not the file name"},
     "--text-model": {"help": "module:function that loads your own embedding model"},
+    "--word-vectors": {"help": 'the model that "learn-words" saved, as the text model'},
     "--name-vectors": {"help": "Parquet table of column_name and embedding, in place of a text model"},
     "--raw": {"action": "store_true", "help": "first apply the cleaning and coding that led to the training table"},
     "--undersample-above": {
@@ -185,9 +276,14 @@ _OPTIONS = {
     "--oversample-above": {"type": float, "default": BalanceRules.oversample_above, "help": "class ratio for SMOTE"},
     "--approximate": {"action": "store_true", "help": "search for neighbours approximately"},
     "--standardize": {"action": "store_true", "help": "measure distances in standard deviations"},
+    "--graph": {"help": 'take the Tomek links from the graph that "neighbors" saved for this table'},
+    "--ratios": {"type": float, "nargs": "+", "default": ratio_search.RATIOS, "help": "the class ratios to try"},
+    "--penalties": {"type": float, "nargs": "+", "default": PENALTIES, "help": "the penalties to try, largest first"},
+    "--delivery": {"help": "the delivery's name, if it is not the table's; a name is added only once"},
     "--alpha": {"type": float, "default": DEFAULT_ALPHA, "help": "keep features with a p-value below this"},
     "--sort-metric": {"default": SearchRules.sort_metric, "help": f"one of {', '.join(SORT_METRICS)}"},
-    "--max-seconds": {"type": float, "default": SearchRules.max_seconds, "help": "start no model after this time"},
+    "--max-seconds": {"type": float, "default": SearchRules.max_seconds, "help": "give up unfinished models then"},
+    "--max-seconds-each": {"type": float, "default": math.inf, "help": "cancel a candidate that runs longer"},
     "--holdout-first": {"action": "store_true", "help": "split before cleaning, for an honest holdout figure"},
     "--stop-after": {"choices": end_to_end.STAGES, "default": end_to_end.STAGES[-1], "help": "the last stage to run"},
 }
@@ -206,18 +302,30 @@ def _parser() -> ArgumentParser:
     keys = ("--row-id", "--target", "--identifier")
     balance = ("--undersample-above", "--oversample-above", "--approximate", "--standardize")
     search = ("--sort-metric", "--max-seconds")
-    vectors = ("--text-model", "--name-vectors")
+    text_models = ("--text-model", "--word-vectors")
+    vectors = (*text_models, "--name-vectors")
     catalog = ("--catalog", *vectors)
     add("profile", _profile, "table", *keys)
+    add("add-delivery", _add_delivery, "table", "profile_folder", "--delivery")
     add("explore", _explore, "table", "output_folder", *keys)
-    add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder", "--text-model")
+    add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder", *text_models)
+    add("learn-words", _learn_words, "table", "output_folder")
+    add("build-index", _build_index, "table", "index_folder")
+    add("update-index", _update_index, "table", "index_folder")
+    add("search-index", _search_index, "table", "index_folder", "output_folder")
     add("clean", _clean, "input_folder", "output_folder", "log_folder", "--dictionary", *catalog, "--identifier")
     add("clean-table", _clean_table, "table", "output_folder", *keys, "--format")
-    add("balance", _balance, "table", "output_folder", *keys, *balance, "--format")
+    add("balance", _balance, "table", "output_folder", *keys, *balance, "--graph", "--format")
+    add("neighbors", _neighbors, "table", "output_folder", *keys)
+    add("tune-ratio", _tune_ratio, "table", "output_folder", *keys, "--ratios", "--format")
     add("select", _select, "table", "output_folder", *keys, "--alpha", "--format", *catalog, "--cataloged-as")
     add("select-folder", _select_folder, "input_folder", "catalog_folder", "output_folder", "--alpha", *vectors)
     add("train", _train, "table", "output_folder", *keys, *search)
+    add("train-on-budget", _train_on_budget, "table", "output_folder", *keys, "--max-seconds", "--max-seconds-each")
+    add("tune-penalty", _tune_penalty, "table", "output_folder", *keys, "--penalties")
+    add("export-trees", _export_trees, "table", "output_table", *keys)
     add("run", _run, "table", "work_folder", *keys, *balance, "--alpha", *search, "--holdout-first", "--stop-after")
     add("score", _score, "table", "saved_folder", "output_folder", *keys, "--raw")
     add("requests", _requests, "table", "output_folder")
+    add("learn-requests", _learn_requests, "table", "output_folder")
     return parser

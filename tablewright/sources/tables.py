@@ -37,6 +37,14 @@ def load_table(spark: SparkSession, location: str, row_id: str = "row_id", ids_m
     return number_in_file_order(table.selectExpr(*ORIGIN, "*"), row_id, has_header=False)
 
 
+def load_rows(spark: SparkSession, location: str) -> DataFrame:
+    """`load_table` for jobs that need no row ids: none is checked or added."""
+    _require_location(spark, location)
+    if _is_csv(location):
+        return read_csv_unchecked(spark, location, "_line")[0].drop("_line")
+    return spark.read.parquet(exact_path(location))
+
+
 def write_table(table: DataFrame, location: str) -> DataFrame:
     """Write a table in the format that `load_table` expects at ``location``, and return it as read back."""
     return write_csv(table, location) if _is_csv(location) else write_parquet(table, location)

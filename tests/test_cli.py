@@ -56,3 +56,28 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_tuning_and_learning_commands_save_what_later_ones_use(spark, tiny_data_dir, tmp_path, capsys):
+    random = np.random.default_rng(13)
+    loans = pd.DataFrame({"score": random.normal(size=200)})
+    (tmp_path / "raw").mkdir()
+    loans.assign(target=1 * (random.logistic(size=200) < 2 * loans.score - 1)).to_csv(tmp_path / "raw" / "loans.csv")
+    (tmp_path / "d.csv").write_text("Table,Row,Description,Special\nloans.csv,score,Relative measure,\n")
+    commands = {
+        "add-delivery @/raw/loans.csv @/profiles --delivery january": "january",
+        "neighbors @/raw/loans.csv @/near": "mutual",
+        "balance @/raw/loans.csv @/out --graph @/near/graph --undersample-above 1 --oversample-above 9": "after_tomek",
+        "tune-penalty @/raw/loans.csv @/linear --penalties 0.1 0.01": "odds_ratio",
+        "train-on-budget @/raw/loans.csv @/budgeted --max-seconds-each 60": "finished",
+        "score @/raw/loans.csv @/budgeted @/scores": "predict",
+        f"learn-words {tiny_data_dir}/catalog_writes.parquet @/words": "money",
+        "catalog @/d.csv @/raw @/catalog --word-vectors @/words/model": "descriptive",
+        f"build-index {tiny_data_dir}/catalog_writes.parquet @/index": "code_bytes",
+        f"update-index {tiny_data_dir}/landing_catalog.parquet @/index": "code_bytes",
+        f"search-index {tiny_data_dir}/column_lookups.parquet @/index @/found": "avg(score)",
+        f"learn-requests {tiny_data_dir}/model_requests.parquet @/reader": "cue",
+    }
+    for command, expected in commands.items():
+        assert main(command.replace("@/", f"{tmp_path}/").split()) == 0
+        assert expected in capsys.readouterr().out
