@@ -26,7 +26,7 @@ from tablewright.runtime import materialize, store, task_count
 
 # A set weighs its shingles and a fixed amount more, so that a tile's weight bounds its members too.
 TILE_WEIGHT = 4_000_000
-_SET_WEIGHT = 1_500
+_SET_WEIGHT = 10_000
 
 _MATRIX_CELLS = 2**22
 _TILES_PER_BATCH = 2_000
