@@ -87,4 +87,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), miss_
 
 def _grouped(docs: DataFrame, likeness: Likeness, miss_rate: float, folder: str) -> DataFrame:
     bands = TensoredBands.tuned(likeness.percent, miss_rate)
-    return group_passages(docs, lambda text: [(0, len(text))], bands, likeness, folder)
+    return group_passages(docs, _whole_texts, bands, likeness, folder)
+
+
+def _whole_texts(texts: list[bytes]) -> list[tuple[int, int, int]]:
+    return [(row, 0, len(text)) for row, text in enumerate(texts)]

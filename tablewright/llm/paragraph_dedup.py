@@ -1,7 +1,8 @@
 """Removal of repeated and lightly edited paragraphs, found by MinHash banding and confirmed by exact Jaccard.
 
 A passage that was pasted into the middle of other text is no paragraph of its own. So beside the paragraphs that
-separators mark, there are floating ones, which start where the words themselves say: at the MinHash of each window.
+separators mark there are inner ones, which the words themselves mark. Both kinds go through the same banding,
+verification and grouping, and nothing else is removed.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ import itertools
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.buckets import drop_lone_keys
-from tablewright.llm.documents import NO_ID, with_facts
-from tablewright.llm.floating_paragraphs import floating_copies
+from tablewright.llm.documents import IDENTITY, NO_ID, with_facts
+from tablewright.llm.inner_paragraphs import inner_paragraphs, widened
 from tablewright.llm.similarity import Cutter, Likeness, group_passages
 from tablewright.llm.spans import merge_spans, text_outside
 from tablewright.llm.words import HashSets
@@ -23,9 +24,13 @@ from tablewright.roles import InputError
 from tablewright.runtime import materialize, scratch_folder, store
 
 MIN_WORDS = 20
-FLOATING_WORDS = 25
+PASTED_WORDS = 25
 RECALL = 0.999
 MAX_HASHES = 64
+# A pasted passage holds several inner paragraphs and is found through any one, so each needs far fewer hashes.
+INNER_RECALL, INNER_HASHES = 0.75, 6
+
+_CLOSE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ def remove_repeated_paragraphs(
     min_words: int = MIN_WORDS,
     separator: str = "\n",
     bands: Bands | None = None,
-    floating_words: int | None = FLOATING_WORDS,
+    pasted_words: int | None = PASTED_WORDS,
 ) -> DataFrame:
     """Keep only the earliest paragraph of each connected group of similar ones, within and across documents.
 
@@ -72,16 +77,24 @@ def remove_repeated_paragraphs(
     ``kept_in``. A null text stays null.
 
     Consecutive parts of fewer than ``min_words``, such as wrapped lines, form one paragraph that ends at a blank or
-    a long part. If together they still have fewer, as a heading does, they do not count.
+    a long part. If together they still have fewer, as a heading does, they do not count. A whole text that is as
+    short is one paragraph, if it fills a shingle.
 
-    Floating paragraphs have ``floating_words``, ignore separators and must match word for word. They catch every
-    repeat of twice their length, and cut it as far as it agrees with their earliest copy. None turns them off.
+    A repeated inner paragraph ignores separators. It goes with all the words that run beside those of its earliest
+    copy, if they are ``pasted_words`` or more. None turns inner paragraphs off.
     """
-    cut, bands = _paragraphs(separator.encode(), min_words), bands or Bands.tuned(likeness.percent)
-    with scratch_folder(docs.sparkSession, "paragraphs") as folder:
-        copies = group_passages(docs, cut, bands, likeness, folder).where("place != leader")
-        if floating_words:
-            copies = copies.unionByName(floating_copies(docs, floating_words, folder), allowMissingColumns=True)
+    spark, cut = docs.sparkSession, _paragraphs(separator.encode(), min_words, likeness.shingle_words)
+    with scratch_folder(spark, "paragraphs") as folder:
+
+        def later_copies(cutter: Cutter, banding: Bands) -> DataFrame:
+            with scratch_folder(spark, "banding") as work:
+                return store(group_passages(docs, cutter, banding, likeness, work).where("place != leader"), folder)
+
+        copies = later_copies(cut, bands or Bands.tuned(likeness.percent))
+        if pasted_words:
+            inner = later_copies(inner_paragraphs, bands or Bands.tuned(likeness.percent, INNER_RECALL, INNER_HASHES))
+            pasted = widened(store(_worth_widening(inner, copies), folder), docs, likeness, pasted_words, folder)
+            copies = copies.select(pasted.columns).union(pasted)
         kept_in = F.nullif(F.min("leader.doc"), F.lit(NO_ID)).alias("kept_in")
         removals = materialize(merge_spans(copies, kept_in))
 
@@ -91,8 +104,20 @@ def remove_repeated_paragraphs(
     return with_facts(docs, removals, shortened)
 
 
-def _paragraphs(separator: bytes, min_words: int) -> Cutter:
+def _worth_widening(inner: DataFrame, copies: DataFrame) -> DataFrame:
+    """The inner copies, but for those that go anyway as part of a paragraph and have others close on both sides."""
+    in_order, start, end = Window.partitionBy(*IDENTITY).orderBy("start"), F.col("start"), F.col("end")
+    both = copies.select(*IDENTITY, start, end.alias("gone_to")).unionByName(inner, allowMissingColumns=True)
+    marked = both.withColumn("goes", F.max("gone_to").over(in_order) >= end).where(end.isNotNull())
+    flanked = (start - F.lag(end).over(in_order) <= _CLOSE_BYTES) & (F.lead(start).over(in_order) - end <= _CLOSE_BYTES)
+    needed = marked.withColumn("needless", F.col("goes") & flanked).where("needless IS NOT TRUE")
+    return needed.select("place", "leader", "goes").distinct()
+
+
+def _paragraphs(separator: bytes, min_words: int, shingle_words: int) -> Cutter:
     def cut(text: bytes) -> list[tuple[int, int]]:
+        if shingle_words <= len(text.split(None, min_words)) < min_words:
+            return [(0, len(text))]
         parts = text.split(separator)
         starts = itertools.accumulate((len(part) + len(separator) for part in parts), initial=0)
         paragraphs, after_short = [], False
@@ -106,4 +131,4 @@ def _paragraphs(separator: bytes, min_words: int) -> Cutter:
             after_short = short
         return [(start, end) for start, end, words in paragraphs if words >= min_words]
 
-    return cut
+    return lambda texts: [(row, *span) for row, text in enumerate(texts) for span in cut(text)]

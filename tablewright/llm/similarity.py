@@ -19,7 +19,8 @@ from tablewright.operators.joins import broadcast_if_small
 from tablewright.roles import InputError
 from tablewright.runtime import materialize, store
 
-Cutter = Callable[[bytes], list[tuple[int, int]]]
+# Gives the passages of some texts: for each the place of its text, its first byte and its end.
+Cutter = Callable[[list[bytes]], list[tuple[int, int, int]]]
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def _signed(texts: DataFrame, cut: Cutter, banding: Banding, shingle_words: int)
     def sign_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"]):
-                found = [(row, start, end) for row, text in enumerate(chunk) for start, end in cut(text)]
+                found = cut(chunk)
                 sets = Words([chunk[row][start:end] for row, start, end in found]).shingles(shingle_words)
                 owners, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
                 keys = banding.keys(sets)

@@ -1,11 +1,12 @@
 """Removal of repeated paragraphs."""
 
+import re
 import textwrap
 
 import numpy as np
 import pytest
 
-from tablewright.llm import queries
+from tablewright.llm import paragraph_dedup, queries
 from tablewright.llm.paragraph_dedup import Bands, remove_repeated_paragraphs
 from tablewright.operators import joins
 from tablewright.roles import InputError
@@ -23,9 +24,13 @@ def covered(texts, spans):
 def test_the_stored_documents_lose_all_repeated_paragraphs_and_passages_and_nothing_else(spark, data_dir):
     texts, rows = stored_texts(data_dir), remove_repeated_paragraphs(queries.read_documents(spark, data_dir)).collect()
     removed = covered(texts, [(row.doc_id, span.start, span.end) for row in rows for span in row.removed])
-    lines, runs = covered(texts, repeated_paragraphs(texts)), covered(texts, repeated_runs(texts, 25))
-    for doc, text, _ in rows:
-        assert (lines[doc] <= removed[doc]).all() and (removed[doc] <= lines[doc] | runs[doc]).all()
+    lines, runs = covered(texts, repeated_paragraphs(texts)), covered(texts, repeated_runs(texts, 8))
+    for doc, text, spans in rows:
+        # Beyond whole paragraphs, only passages of 25 words go, in which an edit is one or two words.
+        data, unrepeated = texts[doc].encode(), removed[doc] & ~lines[doc] & ~runs[doc]
+        assert all(lines[doc][start:end].all() or len(data[start:end].split()) >= 25 for start, end, _ in spans)
+        assert all(len(data[slice(*edit.span())].split()) <= 2 for edit in re.finditer(b"\1+", unrepeated.tobytes()))
+        assert (lines[doc] <= removed[doc]).all() and all(unrepeated[start:end].mean() < 0.1 for start, end, _ in spans)
         assert text.encode() == np.frombuffer(texts[doc].encode(), np.uint8)[~removed[doc]].tobytes()
     passages = repeated_runs(texts, 50)
     # A few words may stay where a passage goes on in a later copy but not in the earliest.
@@ -92,6 +97,30 @@ def test_a_passage_pasted_into_a_line_goes_from_its_first_word_to_its_last(spark
     assert sorted(row[:2] for row in result.collect()) == [rows[0], *rest, rest[-1], (9, f"{prose(2, 60)} last ")]
 
 
+def test_an_edited_passage_pasted_into_a_line_goes_whole_if_it_is_alike_enough(spark):
+    passage = prose(1, 60)
+    shortened = " ".join(word for place, word in enumerate(passage.split()) if place != 40)
+    versions = [passage, edited(passage, 30), edited(passage, 12), shortened, edited(passage, *range(9, 60, 10))]
+    rows = [(n, f"{prose(10 + n, 60)} {text} {prose(20 + n, 60)}") for n, text in enumerate(versions)]
+    rest = [(n, f"{prose(10 + n, 60)} {prose(20 + n, 60)}") for n in (1, 2, 3)]
+    found = sorted(row[:2] for row in remove_repeated_paragraphs(documents(spark, rows)).collect())
+    assert found == [rows[0], *rest, rows[4]]
+
+
+def test_nothing_goes_unless_the_banding_has_grouped_it(spark, monkeypatch):
+    grouping = paragraph_dedup.group_passages
+    monkeypatch.setattr(paragraph_dedup, "group_passages", lambda *given: grouping(*given).where("place = leader"))
+    rows = [(n, f"{prose(10 + n, 60)} {prose(1, 90)} {prose(20 + n, 60)}") for n in range(3)]
+    assert sorted(row[:2] for row in remove_repeated_paragraphs(documents(spark, rows)).collect()) == rows
+
+
+def test_a_short_text_is_one_paragraph(spark):
+    brief = prose(1, 9)
+    rows = [(1, brief), (2, brief.upper().replace("É", "é")), (3, f"{brief}\n{prose(2, 30)}")]
+    found = sorted(row[:2] for row in remove_repeated_paragraphs(documents(spark, rows)).collect())
+    assert found == [rows[0], (2, ""), rows[2]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "Too short"), (2, "Too short")]])
 def test_a_table_without_paragraphs_is_unchanged(spark, rows):
     assert sorted(row[:2] for row in remove_repeated_paragraphs(documents(spark, rows)).collect()) == rows
