@@ -1,8 +1,8 @@
 """Finds the phrases whose words keep each other's company, by set-oriented mining (SETM; Houtsma and Swami, 1995).
 
 Texts are cut at punctuation into pieces, and their word occurrences are stored, sorted by piece and position. For each
-length in turn the occurrences are counted by group, those of the frequent groups are kept by a semi-join and stored, and
-that relation is merge-joined with itself, one position apart, to give the occurrences of the next length.
+length in turn the occurrences are counted by group, those of the frequent groups are kept by a semi-join and stored,
+and that relation is merge-joined with itself, one position apart, to give the occurrences of the next length.
 
 A relation is a table of sorted `Run` rows of some megabytes. No piece spans two, so the merge join needs no shuffle.
 Each run sends a phrase to the count only once, with its own total, and hears back whether it is frequent. A common word
@@ -89,14 +89,16 @@ def _frequent_phrases(docs: DataFrame, rules: PhraseRules, folder: str) -> tuple
         if len(levels) == rules.max_words:
             break
         relation, candidates = store(_semi_join(relation, candidates, counted, shards), folder), _longer
-    frequent = functools.reduce(DataFrame.union, levels).withColumn("phrase", F.rtrim(F.expr("string(phrase)"), F.lit("\n")))
+    phrase = F.rtrim(F.col("phrase").cast("string"), F.lit("\n"))
+    frequent = functools.reduce(DataFrame.union, levels).withColumn("phrase", phrase)
     return frequent, words.groupBy("lang").agg(F.sum("words").alias("n"))
 
 
 def _word_runs(docs: DataFrame) -> DataFrame:
     def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))}).group_by("lang", use_threads=False)
+            numbered = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))})
+            languages = numbered.group_by("lang", use_threads=False)
             for lang, rows in zip(*languages.aggregate([("row", "list")]).columns):
                 for _, texts in text_chunks(batch["text"].take(rows.values), RUN_BYTES):
                     run = Run.of_words(texts)
@@ -133,7 +135,8 @@ def _group_counts(relation: DataFrame, candidates: Callable[[dict], Run], shards
             phrases, counts, bounds = run.phrases.take(order), run.counts()[order], np.append(firsts, len(order))
             yield pa.record_batch(
                 {name: pa.repeat(row[name], len(used)) for name in ("lang", "run")}
-                | {"shard": used.astype(np.int32), "counts": byte_strings(counts, counts.itemsize * bounds).cast("binary")}
+                | {"shard": used.astype(np.int32)}
+                | {"counts": byte_strings(counts, counts.itemsize * bounds).cast("binary")}
                 | {"phrases": byte_strings(joined_bytes(phrases), byte_bounds(phrases)[bounds]).cast("binary")}
             )
 
@@ -144,7 +147,8 @@ def _group_counts(relation: DataFrame, candidates: Callable[[dict], Run], shards
         np.add.at(totals, groups.indices.to_numpy(), counts.astype(np.int64))
         is_frequent = totals >= min_count
         kept = byte_strings(is_frequent[groups.indices.to_numpy()].view(np.uint8), byte_bounds(sent) // counts.itemsize)
-        found = pa.record_batch({"phrase": groups.dictionary.filter(is_frequent).cast("binary"), "f": totals[is_frequent]})
+        frequent = groups.dictionary.filter(is_frequent).cast("binary")
+        found = pa.record_batch({"phrase": frequent, "f": totals[is_frequent]})
         listed = list_array(found.to_struct_array(), np.append(0, np.full(len(shard), len(found))))
         answers = shard.select(["lang", "run", "shard"]).append_column("kept", kept.cast("binary"))
         return answers.append_column("frequent", listed)
@@ -180,7 +184,8 @@ def _scored(frequent: DataFrame, rules: PhraseRules) -> DataFrame:
     counts = (F.max(F.when(F.col("side") == side, F.col("f"))).alias(name) for side, name in enumerate("lr"))
     score = f"({SCORE_UNIT} * CAST(a AS DECIMAL(19)) * a) div (CAST(l AS DECIMAL(19)) * r) AS score"
     lowest = F.expr(f"min(struct({score}, cut, a, l, r)) AS lowest")
-    candidates = parts.groupBy(*_GROUP, "a", "cut").agg(*counts).groupBy(*_GROUP).agg(lowest).select(*_GROUP, "lowest.*")
+    by_cut = parts.groupBy(*_GROUP, "a", "cut").agg(*counts)
+    candidates = by_cut.groupBy(*_GROUP).agg(lowest).select(*_GROUP, "lowest.*")
 
     # Of the phrases that hold a candidate, one of the most frequent is just a word longer, and so has it as a part.
     held = cuts.selectExpr("lang", f"explode({halves}) AS phrase", "a").where("phrase LIKE '% %'")

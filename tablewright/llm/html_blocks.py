@@ -179,7 +179,8 @@ def _own_hints(tag: str, attributes: str) -> int:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return _HIDDEN
-    hints, names = _HINT_OF_TAG.get(tag, 0), " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    hints = _HINT_OF_TAG.get(tag, 0)
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     for name in () if tag in ("html", "body", "main") else _QUALIFIER.sub("", names).split():
         words = re.findall("[a-z]+", name)
         said = functools.reduce(int.__or__, [_HINT_OF_WORD.get(word, 0) for word in words], 0)

@@ -39,7 +39,8 @@ class Run(NamedTuple):
         pieces = np.searchsorted(np.flatnonzero(ends), words.starts) + owners(words.counts)
         positions = numbers - np.maximum.accumulate(numbers * (np.diff(pieces, prepend=-1) > 0))
         coded = words.spellings(numbers).dictionary_encode()
-        return Run(pieces << _POSITION_BITS | positions, coded.indices.to_numpy(), _joined(coded.dictionary, b"", b"\n"))
+        phrases = _joined(coded.dictionary, b"", b"\n")
+        return Run(pieces << _POSITION_BITS | positions, coded.indices.to_numpy(), phrases)
 
     def extended(self) -> Run:
         """The merge join with itself, by piece and adjacent position: every occurrence that is one word longer.
@@ -50,7 +51,8 @@ class Run(NamedTuple):
         pairs = pa.array(self.codes[left].astype(np.int64) << 32 | self.codes[left + 1]).dictionary_encode()
         first, second = np.divmod(pairs.dictionary.to_numpy(), 2**32)
         openings, last_words = pc.binary_slice(self.phrases, 0, -1), pc.replace_substring_regex(self.phrases, ".* ", "")
-        return Run(self.places[left], pairs.indices.to_numpy(), _joined(openings.take(first), last_words.take(second), b" "))
+        phrases = _joined(openings.take(first), last_words.take(second), b" ")
+        return Run(self.places[left], pairs.indices.to_numpy(), phrases)
 
     def having(self, wanted: np.ndarray) -> Run:
         """The semi-join with the phrases of these codes."""

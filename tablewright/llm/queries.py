@@ -74,7 +74,8 @@ def fingerprint_report(versions: DataFrame) -> DataFrame:
     Both shares come from the fingerprints alone. A null text is empty, and an empty table gives no rows.
     """
     texts = ("text", "edited", "next_text")
-    sketched = versions.select("doc_id", *texts).fillna("").withColumns({f"{name}_sketch": sketch(name) for name in texts})
+    sketches = {f"{name}_sketch": sketch(name) for name in texts}
+    sketched = versions.select("doc_id", *texts).fillna("").withColumns(sketches)
     return sketched.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),

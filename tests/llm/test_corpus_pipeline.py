@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, in a row and on odd rows."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,9 @@ def test_the_pipeline_equals_its_stages_done_by_brute_force(spark, data_dir):
     assert len(given) > len(good) > len(single) > len(clean) and cut != single
 
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
     rows = corpus_pipeline.run(spark, data_dir).toArrow().to_pylist()
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
     found = {row["doc_id"]: (row["text"], row["n_chars"], row["token_ids"]) for row in rows}
     assert len(rows) == len(found) and found == {doc: (t, len(t), library.encode(t)) for doc, t in clean.items()}
 
@@ -45,6 +48,15 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, tiny_data_dir, name,
     assert stage(spark, docs.limit(0), tiny_data_dir).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_keeps_a_clean_and_very_long_text_whole(spark, tiny_data_dir, name, stage):
+    labels, texts = pq.read_table(f"{tiny_data_dir}/labels.parquet").to_pylist(), stored_texts(tiny_data_dir)
+    words = " ".join(texts[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]).split()
+    long = " ".join(random.Random(1).choices(words, k=300_000))
+    docs = documents(spark, [(1, long)]).withColumn("n_chars", F.length("text"))
+    assert [(row.text, row.n_chars) for row in stage(spark, docs, tiny_data_dir).collect()] == [(long, len(long))]
+
+
 def test_a_stage_bounds_arrow_batches_unless_the_session_names_a_size(spark, tiny_data_dir):
     setting, docs = corpus_pipeline.ARROW_BATCH_SETTING, documents(spark, [])
     spark.conf.set(setting, "1m")

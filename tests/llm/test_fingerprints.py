@@ -61,7 +61,7 @@ def test_sketches_hold_the_hashes_that_plain_arithmetic_gives(spark):
 def test_the_reports_likenesses_follow_from_its_fingerprints_in_every_row(spark, data_dir):
     texts = [*stored_texts(data_dir).values(), *(prose(seed, 7) for seed in range(40)), None, "", "", "alone"]
     following = [*texts[1:], texts[0]]
-    rows = [(n, text, text and text[: len(text) * 5 // 6], other) for n, (text, other) in enumerate(zip(texts, following))]
+    rows = [(n, text, text and text[: len(text) * 5 // 6], following[n]) for n, text in enumerate(texts)]
     table = small_frame(spark, rows, "doc_id long, text string, edited string, next_text string")
     report = sorted(fingerprint_report(table).collect())
 

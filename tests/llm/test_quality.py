@@ -1,12 +1,16 @@
 """The attention-based quality classifier."""
 
+import math
+import shutil
+import zlib
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.attention import AttentionNetwork, Bags
-from tablewright.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_quality
+from tablewright.llm.quality import QualityModel, drop_low_quality, encode_passages, fit_quality_model, score_quality
 from tablewright.runtime import small_frame
 from tests import brute_force
 from tests.llm.corpus import assert_passed_through, documents, prose
@@ -37,6 +41,34 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, data_dir):
     assert (held.predicted == held.quality).mean() >= 0.95 and brute_force.auc(held.quality, held.score) >= 0.97
 
 
+def test_held_out_labels_have_no_say_in_any_score(spark, tiny_data_dir, tmp_path):
+    marks = pd.read_parquet(f"{tiny_data_dir}/labels.parquet")
+    held_out = marks.doc_id.map(lambda doc: zlib.crc32(str(doc).encode()) % 5 == 0)
+    marks.loc[held_out, ["quality", "toxic"]] ^= 1
+    marks.to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{tiny_data_dir}/documents.parquet", tmp_path)
+    honest, flipped = (sorted(queries.quality_scores(spark, str(one)).collect()) for one in (tiny_data_dir, tmp_path))
+    assert held_out.any() and honest == flipped
+
+
+def test_scores_are_those_of_gated_attention_worked_out_in_plain_loops(spark, model):
+    def layer(inputs, weights):
+        return [math.sumprod(inputs, column) for column in weights.T.tolist()]
+
+    network, texts = model.network, [with_spam_at(500, 2), prose(501, 200), "short"]
+    for row in score_quality(documents(spark, enumerate(texts)), model).collect():
+        encoded, raised = [], []
+        for passage in encode_passages([row.text.encode()], model.passage_words, None).passages.tolist():
+            sums = zip(layer(passage, network.encoder), network.encoder_bias)
+            encoded.append([math.tanh(total + bias) for total, bias in sums])
+            pairs = zip(layer(encoded[-1], network.content), layer(encoded[-1], network.gate))
+            gated = [math.tanh(content) / (1 + math.exp(-gate)) for content, gate in pairs]
+            raised.append(math.exp(math.sumprod(gated, network.attention)))
+        attention = [value / sum(raised) for value in raised]
+        margin = math.sumprod(layer(attention, np.array(encoded)), network.output) + network.output_bias[0]
+        assert (row.score, *row.attention) == pytest.approx((1 / (1 + math.exp(-margin)), *attention), abs=1e-5)
+
+
 def test_held_out_toxic_documents_are_rejected_and_no_others_are_vetoed(spark, large_data_dir):
     scores = queries.quality_scores(spark, large_data_dir).where("held_out").toPandas()
     held = scores.merge(pd.read_parquet(f"{large_data_dir}/labels.parquet"))

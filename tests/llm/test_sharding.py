@@ -63,7 +63,8 @@ def test_the_first_map_gives_the_heaviest_slot_left_to_the_lightest_shard(spark,
 def test_only_a_group_that_fits_no_shard_is_split(spark, tmp_path, copies, is_split):
     text = f"lpad(if(id < {copies}, 0, id div 2), 9, '0') AS text"
     docs = spark.range(copies + 40_000).selectExpr("id AS doc_id", text)
-    spread = assign_shards(docs, plan_shards(docs, str(tmp_path), 16, slots=512)).toPandas().groupby("text").shard.nunique()
+    assigned = assign_shards(docs, plan_shards(docs, str(tmp_path), 16, slots=512))
+    spread = assigned.toPandas().groupby("text").shard.nunique()
     assert list(spread[spread > 1].index) == ["0" * 9] * is_split
 
 
