@@ -16,7 +16,7 @@ from tablewright.llm.piece_coding import encode_documents, load_model
 from tablewright.llm.quality import drop_low_quality
 from tablewright.llm.queries import train_quality_models
 from tablewright.llm.suffix_dedup import remove_repeats
-from tablewright.runtime import new_work_folder, spread
+from tablewright.runtime import new_work_folder, session_settings, spread
 from tablewright.sources.files import write_parquet
 from tablewright.sources.lender import read_table
 
@@ -74,8 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back for the next."""
+    """Apply the stages to ``documents``. Each result is written to shared storage and read back for the next.
+
+    The session's settings are left as they were.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    with session_settings(spark, {ARROW_BATCH_SETTING: spark.conf.get(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))}):
+        for name, stage in STAGES:
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
