@@ -92,7 +92,8 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
 def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build both column catalogs from a data dictionary and a folder of CSV files."""
     places = (options.dictionary, options.input_folder, options.catalog_folder, _embedder(spark, options))
-    built = catalogs.build_descriptive_catalog(spark, *places), catalogs.build_statistical_catalog(spark, *places)
+    builders = (catalogs.build_descriptive_catalog, catalogs.build_statistical_catalog)
+    built = [build(spark, *places, options.line_breaks) for build in builders]
     return built[0].unionByName(built[1], allowMissingColumns=True).groupBy("index_kind", "table_name").count()
 
 
@@ -122,7 +123,8 @@ def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean every CSV file of a folder by rule."""
     folders = (options.input_folder, options.output_folder, options.log_folder)
     identifiers, embedder = options.identifier or None, _embedder(spark, options)
-    return clean_folder(spark, *folders, options.dictionary, options.catalog, identifiers, embedder=embedder)
+    admission = (options.dictionary, options.catalog, identifiers)
+    return clean_folder(spark, *folders, *admission, embedder=embedder, line_breaks=options.line_breaks)
 
 
 def _clean_table(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -167,7 +169,8 @@ def _select(spark: SparkSession, options: Namespace) -> DataFrame:
 def _select_folder(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the useful features of every CSV file of a folder, typed by the catalog."""
     folders = (options.input_folder, options.catalog_folder, options.output_folder)
-    return selection.select_folder_features(spark, *folders, options.alpha, _embedder(spark, options))
+    embedder = _embedder(spark, options)
+    return selection.select_folder_features(spark, *folders, options.alpha, embedder, options.line_breaks)
 
 
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -261,6 +264,7 @@ _OPTIONS = {
     "--target": {"default": Keys.target, "help": "the outcome column"},
     "--identifier": {"action": "append", "default": [], "help": "a business key, which is deduplicated and no feature"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the written table"},
+    "--line-breaks": {"action": "store_true", "help": "let quoted fields of the folder's files hold line breaks"},
     "--dictionary": {"help": "clean only the columns that this data dictionary lists"},
     "--catalog": {"help": "look the columns up in the catalogs stored in this folder"},
     "--cataloged-as": {"help": "the table's name in the catalog, if it is not the file name"},
@@ -301,6 +305,7 @@ def _parser() -> ArgumentParser:
 
     keys = ("--row-id", "--target", "--identifier")
     balance = ("--undersample-above", "--oversample-above", "--approximate", "--standardize")
+    folder = ("input_folder", "--line-breaks")
     search = ("--sort-metric", "--max-seconds")
     text_models = ("--text-model", "--word-vectors")
     vectors = (*text_models, "--name-vectors")
@@ -308,18 +313,18 @@ def _parser() -> ArgumentParser:
     add("profile", _profile, "table", *keys)
     add("add-delivery", _add_delivery, "table", "profile_folder", "--delivery")
     add("explore", _explore, "table", "output_folder", *keys)
-    add("catalog", _catalog, "dictionary", "input_folder", "catalog_folder", *text_models)
+    add("catalog", _catalog, "dictionary", *folder, "catalog_folder", *text_models)
     add("learn-words", _learn_words, "table", "output_folder")
     add("build-index", _build_index, "table", "index_folder")
     add("update-index", _update_index, "table", "index_folder")
     add("search-index", _search_index, "table", "index_folder", "output_folder")
-    add("clean", _clean, "input_folder", "output_folder", "log_folder", "--dictionary", *catalog, "--identifier")
+    add("clean", _clean, *folder, "output_folder", "log_folder", "--dictionary", *catalog, "--identifier")
     add("clean-table", _clean_table, "table", "output_folder", *keys, "--format")
     add("balance", _balance, "table", "output_folder", *keys, *balance, "--graph", "--format")
     add("neighbors", _neighbors, "table", "output_folder", *keys)
     add("tune-ratio", _tune_ratio, "table", "output_folder", *keys, "--ratios", "--format")
     add("select", _select, "table", "output_folder", *keys, "--alpha", "--format", *catalog, "--cataloged-as")
-    add("select-folder", _select_folder, "input_folder", "catalog_folder", "output_folder", "--alpha", *vectors)
+    add("select-folder", _select_folder, *folder, "catalog_folder", "output_folder", "--alpha", *vectors)
     add("train", _train, "table", "output_folder", *keys, *search)
     add("train-on-budget", _train_on_budget, "table", "output_folder", *keys, "--max-seconds", "--max-seconds-each")
     add("tune-penalty", _tune_penalty, "table", "output_folder", *keys, "--penalties")

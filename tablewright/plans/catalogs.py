@@ -16,7 +16,7 @@ from tablewright.operators.embedding import Embedder, embed_text, lexical_embedd
 from tablewright.operators.profiling import PROFILE_SCHEMA, profile_table
 from tablewright.operators.word_vectors import WordRules, WordVectors, distinct_words
 from tablewright.roles import require_columns
-from tablewright.runtime import concurrently, materialize, small_frame, store
+from tablewright.runtime import concurrently, materialize, small_frame
 from tablewright.sources.catalog_store import CatalogStore
 from tablewright.sources.csv_folder import CsvFolder
 from tablewright.sources.files import write_log, write_parquet
@@ -29,25 +29,35 @@ log = logging.getLogger(__name__)
 
 
 def build_descriptive_catalog(
-    spark: SparkSession, dictionary: str, input_folder: str, catalog_folder: str, embedder: Embedder = lexical_embedder
+    spark: SparkSession,
+    dictionary: str,
+    input_folder: str,
+    catalog_folder: str,
+    embedder: Embedder = lexical_embedder,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Store a searchable record of what each documented column of a folder of CSV files means.
 
     Returns the descriptive catalog as stored. Records that have not changed are not written again.
     """
-    folder, store = CsvFolder(spark, input_folder), CatalogStore(spark, catalog_folder)
+    folder, store = CsvFolder(spark, input_folder, line_breaks), CatalogStore(spark, catalog_folder)
     entries = _entries_of_loaded_files(read_dictionary(spark, dictionary), folder, store)
     return _publish(descriptive_records(entries, _headers(folder)), DESCRIPTIVE, store, embedder)
 
 
 def build_statistical_catalog(
-    spark: SparkSession, dictionary: str, input_folder: str, catalog_folder: str, embedder: Embedder = lexical_embedder
+    spark: SparkSession,
+    dictionary: str,
+    input_folder: str,
+    catalog_folder: str,
+    embedder: Embedder = lexical_embedder,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Store a searchable profile of each documented column of a folder of CSV files.
 
     Returns the statistical catalog as stored. Records that have not changed are not written again.
     """
-    folder, store = CsvFolder(spark, input_folder), CatalogStore(spark, catalog_folder)
+    folder, store = CsvFolder(spark, input_folder, line_breaks), CatalogStore(spark, catalog_folder)
     entries = _entries_of_loaded_files(read_dictionary(spark, dictionary), folder, store)
     documented = folder.headers_in(entries)
 
@@ -87,7 +97,7 @@ def learn_text_model(
     texts = writes.where(writes.index_kind == DESCRIPTIVE).select("write_id", text)
     model = WordVectors.fit(texts, "text", rules).save(f"{output_folder}/model")
     n_words = F.size(distinct_words("text")).cast("long").alias("n_words")
-    embedded = store(embed_text(texts, "text", model.embed).select("write_id", n_words, "embedding", "skipped"))
+    embedded = materialize(embed_text(texts, "text", model.embed).select("write_id", n_words, "embedding", "skipped"))
     write_log(embedded.where("skipped IS NOT NULL").drop("embedding"), f"{output_folder}/logs", "skipped_texts")
     return model, write_parquet(embedded.where("skipped IS NULL").drop("skipped"), f"{output_folder}/embeddings")
 

@@ -277,3 +277,16 @@ def test_a_failed_file_is_logged_before_the_error_is_raised(spark, loans, monkey
     with pytest.raises(ExceptionGroup):
         folder_cleaning.clean_folder(spark, *loans)
     assert spark.read.json(f"{loans[2]}/cleaning_log_*").where("action = 'error'").first().detail == "the disk is full"
+
+
+def test_a_folders_files_may_hold_quoted_line_breaks_on_request(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,"the\nnote"\r\n1,"two\r\n\r\nlines"\r\n\r\n2,NA\r\n')
+    (tmp_path / "plain.csv").write_text("id\n7\n")
+    # A file that was deliberately broken for the test.
+    (tmp_path / "unclosed.csv").write_text('id,note\n1,"never closed\n2,x\n')
+    assert CsvFolder(spark, str(tmp_path)).loaded == ["plain.csv"]
+    folder = CsvFolder(spark, str(tmp_path), line_breaks=True)
+    assert folder.loaded == ["notes.csv", "plain.csv"] and "never closed" in folder.files["unclosed.csv"].reason
+    assert [column.header for column in folder.columns["notes.csv"]] == ["id", "the\nnote"]
+    assert rows_of(folder.table("notes.csv")) == [(1, 1, "two\r\n\r\nlines"), (2, 2, None)]
+    assert rows_of(folder.unordered("plain.csv", folder.columns["plain.csv"])) == [(7,)]
