@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.tiles import as_matrix
-from tablewright.runtime import materialize
+from tablewright.runtime import concurrently, materialize
 
 # Arrays by name, with one place per row on their last axis.
 Block = dict[str, np.ndarray]
@@ -31,7 +31,7 @@ Kernel = Callable[[Block], Any]
 # Every scan costs a task per partition, so blocks are neither tiny nor too large for a processor's cache.
 _FEWEST_BLOCK_ROWS, _MOST_BLOCK_VALUES = 12_000, 2**22
 _MOST_SMALL_PARTITIONS, _BLOCKS_PER_PARTITION = 64, 4
-_FAN_IN = 16
+_FAN_IN, _TASKS_PER_CORE = 16, 2
 
 
 @dataclass(frozen=True)
@@ -141,6 +141,13 @@ class RowBlocks:
             if blocks is not self:
                 blocks.release()
 
+    def run_all(self, fits: Sequence[Fit[Result]]) -> list[Result]:
+        """Run fits in step. Blocks too few to keep the cores busy are scanned by several groups of fits at once."""
+        spark = self._table.sparkSession
+        lanes = min(max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism // self._partitions, 1), len(fits))
+        results = concurrently(spark, lambda lane: self.run(in_step(fits[lane::lanes])), range(lanes))
+        return [results[place % lanes][place // lanes] for place in range(len(fits))]
+
     def total(self, scan: Scan) -> Any:
         """The sum of a kernel over all blocks, added up in a tree so that no task or driver gets many parts."""
         kernel = scan.kernel
@@ -207,7 +214,7 @@ def _each(kernels: Sequence[Kernel], block: Block) -> list:
 def _added(one: Any, other: Any) -> Any:
     if one is None or other is None:
         return other if one is None else one
-    return list(map(_added, one, other)) if isinstance(one, list) else one + other
+    return list(map(_added, one, other)) if isinstance(one, list) else np.add(one, other, dtype=np.float64)
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

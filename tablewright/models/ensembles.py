@@ -140,8 +140,8 @@ class Forest(_TreeLearner):
         tree_values = 3 * 2 ** (rules.depth - 1) * rules.features_per_level(len(view.features)) * rules.candidates
         for tree in range(max(min(_FOREST_SCAN_VALUES // tree_values, rules.trees - len(self._grown)), 1)):
             random = self._random(len(self._grown) + tree)
-            targets = functools.partial(_squared_loss_targets, view.bins, self._sample(random), self._rate())
-            growing.append(grow(targets, self._scan, self._weights, rules, random))
+            targets = functools.partial(_squared_loss_targets, view.bins, self._sample(random))
+            growing.append(grow(targets, self._scan, self._weights, rules, random, centre=self._rate()))
         self._grown += yield from in_step(growing)
 
     def model(self) -> TreeModel:
@@ -175,5 +175,5 @@ def _log_loss_targets(bins: str, sample: Kernel, margins: Kernel, block: Block)
     return block[bins], sample(block), block["label"] - predicted, predicted * (1 - predicted)
 
 
-def _squared_loss_targets(bins: str, sample: Kernel, rate: float, block: Block) -> tuple:
-    return block[bins], sample(block), block["label"] - rate, None
+def _squared_loss_targets(bins: str, sample: Kernel, block: Block) -> tuple:
+    return block[bins], sample(block), block["label"], None

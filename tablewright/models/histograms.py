@@ -19,7 +19,8 @@ from tablewright.models.binning import BINS, GAP_BIN, candidate_bins
 from tablewright.models.blocks import Block, Fit, Scan
 from tablewright.models.trees import Node
 
-# A block's binned features, the rows that a tree learns from, and every row's gradient and hessian; None stands for 1.
+# A block's binned features, the rows that a tree learns from, and every row's gradient and hessian. Without hessians
+# they are all 1, and the gradients are 0 or 1.
 Targets = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]
 
 _LEAST_GAIN = 1e-6
@@ -92,14 +93,24 @@ def reached(splits: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
 
 
 def grow(
-    targets: Targets, scan: Callable[..., Scan], weights: np.ndarray, rules: TreeRules, random: np.random.Generator
+    targets: Targets,
+    scan: Callable[..., Scan],
+    weights: np.ndarray,
+    rules: TreeRules,
+    random: np.random.Generator,
+    centre: float = 0.0,
 ) -> Fit[BinTree]:
-    """Grow one tree, with a scan per level. ``weights`` holds each bin's latest hessians, which the root refreshes."""
+    """Grow one tree, with a scan per level, from gradients that are all lowered by ``centre``.
+
+    ``weights`` holds each bin's latest hessians, which the root refreshes.
+    """
     tree, waiting = BinTree([], [], np.zeros((1, 3))), [0]
     for level in range(rules.depth):
         features = np.sort(random.permutation(len(weights))[: rules.features_per_level(len(weights))])
         ends = candidate_bins(weights[features], rules.candidates) if level else None
         found = yield scan(functools.partial(_histograms, targets, tree.plain_splits(), waiting, features, ends))
+        found = found.astype(np.float64)
+        found[0] -= centre * found[2]
         if not level:
             weights[features], tree.sums[0] = np.diff(found[1, 0, :, :-2], prepend=0), found[:, 0, 0, -1]
         first = len(tree.sums)
@@ -135,7 +146,7 @@ def _histograms(
         running = by_bin.cumsum(axis=2)
         sums[:, :, place, :-2] = running[..., :GAP_BIN] if ends is None else running[..., ends[place]]
         sums[:, :, place, -2], sums[:, :, place, -1] = by_bin[..., GAP_BIN], running[..., GAP_BIN]
-    return sums
+    return sums.astype(np.min_scalar_type(len(rows))) if hessians is None else sums
 
 
 def _best_splits(sums: np.ndarray, rules: TreeRules) -> tuple[np.ndarray, ...]:

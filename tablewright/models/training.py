@@ -96,7 +96,7 @@ class TrainingSet:
         """
         deadline = time.monotonic() + max_seconds
         first, *others = (in_step([self.fit(one, view) for view in self.views.values()]) for one in self._candidates)
-        results = self.blocks.run(in_step([first, *(until(deadline, fit) for fit in others)]))
+        results = self.blocks.run_all([first, *(until(deadline, fit) for fit in others)])
         fitted = {one.model_id: models for one, models in zip(self._candidates, results)}
         if skipped := [model_id for model_id, models in fitted.items() if models is None]:
             log.warning("Giving up %s: the time limit of %g seconds has passed", ", ".join(skipped), max_seconds)

@@ -118,6 +118,7 @@ def test_kept_margins_give_the_same_trees_as_walking_them_all(spark, loans, monk
 
 def test_all_folds_and_candidates_share_their_scans(spark, loans, monkeypatch):
     table, total, scans = from_pandas(spark, loans), RowBlocks.total, []
+    monkeypatch.setattr(blocks, "_TASKS_PER_CORE", 0)
     monkeypatch.setattr(RowBlocks, "total", lambda self, scan: scans.append(scan) or total(self, scan))
     scores = cross_validate(table, Roles.of(table), [boosted("a", 3, 2, 0.3), boosted("b", 2, 3, 0.3)])
     assert scores.count() == 2 * len(loans) and len(scans) == 2 + 6
