@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.catalog_fields import DIMENSION, is_usable
 from tablewright.functions.draws import one_of, uniform
-from tablewright.operators.joins import lookup_join, row_bytes
+from tablewright.operators import joins
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.quantizer import Quantizer, clusters_of, unit
 from tablewright.operators.tiles import Matches, as_matrix, as_packed, match_in_tiles, slices, split_crowded_tiles
@@ -76,8 +76,9 @@ def search_codes(
         lambda: store(codes.select(*_WRITE, "cluster", "code")),
     )
     sizes, code_bytes, asking = np.zeros(len(quantizer.centres), np.int64), 0, lookups.count()
-    for cluster, count, size in codes.groupBy("cluster").agg(F.count("*"), F.sum(row_bytes(codes))).collect():
+    for cluster, count, size in codes.groupBy("cluster").agg(F.count("*"), F.sum(joins.row_bytes(codes))).collect():
         sizes[cluster], code_bytes = count, code_bytes + size
+    listed = max(rules.shortlist, rules.k)
     visits = rules.visits or _measure_visits(lookups, codes, quantizer, shared, rules)
     log.info("Each lookup visits at least %d of %d clusters", visits, len(sizes))
 
@@ -85,18 +86,15 @@ def search_codes(
     tile = (F.col("shard") * len(sizes) + F.col("cluster")).alias("tile")
     members = codes.withColumn("shard", one_of(shards, "record_id", "shard"))
     members = members.select(tile, F.col("code").alias("vector"), *_WRITE)
-    probes = _routed(lookups, shared, sizes, visits, max(rules.shortlist, rules.k))
+    probes = _routed(lookups, shared, sizes, visits, listed)
     probes = (store(probes) if asking > rules.tile_lookups else probes).withColumn("cluster", F.explode("clusters"))
     probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).select(tile, "vector", "lookup_id")
     if asking > rules.tile_lookups:
         members, probes = split_crowded_tiles(members, probes, "lookup_id", rules.tile_lookups)
 
-    listed = max(rules.shortlist, rules.k)
     found = match_in_tiles(members, probes, lambda held: _matcher(Quantizer(**shared.value), held, listed), "rough")
     pairs = top_per_group(found, ["lookup_id"], [F.desc("rough"), "record_id"], listed).select("lookup_id", *_WRITE)
-    full = records.select(*_WRITE, F.col("embedding").alias("stored"))
-    pairs = lookup_join(pairs, full, _WRITE, code_bytes + 4 * DIMENSION * int(sizes.sum())).where("stored IS NOT NULL")
-    scored = pairs.join(lookups.hint("merge"), "lookup_id").select("lookup_id", *_WRITE, _cosine().alias("score"))
+    scored = _with_cosines(pairs, lookups, records, code_bytes + 4 * DIMENSION * int(sizes.sum()))
     best = top_per_group(scored, ["lookup_id"], [F.desc("score"), "record_id"], rules.k)
     return best.select("lookup_id", "rank", *_WRITE, "score")
 
@@ -149,11 +147,18 @@ def _best(scores: np.ndarray, count: int) -> Matches:
     return rows, columns, scores[rows, columns].astype(np.float64)
 
 
-def _cosine() -> Column:
+def _with_cosines(pairs: DataFrame, lookups: DataFrame, records: DataFrame, record_bytes: int) -> DataFrame:
+    """Each pair's true ``score``. A pair takes no embedding through a shuffle, or one if the records are many."""
+
     @F.arrow_udf("double")
     def cosine(left, right):
         one, other = as_matrix(left), as_matrix(right)
         products = [(a * b).sum(axis=1) for a, b in ((one, other), (one, one), (other, other))]
         return pa.array(products[0] / np.sqrt(products[1] * products[2]))
 
-    return cosine("embedding", "stored")
+    full, asked = records.select(*_WRITE, F.col("embedding").alias("stored")), lookups.hint("merge")
+    if record_bytes <= joins.BROADCAST_BYTES:
+        both = joins.lookup_join(pairs.join(asked, "lookup_id"), full, _WRITE, record_bytes)
+    else:
+        both = joins.salted_join(pairs, full, _WRITE).join(asked, "lookup_id")
+    return both.where("stored IS NOT NULL").select(*pairs.columns, cosine("embedding", "stored").alias("score"))
