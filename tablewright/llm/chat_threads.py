@@ -1,8 +1,8 @@
 """Conversations from mail or forum messages, linked by what they quote.
 
-Each level of quotation is cut into sentences, which survive trimming and rewrapping. Their hashes are joined to
-those of the messages' own words to find whom a message answers. Texts are read twice, and attributed quotations
-never enter a shuffle.
+A quotation that is the whole of just one earlier message is settled by that. Any other level of quotation is cut
+into sentences, which survive trimming and rewrapping. Their hashes are joined to those of the messages' own words
+to find whom a message answers. Texts are read twice, and attributed quotations never enter a shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.documents import NO_ID
 from tablewright.llm.quotations import own_words, passages, text_parts
-from tablewright.operators.joins import broadcast_if_small
+from tablewright.operators.joins import broadcast_if_small, lookup_join
 from tablewright.runtime import materialize, scratch_folder, store
 
 MAX_TURNS = 1_000
@@ -84,11 +84,11 @@ def _replies(hashed: DataFrame, folder: str) -> DataFrame:
 
     A quotation is never paired with all authors of a passage.
     """
-    found = hashed.select("message", F.inline("passages")).withColumn("passage", F.xxhash64("message.channel", "hash"))
-    said = found.where("depth = 0").select("passage", "message")
-    authors = said.groupBy("passage").agg(F.min("message").alias("origin"), (F.count("*") > 1).alias("repeated"))
-    authors = store(authors, folder)
-    quoting = store(_quotations(found.where("depth > 0").join(authors, "passage", "left")), folder)
+    settled, asking = _settled_by_whole(hashed, folder)
+    asked_for = broadcast_if_small(store(asking.select("passage").distinct(), folder))
+    said = _listed(hashed, "one.depth = 0").join(asked_for, "passage", "semi").select("passage", "message")
+    authors = store(_authors(said), folder)
+    quoting = store(_quotations(asking.join(authors, "passage", "left").unionByName(settled)), folder)
     trails = quoting.select("message", "trail")
 
     copies = said.join(broadcast_if_small(authors.where("repeated").select("passage")), "passage", "semi")
@@ -102,6 +102,27 @@ def _replies(hashed: DataFrame, folder: str) -> DataFrame:
     return certain.union(_best_candidates(named.where("size(candidates) > 1"), hashed, trails))
 
 
+def _listed(hashed: DataFrame, condition: str) -> DataFrame:
+    """A row for each ``one`` of the passages, at ``place``, that meets a condition, keyed within its channel."""
+    found = hashed.selectExpr("message", f"inline(filter(passages, (one, place) -> {condition}))")
+    return found.withColumn("passage", F.xxhash64("message.channel", "hash"))
+
+
+def _authors(said: DataFrame) -> DataFrame:
+    return said.groupBy("passage").agg(F.min("message").alias("origin"), (F.count("*") > 1).alias("repeated"))
+
+
+def _settled_by_whole(hashed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The attributed levels that are the whole of exactly one earlier message, and all passages of the other levels."""
+    is_whole = "NOT (get(passages, place + 1).depth <=> one.depth)"
+    sole = _authors(_listed(hashed, f"one.depth = 0 AND {is_whole}")).where("NOT repeated")
+    levels = lookup_join(_listed(hashed, f"one.depth > 0 AND {is_whole}"), sole, ["passage"])
+    levels = store(levels.withColumn("settled", F.expr("coalesce(origin < message, false) AND NOT bare")), folder)
+    others = store(levels.where("NOT settled").groupBy("message").agg(F.collect_set("depth").alias("depths")), folder)
+    asking = _listed(hashed.join(broadcast_if_small(others), "message"), "array_contains(depths, one.depth)")
+    return levels.where("settled").drop("settled"), store(asking, folder)
+
+
 def _quotations(quoted: DataFrame) -> DataFrame:
     """What each ``message`` quotes, from its quoted passages and their first authors.
 

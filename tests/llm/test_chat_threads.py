@@ -73,7 +73,8 @@ def test_parents_are_those_that_comparing_all_pairs_of_messages_finds(spark):
         source = draw.choice(said) if said and draw.random() < 0.8 else []
         quoted.append(source[: draw.randint(1, 4)] + draw.choice([[], [], *said])[-1:] * (draw.random() < 0.3))
         said.append([prose(4 * number + place, 12 - 3 * place) for place in range(draw.randint(1, 3))] + ["thanks"])
-        rows.append(("list", number, "user", answer(". ".join(said[-1]), ". ".join(quoted[-1]))))
+        attribution = "Kim wrote:\n" * (number % 2)
+        rows.append(("list", number, "user", attribution + answer(". ".join(said[-1]), ". ".join(quoted[-1]))))
 
     def parent(number):
         shares = [(sum(map(len, {*quoted[number]} & {*said[other]})), other) for other in range(number)]
