@@ -19,7 +19,7 @@ from tablewright.llm.arrays import combine, minimizers, owners
 from tablewright.llm.documents import IDENTITY, identified
 from tablewright.llm.similarity import Likeness
 from tablewright.llm.words import Words
-from tablewright.operators.joins import broadcast_if_small, lookup_join, row_bytes
+from tablewright.operators.joins import broadcast_if_small, salted_join
 from tablewright.runtime import store, task_count
 
 WINDOW_WORDS, SHORTEST_WORDS = 20, 8
@@ -55,21 +55,21 @@ def widened(copies: DataFrame, docs: DataFrame, likeness: Likeness, min_words: i
     A run may hold small edits, as long as the whole of it keeps the ``likeness``. From a copy that ``goes`` anyway with
     its paragraph, it must be word for word and twice as long, so that a heading does not go with what follows it.
     """
-    places = copies.selectExpr("inline(array(place, leader))")
-    wanted = store(places.groupBy(*IDENTITY).agg(F.collect_set("start").alias("starts")), folder)
+    places = copies.selectExpr("place.*", "false AS leads").union(copies.selectExpr("leader.*", "true"))
+    starts = (F.collect_set(F.when(places.leads == leads, places.start)) for leads in (False, True))
+    wanted = store(places.groupBy(*IDENTITY).agg(*starts).toDF(*IDENTITY, "place", "leader"), folder)
     texts = identified(docs).join(broadcast_if_small(wanted), list(IDENTITY))
-    reach = f"least(start, {_REACH_BYTES})"
-    around = texts.selectExpr(*IDENTITY, "binary(text) AS data", "explode(starts) AS start").select(
-        F.struct(*IDENTITY, "start").alias("place"),
-        F.expr(f"substr(data, int(start - {reach}) + 1, int({reach}) + {_REACH_BYTES + 1}) AS around"),
-    )
-    around = store(around, folder)
-    leading = store(copies.select(F.col("leader").alias("place")).distinct(), folder)
-    leaders = around.join(broadcast_if_small(leading), "place")
-    leaders = store(leaders.distinct().toDF("leader", "around_leader"), folder)
-    size = leaders.agg(F.sum(row_bytes(leaders))).first()[0] or 0
-    paired = lookup_join(copies, leaders, ["leader"], size)
-    paired = paired.repartition(task_count(docs.sparkSession), "place").join(around.hint("merge"), "place")
+
+    def around(places: str, name: str) -> DataFrame:
+        reach = f"least(start, {_REACH_BYTES})"
+        return texts.selectExpr(*IDENTITY, "binary(text) AS data", f"explode({places}) AS start").select(
+            F.struct(*IDENTITY, "start").alias(places),
+            F.expr(f"substr(data, int(start - {reach}) + 1, int({reach}) + {_REACH_BYTES + 1})").alias(name),
+        )
+
+    paired = salted_join(copies, around("leader", "around_leader").distinct(), ["leader"])
+    paired = paired.repartition(task_count(docs.sparkSession), "place")
+    paired = paired.join(around("place", "around").hint("merge"), "place")
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

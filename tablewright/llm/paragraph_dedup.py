@@ -30,7 +30,7 @@ MAX_HASHES = 64
 # A pasted passage holds several inner paragraphs and is found through any one, so each needs far fewer hashes.
 INNER_RECALL, INNER_HASHES = 0.75, 6
 
-_CLOSE_BYTES = 64
+_CLOSE_BYTES, _NEAR_BYTES = 64, 256
 
 
 @dataclass(frozen=True)
@@ -105,13 +105,20 @@ def remove_repeated_paragraphs(
 
 
 def _worth_widening(inner: DataFrame, copies: DataFrame) -> DataFrame:
-    """The inner copies, but for those that go anyway as part of a paragraph and have others close on both sides."""
+    """The inner copies from which widening can reach anything new.
+
+    Not among them are those that go anyway as part of a paragraph and have others close on both sides, and of those
+    that lie near each other at the same distance from their leaders, all but the first.
+    """
     in_order, start, end = Window.partitionBy(*IDENTITY).orderBy("start"), F.col("start"), F.col("end")
-    both = copies.select(*IDENTITY, start, end.alias("gone_to")).unionByName(inner, allowMissingColumns=True)
-    marked = both.withColumn("goes", F.max("gone_to").over(in_order) >= end).where(end.isNotNull())
+    gone = merge_spans(copies).select(*IDENTITY, F.inline("spans").alias("start", "gone_to"))
+    both = gone.unionByName(inner, allowMissingColumns=True)
+    marked = both.withColumn("goes", F.max("gone_to").over(in_order) >= end).where(end.isNotNull()).fillna(False)
     flanked = (start - F.lag(end).over(in_order) <= _CLOSE_BYTES) & (F.lead(start).over(in_order) - end <= _CLOSE_BYTES)
     needed = marked.withColumn("needless", F.col("goes") & flanked).where("needless IS NOT TRUE")
-    return needed.select("place", "leader", "goes").distinct()
+    stretch = (F.col("leader").withField("start", start - F.col("leader.start")), F.floor(start / _NEAR_BYTES))
+    firsts = needed.groupBy(*IDENTITY, "goes", *stretch).agg(F.min(F.struct("place", "leader")).alias("first"))
+    return firsts.select("first.*", "goes")
 
 
 def _paragraphs(separator: bytes, min_words: int, shingle_words: int) -> Cutter:
