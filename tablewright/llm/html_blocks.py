@@ -14,6 +14,7 @@ from typing import NamedTuple
 # as is a form that opens the page. A name of which just a part tells of boilerplate is loose if that is its last word,
 # as in "acme-sidebar", and otherwise vague, as in "side-effects".
 ASIDE, FURNITURE, SURROUNDINGS, LOOSE, VAGUE, HEADER, MAIN, ARTICLE, _CODE, _HIDDEN = (1 << bit for bit in range(10))
+BOILERPLATE = ASIDE | FURNITURE | LOOSE
 
 # Elements of the HTML standard, by how they behave.
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title"
@@ -77,7 +78,8 @@ class Block(NamedTuple):
     """A run of text with the same ``hints``, and the share of it that lies within links.
 
     It is all that stands between two block-level tags, unless an inline element there has hints of its own. The blocks
-    of such a ``line`` keep their ``spacing``: whether white space came before and after them.
+    of such a ``line`` keep their ``spacing``: whether white space came before and after them. ``suspect`` is the
+    innermost box around it that has a `BOILERPLATE` hint.
     """
 
     text: str
@@ -85,6 +87,7 @@ class Block(NamedTuple):
     box: Box
     hints: int
     article: Box | None
+    suspect: Box | None
     line: int
     spacing: tuple[bool, bool]
 
@@ -94,6 +97,7 @@ class _Element(NamedTuple):
     box: Box
     hints: int
     article: Box | None
+    suspect: Box | None
     in_link: bool
 
 
@@ -115,7 +119,7 @@ def text_blocks(page: str) -> list[Block]:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Box("", None, 0), 0, None, False)]
+        self._stack = [_Element("", Box("", None, 0), 0, None, None, False)]
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[str, _Element]] = []
 
@@ -132,7 +136,7 @@ class _Reader:
             self.text(" ")
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        _, box, hints, article, in_link = self._stack[-1]
+        _, box, hints, article, suspect, in_link = self._stack[-1]
         own = _own_hints(tag, attributes) if attributes else _HINT_OF_TAG.get(tag, 0)
         if tag in _BLOCKS:
             box = Box(tag, box, box.depth + 1)
@@ -144,7 +148,8 @@ class _Reader:
             hints = hints & ~lifted | SURROUNDINGS
         in_link = in_link or (tag == "a" and "href" in attributes.lower())
         self._open_at[tag].append(len(self._stack))
-        self._stack.append(_Element(tag, box, hints | own, article or (box if tag == "article" else None), in_link))
+        article, suspect = article or (box if tag == "article" else None), box if own & BOILERPLATE else suspect
+        self._stack.append(_Element(tag, box, hints | own, article, suspect, in_link))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -165,7 +170,8 @@ class _Reader:
             if text := " ".join(raw.split()):
                 linked = sum([len(part.strip()) for part, holder in run if holder.in_link]) / len(raw.strip())
                 spacing = spaced or raw[0].isspace(), raw[-1].isspace()
-                self.blocks.append(Block(text, linked, element.box, hints, element.article, line, spacing))
+                context = element.box, hints, element.article, element.suspect
+                self.blocks.append(Block(text, linked, *context, line, spacing))
             spaced = not text
 
 

@@ -1,7 +1,7 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
 A classifier's log odds that a block is content become its capacity to the source, or if negative to the sink. Tags and
-class names are features like any other, with learned weights, so no single hint settles a block.
+class names are features like any other, with learned weights.
 
 Edges between neighbours on the page and between siblings in the tree make it costly to label them apart, so a
 short line or a link within an article stays, and a stray sentence among menus goes.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import apply_to_texts
 from tablewright.llm.html_blocks import (
     ASIDE,
+    BOILERPLATE,
     FURNITURE,
     HEADER,
     LOOSE,
@@ -44,6 +45,7 @@ PRIOR_PRECISION = 10.0
 _NEIGHBOUR_WEIGHT, _SIBLING_WEIGHT = 1.0, 0.5
 _CAPACITY_UNITS = 1000
 _NEWTON_STEPS = 40
+_SHORTEST_STORY = 120
 
 _PROSE_TAGS = frozenset(("p", "pre", "blockquote"))
 _HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -55,27 +57,27 @@ class BlockClassifier(NamedTuple):
     The defaults were learned by `fit_block_classifier` from a weak prior of zeros, and are the prior of further fits.
     """
 
-    bias: float = -2.29
-    word_doublings: float = 0.27
-    linked_tenths: float = -0.00
-    is_bare_link: float = -14.35
+    bias: float = -1.79
+    word_doublings: float = 0.39
+    linked_tenths: float = 0.02
+    is_bare_link: float = -15.16
     ends_sentence: float = 0.57
-    is_prose: float = -0.83
-    is_heading: float = -1.84
-    is_title: float = 2.75
-    family_tenths: float = 0.12
-    beside_largest_family: float = 4.73
-    in_aside: float = -14.98
-    in_furniture: float = -13.54
-    within_surroundings: float = -0.05
-    loosely_named: float = -4.19
-    vaguely_named: float = 3.92
-    in_header: float = -3.25
-    in_main: float = 2.64
-    outside_main: float = -5.44
-    in_chief_article: float = 2.13
-    outside_chief_article: float = -0.09
-    in_other_article: float = -3.68
+    is_prose: float = -0.94
+    is_heading: float = -1.78
+    is_title: float = 2.38
+    family_tenths: float = 0.06
+    beside_largest_family: float = 4.19
+    in_aside: float = -16.06
+    in_furniture: float = -14.31
+    within_surroundings: float = -0.10
+    loosely_named: float = -5.06
+    vaguely_named: float = 3.72
+    in_header: float = -2.81
+    in_main: float = 3.39
+    outside_main: float = -5.61
+    in_chief_article: float = 3.39
+    outside_chief_article: float = -1.10
+    in_other_article: float = -4.45
 
 
 def fit_block_classifier(
@@ -152,15 +154,17 @@ def _features(blocks: list[Block]) -> list[BlockClassifier]:
     """Each block's small whole number for every weight.
 
     A block's family is the unlinked text of it and its siblings, measured against the page's largest family. The chief
-    article has the most such text, and at least a quarter of the page's. Text in an aside or in furniture counts for
-    neither.
+    article has the most such text. It, and the main part, count only with a quarter of the page's. Text in an aside or
+    in furniture counts for none of these.
     """
-    families, articles, has_main = Counter(), Counter(), False
+    blocks, families, articles, main = _unwrapped(blocks), Counter(), Counter(), 0
     for text, linked, box, hints, article, *_ in blocks:
         if not hints & (ASIDE | FURNITURE):
-            families[box.parent] += len(text) * (1 - linked)
-            articles[article] += len(text) * (1 - linked)
-            has_main = has_main or bool(hints & MAIN)
+            size = len(text) * (1 - linked)
+            families[box.parent] += size
+            articles[article] += size
+            main += size * bool(hints & MAIN)
+    has_main = main and 4 * main >= articles.total()
     home, largest = max(families.items(), key=lambda family: family[1], default=(None, 0))
     chief = max(filter(None, articles), key=articles.get, default=None)
     chief = chief if chief and 4 * articles[chief] >= articles.total() else None
@@ -199,6 +203,29 @@ def _features(blocks: list[Block]) -> list[BlockClassifier]:
     return rows
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """If most of the prose is a titled family within hints of boilerplate, those hints are only its surroundings."""
+    titled = {block.box.parent for block in blocks if block.box.tag == "h1" and block.hints & BOILERPLATE}
+    if not titled:
+        return blocks
+    prose, titled = Counter(), titled | {box.parent for box in titled if box.tag == "header"}
+    for text, linked, box, hints, *_ in blocks:
+        if not hints & BOILERPLATE:
+            prose[None] += len(text) * (1 - linked)
+        elif owner := next((above for above in (box.parent, _grandparent(box)) if above in titled), None):
+            prose[owner] += len(text) * (1 - linked)
+    least, wrappers = max(2 * prose.pop(None, 0), _SHORTEST_STORY), set()
+    box = max((owner for owner in prose if prose[owner] >= least), key=prose.get, default=None)
+    while box:
+        wrappers.add(box)
+        box = box.parent
+    return [b._replace(hints=b.hints & ~BOILERPLATE | SURROUNDINGS) if b.suspect in wrappers else b for b in blocks]
+
+
+def _grandparent(box: Box) -> Box | None:
+    return box.parent and box.parent.parent
+
+
 def _lies_close_under(box: Box | None, ancestor: Box | None) -> bool:
     for _ in range(4):
         if box is None or (box := box.parent) is ancestor:

@@ -12,7 +12,7 @@ import random
 from collections.abc import Sequence
 
 # A private-use character that starts every text of the story.
-STORY_MARK = ""
+STORY_MARK = "\ue000"
 
 # For each part of a page, the tags and the class names that may announce it.
 _HINTS = {
@@ -34,7 +34,7 @@ class Layout:
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs, self._draw = paragraphs, random.Random(seed)
         self._hinted, self._semantic = self._draw.choice([0, 0.6, 0.9, 1]), self._draw.choice([0, 0.5, 1])
-        self._prose = self._draw.choice(["p", "p", "p", "div"])
+        self._prose, self._sectioned = self._draw.choice(["p", "p", "p", "div"]), self._chance(0.3 * self._hinted)
 
     def page(self) -> str:
         """The HTML, in which exactly the texts of the story start with `STORY_MARK`."""
@@ -64,6 +64,8 @@ class Layout:
             piece += self._some(0.05, f"<div>{self._text(self._draw.choice(['pre', 'blockquote']), STORY_MARK)}</div>")
             if self._chance(0.12):
                 piece = f"<section id={self._draw.choice(_MISLEADING_NAMES)}>{piece}</section>"
+            elif self._sectioned:
+                piece = f"<section>{piece}</section>"
             pieces += [piece, self._advert(0.12)]
         ending = self._some(0.15, self._links()) + self._part("comments", self._comments(), 0.1, surely_hinted=True)
         title = f"<header>{title}</header>" if self._chance(0.3 * self._semantic * self._hinted) else title

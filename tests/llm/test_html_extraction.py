@@ -39,6 +39,10 @@ PAGES = {
     "a misleading article": f"<nav>{LINKS}</nav><article class='post comments-open'>{STORY}</article><footer>Legal",
     "misleading sections": f"<article><h1>Title</h1><section id=side-effects><p>{A}<p>Yes.</section>"
     f"<section id=related-work><p>{B}</section><div class=related-posts><p>{NOISE}</div></article>",
+    "a sidebar's name around it all": f"<div class=sidebar-right><div>{STORY}</div>{TEASER}</div>",
+    "a sponsored article": f"<nav>{LINKS}</nav><article class='post sponsored'>{STORY}<aside>{NOISE}</aside></article>",
+    "a box for each block": f"<article><div><h1>Title</h1></div><div><p>{A}</div><div><p>Yes.</div><div><p>{B}</div>",
+    "content that is not the story": f"<header><div class=content>Site</div></header><div>{STORY}</div>",
     "an article and a teaser": f"<article>{STORY}</article>{TEASER}",
     "a plain story and a teaser": f"<div>{STORY}</div>{TEASER}",
     "a plain story in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><div>All rights reserved.</div></form>",

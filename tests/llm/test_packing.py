@@ -19,8 +19,8 @@ from tablewright.roles import InputError
 from tests.llm.corpus import documents, prose, stored_texts
 from tests.support import rows_of
 
-AWKWARD = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "\x00", "'s", "'", "a", "the", "é", "字", "😀"]
-AWKWARD += ["12", "!", "<", "<|endoftext|>"]
+AWKWARD = [" ", " ", "  ", "\n", "\t", "\x1c", "\x00", "'s", "'", "a", "the", "é", "字", "😀"]
+AWKWARD += ["\xa0", "\u2003", "\u3000", "12", "!", "<", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
