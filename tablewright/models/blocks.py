@@ -149,7 +149,7 @@ class RowBlocks:
         return [results[place % lanes][place // lanes] for place in range(len(fits))]
 
     def total(self, scan: Scan) -> Any:
-        """The sum of a kernel over all blocks, added up in a tree so that no task or driver gets many parts."""
+        """The sum of a kernel over all blocks, added up in a tree so that no step gets many parts."""
         kernel = scan.kernel
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

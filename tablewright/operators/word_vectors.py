@@ -5,7 +5,7 @@ randomised subspace iteration (Halko, Martinsson and Tropp, 2011). A word's fact
 leading subspace, so words lie close if they keep the same company, even if they never meet and are spelled apart.
 
 The texts are read once. Everything after that grows with the vocabulary, which stays distributed: only a Gram matrix
-of the rank's size reaches the driver.
+of the rank's size is collected.
 """
 
 from __future__ import annotations
