@@ -8,6 +8,7 @@ seldom fall on a passage's very ends, so each copy is then widened along its lea
 from __future__ import annotations
 
 import itertools
+import operator
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.sql import computed_once
 from tablewright.llm.arrays import combine, minimizers, owners
 from tablewright.llm.documents import IDENTITY, identified
 from tablewright.llm.similarity import Likeness
@@ -59,10 +61,11 @@ def widened(copies: DataFrame, docs: DataFrame, likeness: Likeness, min_words: i
     starts = (F.collect_set(F.when(places.leads == leads, places.start)) for leads in (False, True))
     wanted = store(places.groupBy(*IDENTITY).agg(*starts).toDF(*IDENTITY, "place", "leader"), folder)
     texts = identified(docs).join(broadcast_if_small(wanted), list(IDENTITY))
+    texts = texts.withColumn("data", computed_once(F.col("text").cast("binary")))
 
     def around(places: str, name: str) -> DataFrame:
         reach = f"least(start, {_REACH_BYTES})"
-        return texts.selectExpr(*IDENTITY, "binary(text) AS data", f"explode({places}) AS start").select(
+        return texts.select(*IDENTITY, "data", F.explode(places).alias("start")).select(
             F.struct(*IDENTITY, "start").alias(places),
             F.expr(f"substr(data, int(start - {reach}) + 1, int({reach}) + {_REACH_BYTES + 1})").alias(name),
         )
@@ -119,8 +122,8 @@ def _agreement(own: list[bytes], led: list[bytes]) -> list[tuple[int, int]]:
     """How many words of each agree up to the first edit, up to the second, and so on."""
     found, mine, theirs = [], 0, 0
     while True:
-        while mine < len(own) and theirs < len(led) and own[mine] == led[theirs]:
-            mine, theirs = mine + 1, theirs + 1
+        agreeing = [*map(operator.eq, own[mine:], led[theirs:]), False].index(False)
+        mine, theirs = mine + agreeing, theirs + agreeing
         found.append((mine, theirs))
         for taken, given in _EDITS:
             following = own[mine + taken : mine + taken + _WORDS_AFTER_EDIT]
