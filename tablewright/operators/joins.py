@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tablewright.runtime import materialize, store, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
+STREAM_SALTS = 8
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -56,17 +58,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_
     """Left-join ``rows`` to a table with one row per key.
 
     The lookup table is measured, unless the caller knows ``lookup_bytes``, and broadcast only if it is
-    small. Otherwise this is a `salted_join`. A stream is bounded by its batch size instead.
+    small. Otherwise this is a `salted_join`, or for a stream a `salted_stream_join`.
     """
     if lookup_bytes is None:
         lookup, lookup_bytes = measured(lookup)
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     if rows.isStreaming:
-        return rows.join(lookup.hint("merge"), list(keys), "left")
+        return salted_stream_join(rows, lookup, keys)
     return salted_join(rows, lookup, keys)
 
 
+def salted_stream_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: int = STREAM_SALTS) -> DataFrame:
+    """A shuffled `lookup_join` for rows that cannot be counted ahead, so that any key may turn out to be frequent.
+
+    Every key is dealt over ``salts`` tasks by a hash of the row, at the price of as many copies of the lookup table per
+    batch. Rows that differ only in columns which hold maps or variants, or not at all, stay together.
+    """
+    hashable = [ident(name) for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    dealt = rows.withColumn("_salt", one_of(salts, F.struct(*hashable), "salt"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("long"))))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffled `lookup_join` that deals the rows of each frequent key over several tasks, even if they are equal."""
     # Storing the rows computes them once, and lets the search for frequent keys read nothing but the keys.

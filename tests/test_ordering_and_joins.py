@@ -1,5 +1,7 @@
 """The building blocks that keep large groups and hot keys out of single tasks."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import joins
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import best_per_key, number_rows, running_totals, top_per_group
+from tablewright.streaming.sinks import append_to, arrivals
 from tests.support import from_pandas, plan_of, rows_of
 
 
@@ -63,3 +66,17 @@ def test_rows_that_are_equal_in_every_column_are_spread_too(spark, monkeypatch,
     found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert joined.columns == ["key", "p1", "found"] and (len(found), found.found.count()) == (4000, 3500)
     assert found.task.value_counts().max() < 1500
+
+
+def test_a_hot_key_of_a_stream_is_spread_against_a_large_lookup(spark, skewed, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = from_pandas(spark, skewed).withColumn("extras", F.create_map(F.lit("weight"), "weight"))
+    rows.write.parquet(f"{tmp_path}/inbox")
+    lookup = rows.where("key != 'k7'").groupBy("key").agg(F.max("id").alias("last"))
+    joined = lookup_join(arrivals(spark, f"{tmp_path}/inbox", rows.schema), lookup, ["key"])
+    job = append_to(joined.withColumn("task", F.spark_partition_id()), f"{tmp_path}/out")
+    replace(job, settings={"spark.sql.adaptive.coalescePartitions.enabled": "false"}).catch_up()
+
+    assert joined.columns == ["key", "id", "weight", "extras", "last"]
+    assert rows_of(job.read().drop("task", "extras")) == rows_of(rows.drop("extras").join(lookup, "key", "left"))
+    assert job.read().select("task").toPandas().task.value_counts().max() < (skewed.key == "hot").sum()
