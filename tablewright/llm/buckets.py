@@ -11,6 +11,7 @@ those out. The rest meet in tiles, so no link is lost.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import owners
+from tablewright.llm.arrays import joined_bytes, owners
+from tablewright.llm.cells import CELLS, SHARD_BYTES, as_cells, in_runs
 from tablewright.llm.components import connected_components
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import materialize, store, task_count
@@ -28,23 +30,45 @@ from tablewright.runtime import materialize, store, task_count
 TILE_WEIGHT = 4_000_000
 _SET_WEIGHT = 10_000
 
+_KEY_ROW = np.dtype([("key", np.int64), ("node", np.int64), ("settled", bool)])
 _MATRIX_CELLS = 2**22
 _TILES_PER_BATCH = 2_000
 
 
-def drop_lone_keys(keyed: DataFrame) -> DataFrame:
-    """Thin out ``key``, ``node`` rows in one shuffle: all rows of a repeated key stay, and hardly any others.
+def drop_lone_keys(keyed: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Of ``key``, ``node`` rows read from a stored table, exactly those whose key is repeated. Keys must be hashes.
 
-    Range partitions split a crowded key. A row at the edge of a batch cannot see its neighbour, so it stays.
+    Rows travel packed to shards of about ``shard_bytes``. A key that repeats within a run of rows is settled there.
+    Just one of its rows goes to the key's shard and the others are spread evenly, so a crowded key weighs on no task.
     """
-
-    def beside_their_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = np.concatenate([[True], np.diff(batch["key"]) == 0, [True]])
-            yield batch.filter(same[:-1] | same[1:])
-
-    ordered = keyed.repartitionByRange("key", "node").sortWithinPartitions("key")
-    return ordered.mapInArrow(beside_their_key, keyed.schema)
+    tasks = task_count(keyed.sparkSession)
+    shards = max(tasks, math.ceil(keyed.count() * _KEY_ROW.itemsize / shard_bytes))
+
+    def as_rows(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.zeros(len(batch), _KEY_ROW)
+        rows["key"], rows["node"] = batch["key"].to_numpy(), batch["node"].to_numpy()
+        return rows
+
+    def deal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in in_runs(map(as_rows, batches), shard_bytes):
+            run = run[np.argsort(run["key"])]
+            keys, run["settled"] = run["key"], _beside_an_equal(run["key"])
+            follows = np.append(False, keys[1:] == keys[:-1])
+            yield as_cells(run, keys + follows * np.arange(len(run)), shards)
+
+    def keep_repeated(shard: pa.Table) -> pa.Table:
+        rows = joined_bytes(shard["rows"].combine_chunks()).view(_KEY_ROW)
+        order = np.argsort(rows["key"])
+        kept = order[rows["settled"][order] | _beside_an_equal(rows["key"][order])]
+        return pa.table({"key": rows["key"][kept], "node": rows["node"][kept]})
+
+    dealt = keyed.mapInArrow(deal_keys, CELLS).repartitionById(tasks, "shard")
+    return dealt.groupBy("shard").applyInArrow(keep_repeated, "key long, node long")
+
+
+def _beside_an_equal(ordered: np.ndarray) -> np.ndarray:
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    return same[:-1] | same[1:]
 
 
 def link_buckets(keyed: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import operator
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,17 @@ _REACH_BYTES, _WORDS_AFTER_EDIT = 512, 8
 _EDITS = ((1, 1), (1, 0), (0, 1), (2, 2))
 
 
+class _Copy(NamedTuple):
+    """Where a copy and its leader start, and the text around each."""
+
+    start: int
+    around: bytes
+    leader_start: int
+    around_leader: bytes
+    goes: bool
+    in_one_text: bool
+
+
 def inner_paragraphs(texts: list[bytes]) -> list[tuple[int, int, int]]:
     """A `Cutter`. A part of `SHORTEST_WORDS` or more stands alone; shorter ones are joined until they are as long."""
     words = Words(texts)
@@ -73,12 +85,15 @@ def widened(copies: DataFrame, docs: DataFrame, likeness: Likeness, min_words: i
     paired = salted_join(copies, around("leader", "around_leader").distinct(), ["leader"])
     paired = paired.repartition(task_count(docs.sparkSession), "place")
     paired = paired.join(around("place", "around").hint("merge"), "place")
+    in_one_text = F.col("place").dropFields("start") == F.col("leader").dropFields("start")
+    paired = paired.select("place.*", "leader", "around", "around_leader", "goes", in_one_text.alias("in_one_text"))
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reaches = np.array([_run(**row, likeness=likeness, min_words=min_words) for row in batch.to_pylist()])
-            start = batch["place"].field("start").to_numpy()
-            found = {name: batch["place"].field(name) for name in IDENTITY} | {"leader": batch["leader"]}
+            fields = batch.append_column("leader_start", batch["leader"].field("start")).select(_Copy._fields)
+            rows = map(_Copy, *(column.to_numpy(zero_copy_only=False).tolist() for column in fields.columns))
+            reaches, start = np.array([_run(row, likeness, min_words) for row in rows]), batch["start"].to_numpy()
+            found = {name: batch[name] for name in (*IDENTITY, "leader")}
             found |= {"start": start - reaches[:, 0], "end": start + reaches[:, 1]}
             yield pa.record_batch(found).filter(reaches.any(axis=1))
 
@@ -97,41 +112,39 @@ def _whole_words(side: bytes) -> bytes:
     return side if side[-1:].isspace() else side.removesuffix(side.rsplit(None, 1)[-1])
 
 
-def _run(
-    place: dict, around: bytes, leader: dict, around_leader: bytes, goes: bool, likeness: Likeness, min_words: int
-) -> tuple[int, int]:
+def _run(copy: _Copy, likeness: Likeness, min_words: int) -> tuple[int, int]:
     """How many bytes before and after its start a copy runs beside its leader; none if that is too short."""
-    mine = _sides(around, place["start"])
-    sides = [(own.split(), led.split()) for own, led in zip(mine, _sides(around_leader, leader["start"]))]
-    steps = [_agreement(*side) for side in sides]
+    mine = _sides(copy.around, copy.start)
+    sides = [(own.split(), led.split()) for own, led in zip(mine, _sides(copy.around_leader, copy.leader_start))]
+    steps = [list(itertools.islice(_agreement(*side), 1 if copy.goes else None)) for side in sides]
     lengths = [found[-1] for found in steps]
-    if goes or (any(len(found) > 1 for found in steps) and not _alike(sides, lengths, likeness)):
+    if any(len(found) > 1 for found in steps) and not _alike(sides, lengths, likeness):
         lengths = [found[0] for found in steps]
     (before, _), (after, _) = lengths
-    if before + after < (2 if goes else 1) * min_words:
+    if before + after < (2 if copy.goes else 1) * min_words:
         return 0, 0
     # The run starts at a word, and takes the space after its last one along.
     back, ahead = _bytes_of(mine[0], before), _bytes_of(mine[1], after)
-    if leader | {"start": place["start"]} == place and (shift := place["start"] - leader["start"]) <= len(mine[0]):
+    if copy.in_one_text and (shift := copy.start - copy.leader_start) <= len(mine[0]):
         # If the text since the leader only repeats a few words, it is just their first occurrence that stays.
         back += shift - (2 * mine[0][:shift]).find(mine[0][:shift], 1)
     return back, ahead + mine[1].startswith(b" ", ahead)
 
 
-def _agreement(own: list[bytes], led: list[bytes]) -> list[tuple[int, int]]:
+def _agreement(own: list[bytes], led: list[bytes]) -> Iterator[tuple[int, int]]:
     """How many words of each agree up to the first edit, up to the second, and so on."""
-    found, mine, theirs = [], 0, 0
+    mine, theirs = 0, 0
     while True:
-        agreeing = [*map(operator.eq, own[mine:], led[theirs:]), False].index(False)
+        agreeing = operator.indexOf(itertools.chain(map(operator.eq, own[mine:], led[theirs:]), [False]), False)
         mine, theirs = mine + agreeing, theirs + agreeing
-        found.append((mine, theirs))
+        yield mine, theirs
         for taken, given in _EDITS:
             following = own[mine + taken : mine + taken + _WORDS_AFTER_EDIT]
             if len(following) == _WORDS_AFTER_EDIT and following == led[theirs + given :][:_WORDS_AFTER_EDIT]:
                 mine, theirs = mine + taken, theirs + given
                 break
         else:
-            return found
+            return
 
 
 def _alike(sides: Sequence[tuple[list, list]], lengths: Sequence[tuple[int, int]], likeness: Likeness) -> bool:

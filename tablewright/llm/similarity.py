@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import list_array, text_chunks
+from tablewright.llm.arrays import bounds_of, joined_bytes, list_array, rows_as_bytes, text_chunks
 from tablewright.llm.buckets import link_buckets
+from tablewright.llm.cells import CELLS, SHARD_BYTES, as_cells, in_runs
 from tablewright.llm.documents import IDENTITY, identified
 from tablewright.llm.words import HashSets, Words
-from tablewright.operators.joins import broadcast_if_small
+from tablewright.operators.joins import broadcast_if_small, lookup_join
 from tablewright.roles import InputError
-from tablewright.runtime import materialize, store
+from tablewright.runtime import materialize, store, task_count
 
 # Gives the passages of some texts: for each the place of its text, its first byte and its end.
 Cutter = Callable[[list[bytes]], list[tuple[int, int, int]]]
 
+_SPAN = (*IDENTITY, "start", "end", "size")
+_PASSAGE = [
+    *((name, np.int64) for name in ("high", "low", *IDENTITY)),
+    *((name, np.int32) for name in ("start", "end", "size")),
+    *((name, bool) for name in ("follows", "repeated")),
+]
+# A text weighs its bytes and this much more, which is about what its passages and their keys take.
+_TEXT_WEIGHT = 256
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -59,42 +72,73 @@ def group_passages(docs: DataFrame, cut: Cutter, banding: Banding, likeness: Lik
     signed = _signed(texts, cut, banding, likeness.shingle_words)
     passages = store(signed.withColumn("node", F.monotonically_increasing_id()), folder)
     passages = passages.withColumn("place", F.struct(*IDENTITY, "start"))
-    equal_sets = passages.where("size > 0").groupBy("digest")
-    unlike = equal_sets.agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
 
     def with_sets(nodes: DataFrame) -> DataFrame:
         wanted = passages.join(broadcast_if_small(nodes), "node").groupBy(*IDENTITY)
         wanted = materialize(wanted.agg(F.collect_list(F.struct("node", "hubs", "start", "end")).alias("passages")))
         return _sets(texts.join(broadcast_if_small(wanted), list(IDENTITY)), likeness.shingle_words)
 
-    keyed = banding.buckets(unlike.select(F.explode("keys").alias("key"), "node"))
+    keyed = banding.buckets(passages.select(F.explode("keys").alias("key"), "node"))
     roots = link_buckets(keyed, with_sets, likeness.percent, folder)
-    linked = passages.join(broadcast_if_small(roots.union(roots.select("root", "root"))), "node")
-    linked = materialize(linked.select("digest", "root").distinct())
+    rooted = broadcast_if_small(store(roots.union(roots.select("root", "root").distinct()), folder))
+    linked = store(passages.join(rooted, "node").drop("keys"), folder)
+    linked = store(lookup_join(linked, linked.groupBy("root").agg(F.min("place").alias("leader")), ["root"]), folder)
+    unlinked = passages.where("NOT follows").join(rooted, "node", "left_anti").withColumn("leader", F.col("place"))
 
-    group = F.coalesce(F.col("root").cast("string").cast("binary"), "digest")
-    grouped = passages.join(broadcast_if_small(linked), "digest", "left").withColumn("group", group)
-    leaders = grouped.where("size > 0").groupBy("group").agg(F.min("place").alias("leader"), F.count("*").alias("n"))
-    led = grouped.join(broadcast_if_small(materialize(leaders.where("n > 1").drop("n"))), "group", "left")
-    return led.select(*IDENTITY, "start", "end", "size", "place", F.coalesce("leader", "place").alias("leader"))
+    columns = (*_SPAN, "place", "digest")
+    firsts = linked.select(*columns, "leader").union(unlinked.select(*columns, "leader"))
+    repeated = firsts.where("digest IS NOT NULL").select("digest", "leader")
+    copies = lookup_join(passages.where("follows").select(*columns), repeated, ["digest"])
+    return firsts.unionByName(copies).drop("digest")
 
 
 def _signed(texts: DataFrame, cut: Cutter, banding: Banding, shingle_words: int) -> DataFrame:
+    """Every passage. Those with equal sets get their ``digest``; each but the earliest ``follows``, without ``keys``.
+
+    Passages travel packed to the shard of their set. One that already follows another in its run may go to any shard,
+    so a set with very many copies weighs on no task. Sorting the texts makes a retried task deal alike.
+    """
+    tasks, width = task_count(texts.sparkSession), banding.keys(Words([]).shingles(shingle_words)).shape[1]
+    weight = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _TEXT_WEIGHT)).first()[0] or 0
+    shards, packed = max(tasks, math.ceil(weight / SHARD_BYTES)), np.dtype([*_PASSAGE, ("keys", np.int64, (width,))])
+
+    def sign(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part, chunk in text_chunks(batch["text"]):
+            found = cut(chunk)
+            sets = Words([chunk[row][start:end] for row, start, end in found]).shingles(shingle_words)
+            rows = np.zeros(len(found), packed)
+            owners, rows["start"], rows["end"] = np.array(found, np.int64).reshape(-1, 3).T
+            rows["doc"], rows["text_hash"] = (batch[name][part].to_numpy()[owners] for name in IDENTITY)
+            rows["high"], rows["low"] = joined_bytes(sets.digests()).view(np.int64).reshape(-1, 2).T
+            rows["size"], rows["keys"] = sets.sizes, banding.keys(sets)
+            yield rows
+
     def sign_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, chunk in text_chunks(batch["text"]):
-                found = cut(chunk)
-                sets = Words([chunk[row][start:end] for row, start, end in found]).shingles(shingle_words)
-                owners, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
-                keys = banding.keys(sets)
-                yield pa.record_batch(
-                    {name: batch[name][rows].take(owners) for name in IDENTITY}
-                    | {"start": starts, "end": ends, "size": sets.sizes, "digest": sets.digests()}
-                    | {"keys": list_array(keys.ravel(), np.arange(len(found) + 1) * keys.shape[1])}
-                )
-
-    schema = "doc long, text_hash long, start long, end long, size long, digest binary, keys array<long>"
-    return texts.mapInArrow(sign_passages, schema)
+        for run in map(_mark_copies, in_runs(itertools.chain.from_iterable(map(sign, batches)), SHARD_BYTES)):
+            anywhere = run["follows"] | (run["size"] == 0)
+            yield as_cells(run, np.where(anywhere, np.arange(len(run)) + run["low"][-1], run["low"]), shards)
+
+    def settle_copies(shard: pa.Table) -> pa.Table:
+        rows = _mark_copies(joined_bytes(shard["rows"].combine_chunks()).view(packed))
+        keyed, digests = ~rows["follows"] & (rows["size"] > 0), np.column_stack([rows["high"], rows["low"]])
+        return pa.table(
+            {name: rows[name].astype(np.int64) for name in _SPAN}
+            | {"follows": rows["follows"], "digest": pc.if_else(rows["repeated"], rows_as_bytes(digests), None)}
+            | {"keys": list_array(rows["keys"][keyed].ravel(), bounds_of(keyed * width))}
+        )
+
+    dealt = texts.sortWithinPartitions(*IDENTITY).mapInArrow(sign_passages, CELLS).repartitionById(tasks, "shard")
+    schema = ", ".join(f"{name} long" for name in _SPAN) + ", follows boolean, digest binary, keys array<long>"
+    return dealt.groupBy("shard").applyInArrow(settle_copies, schema)
+
+
+def _mark_copies(rows: np.ndarray) -> np.ndarray:
+    """Sort passages by set and place, and add to their marks what their neighbours tell."""
+    rows = rows[np.lexsort([rows[name] for name in reversed(("high", "low", *IDENTITY, "start", "follows"))])]
+    same = (np.diff(rows["high"]) == 0) & (np.diff(rows["low"]) == 0) & (rows["size"][1:] > 0)
+    for marks in (rows["follows"][1:], rows["repeated"][1:], rows["repeated"][:-1]):
+        marks |= same
+    return rows
 
 
 def _sets(wanted: DataFrame, shingle_words: int) -> DataFrame:

@@ -3,7 +3,9 @@
 import itertools
 import random
 
-from tablewright.llm import buckets, queries, queries_sql
+from pyspark.sql import functions as F
+
+from tablewright.llm import buckets, queries, queries_sql, similarity
 from tablewright.llm.components import connected_components
 from tablewright.llm.near_dedup import MISS_RATE, TensoredBands, drop_near_duplicates, near_duplicate_groups
 from tablewright.operators import joins
@@ -68,3 +70,24 @@ def test_components_are_found_across_many_tasks(spark, tmp_path):
     links += [*zip(nodes[300::2], nodes[301::2]), (nodes[0], nodes[0]), links[0]]
     roots = connected_components(small_frame(spark, links, "a long, b long"), str(tmp_path), links_per_task=100)
     assert rows_of(roots) == sorted(pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1])
+
+
+def test_exactly_the_repeated_keys_stay_and_a_crowded_one_is_spread(spark):
+    key = "xxhash64(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN id % 15000 ELSE id END) AS key"
+    keyed = spark.range(30_000, numPartitions=4).selectExpr(key, "id AS node")
+    repeated = keyed.join(keyed.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    kept = buckets.drop_lone_keys(keyed, shard_bytes=20_000).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(zip(kept.key, kept.node)) == rows_of(repeated) and len(kept) == 10_200
+    assert kept.task.value_counts().max() < len(kept) / 4
+    assert buckets.drop_lone_keys(keyed.limit(0)).count() == 0
+
+
+def test_copies_in_many_runs_and_shards_get_one_leader_through_a_salted_join(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    texts = {n: prose(0 if n % 3 == 0 else n % 100, 60) for n in range(1, 300)}
+    texts |= {0: edited(prose(0, 60), 59), 300: None, 301: "", 302: " "}
+    found = near_duplicate_groups(documents(spark, [*texts.items(), (7, texts[7])]).repartition(5))
+    first = {text: n for n, text in sorted(texts.items(), reverse=True)} | {prose(0, 60): 0}
+    expected = [(n, first[text] if n < 300 else n) for n, text in texts.items()]
+    assert rows_of(found.select("doc_id", "component_id")) == sorted([*expected, (7, 7)])
