@@ -5,9 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import tracemalloc
+from collections.abc import Callable, Generator
 from pathlib import Path
+from typing import Any
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +71,34 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-7, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))
     return type(left) is type(right) and left == right
+
+
+def run_on_block(fit: Generator, block: dict) -> Any:
+    """Answer a fit's scans from one block, giving each only the arrays that it asks for."""
+    sums = None
+    try:
+        while True:
+            scan = fit.send(sums)
+            block |= {name: make(block) for name, make in scan.keeps.items()}
+            sums = scan.kernel({name: block[name] for name in scan.reads})
+    except StopIteration as end:
+        return end.value
+
+
+def peak_bytes(work: Callable[[], Any]) -> int:
+    """The most memory that the work holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def one_hot_block(rows: int) -> dict:
+    """A training block of four amounts and a hundred indicators."""
+    random = np.random.default_rng(8)
+    indicators = (random.integers(levels, size=rows) == np.arange(levels)[:, None] for levels in (10, 40, 50))
+    numbers = np.vstack([random.normal(size=(4, rows)), *indicators])
+    labels = numbers[0] + 3 * numbers[4] + random.logistic(size=rows) > 1
+    return {"numbers": numbers, "fold": random.integers(4, size=rows, dtype=np.int8), "label": labels.astype(np.int8)}
