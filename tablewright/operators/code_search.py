@@ -1,14 +1,16 @@
 """Searches compressed embeddings, and ranks a short list of the finds by their true cosines.
 
-A lookup travels to the clusters it visits as one byte per value, and meets only codes there. Full embeddings are read
-just for its short list. How many clusters to visit is measured on a sample of the lookups; nothing is fitted.
+Records are numbered cluster by cluster, with like clusters side by side, and a tile is a range of these places. A
+lookup travels as one byte per value, once to each tile with clusters that it visits, and meets only codes there. Its
+full embedding then goes once to each tile that holds some of its short list, so no embedding is shuffled per pair.
+How many clusters to visit is measured on a sample of the lookups; nothing is fitted.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.catalog_fields import DIMENSION, is_usable
-from tablewright.functions.draws import one_of, uniform
-from tablewright.operators import joins
-from tablewright.operators.ordering import top_per_group
+from tablewright.functions.draws import uniform
+from tablewright.functions.packing import pack_array, unpack_array
+from tablewright.operators.joins import broadcast_if_small
+from tablewright.operators.ordering import number_rows, top_per_group
+from tablewright.operators.parcels import by_value
 from tablewright.operators.quantizer import Quantizer, clusters_of, unit
-from tablewright.operators.tiles import Matches, as_matrix, as_packed, match_in_tiles, slices, split_crowded_tiles
+from tablewright.operators.tiles import (
+    MATRIX_ENTRIES,
+    Matches,
+    as_matrix,
+    as_packed,
+    in_tiles,
+    slices,
+    split_crowded_tiles,
+)
 from tablewright.runtime import store, together
 
 _WRITE = ("record_id", "write_id")
-_CODED_AT_ONCE = 2048
+_CODED_AT_ONCE, _PAIRS_AT_ONCE = 2048, 128
+_NO_FIND, _PLACE_BITS = np.iinfo(np.int64).min, 2**32 - 1
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +49,8 @@ class CodeSearch:
     """The ``k`` best of a ``shortlist`` are returned for each lookup.
 
     A lookup visits as many clusters as hold the share ``recall`` of the best codes of ``sampled_lookups``, unless
-    ``visits`` is given, and always enough to fill its list. A task holds ``tile_records`` codes at a time, and a tile
-    that more than ``tile_lookups`` visit is copied.
+    ``visits`` is given, and always enough to fill its list. A task holds ``tile_codes`` codes, or
+    ``tile_records`` full embeddings, at a time. A tile that more than ``tile_lookups`` visit is copied.
     """
 
     k: int = 5
@@ -45,8 +58,9 @@ class CodeSearch:
     recall: float = 0.98
     sampled_lookups: int = 256
     visits: int | None = None
-    tile_records: int = 4096
+    tile_records: int = 2**14
     tile_lookups: int = 2**16
+    tile_codes: int = 2**18
 
 
 def with_codes(records: DataFrame, quantizer: Quantizer) -> DataFrame:
@@ -75,26 +89,26 @@ def search_codes(
         lambda: store(lookups.where(is_usable()).select("lookup_id", "embedding")),
         lambda: store(codes.select(*_WRITE, "cluster", "code")),
     )
-    sizes, code_bytes, asking = np.zeros(len(quantizer.centres), np.int64), 0, lookups.count()
-    for cluster, count, size in codes.groupBy("cluster").agg(F.count("*"), F.sum(joins.row_bytes(codes))).collect():
-        sizes[cluster], code_bytes = count, code_bytes + size
+    sizes, order = np.zeros(len(quantizer.centres), np.int64), _side_by_side(quantizer)
+    for cluster, count in codes.groupBy("cluster").count().collect():
+        sizes[cluster] = count
     listed = max(rules.shortlist, rules.k)
     visits = rules.visits or _measure_visits(lookups, codes, quantizer, shared, rules)
     log.info("Each lookup visits at least %d of %d clusters", visits, len(sizes))
 
-    shards = F.from_json(F.lit(str((-(-sizes // rules.tile_records)).tolist())), "array<bigint>")[F.col("cluster")]
-    tile = (F.col("shard") * len(sizes) + F.col("cluster")).alias("tile")
-    members = codes.withColumn("shard", one_of(shards, "record_id", "shard"))
-    members = members.select(tile, F.col("code").alias("vector"), *_WRITE)
-    probes = _routed(lookups, shared, sizes, visits, listed)
-    probes = (store(probes) if asking > rules.tile_lookups else probes).withColumn("cluster", F.explode("clusters"))
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).select(tile, "vector", "lookup_id")
-    if asking > rules.tile_lookups:
-        members, probes = split_crowded_tiles(members, probes, "lookup_id", rules.tile_lookups)
-
-    found = match_in_tiles(members, probes, lambda held: _matcher(Quantizer(**shared.value), held, listed), "rough")
-    pairs = top_per_group(found, ["lookup_id"], [F.desc("rough"), "record_id"], listed).select("lookup_id", *_WRITE)
-    scored = _with_cosines(pairs, lookups, records, code_bytes + 4 * DIMENSION * int(sizes.sum()))
+    turns = np.argsort(order)
+    turn = F.from_json(F.lit(str(turns.tolist())), "array<int>")[F.col("cluster")]
+    firsts = sizes[order].cumsum()[turns] - sizes
+    spans = np.stack([firsts, firsts + sizes - 1]) // rules.tile_codes
+    codes, routed = together(
+        spark,
+        lambda: number_rows(codes.withColumn("turn", turn), ["turn", "record_id"], "place"),
+        lambda: store(_routed(lookups, shared, sizes, spans, visits, listed)),
+    )
+    crowd = min(rules.tile_lookups, max(lookups.count() // spark.sparkContext.defaultParallelism, _CODED_AT_ONCE))
+    shortlists = store(_shortlists(routed, codes, shared, listed, rules.tile_codes, crowd))
+    records = records.select(*_WRITE, "embedding").join(broadcast_if_small(codes.select(*_WRITE, "place")), [*_WRITE])
+    scored = _with_cosines(shortlists, routed, records, rules.tile_records, crowd)
     best = top_per_group(scored, ["lookup_id"], [F.desc("score"), "record_id"], rules.k)
     return best.select("lookup_id", "rank", *_WRITE, "score")
 
@@ -118,8 +132,23 @@ def _measure_visits(
     return int(needed[math.ceil(rules.recall * len(needed)) - 1]) if len(needed) else 1
 
 
-def _routed(lookups: DataFrame, shared: Broadcast, sizes: np.ndarray, visits: int, listed: int) -> DataFrame:
-    """Each lookup as signed bytes, with the filled clusters that it visits."""
+def _side_by_side(quantizer: Quantizer) -> np.ndarray:
+    """The clusters in an order in which each is followed by the closest that is left."""
+    centres, order = unit(quantizer.centres), [0]
+    closeness = centres @ centres.T
+    while len(order) < len(centres):
+        closeness[:, order[-1]] = -np.inf
+        order.append(closeness[order[-1]].argmax())
+    return np.array(order)
+
+
+def _routed(
+    lookups: DataFrame, shared: Broadcast, sizes: np.ndarray, spans: np.ndarray, visits: int, listed: int
+) -> DataFrame:
+    """Each lookup as signed bytes and ``packed`` in full, with the filled clusters that it visits and their tiles.
+
+    ``spans`` has the first and the last tile of each cluster.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in slices(batch, _CODED_AT_ONCE)):
@@ -127,18 +156,74 @@ def _routed(lookups: DataFrame, shared: Broadcast, sizes: np.ndarray, visits: in
             order = Quantizer(**shared.value).clusters_by_distance(vectors)
             held = sizes[order]
             visited = (held > 0) & ((np.arange(len(sizes)) < visits) | (held.cumsum(axis=1) - held < listed))
-            starts = np.concatenate([[0], visited.sum(axis=1).cumsum()], dtype=np.int32, casting="unsafe")
             coarse = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
-            clusters = pa.ListArray.from_arrays(starts, order[visited])
-            yield pa.record_batch({"lookup_id": batch["lookup_id"], "vector": as_packed(coarse), "clusters": clusters})
+            # A lookup's count of open spans rises at the first tile of each cluster and falls after the last.
+            changes, (first, last) = np.zeros((len(batch), spans.max() + 2), np.int32), spans[:, order[visited]]
+            np.add.at(changes, (visited.nonzero()[0], first), 1)
+            np.add.at(changes, (visited.nonzero()[0], last + 1), -1)
+            reached = changes.cumsum(axis=1) > 0
+            yield pa.record_batch(
+                {
+                    "lookup_id": batch["lookup_id"],
+                    "vector": as_packed(coarse),
+                    "packed": [pack_array(row, "zstd") for row in _embeddings(batch)],
+                    "clusters": _by_row(order[visited].astype(np.int16), visited),
+                    "tiles": _by_row(reached.nonzero()[1], reached),
+                }
+            )
+
+    found = "vector binary, packed binary, clusters array<short>, tiles array<long>"
+    return lookups.mapInArrow(route, f"{lookups.select('lookup_id').schema.toDDL()}, {found}")
+
+
+def _shortlists(
+    routed: DataFrame, codes: DataFrame, shared: Broadcast, listed: int, tile_codes: int, crowd: int
+) -> DataFrame:
+    """For each ``lookup_id``, the ``places`` of its best codes in the clusters that it visits."""
+
+    def scan_tile(held: pa.RecordBatch, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantizer, members, places = Quantizer(**shared.value), as_matrix(held["vector"]), held["place"].to_numpy()
+        by_cluster = dict(by_value(clusters_of(members)))
+        for piece in pieces:
+            vectors, visitors = as_matrix(piece["vector"]).view(np.int8), _owners(piece["clusters"])
+            best = np.full((len(piece), listed), _NO_FIND)
+            for cluster, visits in by_value(piece["clusters"].flatten().to_numpy()):
+                for some in slices(by_cluster.get(cluster, ()), _CODED_AT_ONCE):
+                    decoded = quantizer.decode(members[some]).T
+                    for rows in slices(visitors[visits], min(MATRIX_ENTRIES // len(some), _CODED_AT_ONCE)):
+                        # A find is one number, which sorts by score and then prefers the earlier member.
+                        finds = _sortable(vectors[rows].astype(np.float32) @ decoded) << 32 | _PLACE_BITS - some
+                        best[rows] = np.partition(np.hstack([best[rows], finds]), -listed, axis=1)[:, -listed:]
+            filled = best != _NO_FIND
+            scores, found = (best[filled] >> 32).astype(np.int32), places[~best[filled] & _PLACE_BITS]
+            lists = {"costs": _by_row(~scores, filled), "places": _by_row(found, filled)}
+            yield pa.record_batch({"lookup_id": piece["lookup_id"]} | lists)
 
-    lookup_id = lookups.select("lookup_id").schema.toDDL()
-    return lookups.mapInArrow(route, f"{lookup_id}, vector binary, clusters array<long>")
+    members = codes.selectExpr(f"place DIV {tile_codes} AS tile", "code AS vector", "place")
+    probes = routed.selectExpr("explode(tiles) AS tile", "vector", "lookup_id", "clusters")
+    schema = f"lookup_id {dict(routed.dtypes)['lookup_id']}, costs array<int>, places array<long>"
+    found = in_tiles(*split_crowded_tiles(members, probes, "lookup_id", crowd), "place", scan_tile, schema)
+    merged = f"slice(sort_array(flatten(collect_list(arrays_zip(costs, places)))), 1, {listed}).places AS places"
+    return found.repartition("lookup_id").groupBy("lookup_id").agg(F.expr(merged))
 
 
-def _matcher(quantizer: Quantizer, codes: np.ndarray, listed: int) -> Callable[[pa.RecordBatch], Matches]:
-    members = quantizer.decode(codes).T
-    return lambda probes: _best(as_matrix(probes["vector"]).view(np.int8).astype(np.float32) @ members, listed)
+def _sortable(scores: np.ndarray) -> np.ndarray:
+    """Whole numbers of 32 bits in the order of these single-precision ones."""
+    bits = scores.view(np.int32)
+    return (bits ^ (bits >> 31 & 2**31 - 1)).astype(np.int64)
+
+
+def _by_row(values: np.ndarray, marked: np.ndarray) -> pa.ListArray:
+    """The values of a matrix's marked cells as a list for each row."""
+    return pa.ListArray.from_arrays(np.append(0, marked.sum(axis=1).cumsum()).astype(np.int32), values)
+
+
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _embeddings(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["embedding"].flatten().to_numpy().reshape(len(batch), DIMENSION)
 
 
 def _best(scores: np.ndarray, count: int) -> Matches:
@@ -147,18 +232,31 @@ def _best(scores: np.ndarray, count: int) -> Matches:
     return rows, columns, scores[rows, columns].astype(np.float64)
 
 
-def _with_cosines(pairs: DataFrame, lookups: DataFrame, records: DataFrame, record_bytes: int) -> DataFrame:
-    """Each pair's true ``score``. A pair takes no embedding through a shuffle, or one if the records are many."""
-
-    @F.arrow_udf("double")
-    def cosine(left, right):
-        one, other = as_matrix(left), as_matrix(right)
-        products = [(a * b).sum(axis=1) for a, b in ((one, other), (one, one), (other, other))]
-        return pa.array(products[0] / np.sqrt(products[1] * products[2]))
-
-    full, asked = records.select(*_WRITE, F.col("embedding").alias("stored")), lookups.hint("merge")
-    if record_bytes <= joins.BROADCAST_BYTES:
-        both = joins.lookup_join(pairs.join(asked, "lookup_id"), full, _WRITE, record_bytes)
-    else:
-        both = joins.salted_join(pairs, full, _WRITE).join(asked, "lookup_id")
-    return both.where("stored IS NOT NULL").select(*pairs.columns, cosine("embedding", "stored").alias("score"))
+def _with_cosines(
+    shortlists: DataFrame, routed: DataFrame, records: DataFrame, tile_records: int, crowd: int
+) -> DataFrame:
+    """Each lookup's true ``score`` for the records at its listed places; a place without its record is passed over."""
+
+    def score_tile(held: pa.RecordBatch, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, stored = held["place"].to_numpy(), _embeddings(held)
+        for piece in (part for whole in pieces for part in slices(whole, _CODED_AT_ONCE)):
+            asked = np.array([unpack_array(packed.as_buffer()) for packed in piece["packed"]])
+            wanted = piece["places"].flatten().to_numpy()
+            found = np.searchsorted(places, wanted).clip(max=len(places) - 1)
+            rows, found = (side[places[found] == wanted] for side in (_owners(piece["places"]), found))
+            scores = np.empty(len(rows))
+            for some in slices(np.arange(len(rows)), _PAIRS_AT_ONCE):
+                one, other = asked[rows[some]].astype(np.float64), stored[found[some]].astype(np.float64)
+                products = [(a * b).sum(axis=1) for a, b in ((one, other), (one, one), (other, other))]
+                scores[some] = products[0] / np.sqrt(products[1] * products[2])
+            writes = {name: held[name].take(found) for name in _WRITE}
+            yield pa.record_batch({"lookup_id": piece["lookup_id"].take(rows), **writes, "score": scores})
+
+    tiles = f"explode(array_distinct(transform(places, place -> place DIV {tile_records}))) AS tile"
+    asking = shortlists.join(routed.select("lookup_id", "packed").hint("merge"), "lookup_id").selectExpr("*", tiles)
+    probes = asking.withColumn("places", F.expr(f"filter(places, place -> place DIV {tile_records} = tile)"))
+    members = records.where("embedding IS NOT NULL").selectExpr("*", f"place DIV {tile_records} AS tile")
+    sides = split_crowded_tiles(members, probes, "lookup_id", crowd, shortlists.selectExpr(tiles, "1 AS points"))
+    types = dict(routed.dtypes + records.dtypes)
+    schema = ", ".join(f"{name} {types[name]}" for name in ("lookup_id", *_WRITE)) + ", score double"
+    return in_tiles(*sides, "place", score_tile, schema)
