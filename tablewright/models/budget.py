@@ -15,7 +15,7 @@ from tablewright.models.blocks import Fit, until
 from tablewright.models.candidates import BOOSTED, LINEAR_MODEL, Candidate
 from tablewright.models.classifier import Classifier, Model
 from tablewright.models.splits import Split
-from tablewright.models.training import TrainingSet, held_out_loss
+from tablewright.models.training import TrainingSet, latest_loss
 from tablewright.roles import InputError, Roles
 from tablewright.runtime import concurrently, time_limit
 
@@ -117,11 +117,10 @@ def _rounds(training: TrainingSet, outcome: Outcome) -> Fit[None]:
     yield from learner.start()
     while not outcome.trial.has_stalled(outcome.losses):
         yield from learner.advance()
-        model = learner.model()
-        total, rows = yield from held_out_loss(view, model)
+        total, rows = yield from latest_loss(view, learner)
         if not rows:
             raise InputError("There are too few labelled rows to set any aside for validation.")
         outcome.losses.append(float(total / rows))
         if outcome.best_round == len(outcome.losses):
-            outcome.model = model
+            outcome.model = learner.model()
     outcome.ended = NO_IMPROVEMENT
