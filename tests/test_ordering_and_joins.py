@@ -80,3 +80,11 @@ def test_a_hot_key_of_a_stream_is_spread_against_a_large_lookup(spark, skewed, m
     assert joined.columns == ["key", "id", "weight", "extras", "last"]
     assert rows_of(job.read().drop("task", "extras")) == rows_of(rows.drop("extras").join(lookup, "key", "left"))
     assert job.read().select("task").toPandas().task.value_counts().max() < (skewed.key == "hot").sum()
+
+
+def test_a_salted_join_sends_each_row_through_just_one_join(spark):
+    rows = spark.range(400).selectExpr("id", "CASE WHEN id < 300 THEN 7 WHEN id < 390 THEN id END AS key")
+    joined = joins.salted_join(rows, spark.range(350).selectExpr("id AS key", "-id AS value"), ["key"])
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    expected = [(n, -7 if n < 300 else -n if n < 350 else None) for n in range(400)]
+    assert rows_of(joined.select("id", "value")) == expected
