@@ -3,6 +3,9 @@
 The suffix index says which suffixes begin alike. Only those are fetched with the bytes around them and sorted
 again, now to the full depth of a window, and the common prefixes of neighbours tell which windows are equal.
 Bytes are compared throughout, never hashes.
+
+Suffixes that begin alike travel packed to the same small shard. Where they are too many for that, Spark sorts them
+by range instead, which spreads them over any number of tasks.
 """
 
 from __future__ import annotations
@@ -30,16 +33,22 @@ from tablewright.llm.arrays import (
     slices,
     text_chunks,
 )
+from tablewright.llm.cells import CELLS, SHARD_BYTES, as_cells, in_runs
 from tablewright.llm.documents import IDENTITY, identified, with_facts
 from tablewright.llm.spans import bytes_outside, merge_spans, text_outside
 from tablewright.llm.suffix_index import MIN_BYTES, SuffixIndex
+from tablewright.operators.joins import broadcast_if_small, hinted_by_size, measured
 from tablewright.runtime import materialize, scratch_folder, store, task_count
 
 BATCHES = 4
 WINDOWS_PER_GROUP = 200_000
 
 _ROWS_PER_BATCH = 2**15
+_RUN_BYTES = 2**24
+# A shard takes no more seeds that begin alike. Crowds are found in a sample that holds so many of each.
+_CROWD, _SAMPLED_OF_CROWD = 2**15, 64
 _SPAN = "doc long, text_hash long, start long, end long"
+_SPAN_TYPE = np.dtype([(name, "i8") for name in (*IDENTITY, "start", "end")])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -83,8 +92,19 @@ def _id_ranges(docs: DataFrame, count: int) -> Iterator[DataFrame]:
     yield docs.where((doc_id >= cuts[-1]) | doc_id.isNull()) if cuts else docs
 
 
-def _seeds(matches: DataFrame, folder: str) -> DataFrame:
-    return store(matches.repartition("doc").groupBy("doc").agg(F.collect_set("offset").alias("offsets")), folder)
+def _seeds(matches: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Each document's matched ``offsets``: those that begin like few others and, if any, those that are in a crowd."""
+
+    def by_document(found: DataFrame) -> DataFrame:
+        return store(found.repartition("doc").groupBy("doc").agg(F.collect_set("offset").alias("offsets")), folder)
+
+    crowd = max(min(matches.count() / task_count(matches.sparkSession), _CROWD), _SAMPLED_OF_CROWD)
+    sampled = matches.sample(_SAMPLED_OF_CROWD / crowd, seed=0).groupBy("tag").count()
+    tags, size = measured(sampled.where(F.col("count") >= _SAMPLED_OF_CROWD).select("tag"))
+    if not size:
+        return by_document(matches), None
+    tags = hinted_by_size(tags, size)
+    return by_document(matches.join(tags, "tag", "left_anti")), by_document(matches.join(tags, "tag", "left_semi"))
 
 
 def _without_spans(found: Column) -> dict[str, Column]:
@@ -96,47 +116,143 @@ def _without_spans(found: Column) -> dict[str, Column]:
     }
 
 
-def _repeated_spans(docs: DataFrame, seeds: DataFrame, width: int, key_bytes: int, folder: str) -> DataFrame:
-    """Each affected document's removed runs.
+def _repeated_spans(
+    docs: DataFrame, seeds: tuple[DataFrame, DataFrame | None], width: int, key_bytes: int, folder: str
+) -> DataFrame:
+    """Each affected document's removed runs."""
+    texts, (few, crowded), reach = identified(docs), seeds, width - key_bytes
+    # These seeds are a fixed share of the corpus, so they are never worth measuring for a broadcast.
+    spans = store(_spans_by_shard(texts.join(few, "doc"), _context_count(texts, few), width, reach), folder)
+    if crowded is not None:
+        spans = spans.union(_spans_by_range(texts.join(broadcast_if_small(crowded), "doc"), width, reach, folder))
+    return materialize(merge_spans(spans))
+
+
+def _context_count(texts: DataFrame, seeds: DataFrame) -> int:
+    """The number of offsets once they are joined to the texts, whose ids may repeat."""
+    return texts.groupBy("doc").count().join(seeds, "doc").agg(F.expr("sum(count * size(offsets))")).first()[0] or 0
+
+
+def _spans_by_shard(seeded: DataFrame, count: int, width: int, reach: int) -> DataFrame:
+    """The repeated runs around ``count`` offsets, of which those that begin alike fit into one shard."""
+    tasks, context_type = task_count(seeded.sparkSession), _context_type(width, reach)
+    shards, span_shards = (max(count * kind.itemsize // SHARD_BYTES, tasks) for kind in (context_type, _SPAN_TYPE))
+
+    def deal_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # NumPy moves plain bytes much faster than records with fields.
+        parts = (part.view(f"V{part.itemsize}") for part in _contexts(batches, width, reach))
+        for run in in_runs(parts, _RUN_BYTES):
+            keys = _key_hashes(run.view(context_type), width, reach)
+            # Side by side, like contexts take hardly any room in the compressed shuffle.
+            order = np.argsort(keys)
+            yield as_cells(run.take(order), keys[order], shards)
 
-    Sorted suffixes are compared in batches of a fixed size, however many begin alike. Where a batch ends amid such
-    suffixes, it passes on one copy of each window that may recur outside it, and these are compared afterwards.
+    def compare_shard(cells: pa.Table) -> pa.Table:
+        spans = _repeats_within(_records(cells, context_type), width, reach)
+        return pa.table(as_cells(spans, combine([spans[name].view(np.uint64) for name in IDENTITY]), span_shards))
+
+    def join_spans(cells: pa.Table) -> pa.Table:
+        return _joined_spans(_records(cells, _SPAN_TYPE))
+
+    contexts = seeded.mapInArrow(deal_contexts, CELLS).repartitionById(tasks, "shard")
+    spans = contexts.groupBy("shard").applyInArrow(compare_shard, CELLS).repartitionById(tasks, "shard")
+    return spans.groupBy("shard").applyInArrow(join_spans, _SPAN)
+
+
+def _spans_by_range(seeded: DataFrame, width: int, reach: int, folder: str) -> DataFrame:
+    """The repeated spans around offsets of which any number may begin alike.
+
+    Sorted suffixes are compared in batches of a fixed size. Where a batch ends amid suffixes that begin alike, it
+    passes on one copy of each window that may recur outside it, and these are compared afterwards.
     """
-    reach = width - key_bytes
-    # The seeds are a fixed share of the corpus, so they are never worth measuring for a broadcast.
-    contexts = store(_contexts(identified(docs).join(seeds, "doc"), width, reach), folder)
-    ordered = contexts.repartitionByRange("suffix", "doc", "offset").sortWithinPartitions("suffix")
+
+    def fetch_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _contexts(batches, width, reach):
+            yield _as_rows(part, reach)
 
     def compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _compare(batch, width, reach)
 
+    schema = "doc long, text_hash long, offset int, after int, before binary, suffix binary"
+    contexts = store(seeded.mapInArrow(fetch_contexts, schema), folder)
+    ordered = contexts.repartitionByRange("suffix", "doc", "offset").sortWithinPartitions("suffix")
     compared = store(ordered.mapInArrow(compare_suffixes, f"{_SPAN}, unsettled binary"), folder)
     settled_later = _settle(compared.where("unsettled IS NOT NULL"), width)
-    return materialize(merge_spans(compared.where("unsettled IS NULL").drop("unsettled").union(settled_later)))
+    return compared.where("unsettled IS NULL").drop("unsettled").union(settled_later)
 
 
-def _contexts(seeded: DataFrame, width: int, reach: int) -> DataFrame:
-    """For each offset, the ``suffix`` from there and the bytes ``before`` it, with zeros beyond the text's ends."""
+def _context_type(width: int, reach: int) -> np.dtype:
+    places = [("doc", "i8"), ("text_hash", "i8"), ("offset", "i4"), ("after", "i4")]
+    return np.dtype([*places, ("around", "u1", (reach + width,))])
 
-    def fetch_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                lengths = np.array([len(text) for text in texts], np.int32)
-                data = np.frombuffer(bytes(width).join([b"", *texts, b""]), np.uint8)
-                lists, firsts = batch["offsets"][rows], bounds_of(lengths + width) + width - reach
-                seeds = np.array([owners(lists.value_lengths().to_numpy()), lists.flatten()], np.int32)
-                for first in range(0, seeds.shape[1], _ROWS_PER_BATCH):
-                    owner, offsets = seeds[:, first : first + _ROWS_PER_BATCH]
-                    around = sliding_window_view(data, reach + width)[firsts[owner] + offsets]
-                    yield pa.record_batch(
-                        {name: batch[name][rows].take(owner) for name in IDENTITY}
-                        | {"offset": offsets, "after": np.minimum(lengths[owner] - offsets, width)}
-                        | {"before": rows_as_bytes(around[:, :reach]), "suffix": rows_as_bytes(around[:, reach:])}
-                    )
 
-    schema = "doc long, text_hash long, offset int, after int, before binary, suffix binary"
-    return seeded.mapInArrow(fetch_contexts, schema)
+def _contexts(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[np.ndarray]:
+    """For each offset, the bytes ``around`` it, with zeros beyond the text's ends, and how many come ``after`` it."""
+    for batch in batches:
+        for rows, texts in text_chunks(batch["text"]):
+            lengths = np.array([len(text) for text in texts], np.int32)
+            data = np.frombuffer(bytes(width).join([b"", *texts, b""]), np.uint8)
+            lists, firsts = batch["offsets"][rows], bounds_of(lengths + width) + width - reach
+            seeds = np.array([owners(lists.value_lengths().to_numpy()), lists.flatten()], np.int32)
+            # Texts with the same id share their offsets, so some may lie beyond the end of the shorter one.
+            seeds = seeds[:, seeds[1] < lengths[seeds[0]]]
+            for first in range(0, seeds.shape[1], _ROWS_PER_BATCH):
+                owner, offsets = seeds[:, first : first + _ROWS_PER_BATCH]
+                contexts = np.empty(len(owner), _context_type(width, reach))
+                contexts["doc"], contexts["text_hash"] = (batch[name][rows].to_numpy()[owner] for name in IDENTITY)
+                contexts["offset"], contexts["after"] = offsets, np.minimum(lengths[owner] - offsets, width)
+                contexts["around"] = sliding_window_view(data, reach + width)[firsts[owner] + offsets]
+                yield contexts
+
+
+def _as_rows(contexts: np.ndarray, reach: int) -> pa.RecordBatch:
+    """Contexts with their bytes parted into the ``suffix`` from the offset on and those ``before`` it."""
+    before, suffix = map(rows_as_bytes, np.hsplit(contexts["around"], [reach]))
+    places = {name: contexts[name].copy() for name in (*IDENTITY, "offset", "after")}
+    return pa.record_batch(places | {"before": before, "suffix": suffix})
+
+
+def _records(cells: pa.Table, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells["rows"]), kind)
+
+
+def _key_hashes(contexts: np.ndarray, width: int, reach: int) -> np.ndarray:
+    """A hash of the bytes that all windows of a context have in common."""
+    return combine(np.ascontiguousarray(contexts["around"][:, reach:width]).view(np.uint64).T)
+
+
+def _repeats_within(contexts: np.ndarray, width: int, reach: int) -> np.ndarray:
+    """The repeated spans among contexts that include all which begin like one of them.
+
+    A context that equals an earlier one is repeated as a whole. Only the others are compared window by window.
+    """
+    _, in_order = np.unique(_ranks(*(contexts[name] for name in (*IDENTITY, "offset"))), return_index=True)
+    contexts = contexts.take(in_order)
+    offsets, after, before = contexts["offset"], contexts["after"], np.minimum(contexts["offset"], reach)
+    kinds = rows_as_bytes(contexts["around"]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    copied = _later_copies((kinds * (width + 1) + after) * (reach + 1) + before, np.arange(len(contexts)))
+    whole = copied & (before + after >= width)
+    found = [np.column_stack([*(contexts[name] for name in IDENTITY), offsets - before, offsets + after])[whole]]
+
+    originals = contexts.compress(~copied)
+    rivals = originals.compress(pd.Index(_key_hashes(originals, width, reach)).duplicated(keep=False))
+    if len(rivals):
+        repeated = next(_compare(_as_rows(rivals, reach).sort_by("suffix"), width, reach))
+        found.append(np.column_stack([repeated[name].to_numpy() for name in _SPAN_TYPE.names]))
+    return np.concatenate(found).ravel().view(_SPAN_TYPE)
+
+
+def _joined_spans(spans: np.ndarray) -> pa.Table:
+    """The maximal runs that the spans of each document cover."""
+    # Laying the documents end to end lets one running maximum serve them all.
+    origins = _ranks(*(spans[name] for name in IDENTITY)) * (spans["end"].max() + 1)
+    order = np.argsort(origins + spans["start"])
+    spans, origins = spans.take(order), origins[order]
+    reached = np.maximum.accumulate(origins + spans["end"])
+    opens = np.flatnonzero(origins + spans["start"] > np.append(-1, reached[:-1]))
+    firsts = {name: spans[name][opens] for name in (*IDENTITY, "start")}
+    return pa.table(firsts | {"end": np.maximum.reduceat(spans["end"], opens)})
 
 
 def _compare(batch: pa.RecordBatch, width: int, reach: int) -> Iterator[pa.RecordBatch]:

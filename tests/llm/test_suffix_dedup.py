@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tablewright.llm import queries, suffix_index
+from tablewright.llm import queries, suffix_dedup, suffix_index
 from tablewright.llm.suffix_dedup import remove_repeats, remove_repeats_from_batch
 from tablewright.llm.suffix_index import SuffixIndex
 from tests.llm.brute_force import repeated_spans
@@ -46,6 +46,28 @@ def test_tangled_repeats_equal_brute_force_across_batches(spark, small_batches):
     assert outcome(remove_repeats(documents(spark, texts.items()), 24, batches=3)) == repeated_spans(texts, 24)
 
 
+def test_only_the_seeds_of_a_very_common_line_are_sorted_as_single_rows(spark, small_batches, monkeypatch):
+    line = prose(1, 40)
+    texts = {doc: f"{doc}<{line}>{doc}" for doc in range(300)}
+    texts |= {1000 + doc: f"{prose(2 + doc % 5, 60)} {doc} {prose(10 + doc % 3, 60)}" for doc in range(15)}
+    by_range, sorted_docs = suffix_dedup._spans_by_range, set()
+
+    def watched(seeded, *settings):
+        sorted_docs.update(row.doc for row in seeded.select("doc").collect())
+        return by_range(seeded, *settings)
+
+    monkeypatch.setattr(suffix_dedup, "_CROWD", 100)
+    monkeypatch.setattr(suffix_dedup, "_spans_by_range", watched)
+    assert outcome(remove_repeats(documents(spark, texts.items()), batches=2)) == repeated_spans(texts, 100)
+    assert sorted_docs == set(range(300))
+
+
+def test_a_short_text_may_share_its_id_with_a_long_one_that_has_repeats(spark):
+    long, short = prose(3, 2000), [(2, "x" * size) for size in range(9)]
+    result = remove_repeats(documents(spark, [(1, long), (2, long), *short]), batches=1)
+    assert rows_of(result.select("doc_id", "text")) == [(1, long), (2, ""), *short]
+
+
 def test_a_lasting_index_merges_its_levels_and_cleans_a_new_batch(spark, tmp_path):
     texts = sorted(tangled_texts(100).items())
     levels = []
