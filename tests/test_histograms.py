@@ -30,3 +30,14 @@ def test_the_zeros_of_indicators_are_not_added_up_and_the_trees_stay_the_same(mo
     plain_scores, plain_cells = fit()
     np.testing.assert_allclose(scores, plain_scores, rtol=1e-9)
     assert cells < plain_cells / 5
+
+
+def test_indicators_are_added_up_many_at_a_time(monkeypatch):
+    block, view = one_hot_block(20_000), View([f"x{place}" for place in range(104)], ["numbers"], left_out=0)
+    cuts, count, calls = run_on_block(find_cuts(view), block), np.bincount, []
+    block[view.bins] = binned(view, cuts, block)
+    learner = Boosting(view, cuts, histograms.TreeRules(depth=1), seed=1)
+    run_on_block(learner.start(), block)
+    monkeypatch.setattr(np, "bincount", lambda cells, **rest: calls.append(len(cells)) or count(cells, **rest))
+    run_on_block(learner.advance(), block)
+    assert len(calls) < len(view.features) / 4
