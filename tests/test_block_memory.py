@@ -1,8 +1,11 @@
 """Training on wide tables must not hold their rows many times over."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
+from tablewright.models.binning import binned, find_cuts
 from tablewright.models.blocks import RowBlocks, Scan, View
 from tablewright.models.linear import LinearRules, Newton, measure_scaling
 from tests.support import from_pandas, one_hot_block, peak_bytes, run_on_block
@@ -26,3 +29,27 @@ def test_a_linear_fit_makes_no_copy_of_a_block():
         run_on_block(Newton(VIEW, scaling, LinearRules()).start(), block)
 
     assert peak_bytes(start_fit) < block["numbers"].nbytes / 3
+
+
+def test_a_task_cuts_bins_and_scores_a_block_without_unpacking_all_of_it(spark):
+    count, view = 21_000, VIEW
+    numbers = f"transform(sequence(1, {len(view.features)}), place -> double(id * place % 7)) AS numbers"
+    rows = spark.range(count).selectExpr("id", "tinyint(id % 8) AS fold", "tinyint(id % 2) AS label", numbers)
+    cutting, cuts = next(find_cuts(view)), np.tile(np.arange(255.0), (len(view.features), 1))
+
+    def peak_and_values(block):
+        tracemalloc.start()
+        cutting.kernel(block)
+        binned(view, cuts, block)
+        held_out = view.values(block, view.held_out(block))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        behind = next(view.columns(block))
+        while isinstance(behind.base, np.ndarray):
+            behind = behind.base
+        return [peak + behind.nbytes, held_out]
+
+    with RowBlocks.pack(rows.repartition(3), count, len(view.features)) as blocks:
+        peak, held_out = blocks.total(Scan(cutting.reads, peak_and_values))
+    assert np.array_equal(held_out, np.outer(np.arange(1, 105), np.arange(0, count, 8)) % 7)
+    assert peak < 8 * count * len(view.features) / 3
